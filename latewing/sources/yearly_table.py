@@ -1,0 +1,81 @@
+"""A Parquet table whose years can be replaced in one step.
+
+Spark's dynamic partition overwrite deletes a partition before it moves the new one in, so a job
+that is stopped in between loses rows, and it cannot empty a partition. Here new years are written
+beside the old ones and take effect together, when a record naming each year's folder is added.
+"""
+
+from collections.abc import Collection
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from latewing.sources.storage import OwnFolder, RecordLog, SharedPath
+
+_PARTITION = "part"
+
+
+class YearlyTable:
+    """Rows with a non-null ``year``, stored per year. It takes one writer at a time."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._spark = spark
+        self._folder = folder
+        self._versions = RecordLog(spark, f"{folder}/_versions")
+        self._written_here: dict[str, OwnFolder] = {}
+
+    def exists(self) -> bool:
+        return self._versions.latest() is not None
+
+    def years(self) -> list[int]:
+        return sorted(map(int, self._current()["years"]))
+
+    def read(self, years: Collection[int] | None = None) -> DataFrame:
+        """The current rows, of all years or the given ones only."""
+        version = self._current()
+        paths = [
+            f"{self._folder}/{place}"
+            for year, place in version["years"].items()
+            if years is None or int(year) in years
+        ]
+        return self._spark.read.schema(StructType.fromJson(version["schema"])).parquet(*paths)
+
+    def replace(self, rows: DataFrame, years: Collection[int] | None = None) -> None:
+        """Make ``rows`` the whole content of the given years, or of the table.
+
+        ``rows`` may be derived from the table itself.
+        """
+        before = (self._versions.latest() or {"years": {}})["years"]
+        written = self._write(rows)
+        kept = {}
+        if years is not None:
+            if strays := sorted(set(map(int, written)) - set(years)):
+                raise ValueError(f"Rows of {strays} lie outside the years being replaced")
+            kept = {year: place for year, place in before.items() if int(year) not in years}
+        self._versions.append({"schema": rows.schema.jsonValue(), "years": kept | written})
+        self._remove_own_folders(except_for={*before.values(), *written.values()})
+
+    def _current(self) -> dict:
+        version = self._versions.latest()
+        if version is None:
+            raise FileNotFoundError(f"{self._folder} holds no table")
+        return version
+
+    def _write(self, rows: DataFrame) -> dict[str, str]:
+        """Write rows to a new folder and return where each year went."""
+        target = OwnFolder(self._spark, self._folder, "rows")
+        partitioned = rows.withColumn(_PARTITION, F.col("year"))
+        partitioned.write.partitionBy(_PARTITION).parquet(target.path)
+        places = {
+            name.partition("=")[2]: f"{target.name}/{name}"
+            for name in SharedPath(self._spark, target.path).names()
+            if name.startswith(f"{_PARTITION}=")
+        }
+        self._written_here |= dict.fromkeys(places.values(), target)
+        return places
+
+    def _remove_own_folders(self, except_for: set[str]) -> None:
+        """Keep a long stream from piling up copies; the previous version stays for its readers."""
+        for place in set(self._written_here) - except_for:
+            self._written_here.pop(place).remove(place.partition("/")[2])
