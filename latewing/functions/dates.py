@@ -1,5 +1,7 @@
 """Dates from text or from year and month. Whatever is no real day becomes null, never an error."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -9,10 +11,21 @@ YEAR_MONTH = "year_month"
 _ISO_DAY = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
+def is_real_month() -> Column:
+    """True if the row's ``year`` and ``month`` name a month of the calendar."""
+    return F.col("year").between(1, 9999) & F.col("month").between(1, 12)
+
+
 def month_start() -> Column:
     """The first day of the row's ``year`` and ``month``."""
-    is_real = F.col("year").between(1, 9999) & F.col("month").between(1, 12)
-    return F.when(is_real, F.make_date("year", "month", F.lit(1)))
+    return F.when(is_real_month(), F.make_date("year", "month", F.lit(1)))
+
+
+def month_starts_before(day: date) -> Column:
+    """The same as ``month_start() < day``, in a form by which a Parquet scan can skip files."""
+    year, last_month = F.col("year"), day.month if day.day > 1 else day.month - 1
+    in_time = (year < day.year) | ((year == day.year) & (F.col("month") <= last_month))
+    return is_real_month() & in_time
 
 
 def iso_date(text: Column) -> Column:

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from latewing.functions.dates import as_date, month_start
+from latewing.functions.dates import as_date, is_real_month, month_start, month_starts_before
 from latewing.functions.measures import delay_rate, row_features
 from latewing.schema import CUTOFF, MEASURES
 
@@ -36,11 +36,8 @@ def before_cutoff(rows: DataFrame, cutoff: date = CUTOFF, column: str = "flight_
 
 def prepare_panel(reports: DataFrame, cutoff: date | None = CUTOFF) -> DataFrame:
     """Clean monthly reports and derive the row features; ``cutoff=None`` keeps all months."""
-    dated = dated_reports(reports).where(F.col("flight_date").isNotNull())
-    if cutoff is not None:
-        # The scan cannot skip files by the derived date, but it can by the year.
-        dated = before_cutoff(dated.where(F.col("year") <= cutoff.year), cutoff)
-    return dated.withColumns(row_features())
+    in_time = is_real_month() if cutoff is None else month_starts_before(cutoff)
+    return dated_reports(reports.where(in_time)).withColumns(row_features())
 
 
 @dataclass(frozen=True)

@@ -16,8 +16,6 @@ no airport             the table       the table
 
 from collections.abc import Sequence
 from dataclasses import replace
-from functools import reduce
-from operator import add, and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -79,8 +77,12 @@ def add_temporal_features(
 
 
 def feature_table(panel: DataFrame, tie_break: Sequence[str] = SOURCE_ORDER) -> DataFrame:
-    """The rows that have all their features. The others still serve as history."""
-    return add_temporal_features(panel, tie_break).dropna()
+    """The rows that have a value in every column, features included. All serve as history."""
+    # Judging the panel's own columns first lets Spark leave unused ones out of the shuffle.
+    judged = panel.withColumn("_is_complete", _all_present(panel.columns))
+    features = add_temporal_features(judged, tie_break)
+    has_history = _all_present([*LAG_FEATURES, *ROLLING_FEATURES])
+    return features.where(F.col("_is_complete") & has_history).drop("_is_complete")
 
 
 def number_chronologically(panel: DataFrame, tie_break: Sequence[str] = SOURCE_ORDER) -> DataFrame:
@@ -120,11 +122,11 @@ def _route_and_airport_history(
 ) -> DataFrame:
     """Ordinary airports get both windows from one shuffle; only hubs are shuffled for each."""
     route_order = (_DATE, *tie_break)
-    ordinary = airports.rows.where(~airports.is_cut()) if airports.cuts else airports.rows
+    ordinary = airports.rows.where(~airports.is_cut) if airports.cuts else airports.rows
     means = _with_means(replace(airports, rows=ordinary, cuts=()), counted)
     result = _with_lags(Sequences(ordinary, ROUTE, route_order), means, counted)
     if airports.cuts:
-        hubs = airports.rows.where(airports.is_cut())
+        hubs = airports.rows.where(airports.is_cut)
         means = _with_means(replace(airports, rows=hubs), counted)
         hub_routes = Sequences.plan(hubs, ROUTE, route_order)
         result = result.unionByName(_with_lags(hub_routes, means, counted))
@@ -146,21 +148,19 @@ def _with_means(series: Sequences, counted: Column | None = None) -> DataFrame:
 
 
 def _lags(earlier: list[Column], group: Sequence[str]) -> dict[str, Column]:
+    """Rows that lack a code are unrelated to each other, so they get no lags, and no means below."""
     return {
-        name: F.when(_belongs_to_a_series(group), row["delay_rate"])
+        name: F.when(_all_present(group), row["delay_rate"])
         for name, row in zip(LAG_FEATURES, earlier, strict=True)
     }
 
 
 def _means(earlier: list[Column], group: Sequence[str]) -> dict[str, Column]:
     return {
-        name: F.when(
-            _belongs_to_a_series(group), reduce(add, (row[value] for row in earlier[::-1])) / DEPTH
-        )
+        name: F.when(_all_present(group), sum(row[value] for row in reversed(earlier)) / DEPTH)
         for name, value in zip(ROLLING_FEATURES, ROLLING_INPUTS, strict=True)
     }
 
 
-def _belongs_to_a_series(group: Sequence[str]) -> Column:
-    """Rows without a code are unrelated to each other, so they have no history."""
-    return reduce(and_, map(F.isnotnull, group), F.lit(True))
+def _all_present(columns: Sequence[str]) -> Column:
+    return F.expr(" AND ".join(["true", *(f"`{name}` IS NOT NULL" for name in columns)]))

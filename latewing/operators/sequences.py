@@ -8,14 +8,15 @@ work: results are exact wherever they fall.
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import cached_property
 from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-MIN_BLOCK_ROWS = 5_000
+MIN_BLOCK_ROWS = 10_000
 MAX_BLOCKS = 65_536
 
 _BLOCKS_PER_PARTITION = 4
@@ -23,27 +24,35 @@ _SAMPLES_PER_BLOCK = 16
 _BLOCK = "_block"
 
 
+@dataclass(frozen=True)
+class Cut:
+    """Where a block starts: a row's sort key as JSON, and the hash of its group."""
+
+    key: str
+    group_hash: int
+
+
 @dataclass(frozen=True)
 class Sequences:
     """The rows of each ``group`` in ascending ``order``, nulls last.
 
-    ``order`` must tell a group's rows apart. ``cuts`` are the sort keys, as JSON, at which new
-    blocks start; without any, the methods come down to a plain window.
+    ``order`` must tell a group's rows apart. ``cuts`` are sorted by group and order; without any,
+    the methods come down to a plain window.
     """
 
     rows: DataFrame
     group: tuple[str, ...]
     order: tuple[str, ...]
-    cuts: tuple[str, ...] = ()
+    cuts: tuple[Cut, ...] = ()
 
     @classmethod
     def plan(
         cls, rows: DataFrame, group: Sequence[str], order: Sequence[str], n_rows: int | None = None
     ) -> "Sequences":
-        """Cut every group that holds more than one shuffle partition's fair share of ``rows``.
+        """Cut every group that holds more than one shuffle partition's fair share of the rows.
 
-        Only the key columns are read. The sample holds 16 keys per block, whatever the number of
-        rows. Pass ``n_rows`` if it is known, to save counting.
+        Only the key columns are read, and the sample holds 16 keys per block, however many rows
+        there are. ``n_rows`` saves counting them.
         """
         uncut = cls(rows, tuple(group), tuple(order))
         n_rows = rows.count() if n_rows is None else n_rows
@@ -54,44 +63,40 @@ class Sequences:
         partitions = max(
             int(spark.conf.get("spark.sql.shuffle.partitions")),
             spark.sparkContext.defaultParallelism,
+            2,
         )
         n_blocks = min(n_rows / MIN_BLOCK_ROWS, partitions * _BLOCKS_PER_PARTITION, MAX_BLOCKS)
-        sample = (
-            rows.select(*group, *order)
-            .sample(min(1.0, n_blocks * _SAMPLES_PER_BLOCK / n_rows), seed=0)
-            .select(uncut._sort_key().alias("key"))
-            .select("key", F.to_json("key").alias("json"))
-        )
+        sample = uncut._sample_keys(min(1.0, n_blocks * _SAMPLES_PER_BLOCK / n_rows))
         cuts = []
-        for _, members in groupby(sorted(sample.collect()), lambda drawn: drawn.key.group):
-            keys = [drawn.json for drawn in members]
-            if len(keys) > _SAMPLES_PER_BLOCK * _BLOCKS_PER_PARTITION or not group:
-                cuts += keys[_SAMPLES_PER_BLOCK::_SAMPLES_PER_BLOCK]
-        return cls(rows, uncut.group, uncut.order, tuple(cuts))
+        for _, members in groupby(sample, lambda cut: cut.group_hash):
+            candidates = list(members)
+            if len(candidates) > _SAMPLES_PER_BLOCK * _BLOCKS_PER_PARTITION:
+                cuts += candidates[_SAMPLES_PER_BLOCK::_SAMPLES_PER_BLOCK]
+        return replace(uncut, cuts=tuple(cuts))
+
+    @cached_property
+    def is_cut(self) -> Column:
+        """True for the rows of groups that span several blocks."""
+        return self._group_hash.isin(sorted({cut.group_hash for cut in self.cuts}))
 
     def numbered(self, name: str) -> DataFrame:
         """The rows with their position in their group, from 1, as a bigint column."""
         if not self.cuts:
             return self.rows.withColumn(name, F.row_number().over(self._window()).cast("bigint"))
 
-        placed = self.rows.withColumn(_BLOCK, self._block())
-        # A cut lies inside one group and ends one block, so this holds one row per cut.
-        sizes = placed.where(F.col(_BLOCK) < self._last_block()).groupBy(_BLOCK).count()
-        cuts = self.rows.sparkSession.range(1).select(
-            F.posexplode(self._cut_keys()["group"]).alias(_BLOCK, "group")
-        )
-        rows_so_far = F.sum("count").over(Window.partitionBy("group").orderBy(_BLOCK))
-        offsets = cuts.join(sizes, _BLOCK, "left").select(
-            F.col("group").alias("_group"),
-            (F.col(_BLOCK) + 1).alias(_BLOCK),
-            rows_so_far.alias("_offset"),
+        placed = self._placed(self.rows).withColumn("_group", F.struct(F.lit(0), *self.group))
+        rows_before = F.sum("count").over(Window.partitionBy("_group").orderBy(_BLOCK)) - F.col("count")
+        # One row per block of the cut groups, so at most twice ``MAX_BLOCKS``.
+        offsets = (
+            placed.where(self.is_cut)
+            .groupBy("_group", _BLOCK)
+            .count()
+            .select("_group", _BLOCK, rows_before.alias("_offset"))
         )
         return (
             placed.withColumn(name, F.row_number().over(self._window(_BLOCK)))
-            .withColumn("_group", self._sort_key()["group"])
             .join(F.broadcast(offsets), ["_group", _BLOCK], "left")
-            .withColumn(name, F.coalesce("_offset", F.lit(0)) + F.col(name))
-            .select(*self.rows.columns, name)
+            .select(*self.rows.columns, (F.zeroifnull("_offset") + F.col(name)).alias(name))
         )
 
     def look_back(
@@ -113,8 +118,7 @@ class Sequences:
         rows = rows.withColumns({"_seen": seen, "_is_copy": F.lit(False)})
         window = self._window()
         if self.cuts:
-            rows = rows.withColumn(_BLOCK, self._block())
-            rows = rows.unionByName(self._overlaps(seen, depth), allowMissingColumns=True)
+            rows = self._placed(rows).unionByName(self._overlaps(seen, depth), allowMissingColumns=True)
             window = self._window(_BLOCK)
         earlier = {
             f"_earlier_{step}": F.expr(f"lag(_seen, {step}) IGNORE NULLS").over(window)
@@ -127,20 +131,15 @@ class Sequences:
             .drop("_seen", "_is_copy", _BLOCK, *earlier)
         )
 
-    def is_cut(self) -> Column:
-        """True for the rows of groups that span several blocks."""
-        last_cut = F.get(self._cut_keys()["group"], self._last_block() - 1)
-        return last_cut.eqNullSafe(self._sort_key()["group"])
-
     def _overlaps(self, seen: Column, depth: int) -> DataFrame:
         """Copies of each block's last rows, placed in the later blocks that can see them."""
-        backwards = Window.partitionBy(_BLOCK).orderBy(*map(F.desc_nulls_first, self.order))
+        backwards = Window.partitionBy(*self.group, _BLOCK).orderBy(
+            *map(F.desc_nulls_first, self.order)
+        )
         # Spark applies the rank limit before the shuffle too, so few rows leave each task.
         last_rows = (
-            self.rows.select(
-                *self.group, *self.order, seen.alias("_seen"), self._block().alias(_BLOCK)
-            )
-            .where(F.col("_seen").isNotNull() & (F.col(_BLOCK) < self._last_block()))
+            self._placed(self.rows.where(self.is_cut & seen.isNotNull()))
+            .select(*self.group, *self.order, seen.alias("_seen"), _BLOCK)
             .withColumn("_from_end", F.row_number().over(backwards))
             .where(F.col("_from_end") <= depth)
         )
@@ -148,43 +147,51 @@ class Sequences:
         reach = F.coalesce(F.lead(_BLOCK, depth).over(self._window()), self._last_block())
         return (
             last_rows.withColumn("_reach", reach)
-            .withColumn(_BLOCK, F.explode(F.sequence(F.col(_BLOCK) + 1, "_reach")))
-            .withColumn("_is_copy", F.lit(True))
-            .drop("_from_end", "_reach")
+            .where(F.col("_reach") > F.col(_BLOCK))
+            .select(
+                *self.group,
+                *self.order,
+                "_seen",
+                F.explode(F.sequence(F.col(_BLOCK) + 1, "_reach")).alias(_BLOCK),
+                F.lit(True).alias("_is_copy"),
+            )
         )
 
-    def _window(self, *within: str) -> WindowSpec:
-        return Window.partitionBy(*self.group, *within).orderBy(*map(F.asc_nulls_last, self.order))
+    def _sample_keys(self, fraction: float) -> list[Cut]:
+        sample = self.rows.select(*self.group, *self.order).sample(fraction, seed=0)
+        drawn = sample.select(self._sort_key, F.to_json(self._sort_key), self._group_hash).collect()
+        return [Cut(json, group_hash) for _, json, group_hash in sorted(drawn)]
 
-    def _sort_key(self) -> Column:
-        return F.struct(
-            _nulls_last_key(self.group).alias("group"), _nulls_last_key(self.order).alias("order")
-        )
-
-    def _cut_keys(self) -> Column:
-        """The cuts as one sorted array, which Spark folds into a constant."""
-        key_type = self.rows.select(self._sort_key()).schema[0].dataType
-        return F.sort_array(F.from_json(F.lit(f"[{','.join(self.cuts)}]"), ArrayType(key_type)))
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        """Add each row's block: the number of cuts that do not sort after it.
 
-    def _block(self) -> Column:
-        return _count_up_to(self._cut_keys(), len(self.cuts), self._sort_key())
+        The binary search is unrolled into one projection per step, because Spark compiles those
+        but interprets a loop written with ``aggregate``.
+        """
+        placed = rows.withColumns({"_key": self._sort_key, _BLOCK: F.lit(0)})
+        json = F.lit(f"[{','.join(cut.key for cut in self.cuts)}]")
+        cuts = F.from_json(json, ArrayType(placed.schema["_key"].dataType))
+        for power in reversed(range(len(self.cuts).bit_length())):
+            further = F.col(_BLOCK) + (1 << power)
+            passed = F.get(cuts, further - 1) <= F.col("_key")
+            placed = placed.withColumn(_BLOCK, F.when(passed, further).otherwise(F.col(_BLOCK)))
+        return placed.drop("_key")
 
     def _last_block(self) -> Column:
-        """The block in which the row's group ends."""
-        return _count_up_to(self._cut_keys()["group"], len(self.cuts), self._sort_key()["group"])
+        """The block in which the group of a row of a cut group ends."""
+        ends = {cut.group_hash: block for block, cut in enumerate(self.cuts, start=1)}
+        return F.map_from_arrays(F.lit(list(ends)), F.lit(list(ends.values())))[self._group_hash]
 
+    def _window(self, *within: str) -> WindowSpec:
+        return Window.partitionBy(*self.group, *within).orderBy(*map(F.asc_nulls_last, self.order))
 
-def _nulls_last_key(columns: Sequence[str]) -> Column:
-    """A struct that compares as the columns do with nulls last; Spark's structs put them first."""
-    fields = [part for name in columns for part in (F.isnull(name), F.col(name))] or [F.lit(0)]
-    return F.struct(*(field.alias(f"f{index}") for index, field in enumerate(fields)))
-
-
-def _count_up_to(ascending: Column, length: int, value: Column) -> Column:
-    """How many elements of a sorted array are at most ``value``, by binary search."""
-    steps = F.lit([1 << power for power in reversed(range(length.bit_length()))])
-
-    def advance(found: Column, step: Column) -> Column:
-        return F.when(F.get(ascending, found + step - 1) <= value, found + step).otherwise(found)
-
-    return F.aggregate(steps, F.lit(0), advance)
+    @cached_property
+    def _sort_key(self) -> Column:
+        """Group and order as one struct. Structs sort nulls first, hence the flag before each."""
+        parts = [part for name in (*self.group, *self.order) for part in (F.isnull(name), F.col(name))]
+        return F.struct(*(part.alias(f"f{index}") for index, part in enumerate(parts)))
+
+    @cached_property
+    def _group_hash(self) -> Column:
+        """Two groups that share a hash are both treated as cut, which costs a little time only."""
+        return F.xxhash64(F.lit(0), *self.group)

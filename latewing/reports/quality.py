@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from latewing.functions.dates import month_start
+from latewing.functions.dates import is_real_month, month_starts_before
 from latewing.functions.measures import cause_count_gap, has_more_delays_than_flights
 from latewing.operators.cleaning import cutoff_effect, dated_reports, has_flights, prepare_panel
 from latewing.operators.history import feature_table
@@ -82,8 +82,8 @@ def row_loss_funnel(reports: DataFrame, cutoff: date = CUTOFF) -> DataFrame:
     cleaning = {
         "raw": F.count("*"),
         "has_flights": F.count_if(has_flights()),
-        "valid_date": F.count_if(has_flights() & month_start().isNotNull()),
-        "before_cutoff": F.count_if(has_flights() & (month_start() < cutoff)),
+        "valid_date": F.count_if(has_flights() & is_real_month()),
+        "before_cutoff": F.count_if(has_flights() & month_starts_before(cutoff)),
     }
     modelling = {
         "complete": _count_total("n_rows"),

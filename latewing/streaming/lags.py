@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from latewing.functions.dates import month_start
+from latewing.functions.dates import is_real_month
 from latewing.functions.measures import delay_rate
 from latewing.operators.cleaning import has_flights
 from latewing.operators.revisions import current_reports, upsert_reports
@@ -55,7 +55,7 @@ def _filed_lags(reports: DataFrame) -> DataFrame:
     ]
     return (
         current_reports(reports.repartition(*ROUTE))
-        .where(has_flights() & month_start().isNotNull())
+        .where(has_flights() & is_real_month())
         .fillna(0.0, subset=["arr_del15"])
         .withColumn("delay_rate", delay_rate())
         .select(*KEY, "report_id", "delay_rate", *lags)

@@ -1,8 +1,10 @@
 """Helpers shared by the tests: building small tables and comparing results."""
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import numpy as np
@@ -10,6 +12,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
 from latewing.schema import MEASURES, ddl
+from latewing.sources.storage import RecordLog
 from latewing.sources.tables import TABLE_TYPES, nan_to_null, small_table
 
 TABLES = (*TABLE_TYPES, "csv_files")
@@ -38,6 +41,13 @@ def table(spark: SparkSession, name: str, rows: Iterable[Mapping]) -> DataFrame:
     return nan_to_null(small_table(spark, [list(map(row.get, types)) for row in filled], ddl(types)))
 
 
+def write_files(folder: Path, contents: Mapping[str, str]) -> str:
+    folder.mkdir(exist_ok=True)
+    for name, content in contents.items():
+        (folder / name).write_bytes(content.encode())
+    return str(folder)
+
+
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view of each Parquet table in the folder."""
     connection = duckdb.connect()
@@ -54,6 +64,17 @@ def sql_frame(data_dir: str, statement: str) -> pd.DataFrame:
         return connection.sql(statement).df()
 
 
+def rows_of(frame: pd.DataFrame, *columns: str) -> list[tuple]:
+    """The columns' values as Spark would collect them: None where missing, and dates as dates."""
+
+    def plain(value):
+        if pd.isna(value):
+            return None
+        return value.date() if isinstance(value, pd.Timestamp) else value
+
+    return [tuple(map(plain, record.values())) for record in frame[list(columns)].to_dict("records")]
+
+
 def assert_same_rows(found: Iterable[Sequence], expected: Iterable[Sequence], tolerance=1e-9):
     """The same rows in any order, with doubles equal within the tolerance."""
     found, expected = sorted(found, key=_row_key), sorted(expected, key=_row_key)
@@ -95,6 +116,20 @@ def with_codes_of(train: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
     )
 
 
+@contextmanager
+def failing_commit(after: int) -> Iterator[None]:
+    """Let so many table updates through, and stop the next between writing its files and its record."""
+    append, allowed = RecordLog.append, iter(range(after))
+
+    def append_or_fail(log: RecordLog, record: dict) -> None:
+        if next(allowed, None) is None:
+            raise OSError("stopped on purpose")
+        append(log, record)
+
+    with patch.object(RecordLog, "append", append_or_fail):
+        yield
+
+
 def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
