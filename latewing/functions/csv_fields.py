@@ -10,8 +10,8 @@ _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 # A quoted field, a quote that stays open up to the end of the line, or a plain field.
 _FIELD = rf'("{_QUOTED_TEXT}"[^,]*+|"(?s:.*)|[^,]*+),'
 _NUMBER_PATTERNS = {
-    "int": r"^ *+[+-]?[0-9]++ *+\z",
-    "double": r"^ *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z",
+    "int": "[0-9]++",
+    "double": r"(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?",
 }
 
 
@@ -31,18 +31,19 @@ def unquote(field: Column) -> Column:
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
-def field_text(field: Column) -> Column:
-    """The field's text, or null if it spells a missing value, in quotes or not."""
-    spellings = [*MISSING_WORDS, *(f'"{word}"' for word in MISSING_WORDS)]
-    return F.when(~field.isin(spellings), unquote(field))
+def holds_value(field: Column) -> Column:
+    """False if the field spells a missing value, in quotes or not."""
+    words = ", ".join(f"'{word}', '\"{word}\"'" for word in MISSING_WORDS)
+    return ~F.array_contains(F.expr(f"array({words})"), field)
 
 
-def typed_value(text: Column, data_type: str) -> Column:
-    """The text as a string, int or finite double; null if it is no plain number of that type.
+def typed_value(field: Column, data_type: str) -> Column:
+    """The field as a string, int or finite double; null if it is missing or no such number.
 
     A bare cast would also take ``Infinity``, ``1d`` or ``0x1p3`` for numbers.
     """
     if data_type == "string":
-        return text
-    number = F.when(text.rlike(_NUMBER_PATTERNS[data_type]), text.try_cast(data_type))
+        return F.when(holds_value(field), unquote(field))
+    is_plain = field.rlike(rf'^("?) *+[+-]?{_NUMBER_PATTERNS[data_type]} *+\1\z')
+    number = F.when(is_plain, F.btrim(field, F.lit('"')).try_cast(data_type))
     return F.when(F.abs(number) < float("inf"), number) if data_type == "double" else number

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from latewing.functions.measures import calendar_features, clip_rate, flight_totals
 from latewing.models.linear import moments_by
 from latewing.operators.history import SOURCE_ORDER, add_lags, latest_rows
-from latewing.operators.quantiles import exact_quantiles
+from latewing.operators.quantiles import exact_median, value_counts
 from latewing.operators.splitting import YearSplit
 from latewing.schema import CALENDAR_FEATURES, LABEL, LAG_FEATURES, ROUTE, ddl
 from latewing.sources.storage import materialize
@@ -66,7 +66,7 @@ def classify_high_delay_months(panel: DataFrame, split: YearSplit) -> DataFrame:
         panel.dropna(subset="airport").groupBy("airport", "flight_date").agg(*flight_totals())
     )
     in_train = F.year("flight_date").isin(*split.train_years)
-    (median,) = exact_quantiles(months.where(in_train), [LABEL], [0.5])[LABEL]
+    median = exact_median(value_counts(months.where(in_train), [LABEL]))
     signals = _airport_signals(median)
     examples = materialize(
         _with_seasonal_norm(months, in_train, median)

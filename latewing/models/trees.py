@@ -44,13 +44,24 @@ class Tree:
         return len(self.leaf_value).bit_length() - 1
 
     def descend(self, columns: np.ndarray, levels: int) -> np.ndarray:
-        """Where each row stands after so many levels, counted from that level's leftmost node."""
-        n_rows = columns.shape[1]
-        cells, starts, rows = columns.ravel(), self.feature * n_rows, np.arange(n_rows)
-        node = np.ones(n_rows, np.intp)
-        for _ in range(levels):
-            node += node + (cells.take(starts.take(node) + rows) > self.threshold.take(node))
-        return node - (1 << levels)
+        """Where each row stands after so many levels, counted from that level's leftmost node.
+
+        Testing every split on whole columns is several times faster in NumPy than following each
+        row's own path.
+        """
+        width = 1 << levels
+        position = np.min_scalar_type(width).type
+
+        def reached_from(node: int) -> np.ndarray | np.integer:
+            if node >= width:
+                return position(node - width)
+            left = reached_from(2 * node)
+            if self.threshold[node] == np.inf:
+                return left
+            goes_right = columns[self.feature[node]] > columns.dtype.type(self.threshold[node])
+            return left + goes_right.view(np.uint8) * (reached_from(2 * node + 1) - left)
+
+        return np.full(columns.shape[1], reached_from(1), np.intp)
 
     def predict(self, columns: np.ndarray) -> np.ndarray:
         return self.leaf_value.take(self.descend(columns, self.depth))

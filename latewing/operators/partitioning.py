@@ -1,14 +1,16 @@
 """Partitioning for work that costs far more per row than reading the row does."""
 
+import math
+
 from pyspark.sql import DataFrame
 
 
-def spread_over_cores(rows: DataFrame, n_rows: int, min_rows_per_task: int) -> DataFrame:
-    """Repartition a table that is stored in too few pieces to keep the cores busy.
+def spread_evenly(rows: DataFrame, n_rows: int, rows_per_task: range) -> DataFrame:
+    """Deal the rows out in equal parts, one per core as far as ``rows_per_task`` allows.
 
-    Spark sizes partitions by bytes, which suits scans but not training. A large table already has
-    enough partitions and is not shuffled.
+    Spark sizes a scan's partitions by bytes and files. That suits scans, but it can leave most of
+    a costly job to a few tasks.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = min(cores, -(-n_rows // min_rows_per_task))
-    return rows.repartition(tasks) if rows.rdd.getNumPartitions() < tasks else rows
+    most, fewest = (math.ceil(n_rows / size) for size in (rows_per_task.start, rows_per_task.stop))
+    return rows.repartition(max(min(cores, most), fewest, 1))

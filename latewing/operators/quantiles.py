@@ -1,8 +1,8 @@
 """Quantiles that never gather a column's values in one place.
 
 Spark's exact ``percentile`` holds all distinct values in one task. ``exact_quantiles`` instead
-counts values per bucket and zooms in on the buckets that contain the wanted ranks, usually in two
-or three scans and without shuffling any rows. ``sketched_quartiles`` needs one scan.
+counts values per bucket and zooms in on the buckets that contain the wanted ranks, which takes two
+or three passes over a table of value counts. ``sketched_quartiles`` estimates in a single scan.
 """
 
 import math
@@ -13,29 +13,39 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from latewing.sources.storage import materialize
 from latewing.sources.tables import small_table
 
 QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
 
-_BUCKETS_PER_DOUBLING = 32
-_BUCKETS_PER_ZOOM = 4096
+_BUCKETS_PER_DOUBLING = 8
+_BUCKETS_PER_ZOOM = 1024
 # Lifts the base-2 logarithm of every positive double above zero.
 _EXPONENT_OFFSET = 1100
 _SKETCH_MERGE_GROUPS = 64
 
 
 def stack_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row of ``column_name`` and ``value`` for each non-null cell of the columns."""
-    doubles = rows.selectExpr(*(f"CAST(`{name}` AS DOUBLE) AS `{name}`" for name in columns))
-    stacked = doubles.unpivot([], list(columns), "column_name", "value")
+    """One row for each non-null cell: its column's ``position`` in the list, and its ``value``."""
+    cells = ", ".join(f"{position}, double(`{name}`)" for position, name in enumerate(columns))
+    stacked = rows.selectExpr(f"stack({len(columns)}, {cells}) AS (position, value)")
     return stacked.where(F.col("value").isNotNull())
 
 
+def value_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """A scratch table of each ``position`` and ``value`` with its count ``n``.
+
+    Measures repeat their values, so this is usually a sliver of the rows and cheap to read again.
+    """
+    counts = stack_values(rows, columns).groupBy("position", "value").agg(F.count("*").alias("n"))
+    return materialize(counts)
+
+
 @dataclass(frozen=True)
 class _Bucket:
     """The ``size`` values of a column from ``low`` to ``high``; ``start`` values are smaller."""
 
-    column: str
+    position: int
     start: int
     size: int
     low: float
@@ -51,77 +61,70 @@ class _Bucket:
         return self.high if rank == self.start + self.size - 1 else None
 
 
-def exact_quantiles(
-    rows: DataFrame, columns: Sequence[str], probabilities: Sequence[float]
-) -> dict[str, list[float | None]]:
-    """Each column's quantiles, interpolated linearly; None for a column without values."""
-    buckets = _buckets_by_magnitude(rows, columns)
-    positions = {
-        column: [p * (sum(bucket.size for bucket in found) - 1) for p in probabilities]
-        for column, found in buckets.items()
+def exact_quantiles(counts: DataFrame, probabilities: Sequence[float]) -> dict[int, list[float]]:
+    """The linearly interpolated quantiles for each position that occurs in ``value_counts``."""
+    buckets = _buckets_by_magnitude(counts)
+    places = {
+        position: [p * (sum(bucket.size for bucket in found) - 1) for p in probabilities]
+        for position, found in buckets.items()
     }
     wanted = {
-        (column, rank)
-        for column, places in positions.items()
-        for place in places
+        (position, rank)
+        for position in places
+        for place in places[position]
         for rank in (math.floor(place), math.ceil(place))
     }
     values = {}
     while wanted:
         homes = {
-            (column, rank): next(bucket for bucket in buckets[column] if bucket.holds(rank))
-            for column, rank in wanted
+            (position, rank): next(bucket for bucket in buckets[position] if bucket.holds(rank))
+            for position, rank in wanted
         }
-        values |= {(column, rank): home.value_at(rank) for (column, rank), home in homes.items()}
+        values |= {(position, rank): home.value_at(rank) for (position, rank), home in homes.items()}
         wanted = {target for target in wanted if values[target] is None}
         if wanted:
-            buckets = _zoom(rows, list({homes[target] for target in wanted}))
+            buckets = _zoom(counts, {homes[target] for target in wanted})
 
-    def interpolate(column: str, place: float) -> float:
-        below, above = values[column, math.floor(place)], values[column, math.ceil(place)]
+    def interpolate(position: int, place: float) -> float:
+        below, above = values[position, math.floor(place)], values[position, math.ceil(place)]
         return below if below == above else below + (above - below) * (place % 1)
 
-    return {
-        column: [interpolate(column, place) for place in positions[column]]
-        if column in positions
-        else [None] * len(probabilities)
-        for column in columns
-    }
+    return {position: [interpolate(position, at) for at in places[position]] for position in places}
+
 
+def exact_median(counts: DataFrame) -> float | None:
+    """The median of the ``value_counts`` of a single column; None if it has no values."""
+    return exact_quantiles(counts, [0.5]).get(0, [None])[0]
 
-def _buckets_by_magnitude(rows: DataFrame, columns: Sequence[str]) -> dict[str, list[_Bucket]]:
+
+def _buckets_by_magnitude(counts: DataFrame) -> dict[int, list[_Bucket]]:
     """Logarithmic buckets need no knowledge of the range, and heavy tails do not crowd them."""
     value = F.col("value")
     magnitude = F.floor((F.log2(F.abs(value)) + _EXPONENT_OFFSET) * _BUCKETS_PER_DOUBLING)
-    values = stack_values(rows, columns).withColumn("start", F.lit(0))
-    return _count_buckets(values, F.signum(value) * magnitude)
+    return _count_buckets(counts.withColumn("start", F.lit(0)), F.signum(value) * magnitude)
 
 
-def _zoom(rows: DataFrame, parents: list[_Bucket]) -> dict[str, list[_Bucket]]:
+def _zoom(counts: DataFrame, parents: set[_Bucket]) -> dict[int, list[_Bucket]]:
     """Divide the given buckets, at most two per column and quantile, into equal parts."""
     ranges = small_table(
-        rows.sparkSession,
-        [(parent.column, parent.start, parent.low, parent.high) for parent in parents],
-        "column_name string, start bigint, low double, high double",
+        counts.sparkSession,
+        [(parent.position, parent.start, parent.low, parent.high) for parent in parents],
+        "position int, start bigint, low double, high double",
     )
     value, low, high = F.col("value"), F.col("low"), F.col("high")
-    inside = (
-        stack_values(rows, sorted({parent.column for parent in parents}))
-        .join(F.broadcast(ranges), "column_name")
-        .where(value.between(low, high))
-    )
+    inside = counts.join(F.broadcast(ranges), "position").where(value.between(low, high))
     return _count_buckets(inside, F.floor((value - low) / (high - low) * _BUCKETS_PER_ZOOM))
 
 
-def _count_buckets(values: DataFrame, bucket: Column) -> dict[str, list[_Bucket]]:
+def _count_buckets(counts: DataFrame, bucket: Column) -> dict[int, list[_Bucket]]:
     """Collect one row per bucket. ``start`` is the rank at which the divided range begins."""
-    counts = values.groupBy("column_name", "start", bucket.alias("bucket")).agg(
-        F.min("value"), F.max("value"), F.count("*")
+    totals = counts.groupBy("position", "start", bucket.alias("bucket")).agg(
+        F.min("value"), F.max("value"), F.sum("n")
     )
     buckets, passed = defaultdict(list), defaultdict(int)
-    for column, start, low, high, size in sorted(counts.drop("bucket").collect()):
-        buckets[column].append(_Bucket(column, start + passed[column, start], size, low, high))
-        passed[column, start] += size
+    for position, start, low, high, size in sorted(totals.drop("bucket").collect()):
+        buckets[position].append(_Bucket(position, start + passed[position, start], size, low, high))
+        passed[position, start] += size
     return buckets
 
 

@@ -5,32 +5,37 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from latewing.operators.quantiles import QUARTILES, exact_quantiles, stack_values
+from latewing.operators.quantiles import QUARTILES, exact_quantiles, stack_values, value_counts
 from latewing.sources.tables import small_table
 
 
 def describe(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Per column: count, mean, sample standard deviation, extremes and exact quartiles."""
-    quartiles = exact_quantiles(rows, columns, list(QUARTILES.values()))
+    """Per column: count, mean, sample standard deviation, extremes and exact quartiles.
+
+    The rows are scanned once; all figures follow from their value counts.
+    """
+    counts = value_counts(rows, columns)
+    quartiles = exact_quantiles(counts, list(QUARTILES.values()))
     listed = small_table(
         rows.sparkSession,
-        [(column, *values) for column, values in quartiles.items()],
-        "column_name string, q25 double, q50 double, q75 double",
+        [(at, name, *quartiles.get(at, [None] * 3)) for at, name in enumerate(columns)],
+        "position int, column_name string, q25 double, q50 double, q75 double",
     )
-    moments = (
-        stack_values(rows, columns)
-        .groupBy("column_name")
+    every_column = counts.unionByName(listed.select("position"), allowMissingColumns=True)
+    # The median lies within a standard deviation of the mean, so sums around it do not cancel out.
+    deviation, n = F.col("value") - F.col("q50"), F.sum("n")
+    offset = F.sum(F.col("n") * deviation) / n
+    squares = F.sum(F.col("n") * deviation * deviation) - n * offset * offset
+    return (
+        every_column.join(F.broadcast(listed), "position")
+        .groupBy("column_name", *QUARTILES)
         .agg(
-            F.count("*").alias("n"),
-            F.avg("value").alias("mean"),
-            F.stddev_samp("value").alias("std"),
+            F.coalesce(n, F.lit(0)).alias("n"),
+            (F.sum(F.col("n") * F.col("value")) / n).alias("mean"),
+            F.sqrt(F.try_divide(squares, n - 1)).alias("std"),
             F.min("value").alias("min_value"),
             F.max("value").alias("max_value"),
         )
-    )
-    return (
-        listed.join(F.broadcast(moments), "column_name", "left")
-        .fillna(0, subset=["n"])
         .select("column_name", "n", "mean", "std", "min_value", *QUARTILES, "max_value")
     )
 
@@ -41,36 +46,33 @@ def histograms(rows: DataFrame, columns: Sequence[str], bins: int) -> DataFrame:
     The last bin includes its upper edge. A constant column gets a range of width 1 around its
     value, and a column without values gets no bins.
     """
-    values = stack_values(rows, columns)
-    extremes = values.groupBy("column_name").agg(F.min("value"), F.max("value")).collect()
+    extremes = rows.selectExpr(*(f"struct(min(`{name}`), max(`{name}`))" for name in columns)).first()
     ranges = small_table(
         rows.sparkSession,
         [
-            (column, low, high) if low < high else (column, low - 0.5, high + 0.5)
-            for column, low, high in extremes
+            (position, columns[position], *((low, high) if low < high else (low - 0.5, high + 0.5)))
+            for position, (low, high) in enumerate(extremes)
+            if low is not None
         ],
-        "column_name string, low double, high double",
+        "position int, column_name string, low double, high double",
     )
     low, width, number = F.col("low"), F.col("high") - F.col("low"), F.col("bin")
-    position = F.floor(F.try_divide((F.col("value") - low) * bins, width))
-    counted = values.join(F.broadcast(ranges), "column_name").select(
-        *ranges.columns,
-        F.least(position + 1, F.lit(bins)).cast("int").alias("bin"),
-        F.lit(1).alias("n"),
-    )
-    empty = ranges.select(
-        "*", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"), F.lit(0).alias("n")
+    below = F.floor(F.try_divide((F.col("value") - low) * bins, width))
+    counted = (
+        stack_values(rows, columns)
+        .join(F.broadcast(ranges), "position")
+        .groupBy("position", F.least(below + 1, F.lit(bins)).cast("int").alias("bin"))
+        .count()
     )
     return (
-        counted.unionByName(empty)
-        .groupBy(*ranges.columns, "bin")
-        .agg(F.sum("n").alias("n"))
+        ranges.withColumn("bin", F.explode(F.sequence(F.lit(1), F.lit(bins))))
+        .join(F.broadcast(counted), ["position", "bin"], "left")
         .select(
             "column_name",
             "bin",
             (low + (number - 1) * width / bins).alias("lo"),
             (low + number * width / bins).alias("hi"),
-            "n",
+            F.zeroifnull("count").alias("n"),
         )
     )
 

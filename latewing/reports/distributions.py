@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from latewing.functions.measures import delay_rate
-from latewing.operators.quantiles import exact_quantiles
+from latewing.operators.quantiles import exact_median, value_counts
 from latewing.operators.statistics import correlations, histograms, repeatable_sample
 from latewing.schema import CAUSE_COUNTS, CAUSE_MINUTES, FLIGHT_COUNTS, SEED
 
@@ -34,7 +34,7 @@ def measure_histograms(reports: DataFrame, bins: int = 50) -> DataFrame:
 def delay_rate_distribution(reports: DataFrame, bins: int = 60) -> DataFrame:
     """The distribution of the rows' delay rates, with their exact median."""
     rates = reports.select(delay_rate().alias("delay_rate"))
-    (median,) = exact_quantiles(rates, ["delay_rate"], [0.5])["delay_rate"]
+    median = exact_median(value_counts(rates, ["delay_rate"]))
     counted = histograms(rates, ["delay_rate"], bins).drop("column_name")
     return counted.withColumn("median_rate", F.lit(median).cast("double"))
 

@@ -23,10 +23,10 @@ _COUNTED_KEYS = {
 def approx_numeric_quartiles(reports: DataFrame) -> DataFrame:
     """Quartiles of every numeric column, within 0.1% in rank; count and extremes are exact."""
     values = stack_values(reports, NUMERIC_COLUMNS)
-    found = sketched_quartiles(values, "column_name", _COLUMN_SKETCH_SIZE)
-    names = [(name,) for name in NUMERIC_COLUMNS]
-    listed = small_table(reports.sparkSession, names, "column_name string")
-    return listed.join(F.broadcast(found), "column_name", "left").fillna(0, subset=["n"])
+    found = sketched_quartiles(values, "position", _COLUMN_SKETCH_SIZE)
+    names = enumerate(NUMERIC_COLUMNS)
+    listed = small_table(reports.sparkSession, names, "position int, column_name string")
+    return listed.join(F.broadcast(found), "position", "left").drop("position").fillna(0, subset=["n"])
 
 
 def approx_airport_rate_quartiles(reports: DataFrame) -> DataFrame:

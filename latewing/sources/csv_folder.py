@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from latewing.functions import csv_fields
 from latewing.operators.lookup import Lookup
+from latewing.operators.partitioning import spread_evenly
 from latewing.schema import NUMERIC_COLUMNS, REPORT_COLUMNS, REPORT_TYPES, ddl
 from latewing.sources.storage import SharedPath
 from latewing.sources.tables import small_table
@@ -39,6 +40,9 @@ PARSED_LINE_SCHEMA = ddl(
     }
 )
 
+_LINES_OF_A_FULL_SPLIT = 250_000
+_LINES_PER_TASK = range(5_000, 1_000_000)
+
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """``file_name`` of every file that Spark sees in the folder, empty ones included."""
@@ -78,8 +82,12 @@ def parsed_lines(lines: DataFrame) -> Iterator[DataFrame]:
     """
     numbered = lines.withColumn("line_id", F.monotonically_increasing_id()).persist()
     try:
-        layouts = Lookup.of(_layouts(numbered))
-        yield _bind(layouts.join(numbered, ["file_name"], "inner", spread_by=["line_id"]))
+        layouts, figures = Lookup.measure(_layouts(numbered), n_lines=F.sum("n_lines"))
+        balanced, n_lines = numbered, figures["n_lines"] or 0
+        # Splits of large files are even. Small files are packed into tasks by count, largest first.
+        if n_lines < numbered.rdd.getNumPartitions() * _LINES_OF_A_FULL_SPLIT:
+            balanced = spread_evenly(numbered, n_lines, _LINES_PER_TASK)
+        yield _bind(layouts.join(balanced, ["file_name"], "inner", spread_by=["line_id"]))
     finally:
         numbered.unpersist()
 
@@ -87,11 +95,13 @@ def parsed_lines(lines: DataFrame) -> Iterator[DataFrame]:
 def _layouts(lines: DataFrame) -> DataFrame:
     """Per file: which line is the header, its width, and where it has each report column."""
     headers = lines.groupBy("file_name").agg(
-        F.min(F.struct("split_start", "line_id", "line")).alias("header")
+        F.min(F.struct("split_start", "line_id", "line")).alias("header"),
+        F.count("*").alias("n_lines"),
     )
     names = F.transform(csv_fields.split_fields(F.col("header.line")), csv_fields.unquote)
     return headers.withColumn("names", names).selectExpr(
         "file_name",
+        "n_lines",
         "header.line_id AS header_id",
         "size(names) AS n_columns",
         *(f"int(array_position(names, '{name}')) - 1 AS {name}_at" for name in REPORT_COLUMNS),
@@ -100,19 +110,16 @@ def _layouts(lines: DataFrame) -> DataFrame:
 
 def _bind(lines: DataFrame) -> DataFrame:
     fields = F.col("fields")
-    texts = {
-        f"{name}_text": csv_fields.field_text(F.get(fields, F.col(f"{name}_at")))
-        for name in REPORT_COLUMNS
-    }
+    picked = [f"get(fields, {name}_at) AS {name}_field" for name in REPORT_COLUMNS]
     values = {
-        name: csv_fields.typed_value(F.col(f"{name}_text"), data_type)
+        name: csv_fields.typed_value(F.col(f"{name}_field"), data_type)
         for name, data_type in REPORT_TYPES.items()
     }
     is_header, is_rejected = F.col("line_id") == F.col("header_id"), F.isnotnull("reason")
     status = F.when(is_header, HEADER).when(is_rejected, REJECTED).otherwise(ACCEPTED)
     return (
         lines.withColumn("fields", csv_fields.split_fields(F.col("line")))
-        .withColumns(texts)
+        .selectExpr("*", *picked)
         .withColumns(values)
         .withColumn("reason", F.when(~is_header, _rejection_reason(fields)))
         .select(
@@ -133,5 +140,6 @@ def _rejection_reason(fields: Column) -> Column:
         .when(F.size(fields) > F.col("n_columns"), "too many fields")
     )
     for name in NUMERIC_COLUMNS:
-        reason = reason.when(F.isnotnull(f"{name}_text") & F.isnull(name), f"invalid {name}")
+        is_invalid = F.isnull(name) & csv_fields.holds_value(F.col(f"{name}_field"))
+        reason = reason.when(is_invalid, f"invalid {name}")
     return reason

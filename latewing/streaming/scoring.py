@@ -7,15 +7,13 @@ from pyspark.sql.streaming import StreamingQuery
 from latewing.models.dataset import MODEL_COLUMNS
 from latewing.models.store import SavedModel
 from latewing.operators.cleaning import prepare_panel
-from latewing.operators.history import ROLLING_INPUTS, add_temporal_features, latest_rows
+from latewing.operators.history import DEPTH, ROLLING_INPUTS, add_temporal_features
 from latewing.operators.lookup import Lookup
 from latewing.plans.scoring import score
 from latewing.schema import LABEL, LAG_FEATURES, ROLLING_FEATURES, ROUTE
 from latewing.sources.storage import materialize, write_once, write_table
 from latewing.streaming.runner import start
 
-_AIRPORT_MONTH = ("airport", "flight_date")
-
 
 def start_scoring(
     saved: SavedModel,
@@ -47,35 +45,49 @@ def report_scores(spark: SparkSession, output: str) -> DataFrame:
 
 
 class StoredHistory:
-    """The few columns of the history that new reports look back on."""
+    """The few columns of the history that reports look back on, and the months of each series."""
 
     def __init__(self, history: DataFrame, output: str):
         panel = prepare_panel(history, cutoff=None).dropna(subset="airport")
         rows = panel.select("row_id", "flight_date", *ROUTE, LABEL, *ROLLING_INPUTS)
         self._rows = write_once(rows, f"{output}/history")
-        month_ends = latest_rows(self._rows, _AIRPORT_MONTH, ["carrier", "row_id"]).drop("recency")
-        self._month_ends = write_once(month_ends, f"{output}/history_month_ends")
+        # The calendar bounds these sets, however many rows a series has.
+        months = F.array_sort(F.collect_set("flight_date")).alias("months")
+        calendars = _by_series(self._rows).groupBy("series").agg(months)
+        self._calendars = write_once(calendars, f"{output}/history_months")
 
     def features_for(self, reports: DataFrame) -> DataFrame:
         """The prepared reports that have a full history before their own key, with its features."""
-        batch = Lookup.of(reports)
-        rows = batch.table.withColumns({"row_id": F.col("report_id"), "is_history": F.lit(False)})
+        batch = materialize(reports)
+        rows = batch.withColumns({"row_id": F.col("report_id"), "is_history": F.lit(False)})
         context = self._context(batch).withColumn("is_history", F.lit(True))
         together = materialize(rows.unionByName(context, allowMissingColumns=True))
         # A report sorts ahead of the history rows of its own key, and so does not see them.
         features = add_temporal_features(together, ["is_history", "row_id"], F.col("is_history"))
         return features.dropna(subset=["report_id", *LAG_FEATURES, *ROLLING_FEATURES])
 
-    def _context(self, batch: Lookup) -> DataFrame:
-        """The history rows that the batch can see, each once.
+    def _context(self, batch: DataFrame) -> DataFrame:
+        """The airport-months that the batch can see, so that only those are shuffled.
 
-        These are the rows of its routes and of its airport-months, and the last rows of its
-        airports' other months. One report at a hub thus does not pull in the hub's whole history.
+        The three rows before a report lie in its own month or in the three latest earlier months
+        that its route, or its airport, has rows for.
         """
-
-        def among(rows: DataFrame, key: tuple[str, ...], how: str = "left_semi") -> DataFrame:
-            return batch.keys(*key).join(rows, key, how, spread_by=["row_id"])
-
-        other_months = among(among(self._month_ends, ("airport",)), _AIRPORT_MONTH, "left_anti")
-        neighbours = among(self._rows, _AIRPORT_MONTH).unionByName(other_months)
-        return among(self._rows, ROUTE).unionByName(among(neighbours, ROUTE, "left_anti"))
+        day = F.col("flight_date")
+        earlier = F.reverse(F.filter("months", lambda month: month < day))
+        in_sight = F.array_append(F.slice(earlier, 1, DEPTH), day)
+        seen = (
+            _by_series(batch)
+            .distinct()
+            .join(self._calendars, "series")
+            .select("series.airport", F.explode(in_sight).alias("flight_date"))
+        )
+        months, figures = Lookup.measure(seen.distinct(), earliest=F.min(day))
+        recent = self._rows.where(day >= figures["earliest"])
+        return months.join(recent, months.table.columns, "left_semi", spread_by=["row_id"])
+
+
+def _by_series(rows: DataFrame) -> DataFrame:
+    """Each row's date under two ``series``: its route, and its airport with a null carrier."""
+    whole_airport = F.struct("airport", F.lit(None).cast("string").alias("carrier"))
+    series = F.explode(F.array(F.struct(*ROUTE), whole_airport))
+    return rows.select(series.alias("series"), "flight_date")

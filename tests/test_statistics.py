@@ -3,7 +3,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from latewing.operators.quantiles import exact_quantiles
+from latewing.operators.quantiles import exact_quantiles, value_counts
 from latewing.operators.statistics import correlations, describe, histograms, repeatable_sample
 from latewing.sources.tables import small_table
 
@@ -25,9 +25,10 @@ def test_exact_quantiles_of_awkward_distributions(spark):
         }
     )
     probabilities = [0, 0.1234, 0.25, 0.5, 0.75, 0.9999, 1]
-    found = exact_quantiles(spark.createDataFrame(values), list(values), probabilities)
-    for name, column in values.items():
-        assert found[name] == pytest.approx(np.quantile(column, probabilities), rel=1e-15, abs=0)
+    found = exact_quantiles(value_counts(spark.createDataFrame(values), list(values)), probabilities)
+    for position, name in enumerate(values):
+        expected = np.quantile(values[name], probabilities)
+        assert found[position] == pytest.approx(expected, rel=1e-15, abs=0)
 
 
 def test_describe_interpolates_and_keeps_columns_apart(spark):
