@@ -14,6 +14,8 @@ from latewing.plans import diagnostics, exploration, features, loading, revision
 from latewing.queries.catalog import all_queries
 from latewing.schema import CUTOFF
 from latewing.session import build_session
+from latewing.sources.csv_folder import list_files
+from latewing.sources.stored import read_stored
 from latewing.sources.tables import read_reports
 from latewing.streaming import csv_ingest, current, lags, quality, runner
 from latewing.streaming.scoring import start_scoring
@@ -28,6 +30,7 @@ _OPTIONS = {
     "feed": {"help": "Parquet table or folder of filed reports with report_id and filed_at"},
     "data": {"help": "folder that holds arrivals.parquet and the other tables"},
     "output": {"help": "folder for the job's tables"},
+    "table": {"help": "a table in a job's output folder"},
     "store": {"help": "folder of saved models, such as <output of train>/models"},
     "model": {"help": "name of the saved model"},
     "models": {"help": "the models to fit", "nargs": "+", "choices": list(standard_models())},
@@ -39,7 +42,7 @@ _OPTIONS = {
 
 def ingest(spark: SparkSession, csv: str, output: str) -> DataFrame:
     """Load CSV exports into a typed table and account for every file."""
-    return loading.audit_csv_folder(spark, csv, output)
+    return loading.ingest_csv_folder(spark, csv, output).audit(list_files(spark, csv))
 
 
 def prepare(spark: SparkSession, csv: str, output: str, cutoff: date = CUTOFF) -> None:
@@ -134,6 +137,11 @@ def stream_scores(
     start_scoring(ModelStore(spark, store).load(model), past, filed, output, interval).awaitTermination()
 
 
+def show(spark: SparkSession, table: str) -> DataFrame:
+    """Show the first rows of a table that a job has written."""
+    return read_stored(spark, table)
+
+
 def query(spark: SparkSession, name: str, data: str) -> DataFrame:
     """Run one ready-made query and show its first rows."""
     return all_queries()[name](spark, data)
@@ -154,6 +162,7 @@ COMMANDS: tuple[Callable[..., DataFrame | None], ...] = (
     stream_quality,
     stream_lags,
     stream_scores,
+    show,
     query,
 )
 

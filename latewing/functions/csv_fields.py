@@ -33,8 +33,7 @@ def unquote(field: Column) -> Column:
 
 def holds_value(field: Column) -> Column:
     """False if the field spells a missing value, in quotes or not."""
-    words = ", ".join(f"'{word}', '\"{word}\"'" for word in MISSING_WORDS)
-    return ~F.array_contains(F.expr(f"array({words})"), field)
+    return ~field.isin(*MISSING_WORDS, *(f'"{word}"' for word in MISSING_WORDS))
 
 
 def typed_value(field: Column, data_type: str) -> Column:

@@ -58,3 +58,24 @@ class ModelInput:
             .fillna(UNSEEN, subset=["code"])
             .select("column_name", "category", "code", "n_train", "n_test")
         )
+
+    def drift(self) -> DataFrame:
+        """How far the label and each feature move between the training and the test years.
+
+        ``shift`` is the change of the mean in training standard deviations. Trees cannot follow a
+        feature beyond its training range, so ``leaves_range`` flags those that go there.
+        """
+        columns = [LABEL, *FEATURES]
+        train, test = (F.when(F.col("split") == name, F.col("value")) for name in (TRAIN, TEST))
+        doubles = [F.col(name).cast("double").alias(name) for name in columns]
+        spread = F.when(F.min(train) < F.max(train), F.stddev_samp(train))
+        return (
+            self.rows.unpivot("split", doubles, "column_name", "value")
+            .groupBy("column_name")
+            .agg(
+                F.avg(train).alias("train_mean"),
+                F.avg(test).alias("test_mean"),
+                F.try_divide(F.avg(test) - F.avg(train), spread).alias("shift"),
+                ((F.min(test) < F.min(train)) | (F.max(test) > F.max(train))).alias("leaves_range"),
+            )
+        )

@@ -1,12 +1,12 @@
 """The fitted form of the forest and of all boosted models: a sum of regression trees."""
 
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass, fields
+from dataclasses import dataclass, field
 from typing import Any, Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
+from pyspark import Broadcast, SparkContext
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
@@ -86,6 +86,7 @@ class TreeEnsemble(RegressionModel):
 
     base: float
     trees: list[Tree]
+    _broadcasts: dict[SparkContext, Broadcast] = field(default_factory=dict, init=False)
 
     def value(self) -> Column:
         base, trees = self.base, self.shared_trees()
@@ -100,10 +101,12 @@ class TreeEnsemble(RegressionModel):
         return sum_of_trees(*self.features)
 
     def shared_trees(self) -> Broadcast:
-        """Send the trees to the executors. Their size follows from the settings, not the data."""
+        """The trees, sent to the executors once. Their size follows from the settings alone."""
         spark = SparkSession.active()
-        ship_package(spark)
-        return spark.sparkContext.broadcast(self.trees)
+        if spark.sparkContext not in self._broadcasts:
+            ship_package(spark)
+            self._broadcasts[spark.sparkContext] = spark.sparkContext.broadcast(self.trees)
+        return self._broadcasts[spark.sparkContext]
 
     def importances(self) -> dict[str, float]:
         """Each feature's share of the squared error that the splits removed."""
@@ -113,10 +116,7 @@ class TreeEnsemble(RegressionModel):
         return dict(zip(self.features, (gains / (gains.sum() or 1.0)).tolist()))
 
     def to_record(self) -> dict[str, Any]:
-        trees = [
-            {field.name: getattr(tree, field.name).tolist() for field in fields(Tree)}
-            for tree in self.trees
-        ]
+        trees = [{name: array.tolist() for name, array in vars(tree).items()} for tree in self.trees]
         return {"features": self.features, "base": self.base, "trees": trees}
 
     @classmethod

@@ -10,7 +10,7 @@ from pyspark.sql.types import BooleanType, NumericType
 
 from latewing.reports import causes, distributions, profile, quality, rankings, trends
 from latewing.session import run_concurrently
-from latewing.sources.storage import write_table
+from latewing.sources.stored import write_table
 from latewing.sources.tables import read_reports
 
 CONCURRENT_REPORTS = 8

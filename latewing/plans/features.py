@@ -11,7 +11,8 @@ from latewing.models.dataset import MODEL_COLUMNS, ModelInput
 from latewing.operators.cleaning import audit_cutoff, dated_reports, prepare_panel
 from latewing.operators.history import SOURCE_ORDER, feature_table
 from latewing.schema import CUTOFF
-from latewing.sources.storage import materialize, write_table
+from latewing.sources.storage import materialize
+from latewing.sources.stored import write_table
 
 log = logging.getLogger(__name__)
 

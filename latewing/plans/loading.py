@@ -11,7 +11,7 @@ from latewing.plans.features import audited_panel
 from latewing.schema import CUTOFF, REPORT_COLUMNS
 from latewing.sources import csv_folder
 from latewing.sources.csv_folder import ACCEPTED, HEADER, LINE_ORDER, REJECTED
-from latewing.sources.storage import write_table
+from latewing.sources.stored import read_stored, write_table
 
 log = logging.getLogger(__name__)
 
@@ -23,8 +23,9 @@ class LoadedLines:
     lines: DataFrame
 
     @classmethod
-    def read(cls, spark: SparkSession, path: str) -> "LoadedLines":
-        return cls(spark.read.schema(csv_folder.PARSED_LINE_SCHEMA).parquet(path))
+    def read(cls, spark: SparkSession, output: str) -> "LoadedLines":
+        """What a batch or streaming load has stored in its output folder."""
+        return cls(read_stored(spark, f"{output}/lines"))
 
     @property
     def reports(self) -> DataFrame:

@@ -13,7 +13,7 @@ from latewing.models.store import ModelStore, SavedModel
 from latewing.operators.cleaning import prepare_panel
 from latewing.operators.history import SOURCE_ORDER, feature_table
 from latewing.schema import CODE_FEATURES, CUTOFF
-from latewing.sources.storage import write_table
+from latewing.sources.stored import write_table
 
 RIDGE = "ridge"
 

@@ -18,7 +18,7 @@ from latewing.plans.loading import ingest_csv_folder
 from latewing.schema import CUTOFF
 from latewing.session import run_concurrently
 from latewing.sources.csv_folder import LINE_ORDER
-from latewing.sources.storage import write_table
+from latewing.sources.stored import write_table
 
 log = logging.getLogger(__name__)
 

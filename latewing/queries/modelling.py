@@ -73,6 +73,25 @@ JOIN codes a ON a.column_name = 'airport' AND a.category = airport
 """
 
 
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the label and each feature move between the training and the test years."""
+    return _data(spark, data_dir).drift()
+
+
+FEATURE_DRIFT_SQL = f"""
+WITH splits AS (
+    SELECT column_name, split, avg(x) AS mean, stddev_samp(x) AS std, min(x) AS low, max(x) AS high
+    FROM (UNPIVOT (SELECT split, COLUMNS({[LABEL, *FEATURES]})::DOUBLE FROM ({MODEL_INPUT_SQL}))
+          ON COLUMNS(* EXCLUDE (split)) INTO NAME column_name VALUE x)
+    GROUP BY column_name, split)
+SELECT column_name, a.mean AS train_mean, b.mean AS test_mean,
+       CASE WHEN a.low < a.high THEN (b.mean - a.mean) / a.std END AS shift,
+       b.low < a.low OR b.high > a.high AS leaves_range
+FROM (FROM splits WHERE split = 'train') a
+JOIN (FROM splits WHERE split = 'test') b USING (column_name)
+"""
+
+
 def mean_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The baseline: the training rows' mean delay rate for every test row."""
     data = _data(spark, data_dir)

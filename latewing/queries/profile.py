@@ -6,7 +6,8 @@ from latewing.plans.exploration import explore
 from latewing.queries.tables import ARRIVALS_SQL, CALENDAR_SQL, ROW_RATE_SQL, stacked_sql
 from latewing.reports import estimates, profile
 from latewing.schema import NUMERIC_COLUMNS, REPORT_COLUMNS
-from latewing.sources.storage import scratch_folder, write_table
+from latewing.sources.storage import scratch_folder
+from latewing.sources.stored import write_table
 from latewing.sources.tables import read_arrivals, read_reports, table_path
 
 

@@ -112,3 +112,21 @@ SELECT carrier, airport, flight_date AS last_before,
 FROM ({PREPARED_PANEL_SQL}) WHERE carrier IS NOT NULL AND airport IS NOT NULL
 QUALIFY n_missing_months > 0
 """
+
+
+def name_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Codes with several names and names with several codes, which distort rankings by name."""
+    return quality.name_conflicts(read_arrivals(spark, data_dir))
+
+
+NAME_CONFLICTS_SQL = """
+SELECT kind, code, name, count(*) AS n_rows, min(year) AS first_year, max(year) AS last_year,
+       count(*) OVER (PARTITION BY kind, code) AS n_names,
+       count(*) OVER (PARTITION BY kind, name) AS n_codes
+FROM (SELECT 'carrier' AS kind, carrier AS code, carrier_name AS name, year FROM arrivals
+      UNION ALL
+      SELECT 'airport', airport, airport_name, year FROM arrivals)
+WHERE code IS NOT NULL AND name IS NOT NULL
+GROUP BY kind, code, name
+QUALIFY n_names > 1 OR n_codes > 1
+"""

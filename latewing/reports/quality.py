@@ -10,9 +10,11 @@ from latewing.functions.dates import is_real_month, month_starts_before
 from latewing.functions.measures import cause_count_gap, has_more_delays_than_flights
 from latewing.operators.cleaning import cutoff_effect, dated_reports, has_flights, prepare_panel
 from latewing.operators.history import feature_table
+from latewing.operators.lookup import Lookup
 from latewing.operators.ranking import top
 from latewing.operators.splitting import is_full_year, year_coverage
 from latewing.schema import CUTOFF, KEY, REPORT_COLUMNS, ROUTE
+from latewing.sources.storage import materialize
 
 log = logging.getLogger(__name__)
 
@@ -111,6 +113,35 @@ def route_month_gaps(panel: DataFrame) -> DataFrame:
     )
 
 
+def name_conflicts(reports: DataFrame) -> DataFrame:
+    """The pairs of code and name where the code has other names too, or the name other codes.
+
+    Rankings go by name and models by code, so these are the carriers and airports that a ranking
+    splits or lumps together.
+    """
+    labels = [
+        F.struct(F.lit(kind).alias("kind"), F.col(kind).alias("code"), F.col(f"{kind}_name").alias("name"))
+        for kind in ("carrier", "airport")
+    ]
+    pairs = materialize(
+        reports.select("year", F.inline(F.array(*labels)))
+        .dropna(subset=["code", "name"])
+        .groupBy("kind", "code", "name")
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.min("year").alias("first_year"),
+            F.max("year").alias("last_year"),
+        )
+    )
+    counted = pairs
+    for column, other in (("code", "name"), ("name", "code")):
+        several = pairs.groupBy("kind", column).agg(F.count("*").alias(f"n_{other}s"))
+        ambiguous = Lookup.of(several.where(F.col(f"n_{other}s") > 1))
+        counted = ambiguous.join(counted, ["kind", column], "left", spread_by=[other])
+    counts = ["n_names", "n_codes"]
+    return counted.dropna("all", subset=counts).fillna(1, counts).select(*pairs.columns, *counts)
+
+
 def _missing_counts() -> list[Column]:
     return [F.count_if(F.isnull(name)).alias(name) for name in REPORT_COLUMNS]
 

@@ -8,65 +8,62 @@ the same, and each line is bound to the declared report schema through its own f
 from collections.abc import Iterator
 from contextlib import contextmanager
 from urllib.parse import unquote as decode_uri
+from urllib.parse import urlsplit
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from latewing.functions import csv_fields
 from latewing.operators.lookup import Lookup
 from latewing.operators.partitioning import spread_evenly
-from latewing.schema import NUMERIC_COLUMNS, REPORT_COLUMNS, REPORT_TYPES, ddl
+from latewing.schema import NUMERIC_COLUMNS, REPORT_COLUMNS, REPORT_TYPES
 from latewing.sources.storage import SharedPath
 from latewing.sources.tables import small_table
 
 CSV_SUFFIX = ".csv"
-TEXT_OPTIONS = {"pathGlobFilter": f"*{CSV_SUFFIX}", "lineSep": "\n"}
 
 HEADER, ACCEPTED, REJECTED = "header", "accepted", "rejected"
 
 # Sorting by these columns puts lines in the order of their files' names, then as in the file.
 LINE_ORDER = ("file_name", "split_start", "line_id")
 
-PARSED_LINE_SCHEMA = ddl(
-    {
-        "file_name": "string",
-        "split_start": "bigint",
-        "line_id": "bigint",
-        **REPORT_TYPES,
-        "n_fields": "int",
-        "reason": "string",
-        "line": "string",
-        "status": "string",
-    }
-)
-
 _LINES_OF_A_FULL_SPLIT = 250_000
 _LINES_PER_TASK = range(5_000, 1_000_000)
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """``file_name`` of every file that Spark sees in the folder, empty ones included."""
-    names = [decode_uri(uri.rpartition("/")[2]) for uri in spark.read.text(folder).inputFiles()]
-    return small_table(spark, [(name,) for name in names], "file_name string")
-
-
-def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The non-empty lines of the folder's CSV files."""
-    return file_lines(spark.read.options(**TEXT_OPTIONS).text(folder))
+    depth = SharedPath(spark, folder).depth()
+    uris = spark.read.text(folder, recursiveFileLookup=True).inputFiles()
+    inside = [urlsplit(uri).path.split("/")[depth + 1 :] for uri in uris]
+    names = [(decode_uri(name),) for name, *below in inside if not below]
+    return small_table(spark, names, "file_name string")
 
 
 def require_csv_files(spark: SparkSession, folder: str) -> None:
-    if not SharedPath(spark, folder).holds(f"*{CSV_SUFFIX}"):
+    if not SharedPath(spark, folder).holds(f"[!_.]*{CSV_SUFFIX}"):
         raise FileNotFoundError(f"The folder {folder} holds no *{CSV_SUFFIX} file")
 
 
-def file_lines(text: DataFrame) -> DataFrame:
-    """Tag the non-empty lines of a batch or streaming text source with where they come from."""
+def read_lines(
+    spark: SparkSession, folder: str, stream_reader: DataStreamReader | None = None
+) -> DataFrame:
+    """The non-empty lines of the folder's CSV files, each tagged with where it comes from.
+
+    Subfolders are left out, and Spark skips names that start with ``_`` or ``.`` as unfinished.
+    """
+    # The recursive lookup keeps Spark from taking subfolders for partitions.
+    text = (stream_reader or spark.read).text(
+        folder, lineSep="\n", pathGlobFilter=f"*{CSV_SUFFIX}", recursiveFileLookup=True
+    )
+    path = F.regexp_replace("_metadata.file_path", "^[^/]*(//[^/]*)?", "")
+    is_direct_child = F.regexp_count(path, F.lit("/")) == SharedPath(spark, folder).depth() + 1
     # Spark gives the name in URI form, where a plus sign stands for itself and not for a space.
     name = F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))
     value = F.col("value")
     line = F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)).otherwise(value)
-    return text.where(~value.isin("", "\r")).select(
+    return text.where(is_direct_child & ~value.isin("", "\r")).select(
         F.url_decode(name).alias("file_name"),
         F.col("_metadata.file_block_start").alias("split_start"),
         line.alias("line"),
@@ -77,8 +74,8 @@ def file_lines(text: DataFrame) -> DataFrame:
 def parsed_lines(lines: DataFrame) -> Iterator[DataFrame]:
     """Give every line a ``status``, and its typed values or the ``reason`` for its rejection.
 
-    The result has ``PARSED_LINE_SCHEMA`` and is to be written inside the ``with`` block. The files
-    are read once and kept meanwhile, so that finding the headers and parsing see the same ids.
+    The result is to be written inside the ``with`` block. The files are read once and kept
+    meanwhile, so that finding the headers and parsing see the same line ids.
     """
     numbered = lines.withColumn("line_id", F.monotonically_increasing_id()).persist()
     try:

@@ -1,4 +1,4 @@
-"""Shared storage: scratch folders, written tables and small JSON records.
+"""Shared storage: scratch tables, checkpoints and small JSON records.
 
 Everything goes through Hadoop's file system layer, so paths may name HDFS or an object store.
 """
@@ -6,34 +6,44 @@ Everything goes through Hadoop's file system layer, so paths may name HDFS or an
 import json
 import tempfile
 import uuid
-from collections.abc import Sequence
+from bisect import bisect_left
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark import RDD
 from pyspark.sql import DataFrame, SparkSession
 
+_scoped_folders: ContextVar[list["OwnFolder"] | None] = ContextVar("scoped_folders", default=None)
+
+
+def _hadoop(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    """Hadoop's file system for a path, and the path as its object."""
+    target = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()), target
+
 
 class SharedPath:
     """A file or folder on any file system that the session can reach."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
-        self._text = str(path)
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(self._text)
-        self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._files, self._path = _hadoop(spark, path)
 
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def depth(self) -> int:
+        """The number of names between the root of its file system and this path, its own included."""
+        return self._files.makeQualified(self._path).depth()
+
     def holds(self, pattern: str) -> bool:
         """Whether this is a folder with an entry whose name matches the glob pattern."""
-        matching = self._spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern)
+        matching = getattr(self._spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
         return self.exists() and len(self._files.listStatus(self._path, matching)) > 0
 
     def names(self) -> list[str]:
-        """The sorted names in this folder; none if it does not exist."""
-        if not self.exists():
-            return []
         return sorted(status.getPath().getName() for status in self._files.listStatus(self._path))
 
     def read_text(self) -> str:
@@ -45,14 +55,14 @@ class SharedPath:
 
     def create_text(self, text: str) -> None:
         """Create this file in one step: readers see all of it or nothing."""
-        draft = SharedPath(self._spark, f"{self._text}.{uuid.uuid4().hex}.draft")
-        stream = self._files.create(draft._path, False)
+        draft = self._path.suffix(f".{uuid.uuid4().hex}.draft")
+        stream = self._files.create(draft, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.exists() or not self._files.rename(draft._path, self._path):
-            raise FileExistsError(f"{self._text} was created by another writer")
+        if self.exists() or not self._files.rename(draft, self._path):
+            raise FileExistsError(f"{self._path} was created by another writer")
 
 
 class OwnFolder:
@@ -65,13 +75,14 @@ class OwnFolder:
 
     def remove(self, child: str = "") -> None:
         """Remove the folder, or one of the entries that were written into it."""
-        target = SharedPath(self._spark, f"{self.path}/{child}")
-        target._files.delete(target._path, True)
+        files, path = _hadoop(self._spark, f"{self.path}/{child}")
+        files.cancelDeleteOnExit(path)
+        files.delete(path, True)
 
-    def remove_on_exit(self) -> None:
-        target = SharedPath(self._spark, self.path)
-        target._files.mkdirs(target._path)
-        target._files.deleteOnExit(target._path)
+    def create_until_exit(self) -> None:
+        files, path = _hadoop(self._spark, self.path)
+        files.mkdirs(path)
+        files.deleteOnExit(path)
 
 
 def checkpoint_folder(spark: SparkSession) -> str:
@@ -93,52 +104,72 @@ def checkpoint_folder(spark: SparkSession) -> str:
 def discard_checkpoint(spark: SparkSession, blocks: RDD) -> None:
     """Free the cache and the checkpoint files of an RDD that this run has made and is done with."""
     blocks.unpersist()
-    files = SharedPath(spark, blocks.getCheckpointFile())
-    files._files.delete(files._path, True)
+    files, path = _hadoop(spark, blocks.getCheckpointFile())
+    files.delete(path, True)
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new folder in the shared checkpoint folder that lasts until the application ends."""
+    """A new folder in the shared checkpoint folder.
+
+    It lasts until the enclosing ``scratch_scope`` ends, or else the application.
+    """
     folder = OwnFolder(spark, checkpoint_folder(spark), "latewing")
-    folder.remove_on_exit()
+    folder.create_until_exit()
+    if (scoped := _scoped_folders.get()) is not None:
+        scoped.append(folder)
     return folder.path
 
 
-def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write a Parquet table in place of an earlier run's, and return it as read back."""
-    rows.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(rows.columns)
-
-
-def write_once(rows: DataFrame, path: str) -> DataFrame:
-    """Write a Parquet table unless an earlier run has completed it, and return it as stored."""
-    if SharedPath(rows.sparkSession, f"{path}/_SUCCESS").exists():
-        return rows.sparkSession.read.schema(rows.schema).parquet(path)
-    return write_table(rows, path)
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders that this thread makes inside the block when the block ends."""
+    folders = []
+    token = _scoped_folders.set(folders)
+    try:
+        yield
+    finally:
+        _scoped_folders.reset(token)
+        for folder in folders:
+            folder.remove()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once into a scratch table, which cuts lineage and survives lost executors."""
-    return write_table(rows, f"{scratch_folder(rows.sparkSession)}/rows")
+    path = scratch_folder(rows.sparkSession)
+    rows.write.mode("append").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 class RecordLog:
-    """A folder of numbered JSON records, of which the newest one counts."""
+    """A folder of JSON records, numbered from 1 without gaps."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
         self._folder = folder
 
     def latest(self) -> dict[str, Any] | None:
-        number = self._latest_number()
-        return json.loads(self._record(number).read_text()) if number else None
+        count = self._count()
+        return self._read(count) if count else None
+
+    def all(self) -> list[dict[str, Any]]:
+        return [self._read(number) for number in range(1, self._count() + 1)]
 
     def append(self, record: dict[str, Any]) -> None:
-        self._record(self._latest_number() + 1).create_text(json.dumps(record))
+        self._file(self._count() + 1).create_text(json.dumps(record))
+
+    def _count(self) -> int:
+        """Search for the first missing number; listing would slow down as a stream grows old."""
+
+        def is_missing(number: int) -> bool:
+            return not self._file(number).exists()
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_missing) - 1
 
-    def _latest_number(self) -> int:
-        names = SharedPath(self._spark, self._folder).names()
-        return max((int(name[:-5]) for name in names if name.endswith(".json")), default=0)
+    def _read(self, number: int) -> dict[str, Any]:
+        return json.loads(self._file(number).read_text())
 
-    def _record(self, number: int) -> SharedPath:
+    def _file(self, number: int) -> SharedPath:
         return SharedPath(self._spark, f"{self._folder}/{number:08d}.json")

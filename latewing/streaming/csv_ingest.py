@@ -5,27 +5,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from latewing.functions.measures import flight_totals
-from latewing.plans.loading import LoadedLines, store_lines
+from latewing.plans.loading import LoadedLines
+from latewing.sources.csv_folder import parsed_lines
+from latewing.sources.stored import StoredTable
 from latewing.streaming.runner import start
 
 
 def start_csv_ingest(lines: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
-    """Append the typed rows and the rejected lines of ``stream_csv_lines`` to ``<output>/lines``.
-
-    Each batch has a partition of its own, which a repeated batch replaces.
-    """
+    """Append the typed rows and the rejected lines of ``stream_csv_lines`` to ``<output>/lines``."""
+    table = StoredTable(lines.sparkSession, f"{output}/lines")
 
     def load(batch: DataFrame, number: int) -> None:
-        store_lines(batch, f"{output}/lines/batch={number}")
+        with parsed_lines(batch) as parsed:
+            table.append(parsed, number, partition_by=["status"])
 
     return start(lines, load, output, interval)
 
 
-def loaded_so_far(spark: SparkSession, output: str) -> LoadedLines:
-    return LoadedLines.read(spark, f"{output}/lines")
-
-
 def file_totals(spark: SparkSession, output: str) -> DataFrame:
     """Rows, flights and late flights loaded from each file, to reconcile with its sender."""
-    per_file = loaded_so_far(spark, output).reports.groupBy("file_name")
+    per_file = LoadedLines.read(spark, output).reports.groupBy("file_name")
     return per_file.agg(F.count("*").alias("n_rows"), *flight_totals()).drop("delay_rate")

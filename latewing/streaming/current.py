@@ -12,7 +12,7 @@ from latewing.functions.measures import flight_totals
 from latewing.operators.revisions import upsert_reports
 from latewing.plans.revisions import ReportStore
 from latewing.schema import KEY
-from latewing.sources.yearly_table import YearlyTable
+from latewing.sources.stored import YearlyTable
 from latewing.streaming.runner import start
 
 RATE_COLUMNS = (*KEY, "arr_flights", "arr_del15")
@@ -39,8 +39,8 @@ def start_monthly_totals(feed: DataFrame, output: str, interval: str | None = No
 
     def update(batch: DataFrame, _: int) -> None:
         years = upsert_reports(reports, batch).years
-        months = reports.read(years).groupBy("year", "month")
-        totals.replace(months.agg(F.count("*").alias("n_routes"), *flight_totals()), years)
+        months = reports.read_years(years).groupBy("year", "month")
+        totals.replace_years(months.agg(F.count("*").alias("n_routes"), *flight_totals()), years)
 
     return start(feed.select(*RATE_COLUMNS, "filed_at", "report_id"), update, output, interval)
 

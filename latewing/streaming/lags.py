@@ -9,7 +9,7 @@ from latewing.functions.measures import delay_rate
 from latewing.operators.cleaning import has_flights
 from latewing.operators.revisions import current_reports, upsert_reports
 from latewing.schema import KEY, LAG_FEATURES, ROUTE
-from latewing.sources.yearly_table import YearlyTable
+from latewing.sources.stored import YearlyTable
 from latewing.streaming.current import RATE_COLUMNS
 from latewing.streaming.runner import start
 
@@ -27,7 +27,7 @@ def start_route_lags(
     filed = YearlyTable(spark, f"{output}/filed_rates")
     lags = _lags_table(spark, output)
     if not earlier.exists():
-        earlier.replace(current_reports(history.select(*RATE_COLUMNS, "row_id")))
+        earlier.replace_years(current_reports(history.select(*RATE_COLUMNS, "row_id")))
 
     def revise(batch: DataFrame, _: int) -> None:
         upserted = upsert_reports(filed, batch)
@@ -36,8 +36,8 @@ def start_route_lags(
         reports = routes.join(earlier.read().unionByName(filed.read()), ROUTE, "left_semi")
         rows = _filed_lags(reports).where(F.col("year").isin(years))
         if lags.exists():
-            rows = rows.unionByName(routes.join(lags.read(years), ROUTE, "left_anti"))
-        lags.replace(rows, years)
+            rows = rows.unionByName(routes.join(lags.read_years(years), ROUTE, "left_anti"))
+        lags.replace_years(rows, years)
 
     return start(feed.select(*RATE_COLUMNS, "filed_at", "report_id"), revise, output, interval)
 

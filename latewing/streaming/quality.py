@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from latewing.functions.measures import cause_count_gap, has_more_delays_than_flights
 from latewing.schema import REPORT_COLUMNS
-from latewing.sources.yearly_table import YearlyTable
+from latewing.sources.stored import StoredTable, read_stored
 from latewing.streaming.runner import start
 
 
@@ -36,17 +36,10 @@ def findings_per_day(feed: DataFrame) -> DataFrame:
 
 def start_quality_monitor(feed: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
     """Keep the table of daily findings current; with one row per day, it is rewritten whole."""
-    table = _findings_table(feed.sparkSession, output)
-
-    def publish(days: DataFrame, _: int) -> None:
-        table.replace(days.withColumn("year", F.year("filed_day")))
-
-    return start(findings_per_day(feed), publish, output, interval, output_mode="complete")
+    table = StoredTable(feed.sparkSession, f"{output}/daily_findings")
+    findings = findings_per_day(feed)
+    return start(findings, lambda days, _: table.replace(days), output, interval, "complete")
 
 
 def daily_findings(spark: SparkSession, output: str) -> DataFrame:
-    return _findings_table(spark, output).read().drop("year")
-
-
-def _findings_table(spark: SparkSession, output: str) -> YearlyTable:
-    return YearlyTable(spark, f"{output}/daily_findings")
+    return read_stored(spark, f"{output}/daily_findings")

@@ -11,10 +11,15 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from latewing.schema import ddl
 from latewing.sources import csv_folder
+from latewing.sources.storage import scratch_scope
 from latewing.sources.tables import TABLE_TYPES, nan_to_null
 
-# By default a file stream skips files that were modified a week before the newest one it has seen.
-_ANY_FILE_AGE = "36500d"
+_EACH_FILE_ONCE = {
+    # By default, files that were modified a week before the newest one are skipped.
+    "maxFileAge": "36500d",
+    # Without this, a name like "export[1].csv" makes Spark read its batch's other files twice.
+    "recursiveFileLookup": "true",
+}
 
 
 def stream_feed(spark: SparkSession, inbox: str, files_per_batch: int | None = None) -> DataFrame:
@@ -25,8 +30,7 @@ def stream_feed(spark: SparkSession, inbox: str, files_per_batch: int | None = N
 
 def stream_csv_lines(spark: SparkSession, inbox: str, files_per_batch: int | None = None) -> DataFrame:
     """The lines of CSV files as they land in a folder. A file must be complete when it appears."""
-    reader = _file_reader(spark, files_per_batch).options(**csv_folder.TEXT_OPTIONS)
-    return csv_folder.file_lines(reader.text(inbox))
+    return csv_folder.read_lines(spark, inbox, _file_reader(spark, files_per_batch))
 
 
 def start(
@@ -37,9 +41,14 @@ def start(
     output_mode: str = "append",
 ) -> StreamingQuery:
     """Look for new data every ``interval``, or, if that is None, catch up and then stop."""
+
+    def handle_and_tidy(batch: DataFrame, number: int) -> None:
+        with scratch_scope():
+            handle_batch(batch, number)
+
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
-        stream.writeStream.foreachBatch(handle_batch)
+        stream.writeStream.foreachBatch(handle_and_tidy)
         .outputMode(output_mode)
         .option("checkpointLocation", f"{output}/progress")
         .trigger(**trigger)
@@ -48,5 +57,5 @@ def start(
 
 
 def _file_reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
-    reader = spark.readStream.option("maxFileAge", _ANY_FILE_AGE)
+    reader = spark.readStream.options(**_EACH_FILE_ONCE)
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader

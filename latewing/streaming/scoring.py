@@ -11,7 +11,8 @@ from latewing.operators.history import DEPTH, ROLLING_INPUTS, add_temporal_featu
 from latewing.operators.lookup import Lookup
 from latewing.plans.scoring import score
 from latewing.schema import LABEL, LAG_FEATURES, ROLLING_FEATURES, ROUTE
-from latewing.sources.storage import materialize, write_once, write_table
+from latewing.sources.storage import materialize
+from latewing.sources.stored import StoredTable, read_stored, write_once
 from latewing.streaming.runner import start
 
 
@@ -28,20 +29,20 @@ def start_scoring(
     history, so a score does not depend on the order of delivery.
     """
     past = StoredHistory(history, output)
+    scores = StoredTable(feed.sparkSession, f"{output}/scores")
     prepared = prepare_panel(feed, cutoff=None).dropna()
     known = [name for name in MODEL_COLUMNS if name in prepared.columns]
     reports = prepared.select("report_id", "flight_date", *known).dropDuplicates(["report_id"])
 
     def append(batch: DataFrame, number: int) -> None:
         features = past.features_for(batch)
-        scores = score(saved, features, ["report_id", "flight_date", "carrier", "airport"])
-        write_table(scores, f"{output}/scores/batch={number}")
+        scores.append(score(saved, features, ["report_id", "flight_date", "carrier", "airport"]), number)
 
     return start(reports, append, output, interval)
 
 
 def report_scores(spark: SparkSession, output: str) -> DataFrame:
-    return spark.read.parquet(f"{output}/scores").drop("batch")
+    return read_stored(spark, f"{output}/scores")
 
 
 class StoredHistory:

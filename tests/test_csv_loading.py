@@ -13,6 +13,7 @@ from latewing.functions import csv_fields
 from latewing.plans.loading import audit_csv_folder, ingest_csv_folder, prepare_csv_folder
 from latewing.schema import REPORT_COLUMNS
 from latewing.sources.csv_folder import LINE_ORDER
+from latewing.sources.stored import read_stored
 from latewing.sources.tables import read_arrivals, small_table
 from tests.support import assert_same_rows, write_files
 
@@ -115,7 +116,9 @@ def test_a_folder_without_csv_files_is_an_error(spark, load, tmp_path):
 
 def test_the_audit_accounts_for_every_file(spark, tmp_path):
     files = {"a.csv": "year,x\n1,\nbad,\n1,\n", "b.csv": "", "c.csv": "\n", "d.csv": "a,b,c", "e.txt": "1"}
-    audit = audit_csv_folder(spark, write_files(tmp_path / "in", files), str(tmp_path / "out"))
+    folder = write_files(tmp_path / "in box", files)
+    write_files(tmp_path / "in box" / "year=1", files)
+    audit = audit_csv_folder(spark, folder, str(tmp_path / "out"))
     assert sorted(audit.collect()) == [
         ("a.csv", True, 2, 2, 1),
         ("b.csv", True, 0, 0, 0),
@@ -130,4 +133,4 @@ def test_the_loader_cleans_and_applies_the_given_cutoff(spark, tmp_path):
     folder = write_files(tmp_path / "in", files)
     panel = prepare_csv_folder(spark, folder, str(tmp_path / "out"), date(2010, 2, 1))
     assert panel.select("flight_date", "delay_rate", "nas_ct").collect() == [(date(2010, 1, 1), 0.25, 0)]
-    assert spark.read.parquet(str(tmp_path / "out" / "panel")).count() == 1
+    assert read_stored(spark, str(tmp_path / "out" / "panel")).count() == 1

@@ -8,6 +8,7 @@ from latewing.queries.catalog import all_queries, sql_of
 from latewing.queries.tables import ARRIVALS_SQL
 from latewing.reports import causes, estimates, quality, rankings, trends
 from latewing.schema import CAUSE_MINUTES, NUMERIC_COLUMNS
+from latewing.sources.stored import write_table
 from tests.support import assert_same_rows, connect, sql_frame, table
 
 
@@ -120,7 +121,7 @@ def test_the_scatter_sample_holds_unchanged_complete_rows(spark, small_dir):
 
 
 def test_the_exploration_stores_every_report_and_lists_its_figures(spark, damaged_dir, tmp_path):
-    spark.range(1).write.parquet(str(tmp_path / "rows_per_year"))
+    write_table(spark.range(1), str(tmp_path / "rows_per_year"))
     figures = explore(spark, f"{damaged_dir}/arrivals.parquet", str(tmp_path))
     assert {path.name for path in tmp_path.iterdir()} == set(REPORTS)
 

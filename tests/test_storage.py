@@ -3,41 +3,61 @@ from types import SimpleNamespace
 
 import pytest
 
-from latewing.sources.storage import RecordLog, SharedPath, checkpoint_folder, materialize
+from latewing.sources.storage import RecordLog, SharedPath, checkpoint_folder, materialize, scratch_scope
+from latewing.sources.stored import StoredTable, YearlyTable, read_stored, write_table
 from latewing.sources.tables import small_table
-from latewing.sources.yearly_table import YearlyTable
+from tests.support import failing_commit
 
 
 def years(spark, *rows):
     return small_table(spark, rows, "year int, value string")
 
 
+def test_a_rerun_replaces_a_table_in_one_step_and_deletes_nothing(spark, tmp_path):
+    first = write_table(years(spark, (1, "first")), str(tmp_path), partition_by=["year"])
+    with failing_commit(after=0), pytest.raises(OSError):
+        write_table(years(spark, (2, "stopped")), str(tmp_path))
+    assert read_stored(spark, str(tmp_path)).collect() == [(1, "first")]
+    write_table(years(spark, (3, "third")), str(tmp_path))
+    assert read_stored(spark, str(tmp_path)).collect() == [(3, "third")]
+    assert first.collect() == [(1, "first")]
+    assert len(StoredTable(spark, str(tmp_path)).superseded_folders()) == 2
+
+
+def test_a_repeated_batch_is_appended_once(spark, tmp_path):
+    for batch in (0, 1, 1, 2):
+        StoredTable(spark, str(tmp_path)).append(years(spark, (batch, "x")), batch, ["value"])
+    assert sorted(read_stored(spark, str(tmp_path)).collect()) == [(0, "x"), (1, "x"), (2, "x")]
+
+
 def test_years_are_replaced_and_emptied_independently(spark, tmp_path):
     stored = YearlyTable(spark, str(tmp_path))
     assert not stored.exists()
-    stored.replace(years(spark, (-1, "a"), (2, "b"), (3, "c")))
-    stored.replace(years(spark, (2, "new"), (4, "d")), years=[2, 3, 4])
+    stored.replace_years(years(spark, (-1, "a"), (2, "b"), (3, "c")))
+    stored.replace_years(years(spark, (2, "new"), (4, "d")), years=[2, 3, 4])
     assert sorted(YearlyTable(spark, str(tmp_path)).read().collect()) == [(-1, "a"), (2, "new"), (4, "d")]
-    assert stored.read([4, 5]).collect() == [(4, "d")]
-    assert stored.read([5]).isEmpty()
+    assert stored.read_years([4, 5]).collect() == [(4, "d")]
+    assert stored.read_years([5]).isEmpty()
     with pytest.raises(ValueError, match=r"\[7\]"):
-        stored.replace(years(spark, (7, "stray")), years=[2])
+        stored.replace_years(years(spark, (7, "stray")), years=[2])
 
 
 def test_a_writer_removes_only_its_own_outdated_folders(spark, tmp_path):
-    YearlyTable(spark, str(tmp_path)).replace(years(spark, (1, "earlier run")))
+    YearlyTable(spark, str(tmp_path)).replace_years(years(spark, (1, "earlier run")))
     stored = YearlyTable(spark, str(tmp_path))
     for value in ("first", "second", "third", "fourth"):
-        stored.replace(years(spark, (1, value)))
+        stored.replace_years(years(spark, (1, value)))
     on_disk = spark.read.parquet(*map(str, tmp_path.glob("rows-*/part=1")))
     assert {row.value for row in on_disk.collect()} == {"earlier run", "third", "fourth"}
 
 
 def test_an_unfinished_record_is_ignored_and_none_is_overwritten(spark, tmp_path):
     log = RecordLog(spark, str(tmp_path))
-    log.append({"name": "é"})
+    assert log.latest() is None
     (tmp_path / "00000002.json.abc.draft").write_text("{")
-    assert log.latest() == {"name": "é"}
+    for number in range(10):
+        log.append({"é": number})
+        assert log.latest() == {"é": number}
     with pytest.raises(FileExistsError):
         SharedPath(spark, str(tmp_path / "00000001.json")).create_text("{}")
 
@@ -47,6 +67,15 @@ def test_scratch_tables_lie_in_the_shared_checkpoint_folder(spark):
     assert all(str(shared) in path for path in materialize(spark.range(3)).inputFiles())
 
 
+def test_a_scope_removes_the_scratch_tables_made_inside_it(spark):
+    lasting = materialize(spark.range(3))
+    with scratch_scope():
+        passing = SharedPath(spark, materialize(spark.range(3)).inputFiles()[0])
+        assert passing.exists()
+    assert not passing.exists()
+    assert lasting.count() == 3
+
+
 def test_a_cluster_must_name_its_checkpoint_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -1,5 +1,6 @@
 """Each stream gets its input out of order, with redeliveries, restarts and a repeated batch."""
 
+import os
 from functools import partial
 
 import pandas as pd
@@ -9,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from latewing.models.store import ModelStore
 from latewing.plans.features import build_model_input
-from latewing.plans.loading import ingest_csv_folder
+from latewing.plans.loading import LoadedLines, ingest_csv_folder
 from latewing.plans.revisions import ReportStore
 from latewing.plans.scoring import RIDGE, save_ridge_model
 from latewing.queries.modelling import MODEL_INPUT_SQL
@@ -71,10 +72,12 @@ def test_streamed_files_load_as_the_folder_does(spark, tiny_dir, tmp_path):
     with pytest.raises(StreamingQueryException, match="on purpose"):
         csv_ingest.start_csv_ingest(runner.stream_csv_lines(spark, inbox, 2), output).awaitTermination()
     # The broken file is made up for the test.
-    write_files(tmp_path / "inbox", dict(files[3:]) | {"copy.csv": files[0][1], "broken.csv": "year\nx"})
-    csv_ingest.start_csv_ingest(runner.stream_csv_lines(spark, inbox, 2), output).awaitTermination()
+    write_files(tmp_path / "inbox", dict(files[3:]) | {"copy[1].csv": files[0][1], "broken.csv": "year\nx"})
+    write_files(tmp_path / "inbox" / "archive", dict(files[:1]))
+    os.utime(tmp_path / "inbox" / "broken.csv", (86_400, 86_400))
+    csv_ingest.start_csv_ingest(runner.stream_csv_lines(spark, inbox), output).awaitTermination()
 
-    streamed = csv_ingest.loaded_so_far(spark, output)
+    streamed = LoadedLines.read(spark, output)
     loaded = ingest_csv_folder(spark, inbox, str(tmp_path / "batch"))
     assert_same_rows(*(lines.reports.drop("line_id").collect() for lines in (streamed, loaded)))
     assert_same_rows(streamed.quarantine.collect(), loaded.quarantine.collect())
