@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from latewing.models.catalog import standard_models
 from latewing.models.store import ModelStore
@@ -63,7 +64,11 @@ def train(
 
 
 def diagnose(
-    spark: SparkSession, history: str, output: str, models: Sequence[str] = (), cutoff: date = CUTOFF
+    spark: SparkSession,
+    history: str,
+    output: str,
+    models: Sequence[str] = (),
+    cutoff: date = CUTOFF,
 ) -> None:
     """Store the models' predictions, residuals, metrics and importances."""
     data = features.build_model_input(read_reports(spark, history), cutoff)
@@ -89,38 +94,48 @@ def merge(spark: SparkSession, history: str, feed: str, output: str) -> None:
     revisions.merge_reports(read_reports(spark, history), filed, output)
 
 
-def refresh(spark: SparkSession, history: str, feed: str, output: str, cutoff: date = CUTOFF) -> None:
+def refresh(
+    spark: SparkSession, history: str, feed: str, output: str, cutoff: date = CUTOFF
+) -> None:
     """Merge filed reports and bring the stored feature table up to date."""
     filed = read_reports(spark, feed, _FEED_COLUMNS)
     revisions.refresh_features(read_reports(spark, history), filed, output, cutoff)
 
 
-def stream_csv(spark: SparkSession, csv: str, output: str, interval: str | None = None) -> None:
+def stream_csv(
+    spark: SparkSession, csv: str, output: str, interval: str | None = None
+) -> StreamingQuery:
     """Load CSV exports as they land."""
-    csv_ingest.start_csv_ingest(runner.stream_csv_lines(spark, csv), output, interval).awaitTermination()
+    return csv_ingest.start_csv_ingest(runner.stream_csv_lines(spark, csv), output, interval)
 
 
-def stream_reports(spark: SparkSession, feed: str, output: str, interval: str | None = None) -> None:
+def stream_reports(
+    spark: SparkSession, feed: str, output: str, interval: str | None = None
+) -> StreamingQuery:
     """Keep the current report of each carrier, airport and month."""
-    current.start_latest_reports(runner.stream_feed(spark, feed), output, interval).awaitTermination()
+    return current.start_latest_reports(runner.stream_feed(spark, feed), output, interval)
 
 
-def stream_totals(spark: SparkSession, feed: str, output: str, interval: str | None = None) -> None:
+def stream_totals(
+    spark: SparkSession, feed: str, output: str, interval: str | None = None
+) -> StreamingQuery:
     """Keep each month's flights and delay rate current."""
-    current.start_monthly_totals(runner.stream_feed(spark, feed), output, interval).awaitTermination()
+    return current.start_monthly_totals(runner.stream_feed(spark, feed), output, interval)
 
 
-def stream_quality(spark: SparkSession, feed: str, output: str, interval: str | None = None) -> None:
+def stream_quality(
+    spark: SparkSession, feed: str, output: str, interval: str | None = None
+) -> StreamingQuery:
     """Keep the quality findings of each filing day."""
-    quality.start_quality_monitor(runner.stream_feed(spark, feed), output, interval).awaitTermination()
+    return quality.start_quality_monitor(runner.stream_feed(spark, feed), output, interval)
 
 
 def stream_lags(
     spark: SparkSession, history: str, feed: str, output: str, interval: str | None = None
-) -> None:
+) -> StreamingQuery:
     """Keep the lag features of filed reports current."""
     past, filed = read_reports(spark, history), runner.stream_feed(spark, feed)
-    lags.start_route_lags(past, filed, output, interval).awaitTermination()
+    return lags.start_route_lags(past, filed, output, interval)
 
 
 def stream_scores(
@@ -131,10 +146,10 @@ def stream_scores(
     output: str,
     model: str = scoring.RIDGE,
     interval: str | None = None,
-) -> None:
+) -> StreamingQuery:
     """Score filed reports with a saved model."""
     past, filed = read_reports(spark, history), runner.stream_feed(spark, feed)
-    start_scoring(ModelStore(spark, store).load(model), past, filed, output, interval).awaitTermination()
+    return start_scoring(ModelStore(spark, store).load(model), past, filed, output, interval)
 
 
 def show(spark: SparkSession, table: str) -> DataFrame:
@@ -147,7 +162,7 @@ def query(spark: SparkSession, name: str, data: str) -> DataFrame:
     return all_queries()[name](spark, data)
 
 
-COMMANDS: tuple[Callable[..., DataFrame | None], ...] = (
+COMMANDS: tuple[Callable[..., DataFrame | StreamingQuery | None], ...] = (
     ingest,
     prepare,
     explore,
@@ -173,12 +188,16 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger(__package__).setLevel(logging.INFO)
     command, master = options.pop("command"), options.pop("master")
     result = command(build_session(master), **options)
-    if result is not None:
+    if isinstance(result, StreamingQuery):
+        result.awaitTermination()
+    elif result is not None:
         result.show(_SHOWN_ROWS, truncate=40)
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="latewing", description="Flight-delay analytics on Spark.")
+    parser = argparse.ArgumentParser(
+        prog="latewing", description="Flight-delay analytics on Spark."
+    )
     parser.add_argument("--master", help="Spark master; by default that of spark-submit")
     commands = parser.add_subparsers(required=True, metavar="command")
     for command in COMMANDS:

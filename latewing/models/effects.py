@@ -31,7 +31,9 @@ def carrier_airport_effects(
     """
     network = _Network(panel, penalty)
     carriers = _solve(network, tolerance, max_steps)
-    airports = network.airports.join(network.sum_by_airport(carriers, "effect"), ["airport"], "inner")
+    airports = network.airports.join(
+        network.sum_by_airport(carriers, "effect"), ["airport"], "inner"
+    )
     airports = airports.withColumn("effect", (F.col("excess") - F.col("total")) / F.col("weight"))
 
     def listed(effects: DataFrame, kind: str) -> DataFrame:
@@ -103,9 +105,13 @@ def _solve(network: _Network, tolerance: float, max_steps: int) -> DataFrame:
         .drop("total")
     )
     for step in range(max_steps):
-        reached = network.airports.join(network.sum_by_airport(state, direction), ["airport"], "inner")
+        reached = network.airports.join(
+            network.sum_by_airport(state, direction), ["airport"], "inner"
+        )
         responding = with_total(state, reached, total / weight)
-        state = materialize(responding.withColumn("response", weight * direction - total).drop("total"))
+        state = materialize(
+            responding.withColumn("response", weight * direction - total).drop("total")
+        )
         sums = state.agg(
             F.max(F.abs(gap) / weight).alias("worst"),
             F.sum(gap * gap / weight).alias("gap_gap"),

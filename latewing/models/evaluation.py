@@ -140,7 +140,11 @@ def error_by_tree_count(model: TreeEnsemble, rows: DataFrame) -> DataFrame:
                 error = np.where(is_test, value.clip(0, 1), value) - actual
                 so_far += np.bincount(is_test, error * error, 2)
         yield pa.record_batch(
-            [np.arange(1, n_trees + 1, dtype=np.int32), *np.tile(counts, (n_trees, 1)).T, *errors.T],
+            [
+                np.arange(1, n_trees + 1, dtype=np.int32),
+                *np.tile(counts, (n_trees, 1)).T,
+                *errors.T,
+            ],
             ["n_rounds", "n_train", "n_test", "train_error", "test_error"],
         )
 

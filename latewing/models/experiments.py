@@ -1,4 +1,4 @@
-"""Experiments on the ridge model. Each fits all its variants in one pass and scores them in another."""
+"""Experiments on the ridge model. Each takes one pass to fit its variants and one to score."""
 
 from collections.abc import Mapping, Sequence
 from itertools import chain
@@ -46,7 +46,9 @@ def search_penalty(data: ModelInput, penalties: Sequence[float] = PENALTIES) ->
     """Validate each penalty on the last training year, leaving the test years untouched."""
     *fit_years, validation_year = data.split.train_years
     if not fit_years:
-        raise ValueError(f"The search takes two training years, but there is only {validation_year}")
+        raise ValueError(
+            f"The search takes two training years, but there is only {validation_year}"
+        )
     fitted = moments(data.train.where(F.col("year") < validation_year), [*FEATURES, LABEL])
     models = {str(penalty): fitted.ridge_model(FEATURES, LABEL, penalty) for penalty in penalties}
     validation = data.train.where(F.col("year") == validation_year)
@@ -72,7 +74,11 @@ def ablate_feature_groups(
     }
     sizes = _constant_map({group: len(model.features) for group, model in models.items()})
     return regression_metrics(predict_all(models, data.test)).select(
-        F.col("model").alias("left_out"), sizes[F.col("model")].alias("n_features"), "mae", "rmse", "r2"
+        F.col("model").alias("left_out"),
+        sizes[F.col("model")].alias("n_features"),
+        "mae",
+        "rmse",
+        "r2",
     )
 
 

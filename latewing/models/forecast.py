@@ -112,5 +112,7 @@ def _airport_signals(median: float) -> dict[str, Column]:
     }
     return {
         "season": F.col("norm") - median,
-        **{f"excess_{name}": F.zeroifnull(F.avg(excess).over(span)) for name, span in spans.items()},
+        **{
+            f"excess_{name}": F.zeroifnull(F.avg(excess).over(span)) for name, span in spans.items()
+        },
     }

@@ -57,7 +57,9 @@ class Moments:
         scale = np.sqrt(system.diagonal())
         solution = np.linalg.solve(system / np.outer(scale, scale), self.covariances[x, y] / scale)
         weights = solution / scale
-        return LinearModel(features, weights.tolist(), float(self.means[y] - weights @ self.means[x]))
+        return LinearModel(
+            features, weights.tolist(), float(self.means[y] - weights @ self.means[x])
+        )
 
 
 def moments_by(rows: DataFrame, columns: Sequence[str], by: Sequence[str]) -> dict[tuple, Moments]:
@@ -70,7 +72,9 @@ def moments_by(rows: DataFrame, columns: Sequence[str], by: Sequence[str]) -> di
             F.count("*").alias("n_rows"),
             F.avg("_value").alias("mean"),
             (F.min("_value") < F.max("_value")).alias("varies"),
-            F.array(*(F.expr(f"covar_pop(_value, {name})") for name in quoted)).alias("covariances"),
+            F.array(*(F.expr(f"covar_pop(_value, {name})") for name in quoted)).alias(
+                "covariances"
+            ),
         )
     )
     groups = defaultdict(list)

@@ -116,7 +116,9 @@ class TreeEnsemble(RegressionModel):
         return dict(zip(self.features, (gains / (gains.sum() or 1.0)).tolist()))
 
     def to_record(self) -> dict[str, Any]:
-        trees = [{name: array.tolist() for name, array in vars(tree).items()} for tree in self.trees]
+        trees = [
+            {name: array.tolist() for name, array in vars(tree).items()} for tree in self.trees
+        ]
         return {"features": self.features, "base": self.base, "trees": trees}
 
     @classmethod

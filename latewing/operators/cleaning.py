@@ -63,38 +63,29 @@ class CutoffReport:
     after: DateSpan
 
 
-def cutoff_effect(rows: DataFrame, cutoff: date = CUTOFF, column: str = "flight_date") -> DataFrame:
-    """Rows and date range per year, before and after the cutoff. Invalid dates have a null year."""
-    day = F.col("day")
-    sides = {"before": day, "after": F.when(day < cutoff, day)}
-    figures = {"rows": F.count, "first": F.min, "last": F.max}
-    return (
-        rows.select(as_date(rows, column).alias("day"))
-        .groupBy(F.year(day).alias("year"))
-        .agg(
-            F.count_if(day.isNull()).alias("n_invalid"),
-            *(
-                aggregate(days).alias(f"{figure}_{side}")
-                for side, days in sides.items()
-                for figure, aggregate in figures.items()
-            ),
-        )
+def audit_cutoff(
+    rows: DataFrame, kept: DataFrame, cutoff: date = CUTOFF, column: str = "flight_date"
+) -> CutoffReport:
+    """Log how ``kept`` differs from ``rows``, and fail if a kept row reaches the cutoff."""
+    before, after = (
+        table.select(F.lit(side).alias("side"), as_date(table, column).alias("day"))
+        for side, table in (("before", rows), ("after", kept))
+    )
+    years = (
+        before.union(after)
+        .groupBy("side", F.year("day").alias("year"))
+        .agg(F.count("*").alias("n"), F.min("day").alias("first"), F.max("day").alias("last"))
+        .collect()
     )
-
-
-def audit_cutoff(rows: DataFrame, cutoff: date = CUTOFF, column: str = "flight_date") -> CutoffReport:
-    """Log what the cutoff removes from ``rows``, and fail if a kept row would reach it."""
-    years = cutoff_effect(rows, cutoff, column).collect()
 
     def span(side: str) -> DateSpan:
-        filled = sorted(year for year in years if year[f"rows_{side}"])
-        return DateSpan(
-            {year["year"]: year[f"rows_{side}"] for year in filled},
-            filled[0][f"first_{side}"] if filled else None,
-            filled[-1][f"last_{side}"] if filled else None,
-        )
-
-    report = CutoffReport(sum(year["n_invalid"] for year in years), span("before"), span("after"))
+        dated = sorted(row for row in years if row.side == side and row.year is not None)
+        if not dated:
+            return DateSpan({}, None, None)
+        return DateSpan({row.year: row.n for row in dated}, dated[0].first, dated[-1].last)
+
+    n_invalid = sum(row.n for row in years if row.side == "before" and row.year is None)
+    report = CutoffReport(n_invalid, span("before"), span("after"))
     log.info("Rows dropped for an invalid or missing date: %d", report.n_invalid_dates)
     log.info("Without the cutoff: %s", report.before)
     log.info("With the cutoff %s: %s", cutoff, report.after)

@@ -148,7 +148,7 @@ def _with_means(series: Sequences, counted: Column | None = None) -> DataFrame:
 
 
 def _lags(earlier: list[Column], group: Sequence[str]) -> dict[str, Column]:
-    """Rows that lack a code are unrelated to each other, so they get no lags, and no means below."""
+    """Rows that lack a code are unrelated to each other, so they get no history."""
     return {
         name: F.when(_all_present(group), row["delay_rate"])
         for name, row in zip(LAG_FEATURES, earlier, strict=True)

@@ -80,7 +80,9 @@ def exact_quantiles(counts: DataFrame, probabilities: Sequence[float]) -> dict[i
             (position, rank): next(bucket for bucket in buckets[position] if bucket.holds(rank))
             for position, rank in wanted
         }
-        values |= {(position, rank): home.value_at(rank) for (position, rank), home in homes.items()}
+        values |= {
+            (position, rank): home.value_at(rank) for (position, rank), home in homes.items()
+        }
         wanted = {target for target in wanted if values[target] is None}
         if wanted:
             buckets = _zoom(counts, {homes[target] for target in wanted})
@@ -123,7 +125,9 @@ def _count_buckets(counts: DataFrame, bucket: Column) -> dict[int, list[_Bucket]
     )
     buckets, passed = defaultdict(list), defaultdict(int)
     for position, start, low, high, size in sorted(totals.drop("bucket").collect()):
-        buckets[position].append(_Bucket(position, start + passed[position, start], size, low, high))
+        buckets[position].append(
+            _Bucket(position, start + passed[position, start], size, low, high)
+        )
         passed[position, start] += size
     return buckets
 

@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 MIN_BLOCK_ROWS = 10_000
+# Without groups, blocks are the only source of parallelism, so cutting starts earlier.
+MIN_UNGROUPED_BLOCK_ROWS = 500
 MAX_BLOCKS = 65_536
 
 _BLOCKS_PER_PARTITION = 4
@@ -56,7 +58,8 @@ class Sequences:
         """
         uncut = cls(rows, tuple(group), tuple(order))
         n_rows = rows.count() if n_rows is None else n_rows
-        if n_rows <= MIN_BLOCK_ROWS * _BLOCKS_PER_PARTITION:
+        min_block_rows = MIN_BLOCK_ROWS if group else MIN_UNGROUPED_BLOCK_ROWS
+        if n_rows <= min_block_rows * _BLOCKS_PER_PARTITION:
             return uncut
 
         spark = rows.sparkSession
@@ -65,7 +68,7 @@ class Sequences:
             spark.sparkContext.defaultParallelism,
             2,
         )
-        n_blocks = min(n_rows / MIN_BLOCK_ROWS, partitions * _BLOCKS_PER_PARTITION, MAX_BLOCKS)
+        n_blocks = min(n_rows / min_block_rows, partitions * _BLOCKS_PER_PARTITION, MAX_BLOCKS)
         sample = uncut._sample_keys(min(1.0, n_blocks * _SAMPLES_PER_BLOCK / n_rows))
         cuts = []
         for _, members in groupby(sample, lambda cut: cut.group_hash):
@@ -85,13 +88,13 @@ class Sequences:
             return self.rows.withColumn(name, F.row_number().over(self._window()).cast("bigint"))
 
         placed = self._placed(self.rows).withColumn("_group", F.struct(F.lit(0), *self.group))
-        rows_before = F.sum("count").over(Window.partitionBy("_group").orderBy(_BLOCK)) - F.col("count")
+        rows_so_far = F.sum("count").over(Window.partitionBy("_group").orderBy(_BLOCK))
         # One row per block of the cut groups, so at most twice ``MAX_BLOCKS``.
         offsets = (
             placed.where(self.is_cut)
             .groupBy("_group", _BLOCK)
             .count()
-            .select("_group", _BLOCK, rows_before.alias("_offset"))
+            .select("_group", _BLOCK, (rows_so_far - F.col("count")).alias("_offset"))
         )
         return (
             placed.withColumn(name, F.row_number().over(self._window(_BLOCK)))
@@ -118,7 +121,8 @@ class Sequences:
         rows = rows.withColumns({"_seen": seen, "_is_copy": F.lit(False)})
         window = self._window()
         if self.cuts:
-            rows = self._placed(rows).unionByName(self._overlaps(seen, depth), allowMissingColumns=True)
+            overlaps = self._overlaps(seen, depth)
+            rows = self._placed(rows).unionByName(overlaps, allowMissingColumns=True)
             window = self._window(_BLOCK)
         earlier = {
             f"_earlier_{step}": F.expr(f"lag(_seen, {step}) IGNORE NULLS").over(window)
@@ -188,7 +192,9 @@ class Sequences:
     @cached_property
     def _sort_key(self) -> Column:
         """Group and order as one struct. Structs sort nulls first, hence the flag before each."""
-        parts = [part for name in (*self.group, *self.order) for part in (F.isnull(name), F.col(name))]
+        parts = [
+            part for name in (*self.group, *self.order) for part in (F.isnull(name), F.col(name))
+        ]
         return F.struct(*(part.alias(f"f{index}") for index, part in enumerate(parts)))
 
     @cached_property

@@ -46,7 +46,9 @@ def histograms(rows: DataFrame, columns: Sequence[str], bins: int) -> DataFrame:
     The last bin includes its upper edge. A constant column gets a range of width 1 around its
     value, and a column without values gets no bins.
     """
-    extremes = rows.selectExpr(*(f"struct(min(`{name}`), max(`{name}`))" for name in columns)).first()
+    extremes = rows.selectExpr(
+        *(f"struct(min(`{name}`), max(`{name}`))" for name in columns)
+    ).first()
     ranges = small_table(
         rows.sparkSession,
         [

@@ -19,8 +19,9 @@ log = logging.getLogger(__name__)
 
 def audited_panel(reports: DataFrame, cutoff: date = CUTOFF) -> DataFrame:
     """The prepared panel, after logging and checking what the cutoff does to the reports."""
-    audit_cutoff(dated_reports(reports), cutoff)
-    return prepare_panel(reports, cutoff)
+    panel = prepare_panel(reports, cutoff)
+    audit_cutoff(dated_reports(reports), panel, cutoff)
+    return panel
 
 
 def write_feature_table(

@@ -122,7 +122,9 @@ FROM ({PREPARED_PANEL_SQL}) WINDOW {_ROUTE_WINDOW}
 
 def airport_rolling_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each row's recent congestion at its airport, as far as it is known."""
-    return history.add_rolling_means(_panel(spark, data_dir)).select(*_MONTHLY_ROW, *ROLLING_FEATURES)
+    return history.add_rolling_means(_panel(spark, data_dir)).select(
+        *_MONTHLY_ROW, *ROLLING_FEATURES
+    )
 
 
 AIRPORT_ROLLING_FEATURES_SQL = f"""
@@ -182,8 +184,9 @@ WINDOW recent AS ({_DAILY_ORDER} {_LAST_THREE})
 def text_date_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily carrier figures before March 2020; unreadable dates are counted and dropped."""
     days = read_table(spark, data_dir, "carrier_days")
-    audit_cutoff(days)
-    return before_cutoff(days)
+    kept = before_cutoff(days)
+    audit_cutoff(days, kept)
+    return kept
 
 
 TEXT_DATE_CUTOFF_SQL = f"""

@@ -4,7 +4,9 @@ from latewing.schema import MEASURES
 
 
 def without_nan_sql(table: str) -> str:
-    measures = ", ".join(f"CASE WHEN NOT isnan({name}) THEN {name} END AS {name}" for name in MEASURES)
+    measures = ", ".join(
+        f"CASE WHEN NOT isnan({name}) THEN {name} END AS {name}" for name in MEASURES
+    )
     return f"SELECT * REPLACE ({measures}) FROM {table}"
 
 
@@ -17,7 +19,9 @@ def iso_date_sql(column: str) -> str:
 
 def stacked_sql(source: str, columns: tuple[str, ...]) -> str:
     """One row of column_name and x for each cell of the columns, nulls included."""
-    selects = [f"SELECT '{name}' AS column_name, {name}::DOUBLE AS x FROM source" for name in columns]
+    selects = [
+        f"SELECT '{name}' AS column_name, {name}::DOUBLE AS x FROM source" for name in columns
+    ]
     return f"WITH source AS ({source}) {' UNION ALL '.join(selects)}"
 
 

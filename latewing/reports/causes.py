@@ -27,7 +27,9 @@ def cause_breakdown(reports: DataFrame) -> DataFrame:
 
 def cause_mix_by_year(reports: DataFrame) -> DataFrame:
     """Each cause's share of each year's delay minutes."""
-    shares = [_share(name).alias(name.replace("_delay", "_share")) for name in CAUSE_MINUTES.values()]
+    shares = [
+        _share(name).alias(name.replace("_delay", "_share")) for name in CAUSE_MINUTES.values()
+    ]
     return reports.dropna(subset="year").groupBy("year").agg(*shares)
 
 

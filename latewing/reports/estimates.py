@@ -26,7 +26,9 @@ def approx_numeric_quartiles(reports: DataFrame) -> DataFrame:
     found = sketched_quartiles(values, "position", _COLUMN_SKETCH_SIZE)
     names = enumerate(NUMERIC_COLUMNS)
     listed = small_table(reports.sparkSession, names, "position int, column_name string")
-    return listed.join(F.broadcast(found), "position", "left").drop("position").fillna(0, subset=["n"])
+    return (
+        listed.join(F.broadcast(found), "position", "left").drop("position").fillna(0, subset=["n"])
+    )
 
 
 def approx_airport_rate_quartiles(reports: DataFrame) -> DataFrame:
@@ -42,13 +44,16 @@ def yearly_key_sketches(reports: DataFrame) -> DataFrame:
         F.hll_sketch_agg(_key_hash(columns), _DISTINCT_SKETCH_BITS).alias(name)
         for name, columns in _COUNTED_KEYS.items()
     ]
-    return reports.dropna(subset="year").groupBy("year").agg(F.count("*").alias("n_rows"), *sketches)
+    return (
+        reports.dropna(subset="year").groupBy("year").agg(F.count("*").alias("n_rows"), *sketches)
+    )
 
 
 def combined_key_cardinality(sketches: DataFrame) -> DataFrame:
     """Distinct carriers, airports and routes, within 5%, over any choice of yearly sketches."""
     estimates = [
-        F.hll_sketch_estimate(F.hll_union_agg(name)).alias(f"approx_{name}") for name in _COUNTED_KEYS
+        F.hll_sketch_estimate(F.hll_union_agg(name)).alias(f"approx_{name}")
+        for name in _COUNTED_KEYS
     ]
     return sketches.agg(F.sum("n_rows").alias("n_rows"), *estimates).fillna(0)
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from latewing.functions.dates import is_real_month, month_starts_before
 from latewing.functions.measures import cause_count_gap, has_more_delays_than_flights
-from latewing.operators.cleaning import cutoff_effect, dated_reports, has_flights, prepare_panel
+from latewing.operators.cleaning import has_flights, prepare_panel
 from latewing.operators.history import feature_table
 from latewing.operators.lookup import Lookup
 from latewing.operators.ranking import top
@@ -68,15 +68,19 @@ def data_quality_report(reports: DataFrame) -> DataFrame:
 
 def cutoff_audit(reports: DataFrame, cutoff: date = CUTOFF) -> DataFrame:
     """Rows and date range before and after the cutoff, per year and for ``all`` years."""
-    years = cutoff_effect(dated_reports(reports), cutoff).dropna(subset="year")
+    day, n_rows = F.col("flight_date"), F.col("count")
+    months = prepare_panel(reports, cutoff=None).groupBy("year", day).count()
     figures = [
-        aggregate(f"{figure}_{side}").alias(f"{figure}_{side}")
-        for side in ("before", "after")
-        for figure, aggregate in {"rows": _count_total, "first": F.min, "last": F.max}.items()
+        figure
+        for side, counts in (("before", F.lit(True)), ("after", day < cutoff))
+        for figure in (
+            _count_total(F.when(counts, n_rows)).alias(f"rows_{side}"),
+            F.min(F.when(counts, day)).alias(f"first_{side}"),
+            F.max(F.when(counts, day)).alias(f"last_{side}"),
+        )
     ]
-    overall = years.agg(F.lit("all").alias("period"), *figures)
-    yearly = years.withColumn("period", F.col("year").cast("string"))
-    return yearly.select(overall.columns).union(overall)
+    yearly = months.groupBy(F.col("year").cast("string").alias("period")).agg(*figures)
+    return yearly.union(months.agg(F.lit("all"), *figures))
 
 
 def row_loss_funnel(reports: DataFrame, cutoff: date = CUTOFF) -> DataFrame:
@@ -120,7 +124,11 @@ def name_conflicts(reports: DataFrame) -> DataFrame:
     splits or lumps together.
     """
     labels = [
-        F.struct(F.lit(kind).alias("kind"), F.col(kind).alias("code"), F.col(f"{kind}_name").alias("name"))
+        F.struct(
+            F.lit(kind).alias("kind"),
+            F.col(kind).alias("code"),
+            F.col(f"{kind}_name").alias("name"),
+        )
         for kind in ("carrier", "airport")
     ]
     pairs = materialize(
@@ -152,7 +160,9 @@ def _count_total(counts: str | Column) -> Column:
 
 def _stages(rows: DataFrame, counts: dict[str, Column], first_number: int) -> DataFrame:
     stages = [
-        F.struct(F.lit(stage).alias("stage"), F.lit(number).alias("stage_no"), count.alias("n_rows"))
+        F.struct(
+            F.lit(stage).alias("stage"), F.lit(number).alias("stage_no"), count.alias("n_rows")
+        )
         for number, (stage, count) in enumerate(counts.items(), start=first_number)
     ]
     return rows.agg(F.array(*stages).alias("stages")).select(F.inline("stages"))

@@ -9,7 +9,7 @@ from latewing.schema import KEY
 
 
 def revision_impact(history: DataFrame, feed: DataFrame) -> DataFrame:
-    """Per month: how many keys the feed inserts, updates and keeps, and the rate before and after."""
+    """Per month: the keys inserted, updated and kept, and the rate before and after."""
     figures = F.struct("arr_flights", "arr_del15")
     per_key = (
         with_precedence(history)
@@ -28,6 +28,9 @@ def revision_impact(history: DataFrame, feed: DataFrame) -> DataFrame:
         return F.try_divide(total(f"{side}.arr_del15"), total(f"{side}.arr_flights"))
 
     return per_key.groupBy("year", "month").agg(
-        *(F.count_if(change() == kind).alias(f"n_{kind}") for kind in ("inserted", "updated", "kept")),
+        *(
+            F.count_if(change() == kind).alias(f"n_{kind}")
+            for kind in ("inserted", "updated", "kept")
+        ),
         *(rate(side).alias(f"rate_{side}") for side in ("before", "after")),
     )

@@ -28,7 +28,7 @@ def monthly_delay_rate(reports: DataFrame) -> DataFrame:
 
 
 def year_month_heatmap(reports: DataFrame) -> DataFrame:
-    """A grid of years by months holding the mean of the rows' rates; every route weighs the same."""
+    """The mean of the rows' rates as a grid of years by months; every route weighs the same."""
     cells = [
         F.avg(F.when(F.col("month") == number, F.col("rate"))).alias(f"rate_{name}")
         for number, name in enumerate(MONTH_NAMES, start=1)

@@ -35,7 +35,7 @@ class SharedPath:
         return self._files.exists(self._path)
 
     def depth(self) -> int:
-        """The number of names between the root of its file system and this path, its own included."""
+        """How many levels below the root of its file system this path lies."""
         return self._files.makeQualified(self._path).depth()
 
     def holds(self, pattern: str) -> bool:
@@ -66,7 +66,7 @@ class SharedPath:
 
 
 class OwnFolder:
-    """A folder under a fresh random name. Nobody else's files can be in it, so it may be removed."""
+    """A folder under a fresh random name. It holds only this run's files, so it may be removed."""
 
     def __init__(self, spark: SparkSession, parent: str, label: str):
         self._spark = spark

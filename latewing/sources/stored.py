@@ -20,7 +20,7 @@ _YEAR_PARTITION = "part"
 
 
 class StoredTable:
-    """A table that is replaced whole, or grows by the numbered batches of a stream."""
+    """A table that is either replaced whole each time, or only ever appended to."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
@@ -36,13 +36,15 @@ class StoredTable:
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         self._publish(rows, {"all": self._write(rows, partition_by).name})
 
-    def append(self, rows: DataFrame, batch: int, partition_by: Sequence[str] = ()) -> None:
-        """Add a stream's batch, unless it was added before the stream was stopped.
+    def append(
+        self, rows: DataFrame, batch: int | None = None, partition_by: Sequence[str] = ()
+    ) -> None:
+        """Add rows, unless they are a stream's ``batch`` that was added before it was stopped.
 
         A repeated batch is computed all the same, since that is what updates the stream's state.
         """
-        written, last = self._write(rows, partition_by), self._versions.latest()
-        if last is not None and last["batch"] == batch:
+        written, last = self._write(rows, partition_by), self._versions.latest() or {}
+        if batch is not None and last.get("batch") == batch:
             written.remove()
         else:
             self._publish(rows, {"all": written.name}, batch=batch)
@@ -75,7 +77,7 @@ class StoredTable:
         rows.write.partitionBy(*partition_by).parquet(target.path)
         return target
 
-    def _publish(self, rows: DataFrame, places: dict[str, str], **notes: int) -> None:
+    def _publish(self, rows: DataFrame, places: dict[str, str], **notes: int | None) -> None:
         schema = rows.schema.toNullable().jsonValue()
         self._versions.append({"schema": schema, "places": places, **notes})
 

@@ -70,7 +70,7 @@ def read_reports(spark: SparkSession, path: str, also: Sequence[str] = ("row_id"
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
-    """A DataFrame of a few local values, such as coefficients, that needs no Python task to read."""
+    """A DataFrame of a few local values, such as coefficients. Reading it takes no Python task."""
     struct = StructType.fromDDL(schema)
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)

@@ -12,14 +12,14 @@ from latewing.streaming.runner import start
 
 
 def start_csv_ingest(lines: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
-    """Append the typed rows and the rejected lines of ``stream_csv_lines`` to ``<output>/lines``."""
+    """Append the typed rows and rejected lines of ``stream_csv_lines`` to ``<output>/lines``."""
     table = StoredTable(lines.sparkSession, f"{output}/lines")
 
     def load(batch: DataFrame, number: int) -> None:
         with parsed_lines(batch) as parsed:
             table.append(parsed, number, partition_by=["status"])
 
-    return start(lines, load, output, interval)
+    return start("csv_ingest", lines, load, output, interval)
 
 
 def file_totals(spark: SparkSession, output: str) -> DataFrame:

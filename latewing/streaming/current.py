@@ -18,17 +18,21 @@ from latewing.streaming.runner import start
 RATE_COLUMNS = (*KEY, "arr_flights", "arr_del15")
 
 
-def start_latest_reports(feed: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
+def start_latest_reports(
+    feed: DataFrame, output: str, interval: str | None = None
+) -> StreamingQuery:
     """Upsert each batch into the report store in ``output``, which may already hold a history."""
     store = ReportStore(feed.sparkSession, output)
-    return start(feed, lambda batch, _: store.merge(batch), output, interval)
+    return start("latest_reports", feed, lambda batch, _: store.merge(batch), output, interval)
 
 
 def latest_reports(spark: SparkSession, output: str) -> DataFrame:
     return ReportStore(spark, output).current().drop("change")
 
 
-def start_monthly_totals(feed: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
+def start_monthly_totals(
+    feed: DataFrame, output: str, interval: str | None = None
+) -> StreamingQuery:
     """Keep each month's routes, flights and delay rate current.
 
     The years that a batch touches are summed afresh from their current reports. Adding and taking
@@ -42,7 +46,8 @@ def start_monthly_totals(feed: DataFrame, output: str, interval: str | None = No
         months = reports.read_years(years).groupBy("year", "month")
         totals.replace_years(months.agg(F.count("*").alias("n_routes"), *flight_totals()), years)
 
-    return start(feed.select(*RATE_COLUMNS, "filed_at", "report_id"), update, output, interval)
+    rates = feed.select(*RATE_COLUMNS, "filed_at", "report_id")
+    return start("monthly_totals", rates, update, output, interval)
 
 
 def monthly_totals(spark: SparkSession, output: str) -> DataFrame:

@@ -39,7 +39,8 @@ def start_route_lags(
             rows = rows.unionByName(routes.join(lags.read_years(years), ROUTE, "left_anti"))
         lags.replace_years(rows, years)
 
-    return start(feed.select(*RATE_COLUMNS, "filed_at", "report_id"), revise, output, interval)
+    rates = feed.select(*RATE_COLUMNS, "filed_at", "report_id")
+    return start("route_lags", rates, revise, output, interval)
 
 
 def route_lags(spark: SparkSession, output: str) -> DataFrame:

@@ -34,11 +34,16 @@ def findings_per_day(feed: DataFrame) -> DataFrame:
     )
 
 
-def start_quality_monitor(feed: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
+def start_quality_monitor(
+    feed: DataFrame, output: str, interval: str | None = None
+) -> StreamingQuery:
     """Keep the table of daily findings current; with one row per day, it is rewritten whole."""
     table = StoredTable(feed.sparkSession, f"{output}/daily_findings")
-    findings = findings_per_day(feed)
-    return start(findings, lambda days, _: table.replace(days), output, interval, "complete")
+
+    def publish(days: DataFrame, _: int) -> None:
+        table.replace(days)
+
+    return start("quality_monitor", findings_per_day(feed), publish, output, interval, "complete")
 
 
 def daily_findings(spark: SparkSession, output: str) -> DataFrame:

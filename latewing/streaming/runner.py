@@ -1,7 +1,7 @@
 """Sources and the start-up shared by all streams.
 
-Each stream keeps its progress in ``<output>/progress`` and resumes from there. After a failure
-Spark hands the last batch over again, so every batch handler gives the same result when repeated.
+Each stream keeps its progress in ``<output>/progress/<name>`` and resumes from there. After a
+failure Spark hands the last batch over again, so every handler gives the same result when repeated.
 """
 
 from collections.abc import Callable
@@ -28,12 +28,15 @@ def stream_feed(spark: SparkSession, inbox: str, files_per_batch: int | None = N
     return nan_to_null(reader.parquet(inbox))
 
 
-def stream_csv_lines(spark: SparkSession, inbox: str, files_per_batch: int | None = None) -> DataFrame:
+def stream_csv_lines(
+    spark: SparkSession, inbox: str, files_per_batch: int | None = None
+) -> DataFrame:
     """The lines of CSV files as they land in a folder. A file must be complete when it appears."""
     return csv_folder.read_lines(spark, inbox, _file_reader(spark, files_per_batch))
 
 
 def start(
+    name: str,
     stream: DataFrame,
     handle_batch: Callable[[DataFrame, int], None],
     output: str,
@@ -50,7 +53,7 @@ def start(
     return (
         stream.writeStream.foreachBatch(handle_and_tidy)
         .outputMode(output_mode)
-        .option("checkpointLocation", f"{output}/progress")
+        .option("checkpointLocation", f"{output}/progress/{name}")
         .trigger(**trigger)
         .start()
     )

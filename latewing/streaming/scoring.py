@@ -36,9 +36,11 @@ def start_scoring(
 
     def append(batch: DataFrame, number: int) -> None:
         features = past.features_for(batch)
-        scores.append(score(saved, features, ["report_id", "flight_date", "carrier", "airport"]), number)
+        scores.append(
+            score(saved, features, ["report_id", "flight_date", "carrier", "airport"]), number
+        )
 
-    return start(reports, append, output, interval)
+    return start("scoring", reports, append, output, interval)
 
 
 def report_scores(spark: SparkSession, output: str) -> DataFrame:

@@ -25,7 +25,12 @@ _CROWDED_KEY = {
 
 @pytest.fixture(scope="session")
 def spark():
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.ui.showConsoleProgress": "false"}
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.ui.showConsoleProgress": "false",
+        # On jobs this short, the JVM's optimising compiler costs more than it gains.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m",
+    }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
@@ -66,7 +71,7 @@ def _with_lost_cells(rows: pa.Table, random: np.random.Generator) -> pa.Table:
 
 @pytest.fixture(scope="session")
 def damaged_dir(tiny_dir, tmp_path_factory):
-    """The tiny tables with made-up damage: a third of the rows share one key, and cells go missing."""
+    """The tiny tables with made-up damage: lost cells, and a third of the rows under one key."""
     folder, random = tmp_path_factory.mktemp("damaged"), np.random.default_rng(7)
     for name in TABLE_TYPES:
         rows = _with_crowded_key(pq.read_table(Path(tiny_dir, f"{name}.parquet")))
@@ -88,4 +93,5 @@ def empty_dir(tiny_dir, tmp_path_factory):
 def as_if_large(monkeypatch):
     """Make small tables take the ways of large ones: groups are cut and lookups are shuffled."""
     monkeypatch.setattr(sequences, "MIN_BLOCK_ROWS", 2)
+    monkeypatch.setattr(sequences, "MIN_UNGROUPED_BLOCK_ROWS", 2)
     monkeypatch.setattr(lookup, "BROADCAST_LIMIT_BYTES", -1)

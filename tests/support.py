@@ -38,7 +38,9 @@ def table(spark: SparkSession, name: str, rows: Iterable[Mapping]) -> DataFrame:
         {"row_id": number, "report_id": number, **_PLAIN_REPORT, **row}
         for number, row in enumerate(rows, start=1)
     ]
-    return nan_to_null(small_table(spark, [list(map(row.get, types)) for row in filled], ddl(types)))
+    return nan_to_null(
+        small_table(spark, [list(map(row.get, types)) for row in filled], ddl(types))
+    )
 
 
 def write_files(folder: Path, contents: Mapping[str, str]) -> str:
@@ -72,7 +74,9 @@ def rows_of(frame: pd.DataFrame, *columns: str) -> list[tuple]:
             return None
         return value.date() if isinstance(value, pd.Timestamp) else value
 
-    return [tuple(map(plain, record.values())) for record in frame[list(columns)].to_dict("records")]
+    return [
+        tuple(map(plain, record.values())) for record in frame[list(columns)].to_dict("records")
+    ]
 
 
 def assert_same_rows(found: Iterable[Sequence], expected: Iterable[Sequence], tolerance=1e-9):
@@ -92,7 +96,7 @@ def assert_matches_sql(result: DataFrame, data_dir: str, statement: str):
 
 
 def ridge_by_least_squares(train: pd.DataFrame, features: Sequence[str], penalty: float = 1.0):
-    """Weights and intercept from an ordinary least-squares solve, with the penalty as extra rows."""
+    """Weights and intercept from a least-squares solve, with the penalty as extra rows."""
     x, y = train[list(features)].to_numpy(float), train["delay_rate"].to_numpy()
     stacked = np.vstack([x - x.mean(axis=0), math.sqrt(penalty) * np.eye(len(features))])
     weights = np.linalg.lstsq(stacked, np.r_[y - y.mean(), np.zeros(len(features))])[0]
@@ -118,7 +122,7 @@ def with_codes_of(train: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
 
 @contextmanager
 def failing_commit(after: int) -> Iterator[None]:
-    """Let so many table updates through, and stop the next between writing its files and its record."""
+    """Let so many table updates through, and stop the next just before it takes effect."""
     append, allowed = RecordLog.append, iter(range(after))
 
     def append_or_fail(log: RecordLog, record: dict) -> None:

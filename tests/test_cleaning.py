@@ -17,10 +17,14 @@ def test_rows_without_flights_go_and_other_gaps_become_zero(spark):
 
 
 def test_row_features(spark):
-    reports = table(spark, "arrivals", [{"month": 6, "arr_del15": 30.0}, {"month": 3, "arr_delay": 0.0}])
+    reports = table(
+        spark, "arrivals", [{"month": 6, "arr_del15": 30.0}, {"month": 3, "arr_delay": 0.0}]
+    )
     june, march = prepare_panel(reports).collect()
     assert len(june) == 33
-    assert (june.delay_rate, june.cancel_rate, june.nas_share, june.is_peak_season) == (3, 0.1, 0.2, 1)
+    assert (june.delay_rate, june.cancel_rate, june.nas_share, june.is_peak_season) == (
+        3, 0.1, 0.2, 1
+    )
     assert (june.month_cos, march.month_sin) == pytest.approx((-1, 1))
     assert (march.weather_share, march.is_peak_season) == (None, 0)
 
@@ -36,9 +40,13 @@ def test_only_exact_iso_days_are_dates(spark):
 
 @pytest.mark.parametrize("cutoff", [date(2020, 3, 1), date(2020, 3, 2), date(2020, 1, 1)])
 def test_the_month_filter_agrees_with_comparing_dates(spark, cutoff):
-    months = [(year, month) for year in (None, 0, 2019, 2020, 2021, 10000) for month in (None, *range(14))]
+    months = [
+        (year, month) for year in (None, 0, 2019, 2020, 2021, 10000) for month in (None, *range(14))
+    ]
     rows = small_table(spark, months, "year int, month int")
-    assert rows.where(month_starts_before(cutoff)).collect() == rows.where(month_start() < cutoff).collect()
+    assert rows.where(month_starts_before(cutoff)).collect() == rows.where(
+        month_start() < cutoff
+    ).collect()
 
 
 def test_a_table_has_one_date_source_and_rows_never_fall_back(spark):
@@ -56,12 +64,14 @@ def test_the_cutoff_day_itself_is_out_and_the_audit_says_so(spark, caplog):
     texts = ["2019-12-31", "2020-02-29", "2020-03-01", "2021-01-01", "bad", None]
     days = table(spark, "carrier_days", [{"flight_date": text} for text in texts])
     with caplog.at_level(logging.INFO, logger="latewing"):
-        report = audit_cutoff(days)
+        report = audit_cutoff(days, before_cutoff(days))
     assert [row.row_id for row in before_cutoff(days).collect()] == [1, 2]
     assert report.n_invalid_dates == 2
     assert report.before.rows_per_year == {2019: 1, 2020: 2, 2021: 1}
     assert (report.after.n_rows, report.after.last) == (2, date(2020, 2, 29))
     assert "2 rows from 2019-12-31 to 2020-02-29" in caplog.text
+    with pytest.raises(ValueError, match="2021-01-01"):
+        audit_cutoff(days, kept=days)
 
 
 def test_the_scan_gets_the_date_filter_and_only_the_needed_columns(spark, tiny_dir):

@@ -8,13 +8,19 @@ from tests.support import write_files
 
 def test_a_model_trained_on_exports_scores_a_history(spark, tiny_dir, tmp_path, capsys):
     files = dict(zip(*pq.read_table(f"{tiny_dir}/csv_files.parquet").to_pydict().values()))
-    exports, run, later = write_files(tmp_path / "in", files), f"{tmp_path}/run", f"{tmp_path}/later"
+    exports, run, later = write_files(
+        tmp_path / "in", files
+    ), f"{tmp_path}/run", f"{tmp_path}/later"
     main(["train", "--csv", exports, "--output", run, "--models", "mean", "ridge"])
     assert "ridge" in capsys.readouterr().out
 
     history = ["--history", f"{tiny_dir}/arrivals.parquet"]
-    main(["score", *history, "--store", f"{run}/models", "--output", later, "--cutoff", "2023-01-01"])
-    assert {row.flight_date.year for row in read_stored(spark, f"{later}/scores").collect()} == {2023}
+    main(
+        ["score", *history, "--store", f"{run}/models", "--output", later, "--cutoff", "2023-01-01"]
+    )
+    assert {
+        row.flight_date.year for row in read_stored(spark, f"{later}/scores").collect()
+    } == {2023}
 
 
 def test_a_query_is_run_by_name(spark, tiny_dir, capsys):

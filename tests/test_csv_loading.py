@@ -30,7 +30,9 @@ def test_columns_are_bound_by_each_files_own_header(load):
     loaded = load(
         {
             "a.csv": "\ufeffyear,carrier,arr_flights\r\n2019,AA,1.5\r\n\r\n2019,AA,1.5",
-            "b 100%+é.csv": '\n\r\nremark,"arr_flights",carrier,carrier,Year\nx, 2e1 ," B,""b"" ",no,1\n',
+            "b 100%+é.csv": (
+                '\n\r\nremark,"arr_flights",carrier,carrier,Year\nx, 2e1 ," B,""b"" ",no,1\n'
+            ),
             "c.CSV": "year\n1\n",
             "d.csv.tmp": "year\n2\n",
         }
@@ -52,7 +54,10 @@ def test_broken_lines_are_set_aside_with_a_reason(load):
         "2019,1,AA,": "too many fields",
         header: "invalid year",
         **{f"{year},1,AA": "invalid year" for year in ("2019.0", "2147483648", " ", " NA", "\t1")},
-        **{f"1,{n},AA": "invalid arr_flights" for n in ("1e999", "inf", "1d", "0x1p3", '"1,5"', ".")},
+        **{
+            f"1,{n},AA": "invalid arr_flights"
+            for n in ("1e999", "inf", "1d", "0x1p3", '"1,5"', ".")
+        },
     }
     loaded = load({"a.csv": "\n".join([header, *broken, "-2147483648,+.5,5\" disk"])})
     assert {row.line: row.reason for row in loaded.quarantine.collect()} == broken
@@ -95,7 +100,9 @@ def test_reports_survive_a_trip_through_csv(spark, tiny_dir, load):
 def test_splitting_undoes_any_csv_writer(spark, records):
     text = io.StringIO()
     csv.writer(text, lineterminator="\n").writerows(records)
-    lines = small_table(spark, [(line,) for line in text.getvalue().split("\n")[:-1]], "line string")
+    lines = small_table(
+        spark, [(line,) for line in text.getvalue().split("\n")[:-1]], "line string"
+    )
     fields = csv_fields.split_fields(F.col("line"))
     found = lines.select(F.transform(fields, csv_fields.unquote), csv_fields.has_open_quote(fields))
     assert found.collect() == [(record, False) for record in records]
@@ -115,7 +122,13 @@ def test_a_folder_without_csv_files_is_an_error(spark, load, tmp_path):
 
 
 def test_the_audit_accounts_for_every_file(spark, tmp_path):
-    files = {"a.csv": "year,x\n1,\nbad,\n1,\n", "b.csv": "", "c.csv": "\n", "d.csv": "a,b,c", "e.txt": "1"}
+    files = {
+        "a.csv": "year,x\n1,\nbad,\n1,\n",
+        "b.csv": "",
+        "c.csv": "\n",
+        "d.csv": "a,b,c",
+        "e.txt": "1",
+    }
     folder = write_files(tmp_path / "in box", files)
     write_files(tmp_path / "in box" / "year=1", files)
     audit = audit_csv_folder(spark, folder, str(tmp_path / "out"))
@@ -129,8 +142,12 @@ def test_the_audit_accounts_for_every_file(spark, tmp_path):
 
 
 def test_the_loader_cleans_and_applies_the_given_cutoff(spark, tmp_path):
-    files = {"a.csv": "year,month,arr_flights,arr_del15\n2010,1,4,1\n2010,2,4,1\n2009,13,4,1\n2009,1,0,0"}
+    files = {
+        "a.csv": "year,month,arr_flights,arr_del15\n2010,1,4,1\n2010,2,4,1\n2009,13,4,1\n2009,1,0,0"
+    }
     folder = write_files(tmp_path / "in", files)
     panel = prepare_csv_folder(spark, folder, str(tmp_path / "out"), date(2010, 2, 1))
-    assert panel.select("flight_date", "delay_rate", "nas_ct").collect() == [(date(2010, 1, 1), 0.25, 0)]
+    assert panel.select("flight_date", "delay_rate", "nas_ct").collect() == [
+        (date(2010, 1, 1), 0.25, 0)
+    ]
     assert read_stored(spark, str(tmp_path / "out" / "panel")).count() == 1

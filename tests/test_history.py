@@ -7,7 +7,17 @@ from latewing.sources.tables import read_arrivals
 from tests.support import assert_same_rows, plan_of, table
 
 # One airport. Carrier BB has no delay in February and no report in April.
-MONTHS = [(1, "AA"), (1, "BB"), (2, "AA"), (2, "BB"), (3, "AA"), (3, "BB"), (4, "AA"), (5, "AA"), (5, "BB")]
+MONTHS = [
+    (1, "AA"),
+    (1, "BB"),
+    (2, "AA"),
+    (2, "BB"),
+    (3, "AA"),
+    (3, "BB"),
+    (4, "AA"),
+    (5, "AA"),
+    (5, "BB"),
+]
 
 
 @pytest.fixture
@@ -61,7 +71,9 @@ def test_later_months_and_storage_order_change_no_earlier_row(spark, tiny_dir):
     reports = read_arrivals(spark, tiny_dir)
     is_early = F.col("year") < 2017
     changed = reports.withColumn("arr_del15", F.when(is_early, F.col("arr_del15"))).repartition(5)
-    before, after = (feature_table(prepare_panel(rows)).where(is_early) for rows in (reports, changed))
+    before, after = (
+        feature_table(prepare_panel(rows)).where(is_early) for rows in (reports, changed)
+    )
     assert_same_rows(before.collect(), after.collect(), tolerance=0)
 
 

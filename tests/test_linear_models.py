@@ -45,25 +45,32 @@ def train(rows):
 @pytest.fixture(scope="module")
 def scored(rows, train):
     test = rows[rows["split"] == "test"]
-    return test.assign(predicted=ridge_values(train, test, FEATURES), baseline=train["delay_rate"].mean())
+    return test.assign(
+        predicted=ridge_values(train, test, FEATURES), baseline=train["delay_rate"].mean()
+    )
 
 
 def metrics(predicted, rows):
     errors, actual = predicted - rows["delay_rate"], rows["delay_rate"]
     mse = (errors**2).mean()
-    return errors.abs().mean(), mse**0.5, 1 - mse / actual.var(ddof=0) if actual.nunique() > 1 else 0
+    r2 = 1 - mse / actual.var(ddof=0) if actual.nunique() > 1 else 0
+    return errors.abs().mean(), mse**0.5, r2
 
 
 def test_ridge_on_three_points_and_a_constant_feature(spark):
     points = small_table(spark, [(x, 0.1, x / 2) for x in range(3)], "x int, c double, y double")
     model = RidgeRegressor(features=("x", "c"), label="y").fit(points)
-    assert model.coefficients() == {"intercept": pytest.approx(1 / 6), "x": pytest.approx(1 / 3), "c": 0}
+    assert model.coefficients() == {
+        "intercept": pytest.approx(1 / 6), "x": pytest.approx(1 / 3), "c": 0
+    }
 
 
 def test_predictions_are_clipped_before_they_are_measured(spark):
     pairs = [(0, -0.5), (0.5, 0.25), (1, 1.5), (0.5, 0.75)]
     predictions = predict(
-        LinearModel(["raw"], [1.0], 0.0), small_table(spark, pairs, "delay_rate double, raw double"), []
+        LinearModel(["raw"], [1.0], 0.0),
+        small_table(spark, pairs, "delay_rate double, raw double"),
+        [],
     )
     assert [error for (error,) in predictions.select(residual()).collect()] == [0, -0.25, 0, 0.25]
     assert regression_metrics(predictions, []).first() == pytest.approx((4, 0.125, 32**-0.5, 0.75))
@@ -71,7 +78,9 @@ def test_predictions_are_clipped_before_they_are_measured(spark):
 
 def test_r2_of_a_constant_label(spark):
     rows = [("exact", 0.1, 0.1)] * 3 + [("off", 0.1, 0.2)] * 3
-    found = regression_metrics(small_table(spark, rows, "model string, actual double, predicted double"))
+    found = regression_metrics(
+        small_table(spark, rows, "model string, actual double, predicted double")
+    )
     assert {row.model: row.r2 for row in found.collect()} == {"exact": 1, "off": 0}
 
 
@@ -116,7 +125,9 @@ def test_scatter_grids(spark, damaged_dir, scored):
     expected = [
         (plot, *map(int, cell), int(count))
         for plot, axes in plots.items()
-        for cell, count in zip(*np.unique(np.floor(np.array(axes).T * 50), axis=0, return_counts=True))
+        for cell, count in zip(
+            *np.unique(np.floor(np.array(axes).T * 50), axis=0, return_counts=True)
+        )
     ]
     assert_same_rows(modelling.predicted_actual_grid(spark, damaged_dir).collect(), expected)
 
@@ -125,7 +136,8 @@ def test_the_backtest_refits_and_renumbers_for_each_year(spark, damaged_dir, row
     expected = []
     for year in sorted(set(rows["year"]))[1:]:
         earlier = rows[rows["year"] < year]
-        train, test = with_codes_of(earlier, earlier), with_codes_of(earlier, rows[rows["year"] == year])
+        train = with_codes_of(earlier, earlier)
+        test = with_codes_of(earlier, rows[rows["year"] == year])
         values = {"mean": train["delay_rate"].mean(), "ridge": ridge_values(train, test, FEATURES)}
         expected += [(year, m, len(train), len(test), *metrics(v, test)) for m, v in values.items()]
     assert_same_rows(modelling.yearly_backtest(spark, damaged_dir).collect(), expected)
@@ -134,7 +146,9 @@ def test_the_backtest_refits_and_renumbers_for_each_year(spark, damaged_dir, row
 def test_the_penalty_is_chosen_on_the_last_training_year(spark, damaged_dir, train):
     is_last = train["year"] == train["year"].max()
     fit, valid = train[~is_last], train[is_last]
-    errors = {p: metrics(ridge_values(fit, valid, FEATURES, p), valid)[:2] for p in experiments.PENALTIES}
+    errors = {
+        p: metrics(ridge_values(fit, valid, FEATURES, p), valid)[:2] for p in experiments.PENALTIES
+    }
     best = min(errors, key=lambda penalty: errors[penalty][1])
     expected = [(p, len(fit), len(valid), *found, p == best) for p, found in errors.items()]
     assert_same_rows(modelling.ridge_penalty_search(spark, damaged_dir).collect(), expected)
@@ -156,7 +170,9 @@ def test_feature_groups_are_left_out_in_turn(spark, damaged_dir, train, scored):
 
 
 def test_later_months_are_scored_with_the_saved_model_and_codes(spark, damaged_dir, train):
-    later = sql_frame(damaged_dir, feature_table_sql(UNCUT_PANEL_SQL)).query("flight_date >= '2020-03-01'")
+    later = sql_frame(damaged_dir, feature_table_sql(UNCUT_PANEL_SQL)).query(
+        "flight_date >= '2020-03-01'"
+    )
     later = with_codes_of(train, later)
     later = later.assign(actual=later["delay_rate"], predicted=ridge_values(train, later, FEATURES))
     found = modelling.score_later_months(spark, damaged_dir)
@@ -165,7 +181,9 @@ def test_later_months_are_scored_with_the_saved_model_and_codes(spark, damaged_d
 
 def test_next_months_forecast(spark, damaged_dir, as_if_large):
     route = ["carrier", "airport"]
-    panel = sql_frame(damaged_dir, f"{UNCUT_PANEL_SQL} ORDER BY flight_date, row_id").dropna(subset=route)
+    panel = sql_frame(
+        damaged_dir, f"{UNCUT_PANEL_SQL} ORDER BY flight_date, row_id"
+    ).dropna(subset=route)
     rates = panel.groupby(route)["delay_rate"]
     examples = panel.assign(**{name: rates.shift(n + 1) for n, name in enumerate(LAG_FEATURES)})
     latest = panel.assign(**{name: rates.shift(n) for n, name in enumerate(LAG_FEATURES)})
@@ -177,13 +195,17 @@ def test_next_months_forecast(spark, damaged_dir, as_if_large):
         month_cos=np.cos(day.month * np.pi / 6),
         is_peak_season=day.month in (6, 7, 8, 12),
     )
-    latest["predicted"] = ridge_values(examples.dropna(subset="lag3_delay"), latest, FORECAST_FEATURES)
+    latest["predicted"] = ridge_values(
+        examples.dropna(subset="lag3_delay"), latest, FORECAST_FEATURES
+    )
     found = modelling.next_month_forecast(spark, damaged_dir)
     assert len(latest) > 5
     assert_same_rows(found.collect(), rows_of(latest, *found.columns))
 
 
-@pytest.mark.parametrize("name", ["yearly_backtest", "next_month_forecast", "carrier_airport_effects"])
+@pytest.mark.parametrize(
+    "name", ["yearly_backtest", "next_month_forecast", "carrier_airport_effects"]
+)
 def test_nothing_to_fit_gives_no_rows(spark, empty_dir, name):
     assert getattr(modelling, name)(spark, empty_dir).isEmpty()
 
@@ -195,7 +217,9 @@ def test_the_classifier_labels_by_the_training_median_and_ranks_well(spark, smal
             FROM ({PREPARED_PANEL_SQL}) WHERE airport IS NOT NULL GROUP BY ALL""",
     ).merge(sql_frame(small_dir, modelling.YEAR_SPLIT_SQL))
     median = months.query("split == 'train'")["delay_rate"].median()
-    test = months.assign(is_high=(months["delay_rate"] > median).astype(int)).query("split == 'test'")
+    test = months.assign(is_high=(months["delay_rate"] > median).astype(int)).query(
+        "split == 'test'"
+    )
     found = modelling.high_delay_classifier(spark, small_dir)
     assert_same_rows(found.drop("probability").collect(), rows_of(test, *found.columns[:-1]))
 
@@ -226,7 +250,9 @@ def test_effects_equal_a_direct_solve(spark, as_if_large):
     centred = panel["delay_rate"] - panel["delay_rate"].mean()
     expected = np.linalg.solve(design.T @ design + np.eye(6), design.T @ centred)
     found = carrier_airport_effects(spark.createDataFrame(panel), tolerance=1e-10).collect()
-    assert {f"{r.kind}_{r.code}": r.effect for r in found} == pytest.approx(dict(zip(design, expected)))
+    assert {f"{r.kind}_{r.code}": r.effect for r in found} == pytest.approx(
+        dict(zip(design, expected))
+    )
 
 
 def test_each_effect_balances_its_rows_residuals(spark, damaged_dir):
@@ -240,4 +266,6 @@ def test_each_effect_balances_its_rows_residuals(spark, damaged_dir):
         groups = panel.groupby(kind)
         assert part["n_rows"].to_dict() == groups.size().to_dict()
         assert part["mean_rate"].to_numpy() == pytest.approx(groups["delay_rate"].mean().to_numpy())
-        assert ((part["effect"] - groups["residual"].sum()).abs() <= 1e-4 * (part["n_rows"] + 1)).all()
+        assert (
+            (part["effect"] - groups["residual"].sum()).abs() <= 1e-4 * (part["n_rows"] + 1)
+        ).all()

@@ -9,12 +9,16 @@ from tests.support import assert_same_rows, plan_of
 
 
 def coverage(spark, months_per_year):
-    months = [(year, month + 1) for year, count in months_per_year.items() for month in range(count)]
+    months = [
+        (year, month + 1) for year, count in months_per_year.items() for month in range(count)
+    ]
     return year_coverage(small_table(spark, months * 2, "year int, month int"))
 
 
 def test_full_years_need_not_be_consecutive(spark):
-    split = choose_split(coverage(spark, {2014: 12, 2015: 12, 2016: 11, 2017: 12, 2019: 12, 2020: 2}))
+    split = choose_split(
+        coverage(spark, {2014: 12, 2015: 12, 2016: 11, 2017: 12, 2019: 12, 2020: 2})
+    )
     assert split == YearSplit((2014, 2015), (2017, 2019), n_train=48, n_test=48)
 
 
@@ -24,7 +28,9 @@ def test_too_few_full_years_are_named(spark):
 
 
 def routes(spark, carriers):
-    return small_table(spark, [(carrier, "A") for carrier in carriers], "carrier string, airport string")
+    return small_table(
+        spark, [(carrier, "A") for carrier in carriers], "carrier string, airport string"
+    )
 
 
 def test_codes_follow_code_points_and_unseen_values_get_minus_one(spark):

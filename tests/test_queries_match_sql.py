@@ -6,7 +6,9 @@ from latewing.queries.catalog import all_queries, sql_of
 from tests.support import assert_matches_sql
 
 STATED = {name: query for name, query in all_queries().items() if sql_of(query)}
-NEED_FULL_YEARS = ("year_split", "category_codes", "model_input", "feature_drift", "mean_predictions")
+NEED_FULL_YEARS = (
+    "year_split", "category_codes", "model_input", "feature_drift", "mean_predictions"
+)
 
 
 @pytest.mark.parametrize("name", STATED)

@@ -25,7 +25,9 @@ def test_null_keys_repeat_like_any_other(spark):
 
 def test_ties_go_by_name_and_short_rankings_overlap(spark):
     delayed = {"b": 5.0, "B": 5.0, "c": 9.0, "d": 1.0}
-    rows = [{"carrier_name": name, "airport_name": name, "arr_del15": n} for name, n in delayed.items()]
+    rows = [
+        {"carrier_name": name, "airport_name": name, "arr_del15": n} for name, n in delayed.items()
+    ]
     reports = table(spark, "arrivals", rows)
     ranked = rankings.carrier_ranking(reports, min_flights=9).orderBy("place").collect()
     assert [row.carrier_name for row in ranked] == ["c", "B", "b", "d"]
@@ -40,7 +42,9 @@ def test_ties_go_by_name_and_short_rankings_overlap(spark):
 
 def test_a_ranking_too_long_for_one_task(spark, as_if_large):
     rows = [{"carrier_name": f"{n:03}", "arr_del15": float(n % 7)} for n in range(300)]
-    ranked = rankings.carrier_ranking(table(spark, "arrivals", rows), min_flights=0).orderBy("place")
+    ranked = rankings.carrier_ranking(
+        table(spark, "arrivals", rows), min_flights=0
+    ).orderBy("place")
     expected = sorted(rows, key=lambda row: (-row["arr_del15"], row["carrier_name"]))
     assert ranked.select("place", "carrier_name", "median_rate").collect() == [
         (place, row["carrier_name"], 0.3) for place, row in enumerate(expected, start=1)
@@ -100,7 +104,9 @@ def test_estimated_cardinalities_are_close(spark, damaged_dir):
 
 def test_any_years_can_be_combined_from_their_sketches(spark):
     rows = [(1, "", "AB"), (2, "A", "B"), (2, None, "C"), (2, "", "AB"), (3, "X", "Y")]
-    reports = table(spark, "arrivals", [dict(zip(("year", "carrier", "airport"), row)) for row in rows])
+    reports = table(
+        spark, "arrivals", [dict(zip(("year", "carrier", "airport"), row)) for row in rows]
+    )
     sketches = estimates.yearly_key_sketches(reports).where(F.col("year") < 3)
     assert estimates.combined_key_cardinality(sketches).collect() == [(4, 2, 3, 2)]
 
@@ -132,5 +138,7 @@ def test_the_exploration_stores_every_report_and_lists_its_figures(spark, damage
                 result = connection.sql(sql_of(all_queries()[name]))
                 for row in (dict(zip(result.columns, values)) for values in result.fetchall()):
                     item = "|".join(str(row.pop(column)) for column in key)
-                    expected += [(name, item, m, v if v is None else float(v)) for m, v in row.items()]
+                    expected += [
+                        (name, item, m, v if v is None else float(v)) for m, v in row.items()
+                    ]
     assert_same_rows(figures.collect(), expected)

@@ -68,7 +68,9 @@ def test_looking_back_equals_a_walk(planned, records, all_count):
             expected.append((identifier, *seen))
             if counts or all_count:
                 seen = [identifier, *seen[:2]]
-    found = planned.look_back(["id"], 3, earlier_ids, counted=None if all_count else F.col("counts"))
+    found = planned.look_back(
+        ["id"], 3, earlier_ids, counted=None if all_count else F.col("counts")
+    )
     assert found.columns == [*planned.rows.columns, "back1", "back2", "back3"]
     assert_same_rows(found.select("id", "back1", "back2", "back3").collect(), expected)
 

@@ -9,7 +9,9 @@ from latewing.sources.tables import small_table
 
 
 def numbers(spark, **columns):
-    return small_table(spark, zip(*columns.values()), ", ".join(f"{name} double" for name in columns))
+    return small_table(
+        spark, zip(*columns.values()), ", ".join(f"{name} double" for name in columns)
+    )
 
 
 def test_exact_quantiles_of_awkward_distributions(spark):
@@ -19,13 +21,17 @@ def test_exact_quantiles_of_awkward_distributions(spark):
             "heavy_tailed": random.standard_cauchy(size),
             "mostly_zero": np.where(random.random(size) < 0.7, 0.0, random.normal(size=size)),
             "tightly_packed": 1e9 + random.integers(0, 2000, size) * 2.0**-23,
-            "all_magnitudes": random.choice([-1, 1], size) * 10.0 ** random.uniform(-320, 300, size),
+            "all_magnitudes": random.choice([-1, 1], size) * 10.0 ** random.uniform(
+                -320, 300, size
+            ),
             "clustered": np.r_[5 + random.random(size - 2) * 1e-12, 4.999, 5.001],
             "constant": np.full(size, -0.1),
         }
     )
     probabilities = [0, 0.1234, 0.25, 0.5, 0.75, 0.9999, 1]
-    found = exact_quantiles(value_counts(spark.createDataFrame(values), list(values)), probabilities)
+    found = exact_quantiles(
+        value_counts(spark.createDataFrame(values), list(values)), probabilities
+    )
     for position, name in enumerate(values):
         expected = np.quantile(values[name], probabilities)
         assert found[position] == pytest.approx(expected, rel=1e-15, abs=0)
@@ -42,7 +48,9 @@ def test_describe_interpolates_and_keeps_columns_apart(spark):
 def test_histograms_keep_empty_bins_and_close_the_last(spark):
     rows = numbers(spark, spread=[0, 1, 2, 10], constant=[3, 3, None, 3], absent=[None] * 4)
     found = histograms(rows, rows.columns, 5).toPandas().sort_values("bin").groupby("column_name")
-    assert found["n"].apply(list).to_dict() == {"spread": [2, 1, 0, 0, 1], "constant": [0, 0, 3, 0, 0]}
+    assert (
+        found["n"].apply(list).to_dict() == {"spread": [2, 1, 0, 0, 1], "constant": [0, 0, 3, 0, 0]}
+    )
     assert (found["lo"].min()["constant"], found["hi"].max()["constant"]) == (2.5, 3.5)
 
 
@@ -58,7 +66,9 @@ def test_correlations_use_the_rows_that_have_both_values(spark):
 
 
 def test_correlations_survive_a_large_offset(spark):
-    values = pd.DataFrame(np.random.default_rng(5).normal(size=(500, 2)).cumsum(axis=1), columns=["a", "b"])
+    values = pd.DataFrame(
+        np.random.default_rng(5).normal(size=(500, 2)).cumsum(axis=1), columns=["a", "b"]
+    )
     (found,) = correlations(spark.createDataFrame(values + 1e6), ["a", "b"]).collect()
     assert found.r == pytest.approx(values["a"].corr(values["b"]), abs=1e-9)
 

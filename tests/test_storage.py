@@ -3,7 +3,13 @@ from types import SimpleNamespace
 
 import pytest
 
-from latewing.sources.storage import RecordLog, SharedPath, checkpoint_folder, materialize, scratch_scope
+from latewing.sources.storage import (
+    RecordLog,
+    SharedPath,
+    checkpoint_folder,
+    materialize,
+    scratch_scope,
+)
 from latewing.sources.stored import StoredTable, YearlyTable, read_stored, write_table
 from latewing.sources.tables import small_table
 from tests.support import failing_commit
@@ -35,7 +41,9 @@ def test_years_are_replaced_and_emptied_independently(spark, tmp_path):
     assert not stored.exists()
     stored.replace_years(years(spark, (-1, "a"), (2, "b"), (3, "c")))
     stored.replace_years(years(spark, (2, "new"), (4, "d")), years=[2, 3, 4])
-    assert sorted(YearlyTable(spark, str(tmp_path)).read().collect()) == [(-1, "a"), (2, "new"), (4, "d")]
+    assert sorted(YearlyTable(spark, str(tmp_path)).read().collect()) == [
+        (-1, "a"), (2, "new"), (4, "d")
+    ]
     assert stored.read_years([4, 5]).collect() == [(4, "d")]
     assert stored.read_years([5]).isEmpty()
     with pytest.raises(ValueError, match=r"\[7\]"):

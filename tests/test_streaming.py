@@ -20,7 +20,14 @@ from latewing.queries.tables import ARRIVALS_SQL, without_nan_sql
 from latewing.schema import CAUSE_COUNTS, FEATURES, KEY, LAG_FEATURES, ROLLING_FEATURES
 from latewing.sources.tables import read_arrivals
 from latewing.streaming import csv_ingest, current, lags, quality, runner, scoring
-from tests.support import assert_same_rows, ridge_values, rows_of, sql_frame, with_codes_of, write_files
+from tests.support import (
+    assert_same_rows,
+    ridge_values,
+    rows_of,
+    sql_frame,
+    with_codes_of,
+    write_files,
+)
 
 DISTINCT_FEED_SQL = f"SELECT DISTINCT * FROM ({without_nan_sql('report_feed')})"
 
@@ -30,13 +37,13 @@ def second_batch_fails_once(monkeypatch):
     """The second batch does all its work and then fails, so Spark repeats it after the restart."""
     failures = [RuntimeError("stopped on purpose")]
 
-    def start(stream, handle_batch, *arguments, **options):
+    def start(name, stream, handle_batch, *arguments, **options):
         def handle_and_fail(batch, number):
             handle_batch(batch, number)
             if number == 1 and failures:
                 raise failures.pop()
 
-        return runner.start(stream, handle_and_fail, *arguments, **options)
+        return runner.start(name, stream, handle_and_fail, *arguments, **options)
 
     for module in (csv_ingest, current, lags, quality, scoring):
         monkeypatch.setattr(module, "start", start)
@@ -70,9 +77,13 @@ def test_streamed_files_load_as_the_folder_does(spark, tiny_dir, tmp_path):
     files = list(zip(*pq.read_table(f"{tiny_dir}/csv_files.parquet").to_pydict().values()))
     inbox, output = write_files(tmp_path / "inbox", dict(files[:3])), str(tmp_path / "output")
     with pytest.raises(StreamingQueryException, match="on purpose"):
-        csv_ingest.start_csv_ingest(runner.stream_csv_lines(spark, inbox, 2), output).awaitTermination()
+        csv_ingest.start_csv_ingest(
+            runner.stream_csv_lines(spark, inbox, 2), output
+        ).awaitTermination()
     # The broken file is made up for the test.
-    write_files(tmp_path / "inbox", dict(files[3:]) | {"copy[1].csv": files[0][1], "broken.csv": "year\nx"})
+    write_files(
+        tmp_path / "inbox", dict(files[3:]) | {"copy[1].csv": files[0][1], "broken.csv": "year\nx"}
+    )
     write_files(tmp_path / "inbox" / "archive", dict(files[:1]))
     os.utime(tmp_path / "inbox" / "broken.csv", (86_400, 86_400))
     csv_ingest.start_csv_ingest(runner.stream_csv_lines(spark, inbox), output).awaitTermination()
@@ -87,7 +98,9 @@ def test_streamed_files_load_as_the_folder_does(spark, tiny_dir, tmp_path):
 
 def test_latest_reports(spark, damaged_dir, run_over_feed):
     output = run_over_feed(current.start_latest_reports)
-    assert_equals_frame(current.latest_reports(spark, output), sql_frame(damaged_dir, NEWEST_FILED_SQL))
+    assert_equals_frame(
+        current.latest_reports(spark, output), sql_frame(damaged_dir, NEWEST_FILED_SQL)
+    )
     feed = sql_frame(damaged_dir, DISTINCT_FEED_SQL)
     keyless = feed[feed[list(KEY)].isna().any(axis=1)]
     assert_equals_frame(ReportStore(spark, output).quarantined().select("report_id"), keyless)
@@ -102,7 +115,9 @@ def test_monthly_totals(spark, damaged_dir, run_over_feed):
     )
     flights = expected["total_flights"]
     expected["delay_rate"] = expected["total_delayed"] / flights.where(flights != 0)
-    assert_equals_frame(current.monthly_totals(spark, run_over_feed(current.start_monthly_totals)), expected)
+    assert_equals_frame(
+        current.monthly_totals(spark, run_over_feed(current.start_monthly_totals)), expected
+    )
 
 
 def test_quality_findings(spark, damaged_dir, run_over_feed):
@@ -119,11 +134,15 @@ def test_quality_findings(spark, damaged_dir, run_over_feed):
         n_delays_exceed_flights=("impossible", "sum"),
         max_cause_count_gap=("gap", "max"),
     )
-    assert_equals_frame(quality.daily_findings(spark, run_over_feed(quality.start_quality_monitor)), expected)
+    assert_equals_frame(
+        quality.daily_findings(spark, run_over_feed(quality.start_quality_monitor)), expected
+    )
 
 
 def test_route_lags(spark, damaged_dir, run_over_feed, as_if_large):
-    merged = sql_frame(damaged_dir, f"{prepared_sql(MERGE_REPORTS_SQL, cutoff=False)} ORDER BY flight_date")
+    merged = sql_frame(
+        damaged_dir, f"{prepared_sql(MERGE_REPORTS_SQL, cutoff=False)} ORDER BY flight_date"
+    )
     rates = merged.groupby(["carrier", "airport"])["delay_rate"]
     expected = merged.assign(**{name: rates.shift(n + 1) for n, name in enumerate(LAG_FEATURES)})
     output = run_over_feed(partial(lags.start_route_lags, read_arrivals(spark, damaged_dir)))
@@ -148,10 +167,12 @@ def features_by_search(report, history):
 
 
 def test_scores(spark, damaged_dir, run_over_feed, tmp_path, as_if_large):
-    ordered = f"{prepared_sql(ARRIVALS_SQL, False)} ORDER BY flight_date, carrier NULLS LAST, row_id"
-    history = sql_frame(damaged_dir, ordered)
+    panel = prepared_sql(ARRIVALS_SQL, cutoff=False)
+    history = sql_frame(damaged_dir, f"{panel} ORDER BY flight_date, carrier NULLS LAST, row_id")
     reports = sql_frame(damaged_dir, prepared_sql(DISTINCT_FEED_SQL, cutoff=False)).dropna()
-    rows = pd.DataFrame(features_by_search(report, history) for report in reports.to_dict("records"))
+    rows = pd.DataFrame(
+        features_by_search(report, history) for report in reports.to_dict("records")
+    )
     train = sql_frame(damaged_dir, MODEL_INPUT_SQL).query("split == 'train'")
     rows = with_codes_of(train, rows.dropna())
     expected = rows.assign(actual=rows["delay_rate"], predicted=ridge_values(train, rows, FEATURES))
