@@ -36,13 +36,21 @@ def holds_value(field: Column) -> Column:
     return ~field.isin(*MISSING_WORDS, *(f'"{word}"' for word in MISSING_WORDS))
 
 
-def typed_value(field: Column, data_type: str) -> Column:
-    """The field as a string, int or finite double; null if it is missing or no such number.
+def typed_values(fields: Column, data_type: str) -> Column:
+    """An array of fields as strings, ints or finite doubles; null where missing or no such number.
 
     A bare cast would also take ``Infinity``, ``1d`` or ``0x1p3`` for numbers.
     """
     if data_type == "string":
-        return F.when(holds_value(field), unquote(field))
-    is_plain = field.rlike(rf'^("?) *+[+-]?{_NUMBER_PATTERNS[data_type]} *+\1\z')
-    number = F.when(is_plain, F.btrim(field, F.lit('"')).try_cast(data_type))
-    return F.when(F.abs(number) < float("inf"), number) if data_type == "double" else number
+        return F.transform(fields, lambda field: F.when(holds_value(field), unquote(field)))
+
+    plain = f" *+[+-]?+{_NUMBER_PATTERNS[data_type]} *+"
+
+    def number(field: Column) -> Column:
+        text = F.when(field.rlike(rf"^{plain}\z"), field)
+        return text.when(field.rlike(rf'^"{plain}"\z'), unquote(field)).try_cast(data_type)
+
+    numbers = F.transform(fields, number)
+    if data_type == "int":
+        return numbers
+    return F.transform(numbers, lambda value: F.when(F.abs(value) < float("inf"), value))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from latewing.functions.measures import calendar_features, clip_rate, flight_totals
 from latewing.models.linear import moments_by
-from latewing.operators.history import SOURCE_ORDER, add_lags, latest_rows
+from latewing.operators.history import SOURCE_ORDER, add_lags
 from latewing.operators.quantiles import exact_median, value_counts
 from latewing.operators.splitting import YearSplit
 from latewing.schema import CALENDAR_FEATURES, LABEL, LAG_FEATURES, ROUTE, ddl
@@ -32,24 +32,25 @@ def forecast_next_month(panel: DataFrame) -> DataFrame:
     A route is active if it reported in the last month, and it needs three reports. The model is a
     ridge regression on the calendar and the route's last three rates.
     """
-    routes = panel.dropna(subset=list(ROUTE))
-    examples = add_lags(routes).dropna(subset=list(LAG_FEATURES))
-    fitted = moments_by(examples, [*FORECAST_FEATURES, LABEL], []).get(())
+    lagged = add_lags(panel.dropna(subset=list(ROUTE)))
+    routes = materialize(
+        lagged.select(*ROUTE, "flight_date", *SOURCE_ORDER, *FORECAST_FEATURES, LABEL)
+    )
+    fitted = moments_by(routes.dropna(), [*FORECAST_FEATURES, LABEL], []).get(())
     if fitted is None:
         return small_table(panel.sparkSession, [], ddl(_FORECAST_TYPES))
     model = fitted.ridge_model(FORECAST_FEATURES, LABEL)
 
+    # What is a route's own rate in its last row is the first lag of the month after, and so on.
     lags = [
-        F.max(F.when(F.col("recency") == recency, F.col(LABEL))).alias(name)
-        for recency, name in enumerate(LAG_FEATURES, start=1)
+        F.max_by(source, *SOURCE_ORDER).alias(name)
+        for source, name in zip((LABEL, *LAG_FEATURES), LAG_FEATURES)
     ]
     return (
-        latest_rows(routes, ROUTE, ["flight_date", *SOURCE_ORDER])
-        .groupBy(*ROUTE)
-        .agg(F.max("flight_date").alias("last_month"), *lags)
-        .where(F.col("last_month") == routes.agg(F.max("flight_date")).scalar())
-        .dropna(subset=list(LAG_FEATURES))
-        .withColumn("forecast_date", F.add_months("last_month", 1))
+        routes.where(F.col("flight_date") == routes.agg(F.max("flight_date")).scalar())
+        .groupBy(*ROUTE, F.add_months("flight_date", 1).alias("forecast_date"))
+        .agg(*lags)
+        .dropna()
         .withColumns(calendar_features(F.month("forecast_date")))
         .withColumn("predicted", clip_rate(model.value()))
         .select(*_FORECAST_TYPES)

@@ -6,9 +6,9 @@ without another pass. MLlib's ``LinearRegression`` rescales the penalty by the l
 would read the data again for each variant.
 """
 
-from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import groupby
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -18,6 +18,8 @@ from latewing.models.base import RegressionModel, Regressor
 
 DEFAULT_PENALTY = 1.0
 
+_ROWS_FOR_A_TYPICAL_VALUE = 101
+
 
 @dataclass(eq=False)
 class LinearModel(RegressionModel):
@@ -63,32 +65,29 @@ class Moments:
 
 
 def moments_by(rows: DataFrame, columns: Sequence[str], by: Sequence[str]) -> dict[tuple, Moments]:
-    """The moments of the columns in each of a few groups, all from one pass."""
-    quoted = [f"double(`{name}`)" for name in columns]
+    """The moments of the columns in each of a few groups, all from one pass over stored rows.
+
+    Values are taken relative to a typical one, the median of the first rows. Products of raw
+    values such as years would lose their covariances to rounding.
+    """
+    first_rows = rows.select(*columns).head(_ROWS_FOR_A_TYPICAL_VALUE)
+    if not first_rows:
+        return {}
+    origin = np.median(np.array(first_rows, float), axis=0)
+    shifted = [f"(`{name}` - {value!r}D)" for name, value in zip(columns, origin.tolist())]
+    products = ", ".join(f"sum(value * cells[{index}])" for index in range(len(columns)))
     matrix_rows = (
-        rows.selectExpr("*", f"posexplode(array({', '.join(quoted)})) AS (_position, _value)")
-        .groupBy(*by, "_position")
-        .agg(
-            F.count("*").alias("n_rows"),
-            F.avg("_value").alias("mean"),
-            (F.min("_value") < F.max("_value")).alias("varies"),
-            F.array(*(F.expr(f"covar_pop(_value, {name})") for name in quoted)).alias(
-                "covariances"
-            ),
-        )
+        rows.selectExpr(*by, f"array({', '.join(shifted)}) AS cells")
+        .selectExpr("*", "posexplode(cells) AS (position, value)")
+        .groupBy(*by, "position")
+        .agg(F.count("*"), F.avg("value"), F.expr(f"array({products})"))
     )
-    groups = defaultdict(list)
-    for row in sorted(matrix_rows.collect(), key=lambda row: row["_position"]):
-        groups[row[: len(by)]].append(row)
-
-    def assemble(matrix: list) -> Moments:
-        # Rounding can leave a constant column a trace of variance, and with it a trace of weight.
-        varies = [row["varies"] for row in matrix]
-        covariances = np.array([row["covariances"] for row in matrix]) * np.outer(varies, varies)
-        means = np.array([row["mean"] for row in matrix])
-        return Moments(tuple(columns), matrix[0]["n_rows"], means, covariances)
-
-    return {group: assemble(matrix) for group, matrix in groups.items()}
+    found = {}
+    for group, matrix in groupby(sorted(matrix_rows.collect()), lambda row: row[: len(by)]):
+        (n_rows, *_), offsets, sums = zip(*(row[-3:] for row in matrix))
+        covariances = np.array(sums) / n_rows - np.outer(offsets, offsets)
+        found[group] = Moments(tuple(columns), n_rows, origin + offsets, covariances)
+    return found
 
 
 def moments(rows: DataFrame, columns: Sequence[str]) -> Moments:

@@ -94,12 +94,12 @@ def number_chronologically(panel: DataFrame, tie_break: Sequence[str] = SOURCE_O
 def latest_rows(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The last three rows of each group, which is all that later rows can see of it.
 
-    ``recency`` numbers them from 1 backwards. Spark cuts each task's share of a group down to
-    three rows before the shuffle, so a group may be of any size.
+    Spark cuts each task's share of a group down to three rows before the shuffle, so a group may
+    be of any size.
     """
     backwards = Window.partitionBy(*group).orderBy(*map(F.desc_nulls_first, order))
-    ranked = rows.withColumn("recency", F.row_number().over(backwards))
-    return ranked.where(F.col("recency") <= DEPTH)
+    ranked = rows.withColumn("_from_end", F.row_number().over(backwards))
+    return ranked.where(F.col("_from_end") <= DEPTH).drop("_from_end")
 
 
 def _dated(panel: DataFrame) -> DataFrame:

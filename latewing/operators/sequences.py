@@ -170,15 +170,16 @@ class Sequences:
         """Add each row's block: the number of cuts that do not sort after it.
 
         The binary search is unrolled into one projection per step, because Spark compiles those
-        but interprets a loop written with ``aggregate``.
+        but interprets a loop written with ``aggregate``. Each step finds one bit of the number,
+        and carries only the cuts that it can come across.
         """
         placed = rows.withColumns({"_key": self._sort_key, _BLOCK: F.lit(0)})
-        json = F.lit(f"[{','.join(cut.key for cut in self.cuts)}]")
-        cuts = F.from_json(json, ArrayType(placed.schema["_key"].dataType))
-        for power in reversed(range(len(self.cuts).bit_length())):
-            further = F.col(_BLOCK) + (1 << power)
-            passed = F.get(cuts, further - 1) <= F.col("_key")
-            placed = placed.withColumn(_BLOCK, F.when(passed, further).otherwise(F.col(_BLOCK)))
+        keys, key_type = [cut.key for cut in self.cuts], placed.schema["_key"].dataType
+        for bit in reversed(range(len(keys).bit_length())):
+            pivots = f"[{','.join(keys[(1 << bit) - 1 :: 2 << bit])}]"
+            pivot = F.get(F.from_json(F.lit(pivots), ArrayType(key_type)), F.col(_BLOCK))
+            passed = F.when(pivot <= F.col("_key"), 1).otherwise(0)
+            placed = placed.withColumn(_BLOCK, 2 * F.col(_BLOCK) + passed)
         return placed.drop("_key")
 
     def _last_block(self) -> Column:

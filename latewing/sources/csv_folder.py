@@ -106,37 +106,38 @@ def _layouts(lines: DataFrame) -> DataFrame:
 
 
 def _bind(lines: DataFrame) -> DataFrame:
-    fields = F.col("fields")
-    picked = [f"get(fields, {name}_at) AS {name}_field" for name in REPORT_COLUMNS]
-    values = {
-        name: csv_fields.typed_value(F.col(f"{name}_field"), data_type)
-        for name, data_type in REPORT_TYPES.items()
-    }
+    """Convert each type's fields as one array: 21 separate conversions are too much for the JIT."""
+    bound, values = lines.withColumn("fields", csv_fields.split_fields(F.col("line"))), {}
+    for kind in dict.fromkeys(REPORT_TYPES.values()):
+        names = [name for name in REPORT_COLUMNS if REPORT_TYPES[name] == kind]
+        picked = F.array(*(F.expr(f"get(fields, {name}_at)") for name in names))
+        bound = bound.withColumn(f"{kind}_fields", picked).withColumn(
+            f"{kind}_values", csv_fields.typed_values(F.col(f"{kind}_fields"), kind)
+        )
+        values |= {name: F.expr(f"{kind}_values[{index}]") for index, name in enumerate(names)}
+
     is_header, is_rejected = F.col("line_id") == F.col("header_id"), F.isnotnull("reason")
     status = F.when(is_header, HEADER).when(is_rejected, REJECTED).otherwise(ACCEPTED)
-    return (
-        lines.withColumn("fields", csv_fields.split_fields(F.col("line")))
-        .selectExpr("*", *picked)
-        .withColumns(values)
-        .withColumn("reason", F.when(~is_header, _rejection_reason(fields)))
-        .select(
-            *LINE_ORDER,
-            *REPORT_COLUMNS,
-            F.size(fields).alias("n_fields"),
-            "reason",
-            F.when(is_header | is_rejected, F.col("line")).alias("line"),
-            status.alias("status"),
-        )
+    return bound.withColumn("reason", F.when(~is_header, _rejection_reason())).select(
+        *LINE_ORDER,
+        *(values[name].alias(name) for name in REPORT_COLUMNS),
+        F.size("fields").alias("n_fields"),
+        "reason",
+        F.when(is_header | is_rejected, F.col("line")).alias("line"),
+        status.alias("status"),
     )
 
 
-def _rejection_reason(fields: Column) -> Column:
-    reason = (
-        F.when(csv_fields.has_open_quote(fields), "open quote")
-        .when(F.size(fields) < F.col("n_columns"), "too few fields")
-        .when(F.size(fields) > F.col("n_columns"), "too many fields")
+def _rejection_reason() -> Column:
+    are_invalid = F.zip_with(
+        F.concat("int_fields", "double_fields"),
+        F.concat("int_values", "double_values"),
+        lambda field, value: value.isNull() & csv_fields.holds_value(field),
+    )
+    complaints = F.lit([f"invalid {name}" for name in NUMERIC_COLUMNS])
+    return (
+        F.when(csv_fields.has_open_quote(F.col("fields")), "open quote")
+        .when(F.size("fields") < F.col("n_columns"), "too few fields")
+        .when(F.size("fields") > F.col("n_columns"), "too many fields")
+        .otherwise(F.get(complaints, F.array_position(are_invalid, True).cast("int") - 1))
     )
-    for name in NUMERIC_COLUMNS:
-        is_invalid = F.isnull(name) & csv_fields.holds_value(F.col(f"{name}_field"))
-        reason = reason.when(is_invalid, f"invalid {name}")
-    return reason

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from latewing.models.dataset import MODEL_COLUMNS
 from latewing.models.store import SavedModel
 from latewing.operators.cleaning import prepare_panel
-from latewing.operators.history import DEPTH, ROLLING_INPUTS, add_temporal_features
+from latewing.operators.history import DEPTH, ROLLING_INPUTS, add_temporal_features, latest_rows
 from latewing.operators.lookup import Lookup
 from latewing.plans.scoring import score
 from latewing.schema import LABEL, LAG_FEATURES, ROLLING_FEATURES, ROUTE
@@ -53,7 +53,8 @@ class StoredHistory:
     def __init__(self, history: DataFrame, output: str):
         panel = prepare_panel(history, cutoff=None).dropna(subset="airport")
         rows = panel.select("row_id", "flight_date", *ROUTE, LABEL, *ROLLING_INPUTS)
-        self._rows = write_once(rows, f"{output}/history")
+        visible = latest_rows(rows, ["flight_date", *ROUTE], ["row_id"])
+        self._rows = write_once(visible, f"{output}/history")
         # The calendar bounds these sets, however many rows a series has.
         months = F.array_sort(F.collect_set("flight_date")).alias("months")
         calendars = _by_series(self._rows).groupBy("series").agg(months)
