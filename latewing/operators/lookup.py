@@ -6,11 +6,12 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from latewing.operators.partitioning import shuffle_partitions
 from latewing.sources.storage import materialize
 
 BROADCAST_LIMIT_BYTES = 64 << 20
 BYTES_PER_VALUE = 16
-SALTS = 32
+MAX_SALTS = 1_000
 
 
 @dataclass(frozen=True)
@@ -50,12 +51,23 @@ class Lookup:
         """Join ``facts`` (on the left) to the table: by broadcast if it is small, else by shuffle.
 
         Where one key can hold a large part of the facts, name columns that vary within a key as
-        ``spread_by``; the shuffle then spreads each key over several tasks.
+        ``spread_by``; the shuffle then divides such keys.
         """
         if self.max_bytes <= BROADCAST_LIMIT_BYTES:
             return facts.join(F.broadcast(self.table), list(on), how)
         if not spread_by:
             return facts.join(self.table, list(on), how)
-        salted = facts.withColumn("_salt", F.pmod(F.hash(*spread_by), F.lit(SALTS)))
-        copies = self.table.withColumn("_salt", F.explode(F.lit(list(range(SALTS)))))
-        return salted.join(copies, [*on, "_salt"], how).drop("_salt")
+        return _salted_join(facts, self.table, on, how, spread_by)
+
+
+def _salted_join(
+    facts: DataFrame, table: DataFrame, on: Sequence[str], how: str, spread_by: Sequence[str]
+) -> DataFrame:
+    """Spread the facts of the heaviest keys over many tasks, and copy only those keys' rows."""
+    n_salts = min(shuffle_partitions(facts.sparkSession), MAX_SALTS)
+    key = F.xxhash64(*on)
+    heaviest = facts.groupBy(key).count().orderBy(F.desc("count")).limit(n_salts).collect()
+    spread = F.when(key.isin([row[0] for row in heaviest]), n_salts).otherwise(1)
+    salted = facts.withColumn("_salt", F.pmod(F.hash(*spread_by), spread))
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), spread - 1)))
+    return salted.join(copies, [*on, "_salt"], how).drop("_salt")

@@ -1,8 +1,14 @@
-"""Partitioning for work that costs far more per row than reading the row does."""
+"""How finely work is divided over the cluster."""
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that a shuffle can keep busy: as configured, and at least the cores."""
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(configured, spark.sparkContext.defaultParallelism, 2)
 
 
 def spread_evenly(rows: DataFrame, n_rows: int, rows_per_task: range) -> DataFrame:

@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from latewing.operators.partitioning import shuffle_partitions
+
 MIN_BLOCK_ROWS = 10_000
 # Without groups, blocks are the only source of parallelism, so cutting starts earlier.
 MIN_UNGROUPED_BLOCK_ROWS = 500
@@ -62,12 +64,7 @@ class Sequences:
         if n_rows <= min_block_rows * _BLOCKS_PER_PARTITION:
             return uncut
 
-        spark = rows.sparkSession
-        partitions = max(
-            int(spark.conf.get("spark.sql.shuffle.partitions")),
-            spark.sparkContext.defaultParallelism,
-            2,
-        )
+        partitions = shuffle_partitions(rows.sparkSession)
         n_blocks = min(n_rows / min_block_rows, partitions * _BLOCKS_PER_PARTITION, MAX_BLOCKS)
         sample = uncut._sample_keys(min(1.0, n_blocks * _SAMPLES_PER_BLOCK / n_rows))
         cuts = []

@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from latewing.models.dataset import MODEL_COLUMNS
 from latewing.models.store import SavedModel
+from latewing.operators.calendars import AIRPORT_MONTH, calendars_of, months_seen_by
 from latewing.operators.cleaning import prepare_panel
 from latewing.operators.history import DEPTH, ROLLING_INPUTS, add_temporal_features, latest_rows
 from latewing.operators.lookup import Lookup
@@ -55,10 +56,7 @@ class StoredHistory:
         rows = panel.select("row_id", "flight_date", *ROUTE, LABEL, *ROLLING_INPUTS)
         visible = latest_rows(rows, ["flight_date", *ROUTE], ["row_id"])
         self._rows = write_once(visible, f"{output}/history")
-        # The calendar bounds these sets, however many rows a series has.
-        months = F.array_sort(F.collect_set("flight_date")).alias("months")
-        calendars = _by_series(self._rows).groupBy("series").agg(months)
-        self._calendars = write_once(calendars, f"{output}/history_months")
+        self._calendars = write_once(calendars_of(self._rows), f"{output}/history_months")
 
     def features_for(self, reports: DataFrame) -> DataFrame:
         """The prepared reports that have a full history before their own key, with its features."""
@@ -71,27 +69,8 @@ class StoredHistory:
         return features.dropna(subset=["report_id", *LAG_FEATURES, *ROLLING_FEATURES])
 
     def _context(self, batch: DataFrame) -> DataFrame:
-        """The airport-months that the batch can see, so that only those are shuffled.
-
-        The three rows before a report lie in its own month or in the three latest earlier months
-        that its route, or its airport, has rows for.
-        """
-        day = F.col("flight_date")
-        earlier = F.reverse(F.filter("months", lambda month: month < day))
-        in_sight = F.array_append(F.slice(earlier, 1, DEPTH), day)
-        seen = (
-            _by_series(batch)
-            .distinct()
-            .join(self._calendars, "series")
-            .select("series.airport", F.explode(in_sight).alias("flight_date"))
-        )
-        months, figures = Lookup.measure(seen.distinct(), earliest=F.min(day))
-        recent = self._rows.where(day >= figures["earliest"])
-        return months.join(recent, months.table.columns, "left_semi", spread_by=["row_id"])
-
-
-def _by_series(rows: DataFrame) -> DataFrame:
-    """Each row's date under two ``series``: its route, and its airport with a null carrier."""
-    whole_airport = F.struct("airport", F.lit(None).cast("string").alias("carrier"))
-    series = F.explode(F.array(F.struct(*ROUTE), whole_airport))
-    return rows.select(series.alias("series"), "flight_date")
+        """The history rows of the airport-months that the batch can see."""
+        seen = months_seen_by(batch, self._calendars)
+        months, figures = Lookup.measure(seen, earliest=F.min("flight_date"))
+        recent = self._rows.where(F.col("flight_date") >= figures["earliest"])
+        return months.join(recent, AIRPORT_MONTH, "left_semi", spread_by=["row_id"])
