@@ -202,7 +202,13 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="command")
     for command in COMMANDS:
         name, summary = command.__name__.replace("_", "-"), command.__doc__
-        options = commands.add_parser(name, help=summary, description=summary)
+        options = commands.add_parser(
+            name,
+            help=summary,
+            description=summary,
+            epilog=_query_list() if command is query else None,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
         options.set_defaults(command=command)
         for parameter in list(inspect.signature(command).parameters.values())[1:]:
             options.add_argument(
@@ -214,5 +220,10 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _query_list() -> str:
+    entries = [f"  {name}\n      {function.__doc__}" for name, function in all_queries().items()]
+    return "\n".join(["queries:", *entries])
+
+
 def _chosen(names: Sequence[str]) -> dict:
     return {name: model for name, model in standard_models().items() if name in names or not names}

@@ -31,10 +31,9 @@ def carrier_airport_effects(
     """
     network = _Network(panel, penalty)
     carriers = _solve(network, tolerance, max_steps)
-    airports = network.airports.join(
-        network.sum_by_airport(carriers, "effect"), ["airport"], "inner"
+    airports = network.to_airports(carriers, F.col("effect")).withColumn(
+        "effect", (F.col("excess") - F.col("total")) / F.col("weight")
     )
-    airports = airports.withColumn("effect", (F.col("excess") - F.col("total")) / F.col("weight"))
 
     def listed(effects: DataFrame, kind: str) -> DataFrame:
         return effects.select(
@@ -50,7 +49,11 @@ def carrier_airport_effects(
 
 
 class _Network:
-    """Totals per route, carrier and airport. ``excess`` sums the rates above the overall mean."""
+    """The totals of each route, along which values pass from carriers to airports and back.
+
+    A code's ``excess`` sums its rates above the overall mean, and its ``weight`` is its row count
+    plus the penalty.
+    """
 
     def __init__(self, panel: DataFrame, penalty: float):
         self._routes = materialize(
@@ -60,29 +63,29 @@ class _Network:
         )
         n, rates = F.sum("n"), F.sum("rates")
         self.overall_rate = self._routes.agg(rates / n).first()[0] or 0.0
-        totals = [
+        self._figures = [
             n.alias("n_rows"),
             (rates / n).alias("mean_rate"),
             (rates - n * self.overall_rate).alias("excess"),
             (n + penalty).alias("weight"),
         ]
-        self.carriers = Lookup.of(self._routes.groupBy("carrier").agg(*totals))
-        self.airports = Lookup.of(self._routes.groupBy("airport").agg(*totals))
+        self._carriers = Lookup.of(self._routes.groupBy("carrier").agg(*self._figures))
+        self.airports = Lookup.of(self._routes.groupBy("airport").agg(*self._figures))
 
-    def sum_by_airport(self, carriers: DataFrame, value: str | Column) -> DataFrame:
-        """Per airport, the ``total`` of a carrier value over the airport's rows."""
-        return self._pass_along(self.carriers, carriers, value, "carrier", "airport")
+    def to_airports(self, carriers: DataFrame, value: Column) -> DataFrame:
+        """Each airport's figures, and the ``total`` of a carrier value over its rows."""
+        values = self._carriers.narrowed(carriers.select("carrier", value.alias("value")))
+        return self._pass_along(values, "carrier", "airport")
 
-    def sum_by_carrier(self, airports: DataFrame, value: str | Column) -> DataFrame:
-        """Per carrier, the ``total`` of an airport value over the carrier's rows."""
-        return self._pass_along(self.airports, airports, value, "airport", "carrier")
+    def to_carriers(self, airports: DataFrame, value: Column) -> DataFrame:
+        """Each carrier's figures, and the ``total`` of an airport value over its rows."""
+        values = self.airports.narrowed(airports.select("airport", value.alias("value")))
+        return self._pass_along(values, "airport", "carrier")
 
-    def _pass_along(
-        self, size: Lookup, rows: DataFrame, value: str | Column, source: str, target: str
-    ) -> DataFrame:
-        values = size.narrowed(rows.select(source, value).toDF(source, "value"))
+    def _pass_along(self, values: Lookup, source: str, target: str) -> DataFrame:
         reached = values.join(self._routes, [source], "inner", spread_by=[target])
-        return reached.groupBy(target).agg(F.sum(F.col("n") * F.col("value")).alias("total"))
+        total = F.sum(F.col("n") * F.col("value")).alias("total")
+        return reached.groupBy(target).agg(*self._figures, total)
 
 
 def _solve(network: _Network, tolerance: float, max_steps: int) -> DataFrame:
@@ -93,24 +96,18 @@ def _solve(network: _Network, tolerance: float, max_steps: int) -> DataFrame:
     """
     effect, gap, weight = F.col("effect"), F.col("gap"), F.col("weight")
     direction, response, total = F.col("direction"), F.col("response"), F.col("total")
-
-    def with_total(carriers: DataFrame, airports: DataFrame, value: Column) -> DataFrame:
-        totals = network.carriers.narrowed(network.sum_by_carrier(airports, value))
-        return totals.join(carriers, ["carrier"], "inner")
-
     state = materialize(
-        with_total(network.carriers.table, network.airports.table, F.col("excess") / weight)
+        network.to_carriers(network.airports.table, F.col("excess") / weight)
         .withColumns({"effect": F.lit(0.0), "gap": F.col("excess") - total})
         .withColumn("direction", gap / weight)
         .drop("total")
     )
     for step in range(max_steps):
-        reached = network.airports.join(
-            network.sum_by_airport(state, direction), ["airport"], "inner"
-        )
-        responding = with_total(state, reached, total / weight)
+        echo = network.to_carriers(network.to_airports(state, direction), total / weight)
         state = materialize(
-            responding.withColumn("response", weight * direction - total).drop("total")
+            state.join(echo.select("carrier", "total"), "carrier")
+            .withColumn("response", weight * direction - total)
+            .drop("total")
         )
         sums = state.agg(
             F.max(F.abs(gap) / weight).alias("worst"),

@@ -26,8 +26,7 @@ RECOMMENDED_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Boosting runs hundreds of short Python tasks, which these two make start sooner.
-    "spark.python.unix.domain.socket.enabled": "true",
+    # Recording where each column expression was written slows down the building of wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

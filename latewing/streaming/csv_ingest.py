@@ -8,8 +8,11 @@ from latewing.functions.measures import flight_totals
 from latewing.plans.loading import LoadedLines
 from latewing.sources.csv_folder import parsed_lines
 from latewing.sources.stored import StoredTable
+from latewing.sources.tables import small_table
 from latewing.streaming.runner import start
 
+_TOTALS_SCHEMA = "file_name string, n_rows bigint, total_flights double, total_delayed double"
+
 
 def start_csv_ingest(lines: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
     """Append the typed rows and rejected lines of ``stream_csv_lines`` to ``<output>/lines``."""
@@ -24,5 +27,7 @@ def start_csv_ingest(lines: DataFrame, output: str, interval: str | None = None)
 
 def file_totals(spark: SparkSession, output: str) -> DataFrame:
     """Rows, flights and late flights loaded from each file, to reconcile with its sender."""
+    if not StoredTable(spark, f"{output}/lines").exists():
+        return small_table(spark, [], _TOTALS_SCHEMA)
     per_file = LoadedLines.read(spark, output).reports.groupBy("file_name")
     return per_file.agg(F.count("*").alias("n_rows"), *flight_totals()).drop("delay_rate")
