@@ -1,6 +1,6 @@
 """Scoring fitted models and measuring their errors."""
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -140,12 +140,13 @@ def error_by_tree_count(model: TreeEnsemble, rows: DataFrame) -> DataFrame:
                 error = np.where(is_test, value.clip(0, 1), value) - actual
                 so_far += np.bincount(is_test, error * error, 2)
         yield pa.record_batch(
-            [
-                np.arange(1, n_trees + 1, dtype=np.int32),
-                *np.tile(counts, (n_trees, 1)).T,
-                *errors.T,
-            ],
-            ["n_rounds", "n_train", "n_test", "train_error", "test_error"],
+            {
+                "n_rounds": np.arange(1, n_trees + 1, dtype=np.int32),
+                "n_train": np.full(n_trees, counts[0]),
+                "n_test": np.full(n_trees, counts[1]),
+                "train_error": errors[:, 0],
+                "test_error": errors[:, 1],
+            }
         )
 
     per_task = rows.select(F.col("split") == TEST, LABEL, *model.features).mapInArrow(
@@ -160,5 +161,5 @@ def error_by_tree_count(model: TreeEnsemble, rows: DataFrame) -> DataFrame:
     )
 
 
-def _quoted(names) -> list[str]:
+def _quoted(names: Iterable[str]) -> list[str]:
     return [f"`{name}`" for name in names]

@@ -78,9 +78,9 @@ def add_temporal_features(
 
 def feature_table(panel: DataFrame, tie_break: Sequence[str] = SOURCE_ORDER) -> DataFrame:
     """The rows that have a value in every column, features included. All serve as history."""
-    # Judging the panel's own columns first lets Spark leave unused ones out of the shuffle.
-    judged = panel.withColumn("_is_complete", _all_present(panel.columns))
-    features = add_temporal_features(judged, tie_break)
+    # Checking the panel's own columns first lets Spark leave unused ones out of the shuffle.
+    checked = panel.withColumn("_is_complete", _all_present(panel.columns))
+    features = add_temporal_features(checked, tie_break)
     has_history = _all_present([*LAG_FEATURES, *ROLLING_FEATURES])
     return features.where(F.col("_is_complete") & has_history).drop("_is_complete")
 

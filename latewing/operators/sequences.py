@@ -40,8 +40,8 @@ class Cut:
 class Sequences:
     """The rows of each ``group`` in ascending ``order``, nulls last.
 
-    ``order`` must tell a group's rows apart. ``cuts`` are sorted by group and order; without any,
-    the methods come down to a plain window.
+    ``order`` must tell a group's rows apart, and ``rows`` must be the same each time they are read.
+    ``cuts`` are sorted by group and order; without any, the methods come down to a plain window.
     """
 
     rows: DataFrame

@@ -19,9 +19,8 @@ from latewing.sources.tables import read_arrivals, small_table
 
 def year_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which years of the feature table are for training, for testing, or unused."""
-    coverage = materialize(
-        year_coverage(feature_table(prepare_panel(read_arrivals(spark, data_dir))))
-    )
+    features = feature_table(prepare_panel(read_arrivals(spark, data_dir)))
+    coverage = materialize(year_coverage(features))
     return coverage.withColumn("split", choose_split(coverage).label())
 
 

@@ -122,9 +122,8 @@ FROM ({PREPARED_PANEL_SQL}) WINDOW {_ROUTE_WINDOW}
 
 def airport_rolling_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each row's recent congestion at its airport, as far as it is known."""
-    return history.add_rolling_means(_panel(spark, data_dir)).select(
-        *_MONTHLY_ROW, *ROLLING_FEATURES
-    )
+    averaged = history.add_rolling_means(_panel(spark, data_dir))
+    return averaged.select(*_MONTHLY_ROW, *ROLLING_FEATURES)
 
 
 AIRPORT_ROLLING_FEATURES_SQL = f"""

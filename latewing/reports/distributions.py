@@ -47,6 +47,5 @@ def correlation_matrix(reports: DataFrame) -> DataFrame:
 def scatter_sample(reports: DataFrame, size: int = 3000, seed: int = SEED) -> DataFrame:
     """A repeatable sample of rows for plotting late against arriving flights."""
     points = reports.select("row_id", "year", "arr_flights", "arr_del15")
-    return repeatable_sample(
-        points.dropna(subset=["arr_flights", "arr_del15"]), "row_id", size, seed
-    )
+    drawable = points.dropna(subset=["arr_flights", "arr_del15"])
+    return repeatable_sample(drawable, "row_id", size, seed)

@@ -8,7 +8,7 @@ from latewing.models.dataset import MODEL_COLUMNS
 from latewing.models.store import SavedModel
 from latewing.operators.calendars import AIRPORT_MONTH, calendars_of, months_seen_by
 from latewing.operators.cleaning import prepare_panel
-from latewing.operators.history import DEPTH, ROLLING_INPUTS, add_temporal_features, latest_rows
+from latewing.operators.history import ROLLING_INPUTS, add_temporal_features, latest_rows
 from latewing.operators.lookup import Lookup
 from latewing.plans.scoring import score
 from latewing.schema import LABEL, LAG_FEATURES, ROLLING_FEATURES, ROUTE
@@ -37,9 +37,8 @@ def start_scoring(
 
     def append(batch: DataFrame, number: int) -> None:
         features = past.features_for(batch)
-        scores.append(
-            score(saved, features, ["report_id", "flight_date", "carrier", "airport"]), number
-        )
+        scored = score(saved, features, ["report_id", "flight_date", "carrier", "airport"])
+        scores.append(scored, number)
 
     return start("scoring", reports, append, output, interval)
 

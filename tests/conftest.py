@@ -25,11 +25,12 @@ _CROWDED_KEY = {
 
 @pytest.fixture(scope="session")
 def spark():
+    """A local session in which, as on a cluster, a failed task gets another attempt."""
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
     }
-    session = build_session("local[*]", settings)
+    session = build_session("local[*, 2]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 

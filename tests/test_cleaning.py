@@ -22,9 +22,8 @@ def test_row_features(spark):
     )
     june, march = prepare_panel(reports).collect()
     assert len(june) == 33
-    assert (june.delay_rate, june.cancel_rate, june.nas_share, june.is_peak_season) == (
-        3, 0.1, 0.2, 1
-    )
+    assert (june.delay_rate, june.cancel_rate, june.nas_share) == (3, 0.1, 0.2)
+    assert june.is_peak_season == 1
     assert (june.month_cos, march.month_sin) == pytest.approx((-1, 1))
     assert (march.weather_share, march.is_peak_season) == (None, 0)
 
@@ -44,9 +43,8 @@ def test_the_month_filter_agrees_with_comparing_dates(spark, cutoff):
         (year, month) for year in (None, 0, 2019, 2020, 2021, 10000) for month in (None, *range(14))
     ]
     rows = small_table(spark, months, "year int, month int")
-    assert rows.where(month_starts_before(cutoff)).collect() == rows.where(
-        month_start() < cutoff
-    ).collect()
+    expected = rows.where(month_start() < cutoff).collect()
+    assert rows.where(month_starts_before(cutoff)).collect() == expected
 
 
 def test_a_table_has_one_date_source_and_rows_never_fall_back(spark):

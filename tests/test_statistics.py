@@ -21,9 +21,7 @@ def test_exact_quantiles_of_awkward_distributions(spark):
             "heavy_tailed": random.standard_cauchy(size),
             "mostly_zero": np.where(random.random(size) < 0.7, 0.0, random.normal(size=size)),
             "tightly_packed": 1e9 + random.integers(0, 2000, size) * 2.0**-23,
-            "all_magnitudes": random.choice([-1, 1], size) * 10.0 ** random.uniform(
-                -320, 300, size
-            ),
+            "all_magnitudes": random.choice([-1, 1], size) * 10 ** random.uniform(-320, 300, size),
             "clustered": np.r_[5 + random.random(size - 2) * 1e-12, 4.999, 5.001],
             "constant": np.full(size, -0.1),
         }

@@ -166,18 +166,18 @@ def features_by_search(report, history):
     }
 
 
-def test_scores(spark, damaged_dir, run_over_feed, tmp_path, as_if_large):
+def scores_by_search(data_dir):
     panel = prepared_sql(ARRIVALS_SQL, cutoff=False)
-    history = sql_frame(damaged_dir, f"{panel} ORDER BY flight_date, carrier NULLS LAST, row_id")
-    reports = sql_frame(damaged_dir, prepared_sql(DISTINCT_FEED_SQL, cutoff=False)).dropna()
-    rows = pd.DataFrame(
-        features_by_search(report, history) for report in reports.to_dict("records")
-    )
-    train = sql_frame(damaged_dir, MODEL_INPUT_SQL).query("split == 'train'")
+    history = sql_frame(data_dir, f"{panel} ORDER BY flight_date, carrier NULLS LAST, row_id")
+    reports = sql_frame(data_dir, prepared_sql(DISTINCT_FEED_SQL, cutoff=False)).dropna()
+    rows = pd.DataFrame(features_by_search(row, history) for row in reports.to_dict("records"))
+    train = sql_frame(data_dir, MODEL_INPUT_SQL).query("split == 'train'")
     rows = with_codes_of(train, rows.dropna())
-    expected = rows.assign(actual=rows["delay_rate"], predicted=ridge_values(train, rows, FEATURES))
+    return rows.assign(actual=rows["delay_rate"], predicted=ridge_values(train, rows, FEATURES))
 
+
+def test_scores(spark, damaged_dir, run_over_feed, tmp_path, as_if_large):
     arrivals, store = read_arrivals(spark, damaged_dir), ModelStore(spark, str(tmp_path / "models"))
     save_ridge_model(build_model_input(arrivals), store)
     output = run_over_feed(partial(scoring.start_scoring, store.load(RIDGE), arrivals))
-    assert_equals_frame(scoring.report_scores(spark, output), expected)
+    assert_equals_frame(scoring.report_scores(spark, output), scores_by_search(damaged_dir))
