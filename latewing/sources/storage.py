@@ -34,6 +34,13 @@ class SharedPath:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def uri(self) -> str:
+        """The path with its scheme, so that it means the same to readers other than Spark."""
+        return self._files.makeQualified(self._path).toUri().toASCIIString()
+
+    def n_bytes(self) -> int:
+        return self._files.getContentSummary(self._path).getLength()
+
     def depth(self) -> int:
         """How many levels below the root of its file system this path lies."""
         return self._files.makeQualified(self._path).depth()
