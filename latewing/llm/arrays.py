@@ -5,6 +5,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+from xxhash import xxh3_64_intdigest
 
 
 def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -69,6 +70,32 @@ def runs(data: np.ndarray, wanted: np.ndarray, offsets: np.ndarray) -> tuple[pa.
     return from_utf8(data[wanted], offsets_of(lasts + 1 - starts)), starts
 
 
+def split_words(data: np.ndarray, offsets: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """The ``runs`` between ASCII white space."""
+    return runs(data, (data != 0x20) & ((data < 0x09) | (data > 0x0D)), offsets)
+
+
+def unit_offsets(
+    data: np.ndarray, word_starts: np.ndarray, first_words: np.ndarray, line_breaks: int
+) -> np.ndarray:
+    """Offsets, counted in words, of the units that texts' ends or so many line breaks separate."""
+    lines_before = np.searchsorted(np.flatnonzero(data == 0x0A), word_starts)
+    return np.union1d(first_words, 1 + np.flatnonzero(np.diff(lines_before) >= line_breaks))
+
+
+def string_hashes(strings: pa.Array) -> np.ndarray:
+    encoded = strings.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxh3_64_intdigest, encoded), np.uint64, len(encoded))
+
+
+def find(ordered: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Where each wanted key stands in a sorted array, or -1."""
+    if not len(ordered):
+        return np.full(len(wanted), -1)
+    places = np.searchsorted(ordered[:-1], wanted)
+    return np.where(ordered[places] == wanted, places, -1)
+
+
 def slices(texts: pa.Array, n_bytes: int) -> Iterator[slice]:
     """Divide a column into stretches of about ``n_bytes``, to bound memory. No text is cut."""
     firsts = np.unique(utf8(texts)[1][:-1] // n_bytes, return_index=True)[1]

@@ -15,6 +15,9 @@ from latewing.sources.tables import table_path
 
 WORD = r"[^\x20\x09-\x0D]+"
 
+# How many line breaks between two words end a unit of each kind.
+LINE_BREAKS = {"line": 1, "paragraph": 2}
+
 _SMALL_TABLE_BYTES = 256 << 20
 
 
@@ -60,6 +63,18 @@ def id_of(key: Column) -> Column:
     return F.when(~key["unnamed"], key["id"])
 
 
+def stable_draw(seed: int, *columns: Column | str) -> Column:
+    """A number from 0 to 1 that looks random but depends only on the seed and these values."""
+    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *columns), 11) / 2.0**53
+
+
+def unused_name(rows: DataFrame, name: str) -> str:
+    """A name for a working column that clashes with none of the table's own."""
+    while name in map(str.lower, rows.columns):
+        name += "_"
+    return name
+
+
 def is_held_out(n_folds: int) -> Column:
     """Marks one of ``n_folds`` stable folds of the ids. Documents without an id are not in it."""
     fold = F.crc32(F.col("doc_id").cast("string").cast("binary")) % n_folds

@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from latewing.llm.corpus import WORD, whole_text
+from latewing.llm.corpus import WORD, stable_draw, whole_text
 from latewing.llm.shuffles import settle
 from latewing.operators.partitioning import shuffle_partitions
 from latewing.sources.tables import small_table
@@ -69,12 +69,12 @@ class SourceQueues:
         n_stretches = _STRETCHES_PER_TASK * shuffle_partitions(documents.sparkSession)
         size = F.greatest((word_count() if size is None else size).cast("long"), F.lit(0))
         sized = documents.select(F.struct("*").alias("row"), size.alias("size"))
-        draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "row.doc_id", "size"), 1)
+        draw = stable_draw(seed, "row.doc_id", "size")
         self._rows = sized.withColumns(
             {
                 "source": F.struct(F.col("row.source").cast("string").alias("name")),
                 "draw": draw,
-                "stretch": F.floor(draw / 2.0**63 * n_stretches),
+                "stretch": F.floor(draw * n_stretches),
             }
         )
         self._stretches = settle(
@@ -107,7 +107,7 @@ class SourceQueues:
             "phases array<struct<time: double, demand: double, share: double, slope: double>>",
         )
 
-    def mix(self, plan: DataFrame) -> DataFrame:
+    def mix(self, plan: DataFrame, epoch: str = "epoch", position: str = "position") -> DataFrame:
         """The training order: a row for each use of a document, sorted by ``position``.
 
         It has the documents' columns, ``epoch`` (earlier uses of the document) and ``position``
@@ -135,9 +135,9 @@ class SourceQueues:
             .withColumn("consumed", F.col("epoch") * F.col("source_size") + F.col("middle"))
             .where(F.col("consumed") <= F.col("target"))
         )
-        position = _time_of_demand(F.col("phases"), F.col("consumed"))
-        used = F.col("row").withField("epoch", F.col("epoch")).withField("position", position)
-        return uses.select(used.alias("row")).select("row.*").orderBy("position", "doc_id", "epoch")
+        time = _time_of_demand(F.col("phases"), F.col("consumed"))
+        used = F.col("row").withField(epoch, F.col("epoch")).withField(position, time)
+        return uses.select(used.alias("row")).select("row.*").orderBy(position, "doc_id", epoch)
 
 
 def _balanced(weights: np.ndarray, times: np.ndarray, targets: np.ndarray) -> np.ndarray:

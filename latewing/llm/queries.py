@@ -5,14 +5,22 @@ from itertools import cycle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from latewing.llm.corpus import read_documents, tokenizer_path
+from latewing.llm.corpus import is_held_out, read_documents, tokenizer_path
+from latewing.llm.languages import fit_language_identifier
+from latewing.llm.licences import fit_licence_classifier, scan_licences
 from latewing.llm.mixing import Curriculum, SourceQueues, word_count
+from latewing.llm.neighbours import PartitionIndex
+from latewing.llm.pieces import encode_documents
+from latewing.llm.pitman_yor import fit_pitman_yor
+from latewing.llm.repeats import remove_repeats
 from latewing.llm.shuffles import settle
 from latewing.llm.simhash import near_duplicate_groups
 from latewing.llm.token_files import read_token_files, write_token_files
 from latewing.sources.storage import scratch_folder
+from latewing.sources.tables import table_path
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
 END_ID = 2
 
 # Weights at the start and the end of training, with means of 5, 2 and 1.
@@ -65,3 +73,54 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each document its SimHash fingerprint and the smallest id among its near duplicates."""
     groups = near_duplicate_groups(read_documents(spark, data_dir))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def licence_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List each document's licence families, and the paragraphs that state them."""
+    documents = read_documents(spark, data_dir)
+    scanned = scan_licences(documents, fit_licence_classifier(documents))
+    return scanned.select("doc_id", "licences", "findings")
+
+
+def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict every document's language, learning from two thirds of them."""
+    documents = read_documents(spark, data_dir).withColumn("held_out", is_held_out(3))
+    identifier = fit_language_identifier(documents.where(~F.col("held_out")))
+    verdicts = documents.select("doc_id", "held_out", identifier.identify("text").alias("verdict"))
+    return verdicts.select("doc_id", "held_out", "verdict.*")
+
+
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the five nearest vectors for each one whose id is divisible by 50."""
+    embeddings = spark.read.parquet(table_path(data_dir, "embeddings"))
+    queries = embeddings.where(F.col("vec_id") % 50 == 0)
+    index = PartitionIndex.build(embeddings)
+    return index.search(queries, k=5, n_probes=index.probes_for(queries, k=5))
+
+
+def texts_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cut repeated lines and passages out of the documents, and say where they stood."""
+    cleaned = remove_repeats(read_documents(spark, data_dir).select("doc_id", "text"))
+    n_removed = F.aggregate("removed", F.lit(0), lambda n, span: n + span["end"] - span["start"])
+    return cleaned.withColumn("n_removed_chars", n_removed)
+
+
+def piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode every document with a SentencePiece model, and check that it decodes again."""
+    return encode_documents(read_documents(spark, data_dir), tokenizer_path(PIECE_MODEL))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document with a Pitman-Yor model of four fifths of them."""
+    documents = read_documents(spark, data_dir)
+    model = fit_pitman_yor(documents.where(~is_held_out(5)))
+    return model.score(documents).select(
+        "doc_id",
+        is_held_out(5).alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.summary.n_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+        "perplexity",
+    )

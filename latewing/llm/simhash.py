@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from latewing.llm.arrays import as_lists, by_slices, offsets_of, owners, ranges, runs, utf8
+from latewing.llm.arrays import as_lists, by_slices, offsets_of, owners, ranges, split_words, utf8
 from latewing.llm.components import LINKS, connected_components, stars
 from latewing.llm.corpus import document_key, id_of, whole_text
 from latewing.llm.shuffles import settle, spread_join
@@ -152,7 +152,7 @@ def _with_leaders(documents: DataFrame, shingle_words: int, radius: int) -> Data
 
 def _fingerprints(shingle_words: int, texts: pa.Array) -> pa.Array:
     data, offsets = utf8(pc.ascii_lower(texts))
-    words, starts = runs(data, (data != 0x20) & ((data < 0x09) | (data > 0x0D)), offsets)
+    words, starts = split_words(data, offsets)
     first_word = np.searchsorted(starts, offsets)
     n_words = np.diff(first_word)
     n_shingles = np.maximum(n_words - shingle_words + 1, n_words > 0)
