@@ -1,23 +1,43 @@
-"""The lattice of all pieces that occur in a batch of words, and the path that a model takes in it."""
+"""The lattice of all pieces that occur in a batch of words, and the path that a model takes."""
 
-from collections.abc import Mapping, Sequence
-from typing import NamedTuple
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 
-from latewing.llm.arrays import owners, ranges
+from latewing.llm.arrays import find, offsets_of, owners, ranges
 
 # The piece of an edge over a character that the vocabulary lacks.
 UNKNOWN = -1
 
+_REMEMBERED_PAIRS = 1_048_573
 
-class Lattice(NamedTuple):
-    """Edges sorted by their end, longest first. ``opens_word`` marks those that start a word."""
 
-    start: list[int]
-    end: list[int]
-    piece: list[int]
-    opens_word: list[bool]
+@dataclass(frozen=True)
+class Lattice:
+    """Edges sorted by how far into their word they end, so that all words advance in step."""
+
+    start: np.ndarray
+    end: np.ndarray
+    piece: np.ndarray
+    step_offsets: np.ndarray
+    word_offsets: np.ndarray
+
+    def steps(self) -> Iterator[tuple[np.ndarray, ...]]:
+        """Per position: the start, end and piece of its edges, and whether they open their word."""
+        for step, (first, stop) in enumerate(pairwise(self.step_offsets.tolist())):
+            start, end = self.start[first:stop], self.end[first:stop]
+            yield start, end, self.piece[first:stop], end - start == step
+
+    def trace(self, last: np.ndarray, back: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The starts and pieces of a path, from the ``last`` piece and its start at each position."""
+        on_path, positions = np.zeros(len(last), bool), self.word_offsets
+        while len(positions):
+            on_path[positions] = True
+            positions = back[positions]
+            positions = positions[~on_path[positions]]
+        return back[on_path][1:], last[on_path][1:]
 
 
 def suffix_array(symbols: np.ndarray, depth: int) -> np.ndarray:
@@ -50,38 +70,41 @@ def build_lattice(symbols: np.ndarray, word_offsets: np.ndarray, pieces: np.ndar
     order = suffix_array(symbols, width)
     # NumPy compares fixed-width strings as sequences of 32-bit symbols.
     padded = np.concatenate([symbols, np.zeros(width, np.uint32)])
-    suffixes = np.ndarray(len(symbols), f"U{width}", padded, strides=(4,))
+    suffixes = np.ndarray(len(symbols), f"U{width}", padded, strides=(4,))[order]
     last_matches = np.where(pieces, pieces, symbols.max())
-    low = suffixes.searchsorted(pieces.view(suffixes.dtype).ravel(), "left", order)
-    high = suffixes.searchsorted(last_matches.view(suffixes.dtype).ravel(), "right", order)
+    low = suffixes.searchsorted(pieces.view(suffixes.dtype).ravel(), "left")
+    high = suffixes.searchsorted(last_matches.view(suffixes.dtype).ravel(), "right")
     counts = (high - low) * (lengths > 0)
 
-    start, piece = order[ranges(low, counts)], np.repeat(np.arange(len(pieces)), counts)
-    end, word = start + lengths[piece], owners(word_offsets)
-    lacking = np.ones(len(symbols), bool)
-    lacking[start[end == start + 1]] = False
-    lacking, inside = np.flatnonzero(lacking), word[start] == word[end - 1]
-    start, end = np.r_[start[inside], lacking], np.r_[end[inside], lacking + 1]
-    piece = np.r_[piece[inside], np.full(len(lacking), UNKNOWN)]
+    lacking = np.delete(order, ranges(low, counts * (lengths == 1)))
+    counts = np.r_[counts, len(lacking)]
+    start = np.r_[order[ranges(low, counts[:-1])], lacking]
+    piece = np.repeat(np.int32([*range(len(pieces)), UNKNOWN]), counts)
+    end = start + np.repeat(np.r_[lengths, 1], counts)
 
-    by_position = np.argsort(end * width + start)
-    columns = (start, end, piece, word_offsets[word[start]] == start)
-    return Lattice(*(column[by_position].tolist() for column in columns))
+    into_word = np.r_[0, np.arange(1, len(symbols) + 1) - word_offsets[owners(word_offsets)]]
+    step = into_word.astype(np.min_scalar_type(into_word.max()))[end]
+    inside = np.flatnonzero(end - start <= step)
+    step = step[inside]
+    edges = inside[np.argsort(step, kind="stable")]
+    step_offsets = offsets_of(np.bincount(step))
+    return Lattice(start[edges], end[edges], piece[edges], step_offsets, word_offsets)
 
 
-def likeliest_path(lattice: Lattice, scores: Sequence[float]) -> tuple[np.ndarray, np.ndarray]:
+def likeliest_path(lattice: Lattice, scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The starts and pieces of the path with the best total score, as a unigram model encodes."""
-    size = lattice.end[-1] + 1
-    best, last, back = [-np.inf] * size, [UNKNOWN] * size, [0] * size
-    for start, end, piece, opens_word in zip(*lattice):
-        total = scores[piece] + (0.0 if opens_word else best[start])
-        if total > best[end]:
-            best[end], last[end], back[end] = total, piece, start
-    return _traced(last, back)
+    last, back = np.zeros((2, lattice.word_offsets[-1] + 1), np.int32)
+    best = np.full(len(last), -np.inf)
+    for start, end, piece, opens_word in lattice.steps():
+        totals = scores[piece] + np.where(opens_word, 0, best[start])
+        order = np.lexsort((start, -totals, end))
+        wins = order[np.diff(end[order], prepend=0) > 0]
+        best[end[wins]], last[end[wins]], back[end[wins]] = totals[wins], piece[wins], start[wins]
+    return lattice.trace(last, back)
 
 
 def merge_path(
-    lattice: Lattice, stay_apart: Mapping[tuple[int, int], bool]
+    lattice: Lattice, stay_apart: Callable[[np.ndarray, np.ndarray], np.ndarray]
 ) -> tuple[np.ndarray, np.ndarray]:
     """The starts and pieces of the path that byte-pair merging ends with.
 
@@ -89,17 +112,72 @@ def merge_path(
     any two neighbours' text gives those two again (Berglund and van der Merwe, 2023). So each
     position is reached by just one edge that may follow the edge which reached its start.
     """
-    size = lattice.end[-1] + 1
-    last, back, reached = [UNKNOWN] * size, [0] * size, 0
-    for start, end, piece, opens_word in zip(*lattice):
-        if end > reached and stay_apart[UNKNOWN if opens_word else last[start], piece]:
-            last[end], back[end], reached = piece, start, end
-    return _traced(last, back)
-
-
-def _traced(last: list[int], back: list[int]) -> tuple[np.ndarray, np.ndarray]:
-    starts, pieces, position = [], [], len(back) - 1
-    while position:
-        pieces.append(last[position])
-        starts.append(position := back[position])
-    return np.array(starts[::-1]), np.array(pieces[::-1], np.int32)
+    last, back = np.zeros((2, lattice.word_offsets[-1] + 1), np.int32)
+    for start, end, piece, opens_word in lattice.steps():
+        wins = stay_apart(np.where(opens_word, UNKNOWN, last[start]), piece).nonzero()[0]
+        reached = end[wins]
+        last[reached], back[reached] = piece[wins], start[wins]
+    return lattice.trace(last, back)
+
+
+class MergeRules:
+    """How a byte-pair model builds each piece from its characters, best score and leftmost first."""
+
+    def __init__(self, texts: Sequence[str], scores: np.ndarray):
+        ids = {text: number for number, text in enumerate(texts) if text}
+        score_of = dict(zip(texts, scores.tolist())).get
+        states, first_states, complete = [], [], []
+        for parts in map(list, [*texts, ""]):
+            first_states.append(len(states))
+            while True:
+                merges = [score_of(left + right, -np.inf) for left, right in pairwise(parts)]
+                best = max(merges, default=-np.inf)
+                states.append((best, *(ids[parts[at]] if parts else UNKNOWN for at in (0, -1))))
+                if best == -np.inf:
+                    break
+                place = merges.index(best)
+                parts[place] += parts.pop(place + 1)
+            complete.append(len(parts) <= 1)
+        self._next_score, self._first_part, self._last_part = map(np.array, zip(*states))
+        self._first_state, self._complete = np.array(first_states), np.array(complete)
+
+        halves = (
+            (ids.get(text[:cut]), ids.get(text[cut:]), ids[text])
+            for text in ids
+            for cut in range(1, len(text))
+        )
+        left, right, whole = np.intp([row for row in halves if None not in row]).reshape(-1, 3).T
+        self._merges, order = np.unique(self._keys(left, right), return_index=True)
+        self._merge_scores = np.r_[scores[whole[order]], -np.inf]
+
+    def stay_apart(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Replay the merges within both pieces, and see if one across them ever comes first."""
+        apart = self._complete[right]
+        pairs, i, j = np.arange(len(left)), self._first_state[left], self._first_state[right]
+        while len(pairs):
+            in_left, in_right = self._next_score[i], self._next_score[j]
+            meeting = self._keys(self._last_part[i], self._first_part[j])
+            across = self._merge_scores[find(self._merges, meeting)]
+            joins = (across > in_left) & (across >= in_right)
+            apart[pairs[joins]] = False
+            goes_on, left_first = ~joins & (np.maximum(in_left, in_right) > -np.inf), in_left >= in_right
+            pairs, i, j = pairs[goes_on], (i + left_first)[goes_on], (j + ~left_first)[goes_on]
+        return apart
+
+    def remembering(self) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+        """``stay_apart`` behind a table of its latest answers, as the same pairs keep coming."""
+        asked, answers = np.full(_REMEMBERED_PAIRS, -1), np.zeros(_REMEMBERED_PAIRS, bool)
+
+        def stay_apart(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+            keys = self._keys(left, right)
+            slots = keys % _REMEMBERED_PAIRS
+            apart = answers[slots]
+            if len(new := (asked[slots] != keys).nonzero()[0]):
+                apart[new] = answers[slots[new]] = self.stay_apart(left[new], right[new])
+                asked[slots[new]] = keys[new]
+            return apart
+
+        return stay_apart
+
+    def _keys(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        return np.int64(len(self._complete)) * (left - UNKNOWN) + (right - UNKNOWN)

@@ -6,7 +6,8 @@ byte-pair models both give the ids that the SentencePiece library gives. That li
 the model and, for models that have them, applies normalisation rules.
 """
 
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator
 from functools import partial
 from pathlib import Path
 
@@ -21,15 +22,20 @@ from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
 from latewing.llm.arrays import as_lists, by_slices, code_points, offsets_of, ranges, slices, utf8
 from latewing.llm.corpus import whole_text
-from latewing.llm.piece_lattice import UNKNOWN, build_lattice, likeliest_path, merge_path
+from latewing.llm.piece_lattice import (
+    UNKNOWN,
+    MergeRules,
+    build_lattice,
+    likeliest_path,
+    merge_path,
+)
 from latewing.llm.wordwise import SLICE_BYTES, WordwiseEncoder
 from latewing.session import ship_package
 
 _Piece = ModelProto.SentencePiece
 _SPACE_MARK = "▁"
 _UNKNOWN_PENALTY = 10.0
-_LATTICE_BYTES = 192 << 10
-_REMEMBERED_PAIRS = 300_000
+_LATTICE_BYTES = 384 << 10
 
 
 def encode_documents(documents: DataFrame, model_file: str) -> DataFrame:
@@ -39,9 +45,9 @@ def encode_documents(documents: DataFrame, model_file: str) -> DataFrame:
     normalises or lacks a character, or if the text holds U+2581, which stands for a space. A null
     or empty text has no ids. Other columns are ignored, and an empty table gives no rows.
     """
-    model = _shared_model(documents.sparkSession, model_file)
+    codec = _shared_codec(documents.sparkSession, model_file)
     return documents.select(F.col("doc_id").cast("long"), whole_text().alias("text")).mapInArrow(
-        partial(_encode_batches, model),
+        partial(_encode_batches, codec),
         "doc_id long, ids array<int>, n_tokens int, round_trips boolean",
     )
 
@@ -52,11 +58,11 @@ def decoded(ids: Column | str, model_file: str) -> Column:
     Control ids and null ids give no text, stray bytes give U+FFFD, and an id beyond the vocabulary
     fails the job.
     """
-    model = _shared_model(SparkSession.active(), model_file)
+    codec = _shared_codec(SparkSession.active(), model_file)
 
     @F.arrow_udf("binary")
-    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        yield from map(PieceCodec(model.value).decode, batches)
+    def decode(lists: pa.Array) -> pa.Array:
+        return codec.value.decode(lists)
 
     return F.make_valid_utf8(decode(ids).cast("string"))
 
@@ -73,10 +79,11 @@ class PieceCodec:
             for piece in model.pieces
         ]
         _check_supported(model, texts)
-        scores = {text: piece.score for text, piece in zip(texts, model.pieces) if text}
-        # The last entries of both serve UNKNOWN.
-        self._scores = [*map(scores.get, texts), min(scores.values()) - _UNKNOWN_PENALTY]
-        self._stay_apart = _StayApart([*texts, ""], scores)
+        scores = np.array([piece.score for piece in model.pieces])
+        lowest = min(score for score, text in zip(scores, texts) if text)
+        self._scores = np.r_[scores, lowest - _UNKNOWN_PENALTY]
+        merges = self._trainer.model_type == TrainerSpec.BPE
+        self._merge_rules = MergeRules(texts, scores) if merges else None
 
         points, offsets = code_points(pa.array(texts))
         filled = np.arange(max(map(len, texts))) < np.diff(offsets)[:, None]
@@ -84,14 +91,19 @@ class PieceCodec:
         self._symbols[filled] = points + 1
         self._byte_ids = np.array([self._library.piece_to_id(f"<0x{n:02X}>") for n in range(256)])
         self._surfaces = pa.array(map(self._surface, model.pieces), pa.binary())
-        spans_words = any(" " in text.lstrip(" ") for text in texts)
-        self._by_words = WordwiseEncoder(
-            partial(by_slices, self._encode_words, n_bytes=_LATTICE_BYTES),
-            b"" if spans_words else b" ",
-        )
+        self._separators = b"" if any(" " in text.lstrip(" ") for text in texts) else b" "
+        self._marks = b"" if re.search("[a-z][.,]", "\n".join(texts)) else b".,"
 
-    def encode(self, texts: pa.Array) -> pa.Array:
-        return self._by_words(self._normalised(texts))
+    def encoder(self) -> Callable[[pa.Array], pa.Array]:
+        """A function from texts to lists of ids. It gets faster with the words that it has met."""
+        if self._merge_rules:
+            best_path = partial(merge_path, stay_apart=self._merge_rules.remembering())
+        else:
+            best_path = partial(likeliest_path, scores=self._scores)
+        encode_words = partial(self._encode_words, best_path)
+        in_slices = partial(by_slices, encode_words, n_bytes=_LATTICE_BYTES)
+        by_words = WordwiseEncoder(in_slices, self._separators, self._marks)
+        return lambda texts: by_words(self._normalised(texts))
 
     def decode(self, ids: pa.Array) -> pa.Array:
         offsets = offsets_of(ids.value_lengths().fill_null(0).to_numpy())
@@ -115,17 +127,13 @@ class PieceCodec:
         if self._normaliser.precompiled_charsmap or self._normaliser.remove_extra_whitespaces:
             texts = pa.array(map(self._library.normalize, texts.to_pylist()), pa.string())
         elif self._normaliser.add_dummy_prefix:
-            texts = pc.if_else(pc.equal(texts, ""), texts, pc.binary_replace_slice(texts, 0, 0, " "))
+            prefixed = pc.binary_replace_slice(texts, 0, 0, " ")
+            texts = pc.if_else(pc.equal(texts, ""), texts, prefixed)
         return pc.replace_substring(texts, _SPACE_MARK, " ")
 
-    def _encode_words(self, words: pa.Array) -> pa.Array:
+    def _encode_words(self, best_path: Callable, words: pa.Array) -> pa.Array:
         points, offsets = code_points(words)
-        lattice = build_lattice(points + 1, offsets, self._symbols)
-        if self._trainer.model_type == TrainerSpec.BPE:
-            starts, pieces = merge_path(lattice, self._stay_apart)
-        else:
-            starts, pieces = likeliest_path(lattice, self._scores)
-
+        starts, pieces = best_path(build_lattice(points + 1, offsets, self._symbols))
         first_pieces = np.searchsorted(starts, offsets)
         unknown, n_ids = pieces == UNKNOWN, np.ones(len(pieces), np.intp)
         if self._trainer.byte_fallback:
@@ -142,26 +150,6 @@ class PieceCodec:
         return as_lists(ids, offsets_of(n_ids)[first_pieces])
 
 
-class _StayApart(dict):
-    """For a pair of ids, whether merging their characters gives those two pieces again."""
-
-    def __init__(self, texts: list[str], scores: dict[str, float]):
-        self._texts, self._scores = texts, scores
-
-    def __missing__(self, pair: tuple[int, int]) -> bool:
-        if len(self) >= _REMEMBERED_PAIRS:
-            self.clear()
-        pieces = [text for piece in pair if (text := self._texts[piece])]
-        parts, score, never = list("".join(pieces)), self._scores.get, -np.inf
-        while merges := [score(left + right, never) for left, right in zip(parts, parts[1:])]:
-            if (best := max(merges)) == never:
-                break
-            place = merges.index(best)
-            parts[place] += parts.pop(place + 1)
-        self[pair] = parts == pieces
-        return self[pair]
-
-
 def _check_supported(model: ModelProto, texts: list[str]) -> None:
     if model.trainer_spec.model_type not in (TrainerSpec.UNIGRAM, TrainerSpec.BPE):
         raise ValueError("Only unigram and byte-pair models are supported")
@@ -173,26 +161,24 @@ def _check_supported(model: ModelProto, texts: list[str]) -> None:
         raise ValueError("Every character of a piece must be a piece itself")
 
 
-def _shared_model(spark: SparkSession, model_file: str) -> Broadcast:
-    serialized = Path(model_file).read_bytes()
-    PieceCodec(serialized)  # An unsupported model fails here and not in every task.
+def _shared_codec(spark: SparkSession, model_file: str) -> Broadcast:
     ship_package(spark)
-    return spark.sparkContext.broadcast(serialized)
+    return spark.sparkContext.broadcast(PieceCodec(Path(model_file).read_bytes()))
 
 
 def _encode_batches(
-    model: Broadcast, batches: Iterator[pa.RecordBatch]
+    codec: Broadcast, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    codec = PieceCodec(model.value)
+    encode, decode = codec.value.encoder(), codec.value.decode
     for batch in batches:
         for rows in slices(batch["text"], SLICE_BYTES):
             texts = batch["text"][rows]
-            ids = codec.encode(texts)
+            ids = encode(texts)
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"][rows],
                     "ids": ids,
                     "n_tokens": ids.value_lengths(),
-                    "round_trips": pc.equal(codec.decode(ids), texts.cast(pa.binary())),
+                    "round_trips": pc.equal(decode(ids), texts.cast(pa.binary())),
                 }
             )

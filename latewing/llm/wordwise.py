@@ -15,13 +15,16 @@ MEMORY_BYTES = 32 << 20
 class WordwiseEncoder:
     """Encodes texts with a function that turns words into lists of int32 ids.
 
-    A word starts at each of the ``separators`` that follows something other than white space. The
-    ids equal those of the whole text for any tokenizer whose tokens never span such a place.
+    A word starts at each of the ``separators`` that follows something other than white space, and
+    at each of the ``marks`` that follows one of a to z. The ids equal those of the whole text for
+    any tokenizer whose tokens never span such a place.
     """
 
-    def __init__(self, encode_words: Callable[[pa.Array], pa.Array], separators: bytes):
+    def __init__(
+        self, encode_words: Callable[[pa.Array], pa.Array], separators: bytes, marks: bytes = b""
+    ):
         self._encode_words = encode_words
-        self._separators = separators
+        self._separators, self._marks = separators, marks
         self._forget()
 
     def __call__(self, texts: pa.Array) -> pa.Array:
@@ -39,6 +42,9 @@ class WordwiseEncoder:
         cut[1:] &= data > 0x20
         cut[2:] &= data[:-1] != 0xC2
         cut[3:] &= (data[:-2] < 0xE1) | (data[:-2] > 0xE3)
+        after_letter = (data[:-1] >= ord("a")) & (data[:-1] <= ord("z"))
+        for mark in self._marks:
+            cut[1:-1] |= after_letter & (data[1:] == mark)
         cut[offsets] = True
         return np.flatnonzero(cut)
 
