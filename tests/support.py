@@ -9,6 +9,7 @@ from unittest.mock import patch
 import duckdb
 import numpy as np
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
 from latewing.schema import MEASURES, ddl
@@ -134,6 +135,19 @@ def failing_commit(after: int) -> Iterator[None]:
         yield
 
 
+def unreliable(rows: DataFrame) -> DataFrame:
+    """The same rows from tasks that fail halfway at their first attempt."""
+
+    def pass_on(batches):
+        for batch in batches:
+            yield batch.slice(0, len(batch) // 2)
+            if TaskContext.get().attemptNumber() == 0:
+                raise OSError("failed on purpose")
+            yield batch.slice(len(batch) // 2)
+
+    return rows.mapInArrow(pass_on, rows.schema)
+
+
 def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 

@@ -1,24 +1,12 @@
 """Jobs give the same result when every task that reads their input fails halfway at first."""
 
 import pytest
-from pyspark import TaskContext
 
 from latewing.models.boosting import BoostedTreesRegressor
 from latewing.plans.features import build_model_input, write_model_input
 from latewing.queries.modelling import MODEL_INPUT_SQL
 from latewing.sources.tables import read_arrivals
-from tests.support import assert_matches_sql
-
-
-def unreliable(rows):
-    def pass_on(batches):
-        for batch in batches:
-            yield batch.slice(0, len(batch) // 2)
-            if TaskContext.get().attemptNumber() == 0:
-                raise OSError("failed on purpose")
-            yield batch.slice(len(batch) // 2)
-
-    return rows.mapInArrow(pass_on, rows.schema)
+from tests.support import assert_matches_sql, unreliable
 
 
 def test_the_model_input(spark, damaged_dir, tmp_path, as_if_large):
