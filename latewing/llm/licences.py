@@ -121,7 +121,8 @@ def fit_licence_classifier(
         return " ".join([before, text, after][random.integers(2) : random.integers(2, 4)])
 
     examples = [*notices, *((surrounded(text), name) for text, name in notices)]
-    examples += [(text, None) for text in background]
+    examples += [(text, None) for text in (*background, *[""] * _NOTICES_PER_CLASS)]
+    examples += [(_few_words(text, random), None) for text in (*background, *LOOKALIKES * 20)]
     labels = np.array([_CLASSES.index(name) for _, name in examples])
     features, offsets = classifier.features(*_paragraph_words([text for text, _ in examples]))
     held_out = random.random(len(labels)) < 0.2
@@ -191,6 +192,12 @@ def _notice(family: str | None, random: np.random.Generator) -> str:
     return any_of(["", "", "", owner, owner + "All rights reserved. "]) + notice
 
 
+def _few_words(text: str, random: np.random.Generator) -> str:
+    """A fragment, which teaches that having few known words does not make a line a notice."""
+    words = text.split()
+    return " ".join(words[random.integers(len(words) + 1) :][: random.integers(1, 5)])
+
+
 def _untrained(notices: list[str]) -> LicenceClassifier:
     words, offsets = _paragraph_words(notices)
     vocabulary = pc.unique(words.filter(pc.not_equal(words, _ANY_WORD)))

@@ -72,7 +72,10 @@ class PieceCodec:
 
     def __init__(self, serialized: bytes):
         model = ModelProto.FromString(serialized)
-        self._trainer, self._normaliser = model.trainer_spec, model.normalizer_spec
+        trainer, normaliser = model.trainer_spec, model.normalizer_spec
+        self._falls_back_on_bytes = trainer.byte_fallback
+        self._adds_space = normaliser.add_dummy_prefix
+        self._has_rules = normaliser.remove_extra_whitespaces or normaliser.precompiled_charsmap
         self._library = SentencePieceProcessor(model_proto=serialized)
         texts = [
             piece.piece.replace(_SPACE_MARK, " ") if piece.type == _Piece.NORMAL else ""
@@ -82,7 +85,7 @@ class PieceCodec:
         scores = np.array([piece.score for piece in model.pieces])
         lowest = min(score for score, text in zip(scores, texts) if text)
         self._scores = np.r_[scores, lowest - _UNKNOWN_PENALTY]
-        merges = self._trainer.model_type == TrainerSpec.BPE
+        merges = trainer.model_type == TrainerSpec.BPE
         self._merge_rules = MergeRules(texts, scores) if merges else None
 
         points, offsets = code_points(pa.array(texts))
@@ -90,7 +93,7 @@ class PieceCodec:
         self._symbols = np.zeros(filled.shape, np.uint32)
         self._symbols[filled] = points + 1
         self._byte_ids = np.array([self._library.piece_to_id(f"<0x{n:02X}>") for n in range(256)])
-        self._surfaces = pa.array(map(self._surface, model.pieces), pa.binary())
+        self._surfaces = pa.array([_surface(piece, trainer.unk_surface) for piece in model.pieces])
         self._separators = b"" if any(" " in text.lstrip(" ") for text in texts) else b" "
         self._marks = b"" if re.search("[a-z][.,]", "\n".join(texts)) else b".,"
 
@@ -109,24 +112,14 @@ class PieceCodec:
         offsets = offsets_of(ids.value_lengths().fill_null(0).to_numpy())
         surfaces = self._surfaces.take(ids.flatten()).fill_null(b"")
         texts = pc.binary_join(as_lists(surfaces, offsets), b"")
-        if self._normaliser.add_dummy_prefix:
+        if self._adds_space:
             texts = pc.replace_substring_regex(texts, "^ ", "", max_replacements=1)
         return pc.if_else(ids.is_null(), None, texts)
 
-    def _surface(self, piece: _Piece) -> bytes:
-        match piece.type:
-            case _Piece.BYTE:
-                return bytes.fromhex(piece.piece[3:5])
-            case _Piece.UNKNOWN:
-                return self._trainer.unk_surface.encode()
-            case _Piece.CONTROL:
-                return b""
-        return piece.piece.replace(_SPACE_MARK, " ").encode()
-
     def _normalised(self, texts: pa.Array) -> pa.Array:
-        if self._normaliser.precompiled_charsmap or self._normaliser.remove_extra_whitespaces:
+        if self._has_rules:
             texts = pa.array(map(self._library.normalize, texts.to_pylist()), pa.string())
-        elif self._normaliser.add_dummy_prefix:
+        elif self._adds_space:
             prefixed = pc.binary_replace_slice(texts, 0, 0, " ")
             texts = pc.if_else(pc.equal(texts, ""), texts, prefixed)
         return pc.replace_substring(texts, _SPACE_MARK, " ")
@@ -136,7 +129,7 @@ class PieceCodec:
         starts, pieces = best_path(build_lattice(points + 1, offsets, self._symbols))
         first_pieces = np.searchsorted(starts, offsets)
         unknown, n_ids = pieces == UNKNOWN, np.ones(len(pieces), np.intp)
-        if self._trainer.byte_fallback:
+        if self._falls_back_on_bytes:
             data = utf8(words)[0]
             first_bytes = np.r_[np.flatnonzero(data >> 6 != 2), len(data)]
             n_ids[unknown] = np.diff(first_bytes)[starts[unknown]]
@@ -150,6 +143,17 @@ class PieceCodec:
         return as_lists(ids, offsets_of(n_ids)[first_pieces])
 
 
+def _surface(piece: _Piece, unknown: str) -> bytes:
+    match piece.type:
+        case _Piece.BYTE:
+            return bytes.fromhex(piece.piece[3:5])
+        case _Piece.UNKNOWN:
+            return unknown.encode()
+        case _Piece.CONTROL:
+            return b""
+    return piece.piece.replace(_SPACE_MARK, " ").encode()
+
+
 def _check_supported(model: ModelProto, texts: list[str]) -> None:
     if model.trainer_spec.model_type not in (TrainerSpec.UNIGRAM, TrainerSpec.BPE):
         raise ValueError("Only unigram and byte-pair models are supported")

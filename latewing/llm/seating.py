@@ -82,8 +82,8 @@ def draw_tables(
         tables[dishes] += (weights < weights[:, -1:] * random.random((len(dishes), 1))).sum(axis=1)
     dishes = np.flatnonzero(customers > EXACT_CUSTOMERS)
     mean, variance = _table_moments(customers[dishes], rates[dishes], discount)
-    trials = np.ceil(mean / np.clip(1 - variance / mean, 1e-6, 1)).astype(np.int64)
-    tables[dishes] += random.binomial(trials, mean / trials)
+    trials = np.maximum(np.rint(mean / np.clip(1 - variance / mean, 1e-6, 1)), np.ceil(mean))
+    tables[dishes] += random.binomial(trials.astype(np.int64), mean / trials)
     return np.minimum(tables, customers)
 
 
@@ -107,8 +107,12 @@ def _table_moments(customers: np.ndarray, rates: np.ndarray, discount: float) ->
         logit += np.where(expected < np.log(customers), step, -step)
     log_rest = -np.logaddexp(0, logit)
     mean = -rates / discount * np.expm1(discount * log_rest)
-    variance = mean - customers / (1 + (1 - discount) * np.exp(logit))
-    return mean * (1 - 1 / customers), variance
+    odds = np.exp(np.minimum(logit, 100))
+    dispersion = 1 + (1 - discount) * odds
+    # The expansion's next term. It fades where one table takes nearly all customers.
+    correction = (dispersion - 1) * (1 + odds) / dispersion**2 / 2 - 1
+    validity = -np.expm1(-np.sqrt(2 * rates * np.exp(discount * log_rest)))
+    return mean + validity * correction, mean - customers / dispersion
 
 
 def open_cell(franchise: Franchise, delivery: Delivery) -> Iterator[Parcel]:

@@ -6,23 +6,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from latewing.operators.partitioning import shuffle_partitions
+from latewing.session import configured
 from latewing.sources.storage import materialize
 from latewing.sources.tables import small_table
 
 MIN_ROWS_PER_SALT = 100
 
-_CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_CLEAN_UP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def settle(rows: DataFrame) -> DataFrame:
     """Write rows to a shared scratch table, and free the shuffle files that led to them at once."""
-    settings = rows.sparkSession.conf
-    before = settings.get(_CLEAN_UP)
-    settings.set(_CLEAN_UP, "true")
-    try:
+    with configured(rows.sparkSession, _CLEAN_UP):
         return materialize(rows)
-    finally:
-        settings.set(_CLEAN_UP, before)
 
 
 def spread_join(facts: DataFrame, table: DataFrame, key: str, spread_by: str) -> DataFrame:
