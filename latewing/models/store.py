@@ -1,6 +1,6 @@
 """A folder of fitted models, each with all that scoring needs: its features and category codes."""
 
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
 from pyspark.sql import SparkSession
@@ -10,6 +10,7 @@ from latewing.models.linear import LinearModel
 from latewing.models.trees import TreeEnsemble
 from latewing.operators.encoding import CategoryCodes
 from latewing.operators.lookup import Lookup
+from latewing.operators.splitting import YearSplit
 from latewing.schema import FEATURES
 from latewing.sources.storage import OwnFolder, RecordLog
 
@@ -23,6 +24,7 @@ class SavedModel:
     model: Transformer
     features: tuple[str, ...]
     codes: CategoryCodes
+    split: YearSplit | None = None
 
 
 class ModelStore:
@@ -35,7 +37,14 @@ class ModelStore:
         self._spark = spark
         self._folder = folder
 
-    def save(self, name: str, model: Transformer, codes: CategoryCodes, recipe: str = "") -> None:
+    def save(
+        self,
+        name: str,
+        model: Transformer,
+        codes: CategoryCodes,
+        recipe: str = "",
+        split: YearSplit | None = None,
+    ) -> None:
         """``recipe`` is any text that tells from which data and settings the model was made."""
         files = OwnFolder(self._spark, f"{self._folder}/{name}", "files")
         codes.table.write.parquet(f"{files.path}/codes")
@@ -46,7 +55,8 @@ class ModelStore:
             PipelineModel([model]).save(f"{files.path}/model")
             content = {"kind": _MLLIB_KIND, "features": FEATURES}
         place = {"files": files.name, "codes_bytes": codes.lookup.max_bytes}
-        self._versions(name).append({"recipe": recipe, **place, **content})
+        origin = {"recipe": recipe, "split": split and asdict(split)}
+        self._versions(name).append(origin | place | content)
 
     def holds(self, name: str, recipe: str) -> bool:
         """Whether the newest model of this name was made by this recipe."""
@@ -64,7 +74,8 @@ class ModelStore:
             model = _OWN_KINDS[record["kind"]].from_record(record["model"])
         table = self._spark.read.schema(_CODES_SCHEMA).parquet(f"{files}/codes")
         codes = CategoryCodes(Lookup(table, record["codes_bytes"]))
-        return SavedModel(model, tuple(record["features"]), codes)
+        split = YearSplit(**record["split"]) if record.get("split") else None
+        return SavedModel(model, tuple(record["features"]), codes, split)
 
     def _versions(self, name: str) -> RecordLog:
         return RecordLog(self._spark, f"{self._folder}/{name}/versions")

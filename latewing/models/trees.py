@@ -1,11 +1,13 @@
 """The fitted form of the forest and of all boosted models: a sum of regression trees."""
 
-from collections.abc import Iterable, Iterator
-from dataclasses import dataclass, field
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass, field, fields, replace
+from functools import cached_property
 from typing import Any, Self
 
 import numpy as np
 import pyarrow as pa
+from numpy.typing import ArrayLike
 from pyspark import Broadcast, SparkContext
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -13,66 +15,109 @@ from pyspark.sql import functions as F
 from latewing.models.base import RegressionModel
 from latewing.session import ship_package
 
-MAX_DEPTH = 16
+MAX_DEPTH = 52
 
 
-@dataclass
+@dataclass(frozen=True, eq=False)
 class Tree:
-    """A complete binary tree in arrays: node 1 is the root and ``n`` has ``2n`` and ``2n + 1``.
+    """The nodes of a binary tree by ascending number: 1 is the root, and ``n`` has ``2n``, ``2n + 1``.
 
-    A row goes right if its value of ``feature[n]`` exceeds ``threshold[n]``. A node that does not
-    split has an infinite threshold, so all rows end on the last level, whose nodes have a
-    ``leaf_value`` and were reached by ``leaf_rows`` training rows. ``gain[n]`` is the squared error
-    that the split removed.
+    Only nodes that exist are stored, and an index into the arrays is called a place. A row goes
+    right if its value of ``feature`` exceeds ``threshold``, which is infinite for a leaf. ``gain``
+    is the squared error that a split removed, ``rows`` counts the training rows that reached a
+    node, and ``value`` is what it predicts for them.
     """
 
+    node: np.ndarray
     feature: np.ndarray
     threshold: np.ndarray
     gain: np.ndarray
-    leaf_value: np.ndarray
-    leaf_rows: np.ndarray
+    rows: np.ndarray
+    value: np.ndarray
 
     @classmethod
-    def without_splits(cls, depth: int) -> Self:
-        if not 1 <= depth <= MAX_DEPTH:
-            raise ValueError(f"The depth of a tree must be between 1 and {MAX_DEPTH}, not {depth}")
-        size = 1 << depth
-        return cls(np.zeros(size, np.intp), np.full(size, np.inf), *np.zeros((3, size)))
+    def root(cls, rows: float = 0, value: float = 0, number: int = 1) -> Self:
+        """A tree, or with a higher ``number`` a branch of one, that has not split yet."""
+        return cls._leaves(np.int64([number]), [rows], [value])
+
+    @cached_property
+    def splits(self) -> np.ndarray:
+        return np.isfinite(self.threshold)
+
+    @cached_property
+    def level(self) -> np.ndarray:
+        return np.frexp(self.node)[1] - 1
+
+    @cached_property
+    def left(self) -> np.ndarray:
+        """The place of each node's left child, with the right one next to it; a leaf's own place."""
+        return np.where(self.splits, 2 * self.splits.cumsum() - 1, np.arange(len(self.node)))
 
     @property
     def depth(self) -> int:
-        return len(self.leaf_value).bit_length() - 1
+        return int(self.level[-1])
 
-    def descend(self, columns: np.ndarray, levels: int) -> np.ndarray:
-        """Where each row stands after so many levels, counted from that level's leftmost node.
+    def columns(self) -> dict[str, np.ndarray]:
+        return {column.name: getattr(self, column.name) for column in fields(self)}
 
-        Testing every split on whole columns is several times faster in NumPy than following each
-        row's own path.
-        """
-        width = 1 << levels
-        position = np.min_scalar_type(width).type
+    def step(self, columns: np.ndarray, place: np.ndarray) -> np.ndarray:
+        """Move each row of a [feature, row] matrix from its place one level down."""
+        cells = (self.feature * len(place)).take(place) + np.arange(len(place))
+        return self.left.take(place) + (columns.take(cells) > self.threshold.take(place))
 
-        def reached_from(node: int) -> np.ndarray | np.integer:
-            if node >= width:
-                return position(node - width)
-            left = reached_from(2 * node)
-            if self.threshold[node] == np.inf:
-                return left
-            goes_right = columns[self.feature[node]] > columns.dtype.type(self.threshold[node])
-            return left + goes_right.view(np.uint8) * (reached_from(2 * node + 1) - left)
-
-        return np.full(columns.shape[1], reached_from(1), np.intp)
+    def descend(self, columns: np.ndarray) -> np.ndarray:
+        """The place of the leaf that each row ends in."""
+        place = np.zeros(columns.shape[1], np.intp)
+        for _ in range(self.depth):
+            place = self.step(columns, place)
+        return place
 
     def predict(self, columns: np.ndarray) -> np.ndarray:
-        return self.leaf_value.take(self.descend(columns, self.depth))
+        return self.value.take(self.descend(columns))
+
+    def scaled(self, factor: float) -> Self:
+        return replace(self, value=self.value * factor)
+
+    def split(
+        self,
+        places: np.ndarray,
+        feature: np.ndarray,
+        threshold: np.ndarray,
+        gain: np.ndarray,
+        rows: np.ndarray,
+        value: np.ndarray,
+    ) -> Self:
+        """Split some leaves of the last level. ``rows`` and ``value`` have a pair for each."""
+        numbers = 2 * self.node[places, None] + [0, 1]
+        tree = self._joined(self._leaves(numbers.ravel(), rows.ravel(), value.ravel()))
+        tree.feature[places], tree.threshold[places], tree.gain[places] = feature, threshold, gain
+        return tree
+
+    def grafted(self, branches: Self) -> Self:
+        """The tree with further nodes, in any order, which replace those of the same number."""
+        joined = branches._joined(self)
+        return joined._at(np.unique(joined.node, return_index=True)[1])
+
+    def ending_at(self, places: Sequence[int]) -> Self:
+        """The top of the tree that has just these nodes as its leaves."""
+        above = self.node[places, None] >> np.arange(1, self.depth + 1)
+        splits = np.isin(self.node, above)
+        tree = replace(
+            self, threshold=np.where(splits, self.threshold, np.inf), gain=self.gain * splits
+        )
+        return tree._at(np.union1d(np.flatnonzero(splits), places))
+
+    @classmethod
+    def _leaves(cls, numbers: np.ndarray, rows: ArrayLike, value: ArrayLike) -> Self:
+        no_split = np.zeros_like(numbers), np.full(len(numbers), np.inf), np.zeros(len(numbers))
+        return cls(numbers, *no_split, np.array(rows, float), np.array(value, float))
 
+    def _joined(self, other: Self) -> Self:
+        pairs = zip(self.columns().values(), other.columns().values())
+        return type(self)(*map(np.concatenate, pairs))
 
-def node_totals(leaves: np.ndarray) -> np.ndarray:
-    """Add up values of the last level (on the last axis) to one value for every node."""
-    levels = [leaves]
-    while levels[0].shape[-1] > 1:
-        levels.insert(0, levels[0][..., ::2] + levels[0][..., 1::2])
-    return np.concatenate([np.zeros_like(levels[0]), *levels], axis=-1)
+    def _at(self, places: np.ndarray) -> Self:
+        return type(self)(*(column[places] for column in self.columns().values()))
 
 
 def column_matrix(columns: Iterable[pa.Array]) -> np.ndarray:
@@ -101,7 +146,7 @@ class TreeEnsemble(RegressionModel):
         return sum_of_trees(*self.features)
 
     def shared_trees(self) -> Broadcast:
-        """The trees, sent to the executors once. Their size follows from the settings alone."""
+        """The trees, sent to the executors once. Their size is limited when they are fitted."""
         spark = SparkSession.active()
         if spark.sparkContext not in self._broadcasts:
             ship_package(spark)
@@ -117,7 +162,7 @@ class TreeEnsemble(RegressionModel):
 
     def to_record(self) -> dict[str, Any]:
         trees = [
-            {name: array.tolist() for name, array in vars(tree).items()} for tree in self.trees
+            {name: array.tolist() for name, array in tree.columns().items()} for tree in self.trees
         ]
         return {"features": self.features, "base": self.base, "trees": trees}
 

@@ -20,7 +20,7 @@ RIDGE = "ridge"
 
 def save_ridge_model(data: ModelInput, store: ModelStore) -> None:
     """Fit only the ridge model, the quickest useful one, and save it under the name ``ridge``."""
-    store.save(RIDGE, RidgeRegressor().fit(data.train), data.codes)
+    store.save(RIDGE, RidgeRegressor().fit(data.train), data.codes, split=data.split)
 
 
 def score(saved: SavedModel, features: DataFrame, keep: Sequence[str]) -> DataFrame:

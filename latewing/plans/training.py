@@ -32,17 +32,29 @@ def compare_models(
 ) -> DataFrame:
     """Train the models on a folder of CSV exports and return their leaderboard.
 
-    ``output`` receives ``lines``, ``features``, ``model_input``, ``codes``, ``models``,
-    ``importances`` and ``leaderboard``. If the run is stopped, start it again: finished models are
-    kept, unless the training rows or their settings have changed since.
+    ``output`` receives ``lines``, ``features`` and all that ``train_models`` writes.
     """
     panel = audited_panel(ingest_csv_folder(spark, folder, output).reports, cutoff)
     features = write_feature_table(panel, output, LINE_ORDER)
-    data = write_model_input(ModelInput.build(features, LINE_ORDER), output)
+    return train_models(ModelInput.build(features, LINE_ORDER), output, estimators)
+
+
+def train_models(
+    data: ModelInput, output: str, estimators: Mapping[str, Estimator] | None = None
+) -> DataFrame:
+    """Fit, save and compare the models, and return their leaderboard.
+
+    ``output`` receives ``model_input``, ``codes``, ``models``, ``importances``,
+    ``importance_matrix`` and ``leaderboard``. If the run is stopped, start it again: finished
+    models are kept, unless the training rows or their settings have changed since.
+    """
+    spark, data = data.rows.sparkSession, write_model_input(data, output)
     store = ModelStore(spark, f"{output}/models")
     models = fit_and_save(estimators or standard_models(), data, store)
 
-    write_table(feature_importances(spark, models), f"{output}/importances")
+    importances = write_table(feature_importances(spark, models), f"{output}/importances")
+    matrix = importance_consensus(importances, with_importances(models))
+    write_table(matrix, f"{output}/importance_matrix")
     board = leaderboard(predict_all(models, data.test))
     n_train = F.lit(data.split.n_train).cast("bigint").alias("n_train")
     return write_table(board.select("model", n_train, *board.columns[1:]), f"{output}/leaderboard")
@@ -56,15 +68,15 @@ def fit_and_save(
 ) -> dict[str, Transformer]:
     """Fit the models that the store does not hold yet, saving each as soon as it is finished."""
     trained_on = data.fingerprint()
+    recipes = {name: f"{describe_settings(own)} on {trained_on}" for name, own in estimators.items()}
+    kept = {name: store.load(name).model for name in estimators if store.holds(name, recipes[name])}
+    for name in kept:
+        log.info("Keeping the finished model %s", name)
 
-    def obtain(name: str) -> Transformer:
-        recipe = f"{describe_settings(estimators[name])} on {trained_on}"
-        if store.holds(name, recipe):
-            log.info("Keeping the finished model %s", name)
-            return store.load(name).model
-        model = estimators[name].fit(data.train)
-        store.save(name, model, data.codes, recipe)
+    def save(name: str, model: Transformer) -> None:
+        store.save(name, model, data.codes, recipes[name], data.split)
         log.info("Fitted and saved the model %s", name)
-        return model
 
-    return run_concurrently(data.rows.sparkSession, obtain, estimators, parallelism)
+    missing = {name: estimator for name, estimator in estimators.items() if name not in kept}
+    models = kept | fit_all(missing, data.train, parallelism, when_fitted=save)
+    return {name: models[name] for name in estimators}

@@ -7,14 +7,11 @@ from importlib import resources
 from importlib.resources.abc import Traversable
 from pathlib import Path
 from threading import Lock
-from typing import TypeVar
 from zipfile import ZipFile
 
 from pyspark import SparkFiles, inheritable_thread_target
 from pyspark.sql import SparkSession
 
-Result = TypeVar("Result")
-
 # The library gives the same results in any session; these settings only make it faster.
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -45,7 +42,7 @@ def build_session(
 
 
 @contextmanager
-def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+def configured(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
     """Change some of the session's settings for the queries that run inside the block."""
     before = {name: spark.conf.get(name, None) for name in settings}
     try:
@@ -82,9 +79,9 @@ def _modules(folder: Traversable, prefix: str) -> Iterator[tuple[str, bytes]]:
             yield f"{prefix}/{entry.name}", entry.read_bytes()
 
 
-def run_concurrently(
-    spark: SparkSession, job: Callable[[str], Result], names: Iterable[str], parallelism: int
-) -> dict[str, Result]:
+def run_concurrently[Name, Result](
+    spark: SparkSession, job: Callable[[Name], Result], names: Iterable[Name], parallelism: int
+) -> dict[Name, Result]:
     """Call ``job`` for each name, so that independent Spark jobs fill each other's idle cores.
 
     The threads inherit the caller's job group and scheduler pool. If one fails, the others still
