@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from latewing.operators.lookup import Lookup
 from latewing.schema import LABEL, ROUTE
-from latewing.sources.storage import materialize
+from latewing.sources.storage import IterationState, materialize
 
 log = logging.getLogger(__name__)
 
@@ -96,7 +96,8 @@ def _solve(network: _Network, tolerance: float, max_steps: int) -> DataFrame:
     """
     effect, gap, weight = F.col("effect"), F.col("gap"), F.col("weight")
     direction, response, total = F.col("direction"), F.col("response"), F.col("total")
-    state = materialize(
+    steps = IterationState()
+    state = steps.materialize(
         network.to_carriers(network.airports.table, F.col("excess") / weight)
         .withColumns({"effect": F.lit(0.0), "gap": F.col("excess") - total})
         .withColumn("direction", gap / weight)
@@ -104,7 +105,7 @@ def _solve(network: _Network, tolerance: float, max_steps: int) -> DataFrame:
     )
     for step in range(max_steps):
         echo = network.to_carriers(network.to_airports(state, direction), total / weight)
-        state = materialize(
+        state = steps.materialize(
             state.join(echo.select("carrier", "total"), "carrier")
             .withColumn("response", weight * direction - total)
             .drop("total")

@@ -5,21 +5,22 @@ with empty last fields. So the files are read as lines, which splits large files
 the same, and each line is bound to the declared report schema through its own file's header.
 """
 
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from urllib.parse import unquote as decode_uri
-from urllib.parse import urlsplit
+from functools import partial
 
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from latewing.functions import csv_fields
 from latewing.operators.lookup import Lookup
-from latewing.operators.partitioning import spread_evenly
 from latewing.schema import NUMERIC_COLUMNS, REPORT_COLUMNS, REPORT_TYPES
-from latewing.sources.storage import SharedPath
-from latewing.sources.tables import small_table
+from latewing.session import configured, ship_package
+from latewing.sources.storage import SharedPath, scratch_folder, scratch_scope
 
 CSV_SUFFIX = ".csv"
 
@@ -28,77 +29,117 @@ HEADER, ACCEPTED, REJECTED = "header", "accepted", "rejected"
 # Sorting by these columns puts lines in the order of their files' names, then as in the file.
 LINE_ORDER = ("file_name", "split_start", "line_id")
 
-_LINES_OF_A_FULL_SPLIT = 250_000
-_LINES_PER_TASK = range(5_000, 1_000_000)
+# Spark passes over names that start with _ or ., and Hadoop cannot open those with a colon.
+_AWKWARD_GLOB = "{_*.csv,.*.csv,.csv,*:*.csv}"
+_AWKWARD_PATTERN = "^[_.]|:"
+_COPY_PREFIX = "copy-"
+
+# Parsing a byte costs far more than scanning it, so opening a file weighs less than Spark assumes.
+_OPEN_COST_BYTES = 64 << 10
+_TASKS_PER_CORE = 2
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """``file_name`` of every file that Spark sees in the folder, empty ones included."""
-    depth = SharedPath(spark, folder).depth()
-    uris = spark.read.text(folder, recursiveFileLookup=True).inputFiles()
-    inside = [urlsplit(uri).path.split("/")[depth + 1 :] for uri in uris]
-    names = [(decode_uri(name),) for name, *below in inside if not below]
-    return small_table(spark, names, "file_name string")
+    """``file_name`` of every file in the folder, whatever its name or size."""
+    return SharedPath(spark, folder).file_names()
 
 
 def require_csv_files(spark: SparkSession, folder: str) -> None:
-    if not SharedPath(spark, folder).holds(f"[!_.]*{CSV_SUFFIX}"):
+    if not SharedPath(spark, folder).holds(f"*{CSV_SUFFIX}"):
         raise FileNotFoundError(f"The folder {folder} holds no *{CSV_SUFFIX} file")
 
 
+def copy_awkward_files(spark: SparkSession, folder: str, copies: str) -> None:
+    """Have the executors copy the CSV files whose names Spark cannot read, unless they did before."""
+    source, target = SharedPath(spark, folder), SharedPath(spark, copies)
+    target.make_folder()
+    if source.holds(_AWKWARD_GLOB):
+        ship_package(spark)
+        name = F.col("file_name")
+        with scratch_scope():
+            files = source.file_names().where(name.rlike(_AWKWARD_PATTERN) & name.endswith(CSV_SUFFIX))
+            files = files.repartition(spark.sparkContext.defaultParallelism)
+            files.mapInArrow(partial(_copy, source.uri(), target.uri()), files.schema).count()
+
+
 def read_lines(
-    spark: SparkSession, folder: str, stream_reader: DataStreamReader | None = None
+    spark: SparkSession,
+    folder: str,
+    copies: str | None = None,
+    stream_reader: DataStreamReader | None = None,
 ) -> DataFrame:
-    """The non-empty lines of the folder's CSV files, each tagged with where it comes from.
+    """The non-empty lines of all the folder's CSV files, each tagged with where it comes from.
 
-    Subfolders are left out, and Spark skips names that start with ``_`` or ``.`` as unfinished.
+    Subfolders are left out. ``copies`` is the target of ``copy_awkward_files``; by default they are
+    copied to a scratch folder now.
     """
+    if copies is None:
+        copy_awkward_files(spark, folder, copies := scratch_folder(spark))
+    own_name = _percent_decoded(F.substr("file_name", F.lit(len(_COPY_PREFIX) + 1)))
+    copied = _lines_in(spark, copies, stream_reader).withColumn("file_name", own_name)
+    return _lines_in(spark, folder, stream_reader).union(copied)
+
+
+@contextmanager
+def parsed_lines(lines: DataFrame) -> Iterator[DataFrame]:
+    """Give every line a ``status``, and its typed values or the ``reason`` for its rejection.
+
+    One pass finds the headers, and a second parses the lines as it scans them. The result is to be
+    written inside the ``with`` block, which makes both pack the files alike and so see the same ids.
+    """
+    spark = lines.sparkSession
+    packing = {
+        "spark.sql.files.openCostInBytes": _OPEN_COST_BYTES,
+        "spark.sql.files.minPartitionNum": _TASKS_PER_CORE * spark.sparkContext.defaultParallelism,
+    }
+    with configured(spark, packing):
+        numbered = lines.withColumn("line_id", F.monotonically_increasing_id())
+        layouts = Lookup.of(_layouts(numbered))
+        yield _bind(layouts.join(numbered, ["file_name"], "inner", spread_by=["line_id"]))
+
+
+def _copy(source: str, target: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    (inbox, folder), (store, copies) = map(fs.FileSystem.from_uri, (source, target))
+    for batch in batches:
+        for name in batch["file_name"].to_pylist():
+            copy = f"{copies}/{_COPY_PREFIX}{name.replace('%', '%25').replace(':', '%3A')}"
+            if not store.get_file_info(copy).is_file:
+                draft = f"{copies}/.{uuid.uuid4().hex}"
+                fs.copy_files(f"{folder}/{name}", draft, inbox, store)
+                store.move(draft, copy)
+        yield batch
+
+
+def _lines_in(spark: SparkSession, folder: str, reader: DataStreamReader | None) -> DataFrame:
     # The recursive lookup keeps Spark from taking subfolders for partitions.
-    text = (stream_reader or spark.read).text(
+    text = (reader or spark.read).text(
         folder, lineSep="\n", pathGlobFilter=f"*{CSV_SUFFIX}", recursiveFileLookup=True
     )
     path = F.regexp_replace("_metadata.file_path", "^[^/]*(//[^/]*)?", "")
     is_direct_child = F.regexp_count(path, F.lit("/")) == SharedPath(spark, folder).depth() + 1
-    # Spark gives the name in URI form, where a plus sign stands for itself and not for a space.
-    name = F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))
-    value = F.col("value")
+    name, value = _percent_decoded(F.col("_metadata.file_name")), F.col("value")
     line = F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)).otherwise(value)
-    return text.where(is_direct_child & ~value.isin("", "\r")).select(
-        F.url_decode(name).alias("file_name"),
+    readable = text.where(~F.col("_metadata.file_name").contains(":"))
+    return readable.where(is_direct_child & ~value.isin("", "\r")).select(
+        name.alias("file_name"),
         F.col("_metadata.file_block_start").alias("split_start"),
         line.alias("line"),
     )
 
 
-@contextmanager
-def parsed_lines(lines: DataFrame) -> Iterator[DataFrame]:
-    """Give every line a ``status``, and its typed values or the ``reason`` for its rejection.
-
-    The result is to be written inside the ``with`` block. The files are read once and kept
-    meanwhile, so that finding the headers and parsing see the same line ids.
-    """
-    numbered = lines.withColumn("line_id", F.monotonically_increasing_id()).persist()
-    try:
-        layouts, figures = Lookup.measure(_layouts(numbered), n_lines=F.sum("n_lines"))
-        balanced, n_lines = numbered, figures["n_lines"] or 0
-        # Splits of large files are even. Small files are packed into tasks by count, largest first.
-        if n_lines < numbered.rdd.getNumPartitions() * _LINES_OF_A_FULL_SPLIT:
-            balanced = spread_evenly(numbered, n_lines, _LINES_PER_TASK)
-        yield _bind(layouts.join(balanced, ["file_name"], "inner", spread_by=["line_id"]))
-    finally:
-        numbered.unpersist()
+def _percent_decoded(name: Column) -> Column:
+    """As in a URI, a plus sign stands for itself and not for a space."""
+    return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
 
 
 def _layouts(lines: DataFrame) -> DataFrame:
     """Per file: which line is the header, its width, and where it has each report column."""
     headers = lines.groupBy("file_name").agg(
-        F.min(F.struct("split_start", "line_id", "line")).alias("header"),
-        F.count("*").alias("n_lines"),
+        F.min(F.struct("split_start", "line_id", "line")).alias("header")
     )
     names = F.transform(csv_fields.split_fields(F.col("header.line")), csv_fields.unquote)
     return headers.withColumn("names", names).selectExpr(
         "file_name",
-        "n_lines",
         "header.line_id AS header_id",
         "size(names) AS n_columns",
         *(f"int(array_position(names, '{name}')) - 1 AS {name}_at" for name in REPORT_COLUMNS),

@@ -4,16 +4,18 @@ Everything goes through Hadoop's file system layer, so paths may name HDFS or an
 """
 
 import json
+import re
 import tempfile
 import uuid
 from bisect import bisect_left
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from contextvars import ContextVar
 from typing import Any
 
 from pyspark import RDD
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _scoped_folders: ContextVar[list["OwnFolder"] | None] = ContextVar("scoped_folders", default=None)
 
@@ -36,7 +38,8 @@ class SharedPath:
 
     def uri(self) -> str:
         """The path with its scheme, so that it means the same to readers other than Spark."""
-        return self._files.makeQualified(self._path).toUri().toASCIIString()
+        uri = self._files.makeQualified(self._path).toUri().toASCIIString()
+        return re.sub("^s3[an]:", "s3:", uri)
 
     def n_bytes(self) -> int:
         return self._files.getContentSummary(self._path).getLength()
@@ -53,6 +56,29 @@ class SharedPath:
     def names(self) -> list[str]:
         return sorted(status.getPath().getName() for status in self._files.listStatus(self._path))
 
+    def file_names(self) -> DataFrame:
+        """The ``file_name`` of each file in this folder, hidden and empty ones included.
+
+        Hadoop's listing is written to a scratch file as it is, and never enters Python.
+        """
+        jvm, listing = self._spark._jvm, f"{scratch_folder(self._spark)}/listing"
+        as_paths = getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths
+        # Listing the entries again keeps the files and replaces subfolders by their deeper content.
+        paths = as_paths(self._files.listStatus(as_paths(self._files.listStatus(self._path))))
+        lines = self._spark.sparkContext._gateway.new_array(jvm.Object, len(paths))
+        jvm.System.arraycopy(paths, 0, lines, 0, len(paths))
+        files, target = _hadoop(self._spark, listing)
+        with closing(files.create(target)) as stream:
+            write_lines = getattr(jvm, "org.apache.commons.io.IOUtils").writeLines
+            write_lines(jvm.java.util.Arrays.asList(lines), "\0", stream, "UTF-8")
+        folder = self._files.makeQualified(self._path).toString().rstrip("/")
+        name = F.substr("value", F.lit(len(folder) + 2)).alias("file_name")
+        names = self._spark.read.text(listing, lineSep="\0").select(name)
+        return names.where(~F.col("file_name").contains("/"))
+
+    def make_folder(self) -> None:
+        self._files.mkdirs(self._path)
+
     def read_text(self) -> str:
         stream = self._files.open(self._path)
         try:
@@ -120,11 +146,15 @@ def scratch_folder(spark: SparkSession) -> str:
 
     It lasts until the enclosing ``scratch_scope`` ends, or else the application.
     """
+    return _new_scratch(spark).path
+
+
+def _new_scratch(spark: SparkSession) -> OwnFolder:
     folder = OwnFolder(spark, checkpoint_folder(spark), "latewing")
     folder.create_until_exit()
     if (scoped := _scoped_folders.get()) is not None:
         scoped.append(folder)
-    return folder.path
+    return folder
 
 
 @contextmanager
@@ -142,7 +172,24 @@ def scratch_scope() -> Iterator[None]:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once into a scratch table, which cuts lineage and survives lost executors."""
-    path = scratch_folder(rows.sparkSession)
+    return _written(rows, scratch_folder(rows.sparkSession))
+
+
+class IterationState:
+    """The scratch table of a loop. Each step's replaces that of the step before."""
+
+    def __init__(self) -> None:
+        self._folder: OwnFolder | None = None
+
+    def materialize(self, rows: DataFrame) -> DataFrame:
+        outdated, self._folder = self._folder, _new_scratch(rows.sparkSession)
+        stored = _written(rows, self._folder.path)
+        if outdated:
+            outdated.remove()
+        return stored
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
     rows.write.mode("append").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

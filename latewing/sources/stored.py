@@ -9,14 +9,18 @@ A table takes one writer at a time.
 """
 
 from collections.abc import Collection, Iterable, Sequence
+from dataclasses import asdict
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from latewing.operators.precedence import Precedence
+from latewing.sources.clusters import CLUSTER, ROW_GROUP_BYTES, clustered, in_clusters_of
 from latewing.sources.storage import OwnFolder, RecordLog, SharedPath
 
 _YEAR_PARTITION = "part"
+_DELTAS_PER_MERGE = 8
 
 
 class StoredTable:
@@ -31,6 +35,8 @@ class StoredTable:
         return self._versions.latest() is not None
 
     def read(self) -> DataFrame:
+        if "precedence" in self._current():
+            return self._resolved(F.lit(True))
         return self._read(self._current_places())
 
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
@@ -72,25 +78,84 @@ class StoredTable:
         reader = self._spark.read.schema(schema).option("ignoreInvalidPartitionPaths", True)
         return reader.parquet(*(f"{self._folder}/{place}" for place in places)).to(schema)
 
+    def _resolved(self, wanted: Column) -> DataFrame:
+        current = self._current()
+        *deltas, largest = sorted(sizes := current["sizes"], key=sizes.get)
+        rows = self._read([largest]).where(wanted).drop(CLUSTER)
+        if not deltas:
+            return rows
+        changes, n_changes = self._read(deltas).where(wanted), sum(map(sizes.get, deltas))
+        return Precedence(**current["precedence"]).overlay(rows, changes.drop(CLUSTER), n_changes)
+
     def _write(self, rows: DataFrame, partition_by: Sequence[str]) -> OwnFolder:
         target = OwnFolder(self._spark, self._folder, "rows")
-        rows.write.partitionBy(*partition_by).parquet(target.path)
+        options = {"parquet.block.size": ROW_GROUP_BYTES} if CLUSTER in rows.columns else {}
+        rows.write.options(**options).partitionBy(*partition_by).parquet(target.path)
         return target
 
-    def _publish(self, rows: DataFrame, places: dict[str, str], **notes: int | None) -> None:
+    def _publish(self, rows: DataFrame, places: dict[str, str], **notes: object) -> None:
         schema = rows.schema.toNullable().jsonValue()
         self._versions.append({"schema": schema, "places": places, **notes})
 
 
+class KeyedTable(StoredTable):
+    """A table of one row per key, whose updates cost what they hold.
+
+    An update is stored as a delta, and readers resolve rivals by ``precedence``. Once several deltas
+    together outweigh the folder before them, they are merged with it, so a row is rewritten only a
+    logarithmic number of times. ``cluster`` must follow from the key; see ``sources.clusters``.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, precedence: Precedence, cluster: Column):
+        super().__init__(spark, folder)
+        self._precedence, self._cluster = precedence, cluster
+        self._written_here: dict[str, OwnFolder] = {}
+
+    def upsert(self, rows: DataFrame) -> DataFrame:
+        """Add rows, and return those that win among them. Repeating this changes no result."""
+        sizes = self._current()["sizes"] if self.exists() else {}
+        added = self._add(rows, sizes)
+        names, counts = zip(*(sizes | added).items())
+        for first in range(len(names) - _DELTAS_PER_MERGE):
+            if counts[first] <= sum(counts[first + 1 :]):
+                # What this merge supersedes stays until the next one, for its readers.
+                for name in self._written_here.keys() - set(names):
+                    self._written_here.pop(name).remove()
+                self._add(self._read(names[first:]).drop(CLUSTER), dict(zip(names[:first], counts)))
+                break
+        return self._read(added).drop(CLUSTER)
+
+    def read_near(self, rows: DataFrame) -> DataFrame:
+        """The current rows that share a cluster with one of these, and perhaps others."""
+        return self._resolved(in_clusters_of(rows, self._cluster))
+
+    def _add(self, rows: DataFrame, kept: dict[str, int]) -> dict[str, int]:
+        """Publish the rows after the ``kept`` folders, and return their folder with its size."""
+        rows = clustered(self._precedence.resolve(rows), self._cluster)
+        written = self._write(rows, ())
+        n_rows = self._spark.read.schema(rows.schema).parquet(written.path).count()
+        if kept and not n_rows:
+            written.remove()
+            return {}
+        sizes = kept | {written.name: n_rows}
+        self._publish(rows, dict(zip(sizes, sizes)), sizes=sizes, precedence=asdict(self._precedence))
+        self._written_here[written.name] = written
+        return {written.name: n_rows}
+
+
 class YearlyTable(StoredTable):
-    """A table of rows with a non-null ``year``, whose years can be replaced separately."""
+    """A table of rows with a non-null ``year``, whose years can be replaced separately.
 
-    def __init__(self, spark: SparkSession, folder: str):
+    ``recipe`` names the settings that the rows depend on. A table made by another counts as absent.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, recipe: str = ""):
         super().__init__(spark, folder)
+        self._recipe = recipe
         self._written_here: dict[str, OwnFolder] = {}
 
-    def years(self) -> list[int]:
-        return sorted(map(int, self._current()["places"]))
+    def exists(self) -> bool:
+        return super().exists() and self._current().get("recipe") == self._recipe
 
     def read_years(self, years: Collection[int]) -> DataFrame:
         places = self._current()["places"]
@@ -104,7 +169,7 @@ class YearlyTable(StoredTable):
             if strays := sorted(set(map(int, written)) - set(years)):
                 raise ValueError(f"Rows of {strays} lie outside the years being replaced")
             kept = {year: place for year, place in before.items() if int(year) not in years}
-        self._publish(rows, kept | written)
+        self._publish(rows, kept | written, recipe=self._recipe)
         self._remove_own_folders(except_for={*before.values(), *written.values()})
 
     def _write_years(self, rows: DataFrame) -> dict[str, str]:
@@ -119,7 +184,7 @@ class YearlyTable(StoredTable):
         return places
 
     def _remove_own_folders(self, except_for: set[str]) -> None:
-        """Keep a long stream from piling up copies; the previous version stays for its readers."""
+        """Keep a long run from piling up copies; the previous version stays for its readers."""
         for place in set(self._written_here) - except_for:
             self._written_here.pop(place).remove(place.partition("/")[2])
 

@@ -1,28 +1,52 @@
 """Loading CSV exports as they land, each file exactly once."""
 
+import logging
+import time
+from threading import Thread
+
+from py4j.protocol import Py4JError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from latewing.functions.measures import flight_totals
 from latewing.plans.loading import LoadedLines
-from latewing.sources.csv_folder import parsed_lines
+from latewing.sources.csv_folder import copy_awkward_files, parsed_lines, read_lines
 from latewing.sources.stored import StoredTable
 from latewing.sources.tables import small_table
-from latewing.streaming.runner import start
+from latewing.streaming.runner import file_reader, start
+
+log = logging.getLogger(__name__)
 
+_SECONDS_BETWEEN_COPIES = 10
 _TOTALS_SCHEMA = "file_name string, n_rows bigint, total_flights double, total_delayed double"
 
 
-def start_csv_ingest(lines: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
-    """Append the typed rows and rejected lines of ``stream_csv_lines`` to ``<output>/lines``."""
-    table = StoredTable(lines.sparkSession, f"{output}/lines")
+def start_csv_ingest(
+    spark: SparkSession,
+    inbox: str,
+    output: str,
+    interval: str | None = None,
+    files_per_batch: int | None = None,
+) -> StreamingQuery:
+    """Append the typed rows and rejected lines of new CSV files to ``<output>/lines``.
+
+    A file must be complete when it appears. Those whose names Spark cannot read are copied to
+    ``<output>/copies`` first.
+    """
+    table, copies = StoredTable(spark, f"{output}/lines"), f"{output}/copies"
+    copy_awkward_files(spark, inbox, copies)
+    lines = read_lines(spark, inbox, copies, file_reader(spark, files_per_batch))
 
     def load(batch: DataFrame, number: int) -> None:
         with parsed_lines(batch) as parsed:
             table.append(parsed, number, partition_by=["status"])
 
-    return start("csv_ingest", lines, load, output, interval)
+    query = start("csv_ingest", lines, load, output, interval)
+    if interval:
+        Thread(target=_keep_copying, args=(spark, inbox, copies, query), daemon=True).start()
+    return query
 
 
 def file_totals(spark: SparkSession, output: str) -> DataFrame:
@@ -31,3 +55,13 @@ def file_totals(spark: SparkSession, output: str) -> DataFrame:
         return small_table(spark, [], _TOTALS_SCHEMA)
     per_file = LoadedLines.read(spark, output).reports.groupBy("file_name")
     return per_file.agg(F.count("*").alias("n_rows"), *flight_totals()).drop("delay_rate")
+
+
+def _keep_copying(spark: SparkSession, inbox: str, copies: str, query: StreamingQuery) -> None:
+    """The stream does not see these files, so their arrival would never start a batch."""
+    while query.isActive:
+        try:
+            copy_awkward_files(spark, inbox, copies)
+        except (PySparkException, Py4JError):
+            log.exception("Could not copy files from %s; trying again", inbox)
+        time.sleep(_SECONDS_BETWEEN_COPIES)

@@ -9,14 +9,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from latewing.functions.measures import flight_totals
-from latewing.operators.revisions import upsert_reports
+from latewing.operators.revisions import LATEST_REPORT, candidates
 from latewing.plans.revisions import ReportStore
-from latewing.schema import KEY
-from latewing.sources.stored import YearlyTable
-from latewing.streaming.runner import start
+from latewing.schema import KEY, ROUTE
+from latewing.sources.clusters import cluster_of
+from latewing.sources.stored import KeyedTable, read_stored
+from latewing.streaming.runner import newest_batch, start
 
 RATE_COLUMNS = (*KEY, "arr_flights", "arr_del15")
 
+_LANES_PER_MONTH = 4_096
+
 
 def start_latest_reports(
     feed: DataFrame, output: str, interval: str | None = None
@@ -35,24 +38,28 @@ def start_monthly_totals(
 ) -> StreamingQuery:
     """Keep each month's routes, flights and delay rate current.
 
-    The years that a batch touches are summed afresh from their current reports. Adding and taking
-    away differences would count a repeated batch twice, and let rounding errors pile up.
+    A month's routes are dealt into lanes, and only the lanes that a batch touches are summed afresh
+    from their current reports. Adding and taking away differences would count a repeated batch
+    twice, and let rounding errors pile up.
     """
-    reports = YearlyTable(feed.sparkSession, f"{output}/counted_reports")
-    totals = _totals_table(feed.sparkSession, output)
-
-    def update(batch: DataFrame, _: int) -> None:
-        years = upsert_reports(reports, batch).years
-        months = reports.read_years(years).groupBy("year", "month")
-        totals.replace_years(months.agg(F.count("*").alias("n_routes"), *flight_totals()), years)
-
-    rates = feed.select(*RATE_COLUMNS, "filed_at", "report_id")
+    spark, month = feed.sparkSession, ("year", "month")
+    lane = (*month, "lane")
+    reports = KeyedTable(spark, f"{output}/counted_reports", LATEST_REPORT, cluster_of(*lane))
+    lanes = KeyedTable(spark, f"{output}/lane_totals", newest_batch(lane), cluster_of(*month))
+    months = KeyedTable(spark, f"{output}/monthly_totals", newest_batch(month), cluster_of("year"))
+
+    def update(batch: DataFrame, number: int) -> None:
+        stamp = F.lit(number).cast("bigint").alias("batch")
+        near = reports.read_near(reports.upsert(candidates(batch)))
+        sums = [F.sum(name).alias(name) for name in ("arr_flights", "arr_del15")]
+        changed = lanes.upsert(near.groupBy(*lane).agg(F.count("*").alias("n"), *sums, stamp))
+        touched = lanes.read_near(changed).groupBy(*month)
+        months.upsert(touched.agg(F.sum("n").alias("n_routes"), *flight_totals(), stamp))
+
+    own_lane = F.pmod(F.hash(*ROUTE), F.lit(_LANES_PER_MONTH)).alias("lane")
+    rates = feed.select(*RATE_COLUMNS, "filed_at", "report_id", own_lane)
     return start("monthly_totals", rates, update, output, interval)
 
 
 def monthly_totals(spark: SparkSession, output: str) -> DataFrame:
-    return _totals_table(spark, output).read()
-
-
-def _totals_table(spark: SparkSession, output: str) -> YearlyTable:
-    return YearlyTable(spark, f"{output}/monthly_totals")
+    return read_stored(spark, f"{output}/monthly_totals").drop("batch")

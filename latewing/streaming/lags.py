@@ -7,11 +7,12 @@ from pyspark.sql.streaming import StreamingQuery
 from latewing.functions.dates import is_real_month
 from latewing.functions.measures import delay_rate
 from latewing.operators.cleaning import has_flights
-from latewing.operators.revisions import current_reports, upsert_reports
+from latewing.operators.revisions import LATEST_REPORT, candidates
 from latewing.schema import KEY, LAG_FEATURES, ROUTE
-from latewing.sources.stored import YearlyTable
+from latewing.sources.clusters import cluster_of
+from latewing.sources.stored import KeyedTable, read_stored
 from latewing.streaming.current import RATE_COLUMNS
-from latewing.streaming.runner import start
+from latewing.streaming.runner import newest_batch, start
 
 
 def start_route_lags(
@@ -19,50 +20,39 @@ def start_route_lags(
 ) -> StreamingQuery:
     """Keep the lags of the feed's current reports, continuing each route's ``history``.
 
-    The history is stored at the first start. Each batch recomputes only the routes that it has
-    reports for, and rewrites only the years from its earliest report on.
+    The history is stored at the first start. Each batch reads and revises only the routes that it
+    has reports for.
     """
-    spark = feed.sparkSession
-    earlier = YearlyTable(spark, f"{output}/history_rates")
-    filed = YearlyTable(spark, f"{output}/filed_rates")
-    lags = _lags_table(spark, output)
-    if not earlier.exists():
-        earlier.replace_years(current_reports(history.select(*RATE_COLUMNS, "row_id")))
+    spark, by_route = feed.sparkSession, cluster_of(*ROUTE)
+    rates = KeyedTable(spark, f"{output}/route_rates", LATEST_REPORT, by_route)
+    lags = KeyedTable(spark, f"{output}/route_lags", newest_batch(KEY), by_route)
+    if not rates.exists():
+        rates.upsert(candidates(history.select(*RATE_COLUMNS, "row_id")))
 
-    def revise(batch: DataFrame, _: int) -> None:
-        upserted = upsert_reports(filed, batch)
-        years = [year for year in filed.years() if upserted.years and year >= min(upserted.years)]
-        routes = upserted.reports.keys(*ROUTE)
-        reports = routes.join(earlier.read().unionByName(filed.read()), ROUTE, "left_semi")
-        rows = _filed_lags(reports).where(F.col("year").isin(years))
-        if lags.exists():
-            rows = rows.unionByName(routes.join(lags.read_years(years), ROUTE, "left_anti"))
-        lags.replace_years(rows, years)
+    def revise(batch: DataFrame, number: int) -> None:
+        changed = rates.upsert(candidates(batch))
+        reports = rates.read_near(changed).join(changed, list(ROUTE), "left_semi")
+        lags.upsert(_filed_lags(reports).withColumn("batch", F.lit(number).cast("bigint")))
 
-    rates = feed.select(*RATE_COLUMNS, "filed_at", "report_id")
-    return start("route_lags", rates, revise, output, interval)
+    filed = feed.select(*RATE_COLUMNS, "filed_at", "report_id")
+    return start("route_lags", filed, revise, output, interval)
 
 
 def route_lags(spark: SparkSession, output: str) -> DataFrame:
-    return _lags_table(spark, output).read()
+    return read_stored(spark, f"{output}/route_lags").dropna(subset="delay_rate").drop("batch")
 
 
 def _filed_lags(reports: DataFrame) -> DataFrame:
-    """A route has at most a history row and a filed one per month, so one shuffle by route does."""
+    """A report without flights gets a row without a rate, which withdraws an earlier row."""
     by_month = Window.partitionBy(*ROUTE).orderBy("year", "month")
     lags = [
-        F.lag("delay_rate", step).over(by_month).alias(name)
+        F.expr(f"lag(delay_rate, {step}) IGNORE NULLS").over(by_month).alias(name)
         for step, name in enumerate(LAG_FEATURES, start=1)
     ]
     return (
-        current_reports(reports.repartition(*ROUTE))
-        .where(has_flights() & is_real_month())
+        reports.where(is_real_month())
         .fillna(0.0, subset=["arr_del15"])
-        .withColumn("delay_rate", delay_rate())
+        .withColumn("delay_rate", F.when(has_flights(), delay_rate()))
         .select(*KEY, "report_id", "delay_rate", *lags)
         .where(F.isnotnull("report_id"))
     )
-
-
-def _lags_table(spark: SparkSession, output: str) -> YearlyTable:
-    return YearlyTable(spark, f"{output}/route_lags")

@@ -4,13 +4,13 @@ Each stream keeps its progress in ``<output>/progress/<name>`` and resumes from
 failure Spark hands the last batch over again, so every handler gives the same result when repeated.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
+from latewing.operators.precedence import Precedence
 from latewing.schema import ddl
-from latewing.sources import csv_folder
 from latewing.sources.storage import scratch_scope
 from latewing.sources.tables import TABLE_TYPES, nan_to_null
 
@@ -24,15 +24,13 @@ _EACH_FILE_ONCE = {
 
 def stream_feed(spark: SparkSession, inbox: str, files_per_batch: int | None = None) -> DataFrame:
     """Filed reports as they land in a folder of Parquet files."""
-    reader = _file_reader(spark, files_per_batch).schema(ddl(TABLE_TYPES["report_feed"]))
+    reader = file_reader(spark, files_per_batch).schema(ddl(TABLE_TYPES["report_feed"]))
     return nan_to_null(reader.parquet(inbox))
 
 
-def stream_csv_lines(
-    spark: SparkSession, inbox: str, files_per_batch: int | None = None
-) -> DataFrame:
-    """The lines of CSV files as they land in a folder. A file must be complete when it appears."""
-    return csv_folder.read_lines(spark, inbox, _file_reader(spark, files_per_batch))
+def newest_batch(key: Sequence[str]) -> Precedence:
+    """For results that a stream revises: the row with the highest ``batch`` number counts."""
+    return Precedence(key, order=("batch",))
 
 
 def start(
@@ -59,6 +57,6 @@ def start(
     )
 
 
-def _file_reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
+def file_reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
     reader = spark.readStream.options(**_EACH_FILE_ONCE)
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader

@@ -6,12 +6,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from latewing.models.dataset import MODEL_COLUMNS
 from latewing.models.store import SavedModel
-from latewing.operators.calendars import AIRPORT_MONTH, calendars_of, months_seen_by
+from latewing.operators.calendars import AIRPORT_MONTH, by_series, calendars_of, months_seen_by
 from latewing.operators.cleaning import prepare_panel
 from latewing.operators.history import ROLLING_INPUTS, add_temporal_features, latest_rows
 from latewing.operators.lookup import Lookup
 from latewing.plans.scoring import score
 from latewing.schema import LABEL, LAG_FEATURES, ROLLING_FEATURES, ROUTE
+from latewing.sources.clusters import CLUSTER, cluster_of, clustered, in_clusters_of
 from latewing.sources.storage import materialize
 from latewing.sources.stored import StoredTable, read_stored, write_once
 from latewing.streaming.runner import start
@@ -54,8 +55,9 @@ class StoredHistory:
         panel = prepare_panel(history, cutoff=None).dropna(subset="airport")
         rows = panel.select("row_id", "flight_date", *ROUTE, LABEL, *ROLLING_INPUTS)
         visible = latest_rows(rows, ["flight_date", *ROUTE], ["row_id"])
-        self._rows = write_once(visible, f"{output}/history")
-        self._calendars = write_once(calendars_of(self._rows), f"{output}/history_months")
+        self._rows = write_once(clustered(visible, cluster_of(*AIRPORT_MONTH)), f"{output}/history")
+        calendars = clustered(calendars_of(self._rows), cluster_of("series"))
+        self._calendars = write_once(calendars, f"{output}/history_months")
 
     def features_for(self, reports: DataFrame) -> DataFrame:
         """The prepared reports that have a full history before their own key, with its features."""
@@ -69,7 +71,7 @@ class StoredHistory:
 
     def _context(self, batch: DataFrame) -> DataFrame:
         """The history rows of the airport-months that the batch can see."""
-        seen = months_seen_by(batch, self._calendars)
-        months, figures = Lookup.measure(seen, earliest=F.min("flight_date"))
-        recent = self._rows.where(F.col("flight_date") >= figures["earliest"])
-        return months.join(recent, AIRPORT_MONTH, "left_semi", spread_by=["row_id"])
+        calendars = self._calendars.where(in_clusters_of(by_series(batch), cluster_of("series")))
+        months = Lookup.of(months_seen_by(batch, calendars))
+        near = self._rows.where(in_clusters_of(months.table, cluster_of(*AIRPORT_MONTH)))
+        return months.join(near.drop(CLUSTER), AIRPORT_MONTH, "left_semi", spread_by=["row_id"])

@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from latewing.functions import csv_fields
 from latewing.plans.loading import audit_csv_folder, ingest_csv_folder, prepare_csv_folder
 from latewing.schema import REPORT_COLUMNS
-from latewing.sources.csv_folder import LINE_ORDER
+from latewing.sources.csv_folder import LINE_ORDER, parsed_lines, read_lines
 from latewing.sources.stored import read_stored
 from latewing.sources.tables import read_arrivals, small_table
-from tests.support import assert_same_rows, write_files
+from tests.support import assert_same_rows, plan_of, write_files
 
 
 @pytest.fixture
@@ -141,6 +141,23 @@ def test_the_audit_accounts_for_every_file(spark, tmp_path):
     ]
 
 
+def test_names_that_spark_skips_or_cannot_open_are_loaded_and_audited(spark, tmp_path):
+    names = ["a.csv", "_b.csv", ".c.csv", "export 12:30.csv", "_%3A+é:.csv", "copy-_b.csv"]
+    folder = write_files(tmp_path / "in", dict.fromkeys([*names, "_notes.txt"], "year\n1\nx"))
+    audit = audit_csv_folder(spark, folder, str(tmp_path / "out"))
+    expected = [(name, True, 1, 1, 1) for name in names] + [("_notes.txt", False, None, None, None)]
+    assert_same_rows(audit.collect(), expected)
+    hidden = write_files(tmp_path / "hidden", {"_only.csv": "year\n1"})
+    assert ingest_csv_folder(spark, hidden, str(tmp_path / "out")).reports.count() == 1
+
+
+def test_lines_are_neither_cached_nor_shuffled(spark, tmp_path):
+    with parsed_lines(read_lines(spark, write_files(tmp_path, {"a.csv": "year\n1"}))) as parsed:
+        plan = plan_of(parsed)
+    assert "InMemoryRelation" not in plan and "InMemoryTableScan" not in plan
+    assert " Exchange" not in plan
+
+
 def test_the_loader_cleans_and_applies_the_given_cutoff(spark, tmp_path):
     files = {
         "a.csv": "year,month,arr_flights,arr_del15\n2010,1,4,1\n2010,2,4,1\n2009,13,4,1\n2009,1,0,0"

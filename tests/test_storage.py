@@ -3,14 +3,17 @@ from types import SimpleNamespace
 
 import pytest
 
+from latewing.operators.precedence import Precedence
+from latewing.sources.clusters import cluster_of
 from latewing.sources.storage import (
+    IterationState,
     RecordLog,
     SharedPath,
     checkpoint_folder,
     materialize,
     scratch_scope,
 )
-from latewing.sources.stored import StoredTable, YearlyTable, read_stored, write_table
+from latewing.sources.stored import KeyedTable, StoredTable, YearlyTable, read_stored, write_table
 from latewing.sources.tables import small_table
 from tests.support import failing_commit
 
@@ -36,6 +39,44 @@ def test_a_repeated_batch_is_appended_once(spark, tmp_path):
     assert sorted(read_stored(spark, str(tmp_path)).collect()) == [(0, "x"), (1, "x"), (2, "x")]
 
 
+def test_a_keyed_table_stays_cheap_as_it_ages(spark, tmp_path, monkeypatch):
+    stored = KeyedTable(spark, str(tmp_path), Precedence(["year"], ["value"]), cluster_of("year"))
+    stored.upsert(years(spark, *((year, "") for year in range(100))))
+    base, reads, read = set(stored.read().inputFiles()), [], RecordLog._read
+
+    def counted_read(log, number):
+        reads[-1] += 1
+        return read(log, number)
+
+    monkeypatch.setattr(RecordLog, "_read", counted_read)
+    for batch in range(20):
+        reads.append(0)
+        stored.upsert(years(spark, (batch % 3, f"batch {batch:02d}"), (99, "")))
+    assert reads[19] == reads[4] and max(reads) <= reads[4] + 1
+    assert base < set(stored.read().inputFiles()) and len(stored.read().inputFiles()) < 8
+    assert len(stored.superseded_folders()) == 9
+    expected = dict.fromkeys(range(100), "") | {0: "batch 18", 1: "batch 19", 2: "batch 17"}
+    assert sorted(read_stored(spark, str(tmp_path)).collect()) == list(expected.items())
+
+
+def test_a_lookup_skips_the_row_groups_of_other_clusters(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("latewing.sources.stored.ROW_GROUP_BYTES", 4 << 10)
+    stored = KeyedTable(spark, str(tmp_path), Precedence(["id"], ["group"]), cluster_of("group"))
+    rows = spark.range(100_000).selectExpr("id", "id DIV 50 AS group")
+    stored.upsert(rows)
+    near = stored.read_near(rows.where("group < 20"))
+    assert len(near.collect()) == 1_000
+    scan = near._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() < 20_000
+
+
+def test_a_loop_keeps_only_its_latest_table(spark):
+    state = IterationState()
+    first = state.materialize(spark.range(3))
+    first_file = SharedPath(spark, first.inputFiles()[0])
+    assert state.materialize(first.where("id > 0")).count() == 2 and not first_file.exists()
+
+
 def test_years_are_replaced_and_emptied_independently(spark, tmp_path):
     stored = YearlyTable(spark, str(tmp_path))
     assert not stored.exists()

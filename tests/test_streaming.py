@@ -75,18 +75,16 @@ def assert_equals_frame(found, expected):
 
 def test_streamed_files_load_as_the_folder_does(spark, tiny_dir, tmp_path):
     files = list(zip(*pq.read_table(f"{tiny_dir}/csv_files.parquet").to_pydict().values()))
-    inbox, output = write_files(tmp_path / "inbox", dict(files[:3])), str(tmp_path / "output")
+    first_delivery = dict(files[:3]) | {"_b.csv": "year\n1", "export 12:30.csv": "year\n2"}
+    inbox, output = write_files(tmp_path / "inbox", first_delivery), str(tmp_path / "output")
     with pytest.raises(StreamingQueryException, match="on purpose"):
-        csv_ingest.start_csv_ingest(
-            runner.stream_csv_lines(spark, inbox, 2), output
-        ).awaitTermination()
+        csv_ingest.start_csv_ingest(spark, inbox, output, files_per_batch=2).awaitTermination()
     # The broken file is made up for the test.
-    write_files(
-        tmp_path / "inbox", dict(files[3:]) | {"copy[1].csv": files[0][1], "broken.csv": "year\nx"}
-    )
+    odd_files = {"copy[1].csv": files[0][1], "broken.csv": "year\nx", ".c.csv": "year\n3"}
+    write_files(tmp_path / "inbox", dict(files[3:]) | odd_files)
     write_files(tmp_path / "inbox" / "archive", dict(files[:1]))
     os.utime(tmp_path / "inbox" / "broken.csv", (86_400, 86_400))
-    csv_ingest.start_csv_ingest(runner.stream_csv_lines(spark, inbox), output).awaitTermination()
+    csv_ingest.start_csv_ingest(spark, inbox, output).awaitTermination()
 
     streamed = LoadedLines.read(spark, output)
     loaded = ingest_csv_folder(spark, inbox, str(tmp_path / "batch"))
@@ -94,6 +92,7 @@ def test_streamed_files_load_as_the_folder_does(spark, tiny_dir, tmp_path):
     assert_same_rows(streamed.quarantine.collect(), loaded.quarantine.collect())
     totals = csv_ingest.file_totals(spark, output).select("file_name", "n_rows")
     assert_same_rows(totals.collect(), loaded.reports.groupBy("file_name").count().collect())
+    assert {("_b.csv", 1), (".c.csv", 1), ("export 12:30.csv", 1)} <= set(totals.collect())
 
 
 def test_latest_reports(spark, damaged_dir, run_over_feed):
