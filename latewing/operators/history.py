@@ -24,6 +24,7 @@ from latewing.functions.dates import resolved_date
 from latewing.functions.measures import traffic_interactions
 from latewing.operators.sequences import Sequences
 from latewing.schema import LAG_FEATURES, ROLLING_FEATURES, ROUTE
+from latewing.sources.storage import materialize
 
 DEPTH = len(LAG_FEATURES)
 ROLLING_INPUTS = ("arr_flights", "late_aircraft_share", "cancel_rate")
@@ -50,13 +51,17 @@ def add_rolling_means(panel: DataFrame, tie_break: Sequence[str] = SOURCE_ORDER)
 
 
 def add_history(
-    panel: DataFrame, tie_break: Sequence[str] = SOURCE_ORDER, counted: Column | None = None
+    panel: DataFrame,
+    tie_break: Sequence[str] = SOURCE_ORDER,
+    counted: Column | None = None,
+    n_rows: int | None = None,
 ) -> DataFrame:
     """Add the lags and the rolling means together, with as few shuffles as the data allows.
 
-    Only rows for which ``counted`` holds serve as history; by default all do.
+    Only rows for which ``counted`` holds serve as history; by default all do. ``n_rows`` saves
+    counting the panel.
     """
-    series = _congestion_series(panel, tie_break)
+    series = _congestion_series(panel, tie_break, n_rows)
     if _lag_group(panel) == series.group:
         result = series.look_back(
             ["delay_rate", *ROLLING_INPUTS],
@@ -76,11 +81,18 @@ def add_temporal_features(
     return add_history(panel, tie_break, counted).withColumns(traffic_interactions())
 
 
-def feature_table(panel: DataFrame, tie_break: Sequence[str] = SOURCE_ORDER) -> DataFrame:
-    """The rows that have a value in every column, features included. All serve as history."""
-    # Checking the panel's own columns first lets Spark leave unused ones out of the shuffle.
-    checked = panel.withColumn("_is_complete", _all_present(panel.columns))
-    features = add_temporal_features(checked, tie_break)
+def feature_table(
+    panel: DataFrame,
+    tie_break: Sequence[str] = SOURCE_ORDER,
+    n_rows: int | None = None,
+    without: Sequence[str] = (),
+) -> DataFrame:
+    """The rows that have a value in every column, features included. All serve as history.
+
+    The columns named as ``without`` are checked too, but then left out of shuffles and the result.
+    """
+    checked = panel.withColumn("_is_complete", _all_present(panel.columns)).drop(*without)
+    features = add_history(checked, tie_break, n_rows=n_rows).withColumns(traffic_interactions())
     has_history = _all_present([*LAG_FEATURES, *ROLLING_FEATURES])
     return features.where(F.col("_is_complete") & has_history).drop("_is_complete")
 
@@ -112,21 +124,26 @@ def _lag_group(panel: DataFrame) -> tuple[str, ...]:
     return ROUTE if "carrier" in panel.columns else ("airport",)
 
 
-def _congestion_series(panel: DataFrame, tie_break: Sequence[str]) -> Sequences:
+def _congestion_series(
+    panel: DataFrame, tie_break: Sequence[str], n_rows: int | None = None
+) -> Sequences:
     group = _lag_group(panel)
-    return Sequences.plan(_dated(panel), group[:1], [_DATE, *group[1:], *tie_break])
+    return Sequences.plan(_dated(panel), group[:1], [_DATE, *group[1:], *tie_break], n_rows)
 
 
 def _route_and_airport_history(
     airports: Sequences, tie_break: Sequence[str], counted: Column | None
 ) -> DataFrame:
-    """Ordinary airports get both windows from one shuffle; only hubs are shuffled for each."""
+    """Ordinary airports get both windows from one shuffle; only hubs are shuffled for each.
+
+    The hubs' rows are needed five times, so they are set apart once and the input is not reread.
+    """
     route_order = (_DATE, *tie_break)
     ordinary = airports.rows.where(~airports.is_cut) if airports.cuts else airports.rows
     means = _with_means(replace(airports, rows=ordinary, cuts=()), counted)
     result = _with_lags(Sequences(ordinary, ROUTE, route_order), means, counted)
     if airports.cuts:
-        hubs = airports.rows.where(airports.is_cut)
+        hubs = materialize(airports.rows.where(airports.is_cut))
         means = _with_means(replace(airports, rows=hubs), counted)
         hub_routes = Sequences.plan(hubs, ROUTE, route_order)
         result = result.unionByName(_with_lags(hub_routes, means, counted))

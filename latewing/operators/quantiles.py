@@ -32,11 +32,30 @@ def stack_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return stacked.where(F.col("value").isNotNull())
 
 
-def value_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+@dataclass(frozen=True)
+class CountedColumns:
+    """The ``value_counts`` of several columns, which summaries of any of them can share."""
+
+    counts: DataFrame
+    columns: tuple[str, ...]
+
+    @classmethod
+    def of(cls, rows: DataFrame, columns: Sequence[str]) -> "CountedColumns":
+        return cls(value_counts(rows, columns), tuple(columns))
+
+
+type Values = DataFrame | CountedColumns
+
+
+def value_counts(rows: Values, columns: Sequence[str]) -> DataFrame:
     """A scratch table of each ``position`` and ``value`` with its count ``n``.
 
     Measures repeat their values, so this is usually a sliver of the rows and cheap to read again.
     """
+    if isinstance(rows, CountedColumns):
+        wanted = list(map(rows.columns.index, columns))
+        position = F.array_position(F.lit(wanted), F.col("position")).cast("int") - 1
+        return rows.counts.where(F.col("position").isin(wanted)).withColumn("position", position)
     counts = stack_values(rows, columns).groupBy("position", "value").agg(F.count("*").alias("n"))
     return materialize(counts)
 

@@ -5,11 +5,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from latewing.operators.quantiles import QUARTILES, exact_quantiles, stack_values, value_counts
+from latewing.operators.quantiles import (
+    QUARTILES,
+    Values,
+    exact_quantiles,
+    stack_values,
+    value_counts,
+)
 from latewing.sources.tables import small_table
 
 
-def describe(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+def describe(rows: Values, columns: Sequence[str]) -> DataFrame:
     """Per column: count, mean, sample standard deviation, extremes and exact quartiles.
 
     The rows are scanned once; all figures follow from their value counts.
@@ -17,7 +23,7 @@ def describe(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     counts = value_counts(rows, columns)
     quartiles = exact_quantiles(counts, list(QUARTILES.values()))
     listed = small_table(
-        rows.sparkSession,
+        counts.sparkSession,
         [(at, name, *quartiles.get(at, [None] * 3)) for at, name in enumerate(columns)],
         "position int, column_name string, q25 double, q50 double, q75 double",
     )
@@ -40,31 +46,31 @@ def describe(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def histograms(rows: DataFrame, columns: Sequence[str], bins: int) -> DataFrame:
+def histograms(rows: Values, columns: Sequence[str], bins: int) -> DataFrame:
     """Count each column's values in equal bins over its own range; empty bins are kept.
 
     The last bin includes its upper edge. A constant column gets a range of width 1 around its
     value, and a column without values gets no bins.
     """
-    extremes = rows.selectExpr(
-        *(f"struct(min(`{name}`), max(`{name}`))" for name in columns)
-    ).first()
+    if isinstance(rows, DataFrame):
+        values = stack_values(rows, columns).withColumn("n", F.lit(1))
+    else:
+        values = value_counts(rows, columns)
+    extremes = values.groupBy("position").agg(F.min("value"), F.max("value")).collect()
     ranges = small_table(
-        rows.sparkSession,
+        values.sparkSession,
         [
             (position, columns[position], *((low, high) if low < high else (low - 0.5, high + 0.5)))
-            for position, (low, high) in enumerate(extremes)
-            if low is not None
+            for position, low, high in sorted(extremes)
         ],
         "position int, column_name string, low double, high double",
     )
     low, width, number = F.col("low"), F.col("high") - F.col("low"), F.col("bin")
     below = F.floor(F.try_divide((F.col("value") - low) * bins, width))
     counted = (
-        stack_values(rows, columns)
-        .join(F.broadcast(ranges), "position")
+        values.join(F.broadcast(ranges), "position")
         .groupBy("position", F.least(below + 1, F.lit(bins)).cast("int").alias("bin"))
-        .count()
+        .agg(F.sum("n").alias("count"))
     )
     return (
         ranges.withColumn("bin", F.explode(F.sequence(F.lit(1), F.lit(bins))))

@@ -8,47 +8,58 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType
 
+from latewing.operators.quantiles import CountedColumns, Values
 from latewing.reports import causes, distributions, profile, quality, rankings, trends
+from latewing.reports.subtotals import Grouping, subtotals
+from latewing.schema import NUMERIC_COLUMNS
 from latewing.session import run_concurrently
 from latewing.sources.stored import write_table
 from latewing.sources.tables import read_reports
 
 CONCURRENT_REPORTS = 8
 
+# What reports share instead of each scanning the history: its value counts and these subtotals.
+_COUNTS = "counts"
+_MONTHS, _CARRIER_YEARS = ("year", "month"), ("year", "carrier_name")
+_AIRPORT_ROUTES = ("airport_name", "airport", "carrier")
+
 
 @dataclass(frozen=True)
 class Report:
     """``key`` names a row of the report; it is None for a listing that has no figures to index."""
 
-    build: Callable[[DataFrame], DataFrame]
+    build: Callable[[Values], DataFrame]
     key: tuple[str, ...] | None
+    reads: Grouping | str | None = None
 
 
 REPORTS = {
-    "describe_numeric": Report(profile.describe_numeric, ("column_name",)),
-    "feature_summary": Report(profile.feature_summary, ("column_name",)),
-    "table_overview": Report(profile.table_overview, None),
-    "preview_rows": Report(profile.preview_rows, None),
-    "period_coverage": Report(profile.period_coverage, None),
-    "key_cardinality": Report(profile.key_cardinality, ()),
-    "rows_per_year": Report(profile.rows_per_year, ("year",)),
-    "missing_report": Report(quality.missing_report, ("column_name",)),
-    "data_quality_report": Report(quality.data_quality_report, ()),
     "correlation_matrix": Report(distributions.correlation_matrix, ("column_a", "column_b")),
-    "delay_rate_distribution": Report(distributions.delay_rate_distribution, ("bin",)),
-    "delayed_histogram": Report(distributions.delayed_histogram, ("bin",)),
-    "delayed_log_histogram": Report(distributions.delayed_log_histogram, ("bin",)),
-    "measure_histograms": Report(distributions.measure_histograms, ("column_name", "bin")),
+    "data_quality_report": Report(quality.data_quality_report, ()),
+    "missing_report": Report(quality.missing_report, ("column_name",)),
+    "preview_rows": Report(profile.preview_rows, None),
     "scatter_sample": Report(distributions.scatter_sample, None),
-    "carrier_ranking": Report(rankings.carrier_ranking, ("carrier_name",)),
-    "airport_extremes": Report(rankings.airport_extremes, ("side", "airport_name")),
-    "top_carriers_by_delays": Report(rankings.top_carriers_by_delays, ("carrier_name",)),
-    "top_carrier_trend": Report(rankings.top_carrier_trend, ("year", "carrier_name")),
-    "yearly_delay_rate": Report(trends.yearly_delay_rate, ("year",)),
-    "monthly_delay_rate": Report(trends.monthly_delay_rate, ("month",)),
-    "year_month_heatmap": Report(trends.year_month_heatmap, ("year",)),
     "cause_breakdown": Report(causes.cause_breakdown, ("cause",)),
-    "cause_mix_by_year": Report(causes.cause_mix_by_year, ("year",)),
+    "describe_numeric": Report(profile.describe_numeric, ("column_name",), _COUNTS),
+    "feature_summary": Report(profile.feature_summary, ("column_name",), _COUNTS),
+    "delay_rate_distribution": Report(distributions.delay_rate_distribution, ("bin",), _COUNTS),
+    "delayed_histogram": Report(distributions.delayed_histogram, ("bin",), _COUNTS),
+    "delayed_log_histogram": Report(distributions.delayed_log_histogram, ("bin",), _COUNTS),
+    "measure_histograms": Report(distributions.measure_histograms, ("column_name", "bin"), _COUNTS),
+    "table_overview": Report(profile.table_overview, None),
+    "period_coverage": Report(profile.period_coverage, None, _MONTHS),
+    "rows_per_year": Report(profile.rows_per_year, ("year",), _MONTHS),
+    "yearly_delay_rate": Report(trends.yearly_delay_rate, ("year",), _MONTHS),
+    "monthly_delay_rate": Report(trends.monthly_delay_rate, ("month",), _MONTHS),
+    "year_month_heatmap": Report(trends.year_month_heatmap, ("year",), _MONTHS),
+    "cause_mix_by_year": Report(causes.cause_mix_by_year, ("year",), _MONTHS),
+    "carrier_ranking": Report(rankings.carrier_ranking, ("carrier_name",), _CARRIER_YEARS),
+    "top_carriers_by_delays": Report(
+        rankings.top_carriers_by_delays, ("carrier_name",), _CARRIER_YEARS
+    ),
+    "top_carrier_trend": Report(rankings.top_carrier_trend, _CARRIER_YEARS, _CARRIER_YEARS),
+    "airport_extremes": Report(rankings.airport_extremes, ("side", "airport_name"), _AIRPORT_ROUTES),
+    "key_cardinality": Report(profile.key_cardinality, (), _AIRPORT_ROUTES),
 }
 
 
@@ -59,9 +70,15 @@ def explore(spark: SparkSession, table: str, output: str) -> DataFrame:
     lists their figures by ``report``, ``item`` and ``measure``, for comparing runs or a dashboard.
     """
     history = read_reports(spark, table)
+    described = (*NUMERIC_COLUMNS, *profile.PREVIEWED_FEATURES, "log_delayed")
+    sources = {
+        None: history,
+        _COUNTS: CountedColumns.of(distributions.with_derived_values(history), described),
+        **subtotals(history, [_MONTHS, _CARRIER_YEARS, _AIRPORT_ROUTES]),
+    }
 
     def store(name: str) -> DataFrame:
-        return write_table(REPORTS[name].build(history), f"{output}/{name}")
+        return write_table(REPORTS[name].build(sources[REPORTS[name].reads]), f"{output}/{name}")
 
     stored = run_concurrently(spark, store, REPORTS, CONCURRENT_REPORTS)
     indexed = [

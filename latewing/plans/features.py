@@ -28,17 +28,21 @@ def write_feature_table(
     panel: DataFrame, output: str, tie_break: Sequence[str] = SOURCE_ORDER
 ) -> DataFrame:
     """Store the panel's complete rows with their history features as ``<output>/features``."""
-    stored = write_table(feature_table(panel, tie_break), f"{output}/features")
+    n_rows = panel.count()
+    stored = write_table(feature_table(panel, tie_break, n_rows), f"{output}/features")
     width = len(stored.columns)
-    log.info("With incomplete rows: %d rows of %d columns", panel.count(), width)
+    log.info("With incomplete rows: %d rows of %d columns", n_rows, width)
     log.info("Without them: %d rows of %d columns", stored.count(), width)
     return stored
 
 
-def modelling_features(reports: DataFrame, cutoff: date | None = CUTOFF) -> DataFrame:
+def modelling_features(
+    reports: DataFrame, cutoff: date | None = CUTOFF, identifiers: Sequence[str] = SOURCE_ORDER
+) -> DataFrame:
     """The columns of the feature table that models need, computed once into a scratch table."""
-    features = feature_table(prepare_panel(reports, cutoff))
-    return materialize(features.select(*SOURCE_ORDER, *MODEL_COLUMNS))
+    panel, needed = prepare_panel(reports, cutoff), [*identifiers, *MODEL_COLUMNS]
+    unused = [name for name in panel.columns if name not in (*needed, "flight_date")]
+    return materialize(feature_table(panel, identifiers, without=unused).select(needed))
 
 
 def build_model_input(reports: DataFrame, cutoff: date = CUTOFF) -> ModelInput:

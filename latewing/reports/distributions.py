@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from latewing.functions.measures import delay_rate
-from latewing.operators.quantiles import exact_median, value_counts
+from latewing.functions.measures import delay_rate, row_features
+from latewing.operators.quantiles import CountedColumns, Values, exact_median, value_counts
 from latewing.operators.statistics import correlations, histograms, repeatable_sample
 from latewing.schema import CAUSE_COUNTS, CAUSE_MINUTES, FLIGHT_COUNTS, SEED
 
@@ -15,25 +15,32 @@ HISTOGRAM_MEASURES = (*FLIGHT_COUNTS, *(name for name in _MINUTES if name != "se
 CORRELATED_MEASURES = (*FLIGHT_COUNTS, *CAUSE_COUNTS, *_MINUTES)
 
 
-def delayed_histogram(reports: DataFrame, bins: int = 60) -> DataFrame:
+def with_derived_values(reports: Values) -> Values:
+    """Add what summaries describe besides the reports' own columns. Shared counts must have it."""
+    if isinstance(reports, CountedColumns):
+        return reports
+    rate_and_log = {"delay_rate": delay_rate(), "log_delayed": F.log1p("arr_del15")}
+    return reports.withColumns(rate_and_log | row_features())
+
+
+def delayed_histogram(reports: Values, bins: int = 60) -> DataFrame:
     """The distribution of the number of late flights."""
     return histograms(reports, ["arr_del15"], bins).drop("column_name")
 
 
-def delayed_log_histogram(reports: DataFrame, bins: int = 60) -> DataFrame:
+def delayed_log_histogram(reports: Values, bins: int = 60) -> DataFrame:
     """The same on the scale log(1 + x), which spreads out the many small routes."""
-    logarithms = reports.select(F.log1p("arr_del15").alias("log_delayed"))
-    return histograms(logarithms, ["log_delayed"], bins).drop("column_name")
+    return histograms(with_derived_values(reports), ["log_delayed"], bins).drop("column_name")
 
 
-def measure_histograms(reports: DataFrame, bins: int = 50) -> DataFrame:
+def measure_histograms(reports: Values, bins: int = 50) -> DataFrame:
     """The distributions of the flight counts and delay minutes, each over its own range."""
     return histograms(reports, HISTOGRAM_MEASURES, bins)
 
 
-def delay_rate_distribution(reports: DataFrame, bins: int = 60) -> DataFrame:
+def delay_rate_distribution(reports: Values, bins: int = 60) -> DataFrame:
     """The distribution of the rows' delay rates, with their exact median."""
-    rates = reports.select(delay_rate().alias("delay_rate"))
+    rates = with_derived_values(reports)
     median = exact_median(value_counts(rates, ["delay_rate"]))
     counted = histograms(rates, ["delay_rate"], bins).drop("column_name")
     return counted.withColumn("median_rate", F.lit(median).cast("double"))

@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from latewing.functions.measures import delay_rate, row_features
+from latewing.operators.quantiles import Values
 from latewing.operators.statistics import describe
+from latewing.reports.distributions import with_derived_values
+from latewing.reports.subtotals import n_reports
 from latewing.schema import CALENDAR_FEATURES, NUMERIC_COLUMNS, REPORT_COLUMNS
 
 PREVIEWED_FEATURES = (
@@ -37,15 +39,14 @@ def preview_rows(reports: DataFrame, count: int = 5) -> DataFrame:
     return reports.select("row_id", *REPORT_COLUMNS).orderBy("row_id").limit(count)
 
 
-def describe_numeric(reports: DataFrame) -> DataFrame:
+def describe_numeric(reports: Values) -> DataFrame:
     """Count, mean, spread, extremes and exact quartiles of year, month and every measure."""
     return describe(reports, NUMERIC_COLUMNS)
 
 
-def feature_summary(reports: DataFrame) -> DataFrame:
+def feature_summary(reports: Values) -> DataFrame:
     """The same summary of seven derived features, computed without any cleaning."""
-    derived = reports.withColumns({"delay_rate": delay_rate(), **row_features()})
-    return describe(derived, PREVIEWED_FEATURES)
+    return describe(with_derived_values(reports), PREVIEWED_FEATURES)
 
 
 def period_coverage(reports: DataFrame) -> DataFrame:
@@ -64,4 +65,4 @@ def key_cardinality(reports: DataFrame) -> DataFrame:
 
 def rows_per_year(reports: DataFrame) -> DataFrame:
     """The number of reports in each year."""
-    return reports.dropna(subset="year").groupBy("year").agg(F.count("*").alias("n_rows"))
+    return reports.dropna(subset="year").groupBy("year").agg(n_reports(reports).alias("n_rows"))

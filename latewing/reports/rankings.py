@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from latewing.functions.measures import delay_rate
 from latewing.operators.ranking import rank_all, top
+from latewing.reports.subtotals import mean_rate
 from latewing.reports.trends import delay_rate_by
 
 # With fewer flights than these, a delay rate is too erratic to rank.
@@ -60,7 +60,7 @@ def top_carrier_trend(reports: DataFrame, count: int = 5) -> DataFrame:
         reports.dropna(subset="year")
         .join(F.broadcast(largest), "carrier_name", "left_semi")
         .groupBy("year", "carrier_name")
-        .agg(F.avg(delay_rate()).alias("mean_delay_rate"))
+        .agg(F.avg(mean_rate(reports)).alias("mean_delay_rate"))
     )
 
 

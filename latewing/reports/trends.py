@@ -5,8 +5,9 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from latewing.functions.measures import delay_rate, flight_totals
+from latewing.functions.measures import flight_totals
 from latewing.operators.cleaning import prepare_panel
+from latewing.reports.subtotals import mean_rate
 from latewing.schema import CUTOFF
 
 MONTH_NAMES = "jan feb mar apr may jun jul aug sep oct nov dec".split()
@@ -34,7 +35,7 @@ def year_month_heatmap(reports: DataFrame) -> DataFrame:
         for number, name in enumerate(MONTH_NAMES, start=1)
     ]
     in_grid = reports.where(F.col("year").isNotNull() & F.col("month").between(1, 12))
-    return in_grid.withColumn("rate", delay_rate()).groupBy("year").agg(*cells)
+    return in_grid.withColumn("rate", mean_rate(reports)).groupBy("year").agg(*cells)
 
 
 def cutoff_shift(reports: DataFrame, cutoff: date = CUTOFF) -> DataFrame:
