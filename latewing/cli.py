@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from latewing.models.catalog import standard_models
 from latewing.models.store import ModelStore
 from latewing.plans import diagnostics, exploration, features, loading, revisions, scoring, training
+from latewing.plans.retraining import retrain_and_promote
 from latewing.queries.catalog import all_queries
 from latewing.schema import CUTOFF
 from latewing.session import build_session
@@ -102,11 +103,19 @@ def refresh(
     revisions.refresh_features(read_reports(spark, history), filed, output, cutoff)
 
 
+def retrain(
+    spark: SparkSession, history: str, feed: str, store: str, output: str, model: str = scoring.RIDGE
+) -> DataFrame:
+    """Refit the ridge model on the merged reports, and make it live if it beats a saved model."""
+    filed, saved = read_reports(spark, feed, _FEED_COLUMNS), ModelStore(spark, store).load(model)
+    return retrain_and_promote(read_reports(spark, history), filed, saved, output)
+
+
 def stream_csv(
     spark: SparkSession, csv: str, output: str, interval: str | None = None
 ) -> StreamingQuery:
     """Load CSV exports as they land."""
-    return csv_ingest.start_csv_ingest(runner.stream_csv_lines(spark, csv), output, interval)
+    return csv_ingest.start_csv_ingest(spark, csv, output, interval)
 
 
 def stream_reports(
@@ -171,6 +180,7 @@ COMMANDS: tuple[Callable[..., DataFrame | StreamingQuery | None], ...] = (
     score,
     merge,
     refresh,
+    retrain,
     stream_csv,
     stream_reports,
     stream_totals,

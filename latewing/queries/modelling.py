@@ -3,18 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from latewing.models import effects, evaluation, experiments, forecast
+from latewing.models.cause_forecast import forecast_causes
 from latewing.models.dataset import ModelInput
+from latewing.models.encodings import compare_encodings
 from latewing.models.linear import LinearModel, MeanRegressor, RidgeRegressor, moments
 from latewing.models.store import ModelStore
 from latewing.operators.cleaning import prepare_panel
 from latewing.operators.history import SOURCE_ORDER, feature_table
 from latewing.operators.splitting import choose_split, year_coverage
-from latewing.plans import scoring
+from latewing.plans import retraining, scoring
 from latewing.plans.features import build_model_input, modelling_features, write_model_input
 from latewing.queries.panels import TEMPORAL_PANEL_SQL
 from latewing.schema import FEATURES, LABEL, PANEL_FEATURES
 from latewing.sources.storage import materialize, scratch_folder
-from latewing.sources.tables import read_arrivals, small_table
+from latewing.sources.tables import read_arrivals, read_table, small_table
 
 
 def year_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -162,6 +164,25 @@ def score_later_months(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.score_later_months(saved, read_arrivals(spark, data_dir), output)
 
 
+def encoding_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ridge model's metrics with plain codes, one-hot features and target encoding."""
+    return compare_encodings(_data(spark, data_dir))
+
+
+def retrain_and_promote(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save the history's ridge model, refit it with the filed reports, and keep the better one."""
+    output = scratch_folder(spark)
+    store = ModelStore(spark, f"{output}/models")
+    scoring.save_ridge_model(_data(spark, data_dir), store)
+    history, feed = read_arrivals(spark, data_dir), read_table(spark, data_dir, "report_feed")
+    return retraining.retrain_and_promote(history, feed, store.load(scoring.RIDGE), output)
+
+
+def delay_cause_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The flights that each cause is expected to delay on each test row, and the primary cause."""
+    return forecast_causes(prepare_panel(read_arrivals(spark, data_dir)), _data(spark, data_dir))
+
+
 def next_month_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each active route's expected delay rate in the month after the history ends."""
     return forecast.forecast_next_month(prepare_panel(read_arrivals(spark, data_dir), cutoff=None))
