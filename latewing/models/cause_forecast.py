@@ -1,8 +1,9 @@
 """How many of a route's flights each cause will delay in a month, from what is known beforehand.
 
-A cause's usual rate in a calendar month is the network's in that month of earlier years. Each route,
-airport and carrier has a record of how far it exceeded the network over the last few months and over
-all time. Per cause, a linear model weighs the forecasts that those records give on their own.
+A cause's usual rate in a calendar month is the network's in that month of earlier years. Each
+route, airport and carrier has a record of how far it exceeded the network over the last few months
+and over all time. Per cause, a linear model weighs the forecasts that those records give on their
+own.
 """
 
 from collections.abc import Sequence
@@ -40,7 +41,9 @@ def forecast_causes(panel: DataFrame, data: ModelInput) -> DataFrame:
     inputs["usual"] = scale * F.col("usual")
     rows = materialize(rows.withColumns(inputs | {"target": F.col("actual") / scale}))
     fitted = moments_by(rows.where(F.col("split") == TRAIN), [*inputs, "target"], ["cause"])
-    values = [fitted[key].ridge_model(list(inputs), "target", 1e-3).value() for key in sorted(fitted)]
+    values = [
+        fitted[key].ridge_model(list(inputs), "target", 1e-3).value() for key in sorted(fitted)
+    ]
 
     unlimited, same_row = F.col("unlimited"), Window.partitionBy("row_id")
     excess = F.greatest(F.sum(unlimited).over(same_row) / F.col("arr_flights"), F.lit(1.0))
@@ -109,4 +112,6 @@ def _before(key: Sequence[str | Column], n_months: int) -> WindowSpec:
 
 
 def _ratio(above: str, below: str, window: WindowSpec, prior: float = 0.0) -> Column:
-    return F.try_divide(*(F.zeroifnull(F.sum(name).over(window)) + prior for name in (above, below)))
+    return F.try_divide(
+        *(F.zeroifnull(F.sum(name).over(window)) + prior for name in (above, below))
+    )

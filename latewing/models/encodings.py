@@ -58,7 +58,8 @@ def _with_target_means(data: ModelInput) -> DataFrame:
     for column, feature in zip(CATEGORY_COLUMNS, _TARGET_FEATURES):
         sums = data.train.groupBy(column).agg(F.sum(LABEL).alias("labels"), F.count("*").alias("n"))
         rows = Lookup.of(sums).join(rows, [column], "left", spread_by=data.rows.columns)
-        rows = rows.withColumn(feature, F.coalesce(mean_of_others, F.lit(overall))).drop("labels", "n")
+        rows = rows.withColumn(feature, F.coalesce(mean_of_others, F.lit(overall)))
+        rows = rows.drop("labels", "n")
     return rows
 
 
@@ -67,5 +68,12 @@ def _one_hot_ridge(penalty: float, solver: str) -> Pipeline:
     # Unseen codes get a last category of their own, which is the one that the encoder drops.
     encoder = OneHotEncoder(inputCols=CODE_FEATURES, outputCols=indicators, handleInvalid="keep")
     assembler = VectorAssembler(inputCols=[*PANEL_FEATURES, *indicators], outputCol="features")
-    ridge = LinearRegression(labelCol=LABEL, regParam=penalty, solver=solver, tol=1e-13, maxIter=2_000)
+    ridge = LinearRegression(
+        labelCol=LABEL,
+        regParam=penalty,
+        standardization=False,
+        solver=solver,
+        tol=1e-13,
+        maxIter=2_000,
+    )
     return Pipeline(stages=[encoder, assembler, ridge])

@@ -20,7 +20,7 @@ MAX_DEPTH = 52
 
 @dataclass(frozen=True, eq=False)
 class Tree:
-    """The nodes of a binary tree by ascending number: 1 is the root, and ``n`` has ``2n``, ``2n + 1``.
+    """A binary tree's nodes by ascending number: 1 is the root; ``n`` has ``2n`` and ``2n + 1``.
 
     Only nodes that exist are stored, and an index into the arrays is called a place. A row goes
     right if its value of ``feature`` exceeds ``threshold``, which is infinite for a leaf. ``gain``
@@ -50,7 +50,7 @@ class Tree:
 
     @cached_property
     def left(self) -> np.ndarray:
-        """The place of each node's left child, with the right one next to it; a leaf's own place."""
+        """The place of each node's left child, which the right one follows; a leaf's own place."""
         return np.where(self.splits, 2 * self.splits.cumsum() - 1, np.arange(len(self.node)))
 
     @property

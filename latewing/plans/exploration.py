@@ -58,7 +58,9 @@ REPORTS = {
         rankings.top_carriers_by_delays, ("carrier_name",), _CARRIER_YEARS
     ),
     "top_carrier_trend": Report(rankings.top_carrier_trend, _CARRIER_YEARS, _CARRIER_YEARS),
-    "airport_extremes": Report(rankings.airport_extremes, ("side", "airport_name"), _AIRPORT_ROUTES),
+    "airport_extremes": Report(
+        rankings.airport_extremes, ("side", "airport_name"), _AIRPORT_ROUTES
+    ),
     "key_cardinality": Report(profile.key_cardinality, (), _AIRPORT_ROUTES),
 }
 

@@ -55,7 +55,9 @@ def retrain_and_promote(
         metrics[name] = regression_metrics(scores, by=[]).first()
     winner = min(models, key=lambda name: metrics[name]["rmse"])
     rows = [
-        (name, *_training_of(saved), *metrics[name], name == winner) for name, saved in models.items()
+        (
+            name, *_training_of(saved), *metrics[name], name == winner
+        ) for name, saved in models.items()
     ]
     comparison = small_table(history.sparkSession, rows, _COMPARISON)
     comparison = write_table(comparison, f"{output}/comparison")

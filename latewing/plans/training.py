@@ -8,7 +8,7 @@ from pyspark.ml import Estimator, Transformer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from latewing.models.catalog import CONCURRENT_FITS, standard_models
+from latewing.models.catalog import CONCURRENT_FITS, fit_all, standard_models
 from latewing.models.dataset import ModelInput
 from latewing.models.evaluation import leaderboard, predict_all
 from latewing.models.importance import feature_importances
@@ -16,7 +16,6 @@ from latewing.models.store import ModelStore, describe_settings
 from latewing.plans.features import audited_panel, write_feature_table, write_model_input
 from latewing.plans.loading import ingest_csv_folder
 from latewing.schema import CUTOFF
-from latewing.session import run_concurrently
 from latewing.sources.csv_folder import LINE_ORDER
 from latewing.sources.stored import write_table
 
@@ -68,7 +67,9 @@ def fit_and_save(
 ) -> dict[str, Transformer]:
     """Fit the models that the store does not hold yet, saving each as soon as it is finished."""
     trained_on = data.fingerprint()
-    recipes = {name: f"{describe_settings(own)} on {trained_on}" for name, own in estimators.items()}
+    recipes = {
+        name: f"{describe_settings(own)} on {trained_on}" for name, own in estimators.items()
+    }
     kept = {name: store.load(name).model for name in estimators if store.holds(name, recipes[name])}
     for name in kept:
         log.info("Keeping the finished model %s", name)

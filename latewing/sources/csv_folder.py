@@ -50,14 +50,15 @@ def require_csv_files(spark: SparkSession, folder: str) -> None:
 
 
 def copy_awkward_files(spark: SparkSession, folder: str, copies: str) -> None:
-    """Have the executors copy the CSV files whose names Spark cannot read, unless they did before."""
+    """Have the executors copy the CSV files whose names Spark cannot read, each once."""
     source, target = SharedPath(spark, folder), SharedPath(spark, copies)
     target.make_folder()
     if source.holds(_AWKWARD_GLOB):
         ship_package(spark)
         name = F.col("file_name")
+        is_awkward = name.rlike(_AWKWARD_PATTERN) & name.endswith(CSV_SUFFIX)
         with scratch_scope():
-            files = source.file_names().where(name.rlike(_AWKWARD_PATTERN) & name.endswith(CSV_SUFFIX))
+            files = source.file_names().where(is_awkward)
             files = files.repartition(spark.sparkContext.defaultParallelism)
             files.mapInArrow(partial(_copy, source.uri(), target.uri()), files.schema).count()
 
@@ -85,7 +86,8 @@ def parsed_lines(lines: DataFrame) -> Iterator[DataFrame]:
     """Give every line a ``status``, and its typed values or the ``reason`` for its rejection.
 
     One pass finds the headers, and a second parses the lines as it scans them. The result is to be
-    written inside the ``with`` block, which makes both pack the files alike and so see the same ids.
+    written inside the ``with`` block, which makes both pack the files alike and so see the same
+    ids.
     """
     spark = lines.sparkSession
     packing = {

@@ -101,9 +101,10 @@ class StoredTable:
 class KeyedTable(StoredTable):
     """A table of one row per key, whose updates cost what they hold.
 
-    An update is stored as a delta, and readers resolve rivals by ``precedence``. Once several deltas
-    together outweigh the folder before them, they are merged with it, so a row is rewritten only a
-    logarithmic number of times. ``cluster`` must follow from the key; see ``sources.clusters``.
+    An update is stored as a delta, and readers resolve rivals by ``precedence``. Once several
+    deltas together outweigh the folder before them, they are merged with it, so a row is rewritten
+    only a logarithmic number of times. ``cluster`` must follow from the key; see
+    ``sources.clusters``.
     """
 
     def __init__(self, spark: SparkSession, folder: str, precedence: Precedence, cluster: Column):
@@ -138,7 +139,9 @@ class KeyedTable(StoredTable):
             written.remove()
             return {}
         sizes = kept | {written.name: n_rows}
-        self._publish(rows, dict(zip(sizes, sizes)), sizes=sizes, precedence=asdict(self._precedence))
+        self._publish(
+            rows, dict(zip(sizes, sizes)), sizes=sizes, precedence=asdict(self._precedence)
+        )
         self._written_here[written.name] = written
         return {written.name: n_rows}
 

@@ -30,7 +30,8 @@ def data(spark, tiny_dir):
 def metrics(train, test, features):
     error = ridge_values(train, test, features) - test["delay_rate"]
     mse = float((error**2).mean())
-    return len(test), float(error.abs().mean()), mse**0.5, float(1 - mse / np.var(test["delay_rate"]))
+    r2 = float(1 - mse / np.var(test["delay_rate"]))
+    return len(test), float(error.abs().mean()), mse**0.5, r2
 
 
 def encodings_by_least_squares(data_dir):
@@ -39,10 +40,16 @@ def encodings_by_least_squares(data_dir):
     indicators = pd.get_dummies(rows[CODES], prefix_sep="=").loc[:, lambda d: d[is_train].any()]
     labels = rows["delay_rate"] * is_train
     for code in CODES:
-        sums, counts = (own.groupby(rows[code]).transform("sum") - own for own in (labels, 1 * is_train))
+        sums, counts = (
+            own.groupby(rows[code]).transform("sum") - own for own in (labels, 1 * is_train)
+        )
         rows[f"{code} mean"] = (sums / counts.where(counts > 0)).fillna(labels[is_train].mean())
     rows = rows.join(indicators)
-    own = {"ordinal": FEATURES[-2:], "one_hot": list(indicators), "target": [f"{c} mean" for c in CODES]}
+    own = {
+        "ordinal": FEATURES[-2:],
+        "one_hot": list(indicators),
+        "target": [f"{c} mean" for c in CODES],
+    }
     return [
         (name, 19 + len(more), *metrics(rows[is_train], rows[~is_train], [*PANEL_FEATURES, *more]))
         for name, more in own.items()
@@ -100,25 +107,31 @@ def test_the_cause_forecast_beats_fixed_rates(spark, small_dir):
     panel = sql_frame(small_dir, PREPARED_PANEL_SQL).set_index("row_id")
     train, test = (panel.loc[rows.index[rows["split"] == name]] for name in ("train", "test"))
     found = modelling.delay_cause_forecast(spark, small_dir).toPandas()
+    cells = test.index, list(CAUSE_MINUTES)
     actual, predicted, is_primary = (
-        found.pivot(index="row_id", columns="cause", values=name).loc[test.index, list(CAUSE_MINUTES)]
+        found.pivot(index="row_id", columns="cause", values=name).loc[cells]
         for name in ("actual", "predicted", "is_primary")
     )
     assert len(found) == 5 * len(test) and np.array_equal(actual, test[list(CAUSE_COUNTS)])
-    assert (predicted >= 0).all(axis=None) and (predicted.sum(axis=1) <= test["arr_flights"] + 1e-9).all()
+    assert (predicted >= 0).all(axis=None)
+    assert (predicted.sum(axis=1) <= test["arr_flights"] + 1e-9).all()
     assert (is_primary.sum(axis=1) == 1).all()
     assert is_primary.idxmax(axis=1).equals(predicted.idxmax(axis=1))
     rates = train[list(CAUSE_COUNTS)].sum() / train["arr_flights"].sum()
     baseline = np.outer(test["arr_flights"], rates)
-    assert (predicted - actual).abs().mean(axis=None) <= 0.8 * (baseline - actual).abs().mean(axis=None)
+    errors = [(guess - actual).abs().mean(axis=None) for guess in (predicted, baseline)]
+    assert errors[0] <= 0.8 * errors[1]
 
 
 def test_the_cause_forecast_sees_nothing_of_its_own_month(spark, tiny_dir, data):
     panel = prepare_panel(read_arrivals(spark, tiny_dir))
     in_month = (F.col("year") == data.split.test_years[0]) & (F.col("month") == 6)
     # Made-up figures for one test month.
-    altered = panel.withColumns({n: F.when(in_month, 1.0).otherwise(F.col(n)) for n in CAUSE_COUNTS})
+    altered = panel.withColumns(
+        {n: F.when(in_month, 1.0).otherwise(F.col(n)) for n in CAUSE_COUNTS}
+    )
     before, after = (
-        forecast_causes(rows, data).join(panel.where(in_month), "row_id", "semi") for rows in (panel, altered)
+        forecast_causes(rows, data).join(panel.where(in_month), "row_id", "semi")
+        for rows in (panel, altered)
     )
     assert_same_rows(before.drop("actual").collect(), after.drop("actual").collect())

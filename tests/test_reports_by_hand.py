@@ -69,7 +69,9 @@ EXPECTED = {
         (11, 10.0, 1.0, 0.1),
         (13, 40.0, 0.0, 0.0),
     ],
-    profile.period_coverage: [("year", 2019), ("year", 2020), *(("month", n) for n in (2, 3, 11, 13))],
+    profile.period_coverage: [
+        ("year", 2019), ("year", 2020), *(("month", n) for n in (2, 3, 11, 13))
+    ],
     profile.key_cardinality: [(3, 2)],
     profile.rows_per_year: [(2019, 1), (2020, 4)],
 }
@@ -100,7 +102,9 @@ def test_the_overview_and_the_preview(reports):
     assert overview[0] == ("year", 1, "int", 6, 21)
     assert overview[-1] == ("late_aircraft_delay", 21, "double", 6, 21)
     first = profile.preview_rows(reports.orderBy("arr_flights")).collect()
-    assert [(row.row_id, row.arr_flights) for row in first] == [(1, 10), (2, 30), (3, 20), (4, 2), (5, 40)]
+    assert [
+        (row.row_id, row.arr_flights) for row in first
+    ] == [(1, 10), (2, 30), (3, 20), (4, 2), (5, 40)]
 
 
 def test_distributions(reports):
@@ -116,10 +120,11 @@ def test_distributions(reports):
 
 def test_features_are_summarised_without_cleaning(reports):
     summary = {row[0]: row[1:] for row in profile.feature_summary(reports).collect()}
-    assert sorted(summary) == (
-        "cancel_rate carrier_share delay_rate is_peak_season month_cos month_sin weather_share".split()
+    names = "cancel_rate carrier_share delay_rate is_peak_season month_cos month_sin weather_share"
+    assert sorted(summary) == names.split()
+    assert summary["delay_rate"] == pytest.approx(
+        (5, 0.48, math.sqrt(0.362), 0, 0.1, 0.3, 0.5, 1.5)
     )
-    assert summary["delay_rate"] == pytest.approx((5, 0.48, math.sqrt(0.362), 0, 0.1, 0.3, 0.5, 1.5))
 
 
 def test_revisions_change_a_months_rate(spark):
@@ -134,5 +139,7 @@ def test_drift_is_measured_in_training_deviations(spark):
     labels = [("train", 1.0), ("train", 3.0), ("train", 5.0), ("test", 2.0), ("test", 6.0)]
     rows = small_table(spark, labels, "split string, delay_rate double")
     rows = rows.selectExpr("*", *(f"7 AS {name}" for name in FEATURES))
-    expected = [("delay_rate", 3.0, 4.0, 0.5, True), *((n, 7.0, 7.0, None, False) for n in FEATURES)]
+    expected = [
+        ("delay_rate", 3.0, 4.0, 0.5, True), *((n, 7.0, 7.0, None, False) for n in FEATURES)
+    ]
     assert_same_rows(ModelInput(rows, split=None, codes=None).drift().collect(), expected)

@@ -13,7 +13,8 @@ from tests.support import assert_matches_sql
 @pytest.fixture
 def counted(spark, damaged_dir):
     """The history, and an accumulator of the times that its one partition has been read."""
-    history, scans = read_arrivals(spark, damaged_dir).coalesce(1), spark.sparkContext.accumulator(0)
+    history = read_arrivals(spark, damaged_dir).coalesce(1)
+    scans = spark.sparkContext.accumulator(0)
 
     def count(batches):
         scans.add(1)
