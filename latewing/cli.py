@@ -104,7 +104,12 @@ def refresh(
 
 
 def retrain(
-    spark: SparkSession, history: str, feed: str, store: str, output: str, model: str = scoring.RIDGE
+    spark: SparkSession,
+    history: str,
+    feed: str,
+    store: str,
+    output: str,
+    model: str = scoring.RIDGE,
 ) -> DataFrame:
     """Refit the ridge model on the merged reports, and make it live if it beats a saved model."""
     filed, saved = read_reports(spark, feed, _FEED_COLUMNS), ModelStore(spark, store).load(model)
