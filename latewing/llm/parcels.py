@@ -1,8 +1,9 @@
-"""Shuffling very many tiny records as compressed columnar parcels.
+"""Shuffling very many tiny records as compressed parcels.
 
 A Spark row costs about 30 bytes and a microsecond in a shuffle, which is too much for one row per
-token. So a task packs all its records for one shard into a single row. Each parcel has a ``kind``
-that tells its reader what it holds, and may show a few ``sums`` for Spark to add up.
+token. So a task packs all its records for one shard, a matrix of int64 by [field, record], into a
+single row. Each parcel has a ``kind`` that tells its reader what the fields are, and may show a few
+``sums`` for Spark to add up.
 """
 
 from collections import defaultdict
@@ -11,8 +12,7 @@ from itertools import batched
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-import pyarrow.parquet as pq
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -24,38 +24,50 @@ _SCHEMA = pa.schema(
 PARCELS = from_arrow_schema(_SCHEMA)
 
 _PARCELS_PER_BATCH = 256
+# Most values fit into three bytes. This one stands for the others, which follow in full.
+_ESCAPE = (1 << 24) - 1
+_MIN_BLOCK_BYTES = 1 << 10
 
 type Parcel = dict[str, object]
-
-
-def parcel(shard: int, kind: str, records: pa.Table, sums: Sequence[float] = ()) -> Parcel:
-    """Pack records, whose columns are numbers or strings, into one row."""
-    columns = {
-        name: column.cast(column.type.value_type) if pa.types.is_dictionary(column.type) else column
-        for name, column in zip(records.column_names, records.columns)
-    }
-    numbers = [name for name, column in columns.items() if pa.types.is_primitive(column.type)]
-    pq.write_table(
-        pa.table(columns),
-        sink := pa.BufferOutputStream(),
-        compression="zstd",
-        use_dictionary=[name for name in columns if name not in numbers],
-        dictionary_pagesize_limit=1 << 28,
-        column_encoding=dict.fromkeys(numbers, "BYTE_STREAM_SPLIT"),
-        write_statistics=False,
-        store_schema=False,
-    )
-    sums = [float(value) for value in sums]
-    return {"shard": shard, "kind": kind, "sums": sums, "load": sink.getvalue().to_pybytes()}
-
-
-def scatter(shards: np.ndarray, kind: str, records: pa.Table) -> Iterator[Parcel]:
+type Records = np.ndarray | Sequence[np.ndarray]
+
+
+def parcel(shard: int, kind: str, records: Records, sums: Sequence[float] = ()) -> Parcel:
+    """Pack records into one row. The first, second, ... bytes of a field are compressed apart."""
+    values = np.asarray(records, np.int64).view(np.uint64)
+    short = np.minimum(values, _ESCAPE).astype("<u4", order="C")
+    long = values[short == _ESCAPE]
+    header = np.array([*values.shape, len(long)], "<u4").tobytes()
+    planes = [field.view(np.uint8)[byte::4] for field in short for byte in range(3)]
+    planes += [long.view(np.uint8)[byte::8] for byte in range(8)]
+    stream, load = zstandard.ZstdCompressor(level=1).compressobj(sum(map(len, planes))), [header]
+    for plane in planes:
+        load.append(stream.compress(plane.copy()))
+        if len(plane) >= _MIN_BLOCK_BYTES:
+            load.append(stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK))
+    load = b"".join([*load, stream.flush()])
+    return {"shard": shard, "kind": kind, "sums": list(map(float, sums)), "load": load}
+
+
+def _unpacked(load: pa.Buffer) -> np.ndarray:
+    n_fields, n_records, n_long = np.frombuffer(load, "<u4", 3).tolist()
+    planes = np.frombuffer(zstandard.decompress(load[12:]), np.uint8)
+    short, long = np.split(planes, [3 * n_fields * n_records])
+    low, middle, high = short.reshape(n_fields, 3, n_records).swapaxes(0, 1)
+    short = high.astype(np.uint32) << 16 | middle.astype(np.uint16) << 8 | low
+    values = short.astype(np.int64)
+    values[short == _ESCAPE] = long.reshape(8, n_long).T.flatten().view(np.int64)
+    return values
+
+
+def scatter(shards: np.ndarray, kind: str, records: Records) -> Iterator[Parcel]:
     """Send each record to its shard, keeping their order."""
     order = np.argsort(shards.astype(np.min_scalar_type(shards.max(initial=0))), kind="stable")
     sizes = np.bincount(shards)
     offsets = offsets_of(sizes)
     for shard in np.flatnonzero(sizes).tolist():
-        yield parcel(shard, kind, records.take(order[offsets[shard] : offsets[shard + 1]]))
+        own = order[offsets[shard] : offsets[shard + 1]]
+        yield parcel(shard, kind, [field.take(own) for field in records])
 
 
 def as_batches(parcels: Iterable[Parcel]) -> Iterator[pa.RecordBatch]:
@@ -68,10 +80,10 @@ def as_table(parcels: Iterable[Parcel]) -> pa.Table:
 
 
 class Delivery:
-    """The parcels that have reached one shard. Strings are unpacked as dictionary arrays."""
+    """The parcels that have reached one shard."""
 
     def __init__(self, rows: pa.Table):
-        self.shard: int = rows["shard"][0].as_py()
+        self.shard: int | None = rows["shard"][0].as_py() if len(rows) else None
         self._loads = defaultdict(list)
         for kind, load in zip(rows["kind"].to_pylist(), rows["load"]):
             self._loads[kind].append(load.as_buffer())
@@ -79,16 +91,23 @@ class Delivery:
     def __contains__(self, kind: str) -> bool:
         return bool(self._loads[kind])
 
-    def __getitem__(self, kind: str) -> pa.Table:
-        """The records of all parcels of a kind."""
-        return pa.concat_tables(self.each(kind))
+    def all(self, kind: str, n_fields: int) -> np.ndarray:
+        """The records of all parcels of a kind, of which there may be none."""
+        return np.hstack([np.zeros((n_fields, 0), np.int64), *self.each(kind)])
 
-    def each(self, kind: str, columns: Sequence[str] | None = None) -> Iterator[pa.Table]:
-        for load in self._loads[kind]:
-            layout = pq.read_metadata(pa.BufferReader(load))
-            strings = [c.name for c in layout.schema if c.physical_type == "BYTE_ARRAY"]
-            file = pq.ParquetFile(pa.BufferReader(load), metadata=layout, read_dictionary=strings)
-            yield file.read(columns, use_threads=False)
+    def each(self, kind: str) -> Iterator[np.ndarray]:
+        return map(_unpacked, self._loads[kind])
+
+    def in_portions(self, kind: str, n_records: int) -> Iterator[np.ndarray]:
+        """The records of whole parcels, about ``n_records`` at a time."""
+        waiting, size = [], 0
+        for records in self.each(kind):
+            waiting.append(records)
+            if (size := size + records.shape[1]) >= n_records:
+                yield np.hstack(waiting)
+                waiting, size = [], 0
+        if waiting:
+            yield np.hstack(waiting)
 
     def forward(self, kind: str) -> Iterator[Parcel]:
         for load in self._loads[kind]:
@@ -100,17 +119,3 @@ def deliver(parcels: DataFrame, answer: Callable[[Delivery], Iterable[Parcel]])
     return parcels.groupBy("shard").applyInArrow(
         lambda rows: as_table(answer(Delivery(rows))), PARCELS
     )
-
-
-def distinct_strings(*columns: pa.ChunkedArray) -> pa.Array:
-    dictionaries = [chunk.dictionary for column in columns for chunk in column.chunks]
-    return pc.unique(pa.chunked_array(dictionaries, pa.string()))
-
-
-def places_in(strings: pa.Array, column: pa.ChunkedArray) -> np.ndarray:
-    """Where each value of an unpacked column stands among some strings, or -1."""
-    dictionaries = pa.chunked_array([chunk.dictionary for chunk in column.chunks], pa.string())
-    places = pc.index_in(dictionaries, strings).fill_null(-1).to_numpy().astype(np.int64)
-    firsts = offsets_of([len(chunk.dictionary) for chunk in column.chunks])
-    parts = [places[first:][chunk.indices.to_numpy()] for first, chunk in zip(firsts, column.chunks)]
-    return np.concatenate([places[:0], *parts])

@@ -7,33 +7,24 @@ that training lacks count as one further word.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from latewing.llm import seating
-from latewing.llm.arrays import find, gathered, owners, slices, split_words, utf8
+from latewing.llm.arrays import changes, find, slices
 from latewing.llm.corpus import whole_text
-from latewing.llm.parcels import (
-    PARCELS,
-    Delivery,
-    Parcel,
-    as_batches,
-    as_table,
-    deliver,
-    distinct_strings,
-    places_in,
-    scatter,
-)
+from latewing.llm.parcels import PARCELS, Delivery, Parcel, as_batches, as_table, deliver, scatter
 from latewing.llm.seating import Franchise, Prior
 from latewing.llm.shuffles import settle
+from latewing.llm.word_codes import END, WordCodes, WordIndex
 from latewing.session import ship_package
 from latewing.sources.storage import scratch_folder, scratch_scope
 from latewing.sources.tables import small_table
@@ -41,13 +32,10 @@ from latewing.sources.tables import small_table
 TEXT_BYTES_PER_CELL = 16 << 20
 MAX_GRID = 2_048
 
-# No word is empty. The end of a text also serves as the context of its first word.
-_END = ""
 _SLICE_BYTES = 12 << 20
+_TOKENS_PER_STEP = 1 << 17
 _PAIR_KINDS = ("single pairs", "repeated pairs")
-_DOCUMENT = ["doc_id", "variant"]
-_TALLIES = ["n_copies", "n_tokens", "n_known", "base_score", "score"]
-# Logarithms are rounded to multiples of this, so that their sums do not depend on the order.
+# Logarithms are summed as whole multiples of this, so that their order does not matter.
 _GRAIN = 2.0**-32
 
 
@@ -74,6 +62,7 @@ class PitmanYorModel:
     """The counts and seatings as parcels in the shared folder."""
 
     shards: DataFrame
+    codes: Broadcast
     summary: Summary
 
     def score(self, documents: DataFrame) -> DataFrame:
@@ -88,35 +77,30 @@ class PitmanYorModel:
         n_rows, n_ids, text_bytes = texts.agg(
             F.count("*"), F.count_distinct("doc_id"), F.sum(F.octet_length("text") + 1)
         ).first()
-        # Unique ids identify the rows alone, and a constant takes no room in the parcels.
-        variant = F.lit(0).cast("long") if n_ids == n_rows else F.xxhash64("text")
-        lanes = self._lanes(text_bytes or 0)
-        tokens = texts.withColumn("variant", variant).withColumn("draw", F.hash(*_DOCUMENT))
-        tokens = tokens.mapInArrow(partial(_send_tokens, self.summary.franchise, lanes), PARCELS)
+        # A variant tells rows with one id apart, and is odd for a null id. Zeros take no room.
+        variant = F.shiftleft(F.xxhash64("text"), 1) + F.isnull("doc_id").cast("long")
+        named = texts.select(
+            "text",
+            F.zeroifnull("doc_id").alias("id"),
+            (F.lit(0) if n_ids == n_rows else variant).alias("variant"),
+        ).withColumn("draw", F.hash("id", "variant"))
+        summary, lanes = self.summary, self._lanes(text_bytes or 0)
+        tokens = named.mapInArrow(partial(_send_tokens, summary.franchise, self.codes, lanes), PARCELS)
 
         is_word = F.col("kind").startswith("word")
-        questions = deliver(tokens, partial(_ask_for_words, self.summary.franchise))
-        answers = deliver(questions.union(self.shards.where(is_word)), partial(_answer, self.summary))
+        questions = deliver(tokens, partial(_ask_for_words, summary.franchise))
+        answers = deliver(questions.union(self.shards.where(is_word)), partial(_answer, summary))
         knowledge = answers.union(_in_every_lane(self.shards.where(~is_word), lanes))
-        score_cell = partial(_score_cell, self.summary)
-        tallies = (
-            tokens.groupBy("shard")
-            .cogroup(knowledge.groupBy("shard"))
-            .applyInArrow(lambda asked, known: score_cell(asked, known), PARCELS)
-        )
-        sums = tallies.groupBy("shard").applyInArrow(
-            lambda rows: _tallied(Delivery(rows)["tallies"]),
-            "doc_id long, variant long, "
-            "n_copies long, n_tokens long, n_known long, base_score double, score double",
-        )
-        return sums.selectExpr(
-            "explode(array_repeat(doc_id, int(n_copies))) AS doc_id",
-            "n_tokens DIV n_copies AS n_tokens",
-            "n_known DIV n_copies AS n_known",
-            "base_score / n_copies AS base_score",
-            "score / n_copies AS score",
-            "pow(10, -score / n_tokens) AS perplexity",
+
+        def score_cell(asked: pa.Table, known: pa.Table) -> pa.Table:
+            return as_table(_score_cell(summary, Delivery(asked), Delivery(known)))
+
+        cells = tokens.groupBy("shard").cogroup(knowledge.groupBy("shard"))
+        tallies = cells.applyInArrow(score_cell, PARCELS).groupBy("shard")
+        scores = tallies.applyInArrow(
+            _per_document, "doc_id long, n_tokens long, n_known long, base_score double, score double"
         )
+        return scores.withColumn("perplexity", F.pow(10, -F.col("score") / F.col("n_tokens")))
 
     def _lanes(self, text_bytes: int) -> np.ndarray:
         """Among how many tasks each cell's tokens are divided, judging by those of training."""
@@ -150,8 +134,9 @@ def fit_pitman_yor(
     text_bytes = texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0
     grid = min(max(math.ceil((text_bytes / TEXT_BYTES_PER_CELL) ** 0.5), min_grid), MAX_GRID)
     franchise, folder = Franchise(contexts, parent, grid, seed), scratch_folder(spark)
+    codes = spark.sparkContext.broadcast(WordCodes.learn(texts, text_bytes))
     with scratch_scope():
-        counts = texts.mapInArrow(partial(_count_pairs, franchise), PARCELS)
+        counts = texts.mapInArrow(partial(_count_pairs, franchise, codes), PARCELS)
         cells = settle(deliver(counts, partial(seating.open_cell, franchise)))
         words = settle(deliver(_of_kind(cells, "word totals"), seating.open_words))
         repeated = settle(_of_kind(cells, "repeated pairs"))
@@ -173,7 +158,7 @@ def fit_pitman_yor(
         shards = reduce(DataFrame.union, [_of_kind(cells, *_PAIR_KINDS), words, *kept])
         shards.write.mode("append").parquet(folder)
     summary = Summary(franchise, int(n_tokens), int(n_words), samples)
-    return PitmanYorModel(spark.read.schema(PARCELS).parquet(folder), summary)
+    return PitmanYorModel(spark.read.schema(PARCELS).parquet(folder), codes, summary)
 
 
 def _of_kind(parcels: DataFrame, *kinds: str) -> DataFrame:
@@ -193,130 +178,126 @@ def _in_every_lane(cells: DataFrame, lanes: np.ndarray) -> DataFrame:
     return cells.join(F.broadcast(widths), "shard").withColumn("shard", copies).drop("n_lanes")
 
 
-def _tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct tokens; each token's context and word as places among them; the texts' offsets."""
-    data, offsets = utf8(pc.ascii_lower(texts))
-    words, starts = split_words(data, offsets)
-    words, first_words = words.dictionary_encode(), np.searchsorted(starts, offsets)
-    word = np.insert(words.indices.to_numpy() + 1, first_words[1:], 0)
-    distinct = pa.concat_arrays([pa.array([_END], words.dictionary.type), words.dictionary])
-    return distinct, np.roll(word, 1), word, first_words + np.arange(len(offsets))
-
-
 def _count_pairs(
-    franchise: Franchise, batches: Iterator[pa.RecordBatch]
+    franchise: Franchise, codes: Broadcast, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows in slices(batch["text"], _SLICE_BYTES):
-            words, context, word, _ = _tokens(batch["text"][rows])
-            keys, counts = np.unique(np.int64(len(words)) * context + word, return_counts=True)
-            context, word = np.divmod(keys, len(words))
-            pairs = seating.pair_table(words, context, word, customers=counts)
-            yield from as_batches(scatter(franchise.cell_of(words, context, word), "counts", pairs))
+            words = codes.value.tokens(batch["text"][rows])[0]
+            index = WordIndex(words)
+            words = index.places(words)
+            keys, counts = np.unique(np.roll(words, 1) * len(index) + words, return_counts=True)
+            contexts = keys // max(len(index), 1)
+            pairs = index.codes[contexts], index.codes[keys - contexts * len(index)]
+            yield from as_batches(scatter(franchise.cell_of(*pairs), "counts", [*pairs, counts]))
 
 
 def _send_tokens(
-    franchise: Franchise, lanes: np.ndarray, batches: Iterator[pa.RecordBatch]
+    franchise: Franchise, codes: Broadcast, lanes: np.ndarray, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows in slices(batch["text"], _SLICE_BYTES):
-            words, context, word, offsets = _tokens(batch["text"][rows])
-            row, cell = owners(offsets).astype(np.int32), franchise.cell_of(words, context, word)
-            lane = batch["draw"][rows].to_numpy()[row] % lanes[cell]
-            owner = {n: pa.DictionaryArray.from_arrays(row, batch[n][rows]) for n in _DOCUMENT}
-            tokens = seating.pair_table(words, context, word, **owner)
-            yield from as_batches(scatter(cell + lane * len(lanes), "tokens", tokens))
+            words, lengths = codes.value.tokens(batch["text"][rows])
+            *document, draw = (column[rows].to_numpy().repeat(lengths) for column in batch.columns[1:])
+            contexts = np.roll(words, 1)
+            cell = franchise.cell_of(contexts, words)
+            shard = cell + draw % lanes.take(cell) * len(lanes)
+            yield from as_batches(scatter(shard, "tokens", [contexts, words, *document]))
 
 
 def _ask_for_words(franchise: Franchise, delivery: Delivery) -> Iterator[Parcel]:
-    tokens = pa.concat_tables(delivery.each("tokens", ["context", "word"]))
-    words = distinct_strings(*tokens.columns).sort()
-    asking = pa.table({"word": words, "asker": np.full(len(words), delivery.shard, np.int32)})
-    return scatter(franchise.shard_of(words), "questions", asking)
+    portions = delivery.in_portions("tokens", 4 * _TOKENS_PER_STEP)
+    words = WordIndex(np.concatenate([WordIndex(tokens[:2]).codes for tokens in portions])).codes
+    return scatter(franchise.shard_of(words), "questions", [words, np.full(len(words), delivery.shard)])
 
 
 def _answer(summary: Summary, delivery: Delivery) -> Iterator[Parcel]:
     """Tell each asker the counts and seatings of its words, as far as they are known."""
-    if "words" not in delivery or "questions" not in delivery:
-        return
-    facts, questions = delivery["words"].select(["word", "count", "followers"]), delivery["questions"]
-    for sample in summary.samples:
-        seated = delivery[f"word seating {sample.sweep}"]
-        for name in seated.column_names:
-            facts = facts.append_column(f"{name} {sample.sweep}", seated[name])
-    word = places_in(distinct_strings(facts["word"]), questions["word"])
-    known = word >= 0
-    yield from scatter(questions["asker"].to_numpy()[known], "facts", facts.take(word[known]))
+    seatings = [delivery.all(f"word seating {sample.sweep}", 3) for sample in summary.samples]
+    facts = np.vstack([delivery.all("words", 5)[:3], *seatings])
+    wanted, asker = delivery.all("questions", 2)
+    word = WordIndex(facts[0]).places(wanted)
+    return scatter(asker[word >= 0], "facts", facts.take(word[word >= 0], axis=1))
 
 
 class _Cell:
-    """What a model knows of one cell's pairs and of the words asked for. Place -1 is all zeros."""
-
-    def __init__(self, summary: Summary, known: pa.Table):
-        self._summary = summary
-        self._words, self._keys = pa.array([], pa.string()), np.zeros(0, np.int64)
-        self._facts: dict[str, np.ndarray] = {}
-        if not len(known) or "facts" not in (delivery := Delivery(known)):
-            return
-        facts = delivery["facts"]
-        self._words = distinct_strings(facts["word"])
-        self._facts = {name: np.r_[facts[name].to_numpy(), 0] for name in facts.column_names[1:]}
-        if _PAIR_KINDS[0] not in delivery:
-            return
-        single, repeated = (delivery[kind] for kind in _PAIR_KINDS)
-        pairs = pa.concat_tables([single, repeated])
-        context, word, keys = self._places(pairs)
+    """What a model knows of one cell's pairs and of the words asked for.
+
+    Every table has a last entry for what is unknown, where the place -1 leads.
+    """
+
+    def __init__(self, summary: Summary, known: Delivery):
+        below, above = summary.franchise.contexts, summary.franchise.parent
+        sweeps, all_customers, all_tables = (np.c_[list(own)] for own in zip(*summary.samples))
+        facts = known.all("facts", 3 + 3 * len(sweeps))
+        self._index = WordIndex(facts[0])
+        facts = np.pad(facts.take(np.argsort(facts[0]), axis=1), [(0, 0), (0, 1)])
+        (_, counts, followers), own_tables = facts[:3], facts[3::3]
+        self._is_known = counts > 0
+        self._base = _in_grains((counts + 0.5) / (summary.n_tokens + 0.5 * (summary.n_words + 1)))
+
+        from_uniform = above.for_new_tables(all_tables) / (summary.n_words + 1)
+        in_parent = facts[4::3] - above.discount * facts[5::3] + from_uniform
+        self._in_parent = (in_parent / (above.strength + all_customers)).T.copy()
+        self._to_parent = (below.for_new_tables(own_tables) / len(sweeps)).T.copy()
+        self._all_weight = below.strength + followers
+
+        single, repeated = (known.all(kind, 3) for kind in _PAIR_KINDS)
+        tables = np.mean([known.all(f"pair seating {sweep}", 1)[0] for (sweep,) in sweeps], axis=0)
+        weights = np.r_[single[2] - below.discount, repeated[2] - below.discount * tables]
+        context, word, keys = self._places(*np.hstack([single[:2], repeated[:2]]))
         order = np.flatnonzero((context >= 0) & (word >= 0))
-        order = order[np.argsort(keys[order])]
-        self._keys = keys[order]
-        self._facts["pair customers"] = np.r_[pairs["customers"].to_numpy()[order], 0]
-        for sweep, *_ in summary.samples:
-            tables = np.r_[np.ones(len(single)), delivery[f"pair seating {sweep}"]["tables"]]
-            self._facts[f"pair tables {sweep}"] = np.r_[tables[order], 0]
-
-    def tallies(self, tokens: pa.Table) -> pa.Table:
-        summary, franchise = self._summary, self._summary.franchise
-        context, word, keys = self._places(tokens)
-        order, pair = np.argsort(keys), np.empty(len(keys), np.intp)
-        pair[order] = find(self._keys, keys[order])
-        count, followers = self._fact("count", word), self._fact("followers", context)
-        customers, chance = self._fact("pair customers", pair), 0.0
-        for sweep, *totals in summary.samples:
-            in_parent = self._fact(f"customers {sweep}", word), self._fact(f"tables {sweep}", word)
-            chance += franchise.contexts.predictive(
-                customers,
-                self._fact(f"pair tables {sweep}", pair),
-                followers,
-                self._fact(f"own_tables {sweep}", context),
-                franchise.parent.predictive(*in_parent, *totals, 1 / (summary.n_words + 1)),
-            )
-        base = (count + 0.5) / (summary.n_tokens + 0.5 * (summary.n_words + 1))
-        logs = np.round(np.log10([base, chance / len(summary.samples)]) / _GRAIN) * _GRAIN
-        is_end = places_in(pa.array([_END]), tokens["word"]) == 0
-        columns = [*np.int64([is_end, np.ones_like(is_end), count > 0]), *logs]
-        return _tallied(pa.table([*tokens.select(_DOCUMENT).columns, *columns], _DOCUMENT + _TALLIES))
-
-    def _places(self, pairs: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        context, word = (places_in(self._words, pairs[name]) for name in ("context", "word"))
-        return context, word, context * (len(self._words) + 1) + word
-
-    def _fact(self, name: str, places: np.ndarray) -> np.ndarray:
-        return self._facts[name][places] if name in self._facts else np.zeros(len(places))
-
-
-def _score_cell(summary: Summary, asked: pa.Table, known: pa.Table) -> pa.Table:
+        order = order[np.argsort(keys[order], kind="stable")]
+        self._keys, self._own_weight = keys[order], np.r_[weights[order], 0]
+
+    def tallies(self, tokens: np.ndarray) -> np.ndarray:
+        """Per id and variant: its ends, tokens and known tokens, and both scores in grains."""
+        context, word, keys = self._places(*tokens[:2])
+        order, weight = np.argsort(keys), np.empty(len(keys))
+        weight[order] = self._own_weight.take(find(self._keys, keys[order]))
+        per_sample = self._to_parent.take(context, axis=0), self._in_parent.take(word, axis=0)
+        weight += np.einsum("ij,ij->i", *per_sample)
+        score = _in_grains(weight / self._all_weight.take(context))
+        figures = [tokens[1] == END, np.ones_like(word), self._is_known[word], self._base[word], score]
+        return _tallied(tokens[2:], figures)
+
+    def _places(self, contexts: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, ...]:
+        context, word = self._index.places(contexts), self._index.places(words)
+        return context, word, context * (len(self._index) + 1) + word
+
+
+def _score_cell(summary: Summary, asked: Delivery, known: Delivery) -> Iterator[Parcel]:
     """Sum a cell's tokens by document, and send the sums to the document's shard."""
-    parcels = []
-    if len(asked):
-        cell, n_shards = _Cell(summary, known), summary.franchise.grid**2
-        batches = (b for tokens in Delivery(asked).each("tokens") for b in tokens.to_batches())
-        tallies = pa.concat_tables(cell.tallies(pa.table(b)) for b in gathered(batches, 8 << 20))
-        ids, variants = (tallies[name].fill_null(0).to_numpy().view(np.uint64) for name in _DOCUMENT)
-        shards = ((ids ^ variants) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(40)) % n_shards
-        parcels = scatter(shards.astype(np.int32), "tallies", tallies)
-    return as_table(parcels)
-
-
-def _tallied(rows: pa.Table) -> pa.Table:
-    sums = rows.group_by(_DOCUMENT, use_threads=False).aggregate([(n, "sum") for n in _TALLIES])
-    return sums.rename_columns(_DOCUMENT + _TALLIES)
+    if "tokens" in asked:
+        portions = asked.in_portions("tokens", _TOKENS_PER_STEP)
+        tallies = np.hstack(list(map(_Cell(summary, known).tallies, portions)))
+        mixed = (tallies[0] ^ tallies[1]) * 0x1E3779B97F4A7C15 >> 32
+        yield from scatter(summary.franchise.shard_of(mixed), "tallies", tallies)
+
+
+def _per_document(parcels: pa.Table) -> pa.Table:
+    """Equal rows have been tallied together, and their number is that of their ends."""
+    tallies = Delivery(parcels).all("tallies", 7)
+    tallies = tallies.take(np.lexsort(tallies[:2]), axis=1)
+    tallies = _tallied(tallies[:2], tallies[2:])
+    ids, variants, n_copies, *sums = tallies.repeat(tallies[2], axis=1)
+    n_tokens, n_known, base_score, score = (total // n_copies for total in sums)
+    return pa.table(
+        {
+            "doc_id": pa.array(ids, mask=variants % 2 == 1),
+            "n_tokens": n_tokens,
+            "n_known": n_known,
+            "base_score": base_score * _GRAIN,
+            "score": score * _GRAIN,
+        }
+    )
+
+
+def _tallied(documents: np.ndarray, figures: Iterable[np.ndarray]) -> np.ndarray:
+    firsts = np.flatnonzero(changes(*documents))
+    sums = [np.add.reduceat(values, firsts, dtype=np.int64) for values in figures]
+    return np.vstack([documents[:, firsts], *sums])
+
+
+def _in_grains(chances: np.ndarray) -> np.ndarray:
+    return np.rint(np.log10(chances) / _GRAIN).astype(np.int64)

@@ -23,7 +23,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 from xxhash import xxh3_128_digest
 
-from latewing.llm.arrays import owners, slices, split_words, string_hashes, unit_offsets, utf8
+from latewing.llm.arrays import (
+    changes,
+    owners,
+    slices,
+    split_words,
+    string_hashes,
+    unit_offsets,
+    utf8,
+)
 from latewing.llm.corpus import LINE_BREAKS, WORD, document_key, whole_text
 from latewing.llm.shuffles import settle
 from latewing.session import ship_package
@@ -119,8 +127,8 @@ def _numbered_units(
             rank = _dense_ranks(keys)
             order = np.lexsort((first, rank[row], digests[:, 1], digests[:, 0]))
             row, first, n_words, digests = (a[order] for a in (row, first, n_words, digests))
-            new_digest = _changes(*digests.T)
-            number = np.cumsum(new_digest | _changes(rank[row], first))
+            new_digest = changes(*digests.T)
+            number = np.cumsum(new_digest | changes(rank[row], first))
             n_earlier = number - np.maximum.accumulate(number * new_digest)
             small = partial(np.asarray, dtype=np.int32)
             yield pa.record_batch(
@@ -134,13 +142,6 @@ def _dense_ranks(keys: pa.RecordBatch) -> np.ndarray:
     return np.unique(matrix, axis=0, return_inverse=True)[1]
 
 
-def _changes(*columns: np.ndarray) -> np.ndarray:
-    """Marks the first row and those that differ from the row before."""
-    changed = np.ones(len(columns[0]), bool)
-    changed[1:] = np.any([column[1:] != column[:-1] for column in columns], axis=0)
-    return changed
-
-
 def _units(texts: pa.Array, rules: RepeatRules) -> tuple[np.ndarray, ...]:
     """Each unit's row, first word within the text, number of words and digest."""
     data, offsets = utf8(texts)
@@ -171,7 +172,7 @@ def _stretch_starts(hashes: np.ndarray, row_of_word: np.ndarray, passage_words:
     passages = np.flatnonzero(row_of_word[: 1 - passage_words] == row_of_word[passage_words - 1 :])
     smallest = sliding_window_view(pairs.astype(np.uint32), STRETCH_SPACING).argmin(axis=1)
     selected = passages + smallest[passages]
-    return selected[_changes(selected)]
+    return selected[changes(selected)]
 
 
 def _cut_out(text: str, units: list[list[int]], min_words: int) -> dict | None:

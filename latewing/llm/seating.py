@@ -10,8 +10,18 @@ a gamma-distributed rate per restaurant, and the parent's distribution itself. G
 dishes can be reseated at once. A sweep so has two steps, each of which is a shuffle of parcels:
 ``reseat_cell`` draws the tables of word pairs, and ``reseat_parent`` the rest, word by word.
 
-Words are hashed into ``grid`` groups, and a pair lies in the cell of its two words' groups, so the
-pairs of even the commonest word are spread over a whole row and column of cells.
+Words are dealt into ``grid`` groups, and a pair lies in the cell of its two words' groups, so the
+pairs of even the commonest word are spread over a whole row and column of cells. A model keeps:
+
+================================  ==============================================================
+``single pairs``                  context, word and customers (1) of a cell's pairs seen once
+``repeated pairs``                the same of its other pairs
+``pair seating <sweep>``          the tables of those
+``words``                         a shard's words; their counts as a word and as a context; and
+                                  the tables of single pairs with them as a word and as a context
+``word seating <sweep>``          the tables in each word's restaurant; its customers and its
+                                  tables in the parent
+================================  ==============================================================
 """
 
 from collections.abc import Iterator
@@ -19,10 +29,9 @@ from dataclasses import dataclass
 from functools import cache
 
 import numpy as np
-import pyarrow as pa
 
-from latewing.llm.arrays import string_hashes
-from latewing.llm.parcels import Delivery, Parcel, distinct_strings, parcel, places_in, scatter
+from latewing.llm.parcels import Delivery, Parcel, parcel, scatter
+from latewing.llm.word_codes import WordIndex
 
 EXACT_CUSTOMERS = 512
 
@@ -38,13 +47,12 @@ class Prior:
         if not (0 < self.discount < 1 and self.strength > 0):
             raise ValueError("The discount must lie between 0 and 1, and the strength above 0")
 
-    def predictive(self, customers, tables, all_customers, all_tables, parent) -> np.ndarray:
-        """The probability that a restaurant's next customer orders a dish."""
-        from_parent = (self.strength + self.discount * all_tables) * parent
-        return (customers - self.discount * tables + from_parent) / (self.strength + all_customers)
+    def for_new_tables(self, all_tables: np.ndarray | float) -> np.ndarray:
+        """The weight with which a restaurant's next customer asks its parent for a dish."""
+        return self.strength + self.discount * all_tables
 
     def draw_rate(self, all_tables: np.ndarray | float, random: np.random.Generator) -> np.ndarray:
-        return self.discount * random.gamma(self.strength / self.discount + all_tables)
+        return self.discount * random.gamma(self.for_new_tables(all_tables) / self.discount)
 
 
 @dataclass(frozen=True)
@@ -56,12 +64,13 @@ class Franchise:
     grid: int
     seed: int
 
-    def shard_of(self, words: pa.Array) -> np.ndarray:
-        return (string_hashes(words) % np.uint64(self.grid**2)).astype(np.int32)
+    def shard_of(self, words: np.ndarray) -> np.ndarray:
+        return words % self.grid**2
 
-    def cell_of(self, words: pa.Array, context: np.ndarray, word: np.ndarray) -> np.ndarray:
-        group = self.shard_of(words) % self.grid
-        return group[context] * self.grid + group[word]
+    def cell_of(self, contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
+        # NumPy divides by a constant many times faster than it takes a remainder.
+        rows, columns = (codes - codes // self.grid * self.grid for codes in (contexts, words))
+        return rows * self.grid + columns
 
 
 def draw_tables(
@@ -74,13 +83,17 @@ def draw_tables(
     variance; there a table more or less hardly changes a probability.
     """
     tables, rates = np.minimum(customers, 1), np.maximum(rates, 1e-300)
+    dishes = np.flatnonzero(customers > 1)
     for width in 2 ** np.arange(1, EXACT_CUSTOMERS.bit_length()):
-        dishes = np.flatnonzero((customers > width // 2) & (customers <= width))
-        weights = _log_stirling(discount)[customers[dishes], 1 : width + 1]
-        weights += np.log(rates[dishes, None]) * np.arange(width)
-        weights = np.exp(weights - weights.max(axis=1, keepdims=True)).cumsum(axis=1)
-        tables[dishes] += (weights < weights[:, -1:] * random.random((len(dishes), 1))).sum(axis=1)
-    dishes = np.flatnonzero(customers > EXACT_CUSTOMERS)
+        fits = customers[dishes] <= width
+        own, dishes = dishes[fits], dishes[~fits]
+        weights = _log_stirling(discount)[: width + 1, 1 : width + 1].T[:, customers[own]].copy()
+        weights += np.arange(width)[:, None] * np.log(rates[own])
+        weights -= weights.max(axis=0)
+        weights = np.exp(np.maximum(weights, -50)).cumsum(axis=0)
+        tables[own] += (weights < weights[-1] * random.random(len(own))).sum(axis=0)
+    if not len(dishes):
+        return tables
     mean, variance = _table_moments(customers[dishes], rates[dishes], discount)
     trials = np.maximum(np.rint(mean / np.clip(1 - variance / mean, 1e-6, 1)), np.ceil(mean))
     tables[dishes] += random.binomial(trials.astype(np.int64), mean / trials)
@@ -117,60 +130,47 @@ def _table_moments(customers: np.ndarray, rates: np.ndarray, discount: float) ->
 
 def open_cell(franchise: Franchise, delivery: Delivery) -> Iterator[Parcel]:
     """Add up a cell's pair counts. A pair seen once always has one table, and is never sampled."""
-    counted = delivery["counts"]
-    words = distinct_strings(counted["context"], counted["word"]).sort()
-    keys = places_in(words, counted["context"]) * len(words) + places_in(words, counted["word"])
-    keys, key = np.unique(keys, return_inverse=True)
-    customers = np.bincount(key, counted["customers"].to_numpy()).astype(np.int64)
-    (context, word), once = np.divmod(keys, len(words)), customers == 1
-    pairs = pair_table(words, context, word, customers=customers)
-    yield parcel(delivery.shard, "single pairs", pairs.filter(once), sums=[customers.sum()])
-    yield parcel(delivery.shard, "repeated pairs", pairs.filter(~once))
-
-    totals = {
-        "word": words,
-        "count": _sum_by(word, customers, words),
-        "followers": _sum_by(context, customers, words),
-        "own_tables": _sum_by(context, once, words),
-        "dish_tables": _sum_by(word, once, words),
-    }
-    yield from scatter(franchise.shard_of(words), "word totals", pa.table(totals))
+    counted = delivery.all("counts", 3)
+    index = WordIndex(counted[:2])
+    keys = index.places(counted[0]) * len(index) + index.places(counted[1])
+    order = np.argsort(keys)
+    firsts = np.flatnonzero(np.diff(keys[order], prepend=-1))
+    customers = np.add.reduceat(counted[2][order], firsts)
+    (context, word), once = np.divmod(keys[order[firsts]], len(index)), customers == 1
+    pairs = np.stack([index.codes[context], index.codes[word], customers])
+    yield parcel(delivery.shard, "single pairs", pairs.compress(once, axis=1), [customers.sum()])
+    yield parcel(delivery.shard, "repeated pairs", pairs.compress(~once, axis=1))
+    totals = [index.sums(side, values) for values in (customers, once) for side in (word, context)]
+    yield from scatter(franchise.shard_of(index.codes), "word totals", [index.codes, *totals])
 
 
 def open_words(delivery: Delivery) -> Iterator[Parcel]:
     """Add up what the cells know of a shard's words."""
-    totals = delivery["word totals"]
-    words = distinct_strings(totals["word"]).sort()
-    word = places_in(words, totals["word"])
-    sums = {name: _sum_by(word, totals[name].to_numpy(), words) for name in totals.column_names[1:]}
-    summary = [sums["count"].sum(), len(words)]
-    yield parcel(delivery.shard, "words", pa.table({"word": words, **sums}), summary)
+    codes, *totals = delivery.all("word totals", 5)
+    index = WordIndex(codes)
+    word = index.places(codes)
+    totals = [index.sums(word, values) for values in totals]
+    yield parcel(delivery.shard, "words", [index.codes, *totals], [totals[0].sum(), len(index)])
 
 
 def reseat_cell(
     franchise: Franchise, sweep: int, parent_mass: float, delivery: Delivery
 ) -> Iterator[Parcel]:
     """Draw the tables of a cell's repeated pairs, and report them to their words' shards."""
-    pairs = delivery["repeated pairs"]
-    words = distinct_strings(pairs["context"], pairs["word"])
-    context, word = (places_in(words, pairs[name]) for name in ("context", "word"))
-    customers, discount = pairs["customers"].to_numpy(), franchise.contexts.discount
+    pairs, discount = delivery.all("repeated pairs", 3), franchise.contexts.discount
+    index = WordIndex(pairs[:2])
+    context, word, customers = index.places(pairs[0]), index.places(pairs[1]), pairs[2]
     if "weights" in delivery:
-        weights = delivery["weights"]
-        order = np.argsort(places_in(words, weights["word"]))
-        rate, mass = (np.float64(weights[name].to_numpy()[order]) for name in ("rate", "mass"))
+        codes, *weights = delivery.all("weights", 3)
+        rate, mass = (_from_field(field[np.argsort(codes)]) for field in weights)
         random = np.random.default_rng([franchise.seed, sweep, delivery.shard, 1])
         tables = draw_tables(customers, rate[context] * mass[word] / parent_mass, discount, random)
     else:
         tables = (customers**discount).astype(np.int64)
-    yield parcel(delivery.shard, f"pair seating {sweep}", pa.table({"tables": tables}))
-    report = {
-        "word": words,
-        "cell": np.full(len(words), delivery.shard, np.int32),
-        "own_tables": _sum_by(context, tables, words),
-        "dish_tables": _sum_by(word, tables, words),
-    }
-    yield from scatter(franchise.shard_of(words), "tables", pa.table(report))
+    yield parcel(delivery.shard, f"pair seating {sweep}", [tables])
+    sender = np.full(len(index), delivery.shard)
+    report = [index.codes, sender, index.sums(word, tables), index.sums(context, tables)]
+    yield from scatter(franchise.shard_of(index.codes), "tables", report)
 
 
 def reseat_parent(
@@ -182,37 +182,27 @@ def reseat_parent(
     also stands for the word's part of the mass that the parent keeps for new tables.
     """
     yield from delivery.forward(f"pair seating {sweep}")
-    if "words" not in delivery:
-        return
-    fixed = delivery["words"]
-    words = distinct_strings(fixed["word"])
-    own_tables, customers = (fixed[name].to_numpy() for name in ("own_tables", "dish_tables"))
-    if "tables" in delivery:
-        reports = delivery["tables"]
-        word = places_in(words, reports["word"])
-        own_tables = own_tables + _sum_by(word, reports["own_tables"].to_numpy(), words)
-        customers = customers + _sum_by(word, reports["dish_tables"].to_numpy(), words)
+    words, _, _, customers, own_tables = delivery.all("words", 5)
+    reported, sender, more_customers, more_tables = delivery.all("tables", 4)
+    index = WordIndex(words)
+    word = index.places(reported)
+    customers += index.sums(word, more_customers)
+    own_tables += index.sums(word, more_tables)
 
     random = np.random.default_rng([franchise.seed, sweep, delivery.shard, 2])
     discount = franchise.parent.discount
     tables = draw_tables(customers, np.full(len(words), base_rate), discount, random)
     mass = random.gamma(customers - discount * tables + base_rate)
     rate = franchise.contexts.draw_rate(own_tables, random)
-    seating = pa.table({"own_tables": own_tables, "customers": customers, "tables": tables})
     sums = [customers.sum(), tables.sum(), mass.sum()]
-    yield parcel(delivery.shard, f"word seating {sweep}", seating, sums)
-    if "tables" in delivery:
-        weights = {"rate": np.float32(rate[word]), "mass": np.float32(mass[word])}
-        answers = pa.table({"word": words.take(word), **weights})
-        yield from scatter(reports["cell"].to_numpy(), "weights", answers)
+    yield parcel(delivery.shard, f"word seating {sweep}", [own_tables, customers, tables], sums)
+    yield from scatter(sender, "weights", [reported, _as_field(rate[word]), _as_field(mass[word])])
 
 
-def pair_table(words: pa.Array, context: np.ndarray, word: np.ndarray, **more) -> pa.Table:
-    """Pairs, given as places among ``words``, as records with any further columns."""
-    places = {"context": context, "word": word}
-    coded = {name: pa.DictionaryArray.from_arrays(at, words) for name, at in places.items()}
-    return pa.table(coded | more)
+def _as_field(weights: np.ndarray) -> np.ndarray:
+    """Positive numbers in the 24 bits that parcels carry best, which leaves five digits."""
+    return weights.astype(np.float32).view(np.int32) >> 7
 
 
-def _sum_by(places: np.ndarray, values: np.ndarray, words: pa.Array) -> np.ndarray:
-    return np.bincount(places, values, len(words)).astype(np.int64)
+def _from_field(field: np.ndarray) -> np.ndarray:
+    return (field.astype(np.int32) << 7 | 64).view(np.float32).astype(np.float64)
