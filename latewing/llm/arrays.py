@@ -106,7 +106,10 @@ def find(ordered: np.ndarray, wanted: np.ndarray) -> np.ndarray:
 def slices(texts: pa.Array, n_bytes: int) -> Iterator[slice]:
     """Divide a column into stretches of about ``n_bytes``, to bound memory. No text is cut."""
     firsts = np.unique(utf8(texts)[1][:-1] // n_bytes, return_index=True)[1]
-    return (slice(*bounds) for bounds in pairwise([0, *firsts[1:].tolist(), len(texts)]))
+    for bounds in pairwise([0, *firsts[1:].tolist(), len(texts)]):
+        yield slice(*bounds)
+    # Workers outlive their tasks, and Arrow would keep the most memory that each ever needed.
+    pa.default_memory_pool().release_unused()
 
 
 def by_slices(function: Callable[[pa.Array], pa.Array], texts: pa.Array, n_bytes: int) -> pa.Array:

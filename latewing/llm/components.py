@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from latewing.llm.arrays import gathered
-from latewing.llm.shuffles import settle, spread_join
-from latewing.session import ship_package
+from latewing.llm.shuffles import prepare_tasks, settle, spread_join
 
 LINKS = "node long, root long"
 
@@ -36,7 +35,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     links move up to the parents of their ends (Liu and Tarjan, 2019), so even a long chain takes
     few steps. Tasks also contract the links that they happen to hold.
     """
-    ship_package(links.sparkSession)
+    prepare_tasks(links.sparkSession)
     while True:
         links = settle(_ordered(links).distinct().mapInArrow(_contract, LINKS).distinct())
         if _are_stars(links):

@@ -51,11 +51,8 @@ def document_key() -> Column:
 
     It is never null, so it can be joined on. Only rows with equal id and text share a key.
     """
-    return F.struct(
-        F.isnull("doc_id").alias("unnamed"),
-        F.coalesce(F.col("doc_id").cast("long"), F.lit(0)).alias("id"),
-        F.xxhash64("text").alias("text_hash"),
-    )
+    key = F.struct(F.isnull("doc_id"), F.zeroifnull("doc_id"), F.xxhash64("text"))
+    return key.cast("struct<unnamed: boolean, id: bigint, text_hash: bigint>")
 
 
 def id_of(key: Column) -> Column:

@@ -19,9 +19,8 @@ from pyspark.sql import functions as F
 from latewing.llm.arrays import as_lists, by_slices, flat, slices
 from latewing.llm.corpus import stable_draw, whole_text
 from latewing.llm.kneser_ney import ALPHABET_SIZE, Level, character_ngrams, estimate, surprisals
-from latewing.llm.shuffles import settle
+from latewing.llm.shuffles import prepare_tasks, settle
 from latewing.llm.softmax import best_temperature, softmax
-from latewing.session import ship_package
 from latewing.sources.storage import scratch_scope
 from latewing.sources.tables import small_table
 
@@ -29,7 +28,7 @@ UNDETERMINED = "und"
 MAX_LANGUAGES = 2_000
 MAX_NGRAMS = 8_000_000
 
-_SLICE_BYTES = 2 << 20
+_SLICE_BYTES = 1_600_000
 _CALIBRATION_SHARE = 0.2
 _MIN_CALIBRATION_TEXTS = 20
 # Beyond about so many characters, texts vary more by their content than by chance.
@@ -92,7 +91,7 @@ class LanguageIdentifier:
 
     def _shared(self, spark: SparkSession) -> Broadcast:
         """The models for the executors; ``MAX_NGRAMS`` bounds their size."""
-        ship_package(spark)
+        prepare_tasks(spark)
         return spark.sparkContext.broadcast(self)
 
 
@@ -110,7 +109,7 @@ def fit_language_identifier(
     sets the limit so that at most ``false_rejections`` of such texts would be rejected. With under
     20 texts left for that, only those in an unknown script are.
     """
-    ship_package(documents.sparkSession)
+    prepare_tasks(documents.sparkSession)
     with scratch_scope():
         sample = settle(_sample(documents, sample_chars, seed))
         counts = settle(

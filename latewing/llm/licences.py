@@ -21,8 +21,8 @@ from pyspark.sql.pandas.types import from_arrow_type
 from latewing.llm import arrays
 from latewing.llm.corpus import LINE_BREAKS, stable_draw, whole_text
 from latewing.llm.licence_texts import CLAUSES, FRAMES, LOOKALIKES, NAMES, OTHER_NAMES, VERSIONS
+from latewing.llm.shuffles import prepare_tasks
 from latewing.llm.softmax import best_temperature, descend, softmax
-from latewing.session import ship_package
 
 UNKNOWN = "unknown"
 MIN_TEMPLATE_SHARE = 0.8
@@ -156,7 +156,7 @@ def scan_licences(
     the closest template's word pairs that it holds, and whether that has ``confirmed`` it.
     ``licences`` are the confirmed families in order. Null and empty texts get empty lists.
     """
-    ship_package(documents.sparkSession)
+    prepare_tasks(documents.sparkSession)
     of_slice = partial(classifier.findings, line_breaks=LINE_BREAKS[unit])
 
     @F.arrow_udf(from_arrow_type(pa.list_(_FINDING)))

@@ -24,8 +24,7 @@ from pyspark.sql import functions as F
 from latewing.llm.arrays import as_lists, offsets_of
 from latewing.llm.corpus import stable_draw
 from latewing.llm.routing import Router, fit_router
-from latewing.llm.shuffles import settle
-from latewing.session import ship_package
+from latewing.llm.shuffles import prepare_tasks, settle
 from latewing.sources.tables import small_table
 
 TILE_ROWS = 16_384
@@ -52,7 +51,7 @@ class PartitionIndex:
         There are about half as many parts as the root of the number of rows, as far as the sample
         gives each 64 vectors to learn from.
         """
-        ship_package(embeddings.sparkSession)
+        prepare_tasks(embeddings.sparkSession)
         usable = settle(_usable(embeddings))
         lengths = usable.groupBy(F.size("embedding").alias("length")).count()
         dimension, n_rows = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)

@@ -29,13 +29,13 @@ from latewing.llm.piece_lattice import (
     likeliest_path,
     merge_path,
 )
+from latewing.llm.shuffles import prepare_tasks
 from latewing.llm.wordwise import SLICE_BYTES, WordwiseEncoder
-from latewing.session import ship_package
 
 _Piece = ModelProto.SentencePiece
 _SPACE_MARK = "▁"
 _UNKNOWN_PENALTY = 10.0
-_LATTICE_BYTES = 384 << 10
+_LATTICE_BYTES = 256 << 10
 
 
 def encode_documents(documents: DataFrame, model_file: str) -> DataFrame:
@@ -166,7 +166,7 @@ def _check_supported(model: ModelProto, texts: list[str]) -> None:
 
 
 def _shared_codec(spark: SparkSession, model_file: str) -> Broadcast:
-    ship_package(spark)
+    prepare_tasks(spark)
     return spark.sparkContext.broadcast(PieceCodec(Path(model_file).read_bytes()))
 
 

@@ -19,13 +19,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from latewing.llm import seating
-from latewing.llm.arrays import changes, find, slices
+from latewing.llm.arrays import changes, find, gathered, slices
 from latewing.llm.corpus import whole_text
 from latewing.llm.parcels import PARCELS, Delivery, Parcel, as_batches, as_table, deliver, scatter
 from latewing.llm.seating import Franchise, Prior
-from latewing.llm.shuffles import settle
+from latewing.llm.shuffles import prepare_tasks, settle
 from latewing.llm.word_codes import END, WordCodes, WordIndex
-from latewing.session import ship_package
 from latewing.sources.storage import scratch_folder, scratch_scope
 from latewing.sources.tables import small_table
 
@@ -129,7 +128,7 @@ def fit_pitman_yor(
     if burn_in < 1 or n_samples < 1:
         raise ValueError("At least one sweep must precede the samples, and one be kept")
     spark = documents.sparkSession
-    ship_package(spark)
+    prepare_tasks(spark)
     texts = documents.select(whole_text().alias("text"))
     text_bytes = texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0
     grid = min(max(math.ceil((text_bytes / TEXT_BYTES_PER_CELL) ** 0.5), min_grid), MAX_GRID)
@@ -181,7 +180,7 @@ def _in_every_lane(cells: DataFrame, lanes: np.ndarray) -> DataFrame:
 def _count_pairs(
     franchise: Franchise, codes: Broadcast, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in gathered(batches, _SLICE_BYTES * 3 // 4):
         for rows in slices(batch["text"], _SLICE_BYTES):
             words = codes.value.tokens(batch["text"][rows])[0]
             index = WordIndex(words)
@@ -195,7 +194,7 @@ def _count_pairs(
 def _send_tokens(
     franchise: Franchise, codes: Broadcast, lanes: np.ndarray, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in gathered(batches, _SLICE_BYTES * 3 // 4):
         for rows in slices(batch["text"], _SLICE_BYTES):
             words, lengths = codes.value.tokens(batch["text"][rows])
             *document, draw = (column[rows].to_numpy().repeat(lengths) for column in batch.columns[1:])

@@ -33,8 +33,7 @@ from latewing.llm.arrays import (
     utf8,
 )
 from latewing.llm.corpus import LINE_BREAKS, WORD, document_key, whole_text
-from latewing.llm.shuffles import settle
-from latewing.session import ship_package
+from latewing.llm.shuffles import prepare_tasks, settle
 
 # A stretch starts at least once in so many words.
 STRETCH_SPACING = 12
@@ -75,7 +74,7 @@ def remove_repeats(
     smallest id; null ids rank last. Rows equal in id and text are one document and fare alike.
     Null, empty and blank texts stay as they are, and a text of nothing but repeats becomes empty.
     """
-    ship_package(documents.sparkSession)
+    prepare_tasks(documents.sparkSession)
     repeats = settle(_repeated_units(documents, rules))
 
     @F.arrow_udf(from_arrow_type(_CUT))

@@ -1,20 +1,32 @@
-"""Keeping shuffles even, and their files short-lived."""
+"""Keeping tasks small, shuffles even, and their files short-lived."""
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from latewing.operators.partitioning import shuffle_partitions
-from latewing.session import configured
+from latewing.session import configured, ship_package
 from latewing.sources.storage import materialize
 from latewing.sources.tables import small_table
 
 MIN_ROWS_PER_SALT = 100
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _CLEAN_UP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
+def prepare_tasks(spark: SparkSession) -> None:
+    """Send the code to the executors, and keep the Arrow batches that reach it small.
+
+    Spark's default lets a batch of documents grow to 64 MB, which the JVM and Python each hold
+    several times over, outside the heap. A session that has chosen a limit itself keeps it.
+    """
+    ship_package(spark)
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "3m")
+
+
 def settle(rows: DataFrame) -> DataFrame:
     """Write rows to a shared scratch table, and free the shuffle files that led to them at once."""
     with configured(rows.sparkSession, _CLEAN_UP):

@@ -19,8 +19,8 @@ from xxhash import xxh64_intdigest
 from latewing.llm.arrays import as_lists, by_slices, offsets_of, owners, ranges, split_words, utf8
 from latewing.llm.components import LINKS, connected_components, stars
 from latewing.llm.corpus import document_key, id_of, whole_text
-from latewing.llm.shuffles import settle, spread_join
-from latewing.session import ship_package
+from latewing.llm.shuffles import prepare_tasks, settle, spread_join
+from latewing.operators.partitioning import shuffle_partitions
 
 SHINGLE_WORDS = 4
 RADIUS = 4
@@ -99,7 +99,7 @@ def hamming_links(
     """
     if not 0 <= radius <= _MAX_RADIUS:
         raise ValueError(f"The radius must be between 0 and {_MAX_RADIUS}, not {radius}")
-    ship_package(fingerprints.sparkSession)
+    prepare_tasks(fingerprints.sparkSession)
 
     @F.arrow_udf("array<long>")
     def finer_masks(masks: pa.Array) -> pa.Array:
@@ -139,10 +139,12 @@ def _marked(entries: DataFrame, crowded: DataFrame, bucket: list[str]) -> DataFr
 
 def _with_leaders(documents: DataFrame, shingle_words: int, radius: int) -> DataFrame:
     """Each row's ``key`` and ``fingerprint``, and as ``leader`` the smallest key of its group."""
-    ship_package(documents.sparkSession)
+    prepare_tasks(documents.sparkSession)
     fingerprint = simhash("text", shingle_words).alias("fingerprint")
     members = settle(documents.select(document_key().alias("key"), fingerprint))
-    distinct = members.select("fingerprint").distinct()
+    # Each fingerprint is about to be multiplied, so Spark must not merge these small partitions.
+    n_tasks = shuffle_partitions(documents.sparkSession)
+    distinct = members.select("fingerprint").distinct().repartition(n_tasks, F.hash("fingerprint"))
     roots = connected_components(hamming_links(distinct, radius)).toDF("fingerprint", "root")
     members = spread_join(members, roots, "fingerprint", spread_by="key")
     members = settle(members.withColumn("root", F.coalesce("root", "fingerprint")))
