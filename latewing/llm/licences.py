@@ -164,7 +164,8 @@ def scan_licences(
         return arrays.by_slices(of_slice, texts, _SLICE_BYTES)
 
     confirmed = F.filter("findings", lambda finding: finding["confirmed"])["family"]
-    scanned = documents.withColumn("findings", findings(whole_text()))
+    # Otherwise a filter on the result would be given a second evaluation of its own.
+    scanned = documents.withColumn("findings", findings.asNondeterministic()(whole_text()))
     return scanned.withColumn("licences", F.sort_array(F.array_distinct(confirmed)))
 
 

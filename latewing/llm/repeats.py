@@ -85,7 +85,9 @@ def remove_repeats(
 
     rows = documents.select(document_key().alias("key"), F.struct("*").alias("row"))
     affected_text = F.when(F.isnotnull("units"), whole_text("row.text"))
-    cut = rows.join(repeats, "key", "left").withColumn("cut", cut_out(affected_text, "units"))
+    # Otherwise a filter on the result would be given a second evaluation of its own.
+    once = cut_out.asNondeterministic()(affected_text, "units")
+    cut = rows.join(repeats, "key", "left").withColumn("cut", once)
     cleaned = (
         F.col("row")
         .withField("text", F.coalesce("cut.text", "row.text"))
@@ -129,9 +131,9 @@ def _numbered_units(
             new_digest = changes(*digests.T)
             number = np.cumsum(new_digest | changes(rank[row], first))
             n_earlier = number - np.maximum.accumulate(number * new_digest)
-            small = partial(np.asarray, dtype=np.int32)
+            first, n_words, n_earlier = np.int32([first, n_words, n_earlier])
             yield pa.record_batch(
-                [*keys.take(row).columns, small(first), small(n_words), *digests.T, small(n_earlier)],
+                [*keys.take(row).columns, first, n_words, *digests.T, n_earlier],
                 [*keys.schema.names, "first_word", "n_words", "high", "low", "n_earlier"],
             )
 
