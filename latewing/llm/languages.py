@@ -39,7 +39,7 @@ _TOLERATED_BITS = 1.0
 
 @dataclass(frozen=True)
 class LanguageIdentifier:
-    """The models, with the bits per character that are usual for each and the limit of rejection."""
+    """The models, the bits per character that are usual for each, and the limit of rejection."""
 
     languages: list[str]
     models: list[list[Level]]
@@ -48,7 +48,7 @@ class LanguageIdentifier:
     temperature: float = 1.0
 
     def identify(self, text: Column | str) -> Column:
-        """A struct of ``lang_pred``, ``score``, ``bits_per_char`` and ``rejected`` for a whole text.
+        """A struct of ``lang_pred``, ``score``, ``bits_per_char`` and ``rejected`` for a text.
 
         ``score`` is the calibrated probability of ``lang_pred`` among the learned languages; ties
         go to the first by name. A null text or one without a letter is "und" with score 0 and null

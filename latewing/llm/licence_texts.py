@@ -1,4 +1,4 @@
-"""The wording of licences: what the classifier learns from and its predictions are compared with."""
+"""The wording of licences, which the classifier learns from and is checked against."""
 
 # The names and identifiers by which notices refer to each family.
 NAMES = {
@@ -107,7 +107,7 @@ OTHER_NAMES = (
 
 # Made-up sentences that use the words of notices but grant nothing.
 LOOKALIKES = (
-    "The driver's license was in the glove box",
+    "The pilot's license was in the glove box",
     "They studied physics at MIT and now teach there",
     "The Apache lived in the mountains of the south-west",
     "Restart the Apache server after you modify this file",

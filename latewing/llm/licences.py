@@ -1,9 +1,9 @@
 """Finding licence notices with a trained paragraph classifier.
 
 A logistic regression on the word n-grams of a paragraph tells the licence families apart from each
-other, from notices of other licences, and from ordinary text. It learns from standard notices, alone
-and set into paragraphs of the corpus. A family is named only above a calibrated probability, and is
-confirmed only if the paragraph also holds one of the family's templates.
+other, from notices of other licences, and from ordinary text. It learns from standard notices,
+alone and set into paragraphs of the corpus. A family is named only above a calibrated probability,
+and is confirmed only if the paragraph also holds one of the family's templates.
 """
 
 from collections.abc import Iterator, Sequence
@@ -112,7 +112,9 @@ def fit_licence_classifier(
     naming a family so that at most ``misnamed`` of the notices of other licences reach it.
     """
     random = np.random.default_rng(seed)
-    notices = [(_notice(name, random), name) for name in _CLASSES for _ in range(_NOTICES_PER_CLASS)]
+    notices = [
+        (_notice(name, random), name) for name in _CLASSES for _ in range(_NOTICES_PER_CLASS)
+    ]
     classifier = _untrained([text for text, _ in notices])
     background = _background(documents, n_background, seed) or [_ANY_WORD]
 
@@ -212,7 +214,7 @@ def _untrained(notices: list[str]) -> LicenceClassifier:
 def _ngram_keys(
     vocabulary: pa.Array, words: pa.Array, offsets: np.ndarray
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each length, the paragraph and key of each n-gram with a known word. Others count as 0."""
+    """Per length, the paragraph and key of each n-gram with a known word. Others count as 0."""
     words = words.dictionary_encode()
     ids = pc.index_in(_respelled(words.dictionary), vocabulary).fill_null(-1).to_numpy() + 1
     ids, paragraph = ids[words.indices.to_numpy()], arrays.owners(offsets)
@@ -228,7 +230,7 @@ def _respelled(words: pa.Array) -> pa.Array:
 
 
 def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array, np.ndarray]:
-    """The texts' bytes and offsets, and their lower-cased runs of letters and digits with starts."""
+    """The texts' bytes and offsets, their lower-cased words, and where those start."""
     data, offsets = arrays.utf8(pc.ascii_lower(texts))
     wanted = ((data >= ord("a")) & (data <= ord("z"))) | ((data >= ord("0")) & (data <= ord("9")))
     # Two-byte letters, such as accented ones, belong to words; typographic marks do not.

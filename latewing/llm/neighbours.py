@@ -191,7 +191,8 @@ def _nearest(queries: pa.Table, filed: pa.Table, k: int, dimension: int) -> pa.T
     hits = [(np.zeros(0, np.int64), np.zeros(0, np.intp), np.zeros(0))]
     for first in range(0, len(asking) if len(ids) else 0, _QUERIES_PER_PRODUCT):
         block = slice(first, first + _QUERIES_PER_PRODUCT)
-        for query_id, query, cosines in zip(query_ids[block], asking[block], asking[block] @ units.T):
+        products = asking[block] @ units.T
+        for query_id, query, cosines in zip(query_ids[block], asking[block], products):
             n_wanted = min(k + 1, len(ids))
             least = np.partition(cosines, -n_wanted)[-n_wanted] - _ROUNDING
             rows = np.flatnonzero((cosines >= least) & (ids != query_id))

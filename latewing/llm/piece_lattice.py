@@ -31,7 +31,7 @@ class Lattice:
             yield start, end, self.piece[first:stop], end - start == step
 
     def trace(self, last: np.ndarray, back: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The starts and pieces of a path, from the ``last`` piece and its start at each position."""
+        """The starts and pieces of a path, from each position's ``last`` piece and its start."""
         on_path, positions = np.zeros(len(last), bool), self.word_offsets
         while len(positions):
             on_path[positions] = True
@@ -121,7 +121,7 @@ def merge_path(
 
 
 class MergeRules:
-    """How a byte-pair model builds each piece from its characters, best score and leftmost first."""
+    """How a byte-pair model builds each piece: the best merge first, then the leftmost."""
 
     def __init__(self, texts: Sequence[str], scores: np.ndarray):
         ids = {text: number for number, text in enumerate(texts) if text}
@@ -160,7 +160,8 @@ class MergeRules:
             across = self._merge_scores[find(self._merges, meeting)]
             joins = (across > in_left) & (across >= in_right)
             apart[pairs[joins]] = False
-            goes_on, left_first = ~joins & (np.maximum(in_left, in_right) > -np.inf), in_left >= in_right
+            goes_on = ~joins & (np.maximum(in_left, in_right) > -np.inf)
+            left_first = in_left >= in_right
             pairs, i, j = pairs[goes_on], (i + left_first)[goes_on], (j + ~left_first)[goes_on]
         return apart
 

@@ -1,9 +1,9 @@
 """SentencePiece encoding and decoding by suffix-array matching.
 
-A task joins the words of a batch that it has not met yet, indexes them with a suffix array, looks up
-every piece in it, and relaxes the resulting edges in the order of their positions. Unigram and
-byte-pair models both give the ids that the SentencePiece library gives. That library only reads
-the model and, for models that have them, applies normalisation rules.
+A task joins the words of a batch that it has not met yet, indexes them with a suffix array, looks
+up every piece in it, and relaxes the resulting edges in the order of their positions. Unigram and
+byte-pair models both give the ids that the SentencePiece library gives. That library only reads the
+model and, for models that have them, applies normalisation rules.
 """
 
 import re

@@ -2,8 +2,8 @@
 
 Tokens are the words, with A to Z lower-cased, and one end. Nothing is pruned: the model holds every
 word and every pair, as a sharded table that is never collected or broadcast. A token's probability
-is its predictive probability averaged over several seatings; see ``latewing.llm.seating``. All words
-that training lacks count as one further word.
+is its predictive probability averaged over several seatings; see ``latewing.llm.seating``. All
+words that training lacks count as one further word.
 """
 
 import math
@@ -84,7 +84,9 @@ class PitmanYorModel:
             (F.lit(0) if n_ids == n_rows else variant).alias("variant"),
         ).withColumn("draw", F.hash("id", "variant"))
         summary, lanes = self.summary, self._lanes(text_bytes or 0)
-        tokens = named.mapInArrow(partial(_send_tokens, summary.franchise, self.codes, lanes), PARCELS)
+        tokens = named.mapInArrow(
+            partial(_send_tokens, summary.franchise, self.codes, lanes), PARCELS
+        )
 
         is_word = F.col("kind").startswith("word")
         questions = deliver(tokens, partial(_ask_for_words, summary.franchise))
@@ -97,7 +99,8 @@ class PitmanYorModel:
         cells = tokens.groupBy("shard").cogroup(knowledge.groupBy("shard"))
         tallies = cells.applyInArrow(score_cell, PARCELS).groupBy("shard")
         scores = tallies.applyInArrow(
-            _per_document, "doc_id long, n_tokens long, n_known long, base_score double, score double"
+            _per_document,
+            "doc_id long, n_tokens long, n_known long, base_score double, score double",
         )
         return scores.withColumn("perplexity", F.pow(10, -F.col("score") / F.col("n_tokens")))
 
@@ -106,7 +109,8 @@ class PitmanYorModel:
         n_cells = self.summary.franchise.grid**2
         loads = self.shards.where(F.col("kind") == _PAIR_KINDS[0])
         loads = loads.select("shard", F.col("sums")[0].alias("n_tokens")).toArrow()
-        shares = np.bincount(loads["shard"], loads["n_tokens"], n_cells) / (self.summary.n_tokens or 1)
+        n_tokens = np.bincount(loads["shard"], loads["n_tokens"], n_cells)
+        shares = n_tokens / max(self.summary.n_tokens, 1)
         n_tasks = max(n_cells, text_bytes / TEXT_BYTES_PER_CELL) / 2
         return np.ceil(np.maximum(shares, 1 / n_cells) * n_tasks).astype(np.int32)
 
@@ -197,7 +201,9 @@ def _send_tokens(
     for batch in gathered(batches, _SLICE_BYTES * 3 // 4):
         for rows in slices(batch["text"], _SLICE_BYTES):
             words, lengths = codes.value.tokens(batch["text"][rows])
-            *document, draw = (column[rows].to_numpy().repeat(lengths) for column in batch.columns[1:])
+            *document, draw = (
+                column[rows].to_numpy().repeat(lengths) for column in batch.columns[1:]
+            )
             contexts = np.roll(words, 1)
             cell = franchise.cell_of(contexts, words)
             shard = cell + draw % lanes.take(cell) * len(lanes)
@@ -207,7 +213,9 @@ def _send_tokens(
 def _ask_for_words(franchise: Franchise, delivery: Delivery) -> Iterator[Parcel]:
     portions = delivery.in_portions("tokens", 4 * _TOKENS_PER_STEP)
     words = WordIndex(np.concatenate([WordIndex(tokens[:2]).codes for tokens in portions])).codes
-    return scatter(franchise.shard_of(words), "questions", [words, np.full(len(words), delivery.shard)])
+    return scatter(
+        franchise.shard_of(words), "questions", [words, np.full(len(words), delivery.shard)]
+    )
 
 
 def _answer(summary: Summary, delivery: Delivery) -> Iterator[Parcel]:
@@ -257,7 +265,9 @@ class _Cell:
         per_sample = self._to_parent.take(context, axis=0), self._in_parent.take(word, axis=0)
         weight += np.einsum("ij,ij->i", *per_sample)
         score = _in_grains(weight / self._all_weight.take(context))
-        figures = [tokens[1] == END, np.ones_like(word), self._is_known[word], self._base[word], score]
+        figures = [
+            tokens[1] == END, np.ones_like(word), self._is_known[word], self._base[word], score
+        ]
         return _tallied(tokens[2:], figures)
 
     def _places(self, contexts: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, ...]:

@@ -1,7 +1,7 @@
 """Learned partitions of a vector space (Dong, Indyk, Razenshteyn and Wagner, 2020).
 
-The nearest-neighbour graph of a sample is cut into equal parts that sever few edges. A small network
-then learns to tell from a vector alone in which parts its neighbours lie.
+The nearest-neighbour graph of a sample is cut into equal parts that sever few edges. A small
+network then learns to tell from a vector alone in which parts its neighbours lie.
 """
 
 from dataclasses import dataclass

@@ -78,8 +78,8 @@ def draw_tables(
 ) -> np.ndarray:
     """Draw each dish's number of tables ``t`` with probability proportional to ``rate**t S(c, t)``.
 
-    ``S`` are the generalised Stirling numbers, which weigh all ways to seat ``c`` customers at ``t``
-    tables. Above ``EXACT_CUSTOMERS`` the draw has that distribution's saddle-point mean and
+    ``S`` are the generalised Stirling numbers, which weigh all ways to seat ``c`` customers at
+    ``t`` tables. Above ``EXACT_CUSTOMERS`` the draw has that distribution's saddle-point mean and
     variance; there a table more or less hardly changes a probability.
     """
     tables, rates = np.minimum(customers, 1), np.maximum(rates, 1e-300)
@@ -113,7 +113,7 @@ def _log_stirling(discount: float) -> np.ndarray:
 
 
 def _table_moments(customers: np.ndarray, rates: np.ndarray, discount: float) -> tuple:
-    """The mean and variance of the tables after the first, at the ``x`` that expects ``customers``."""
+    """The mean and variance of the tables after the first. Bisection finds the saddle point."""
     logit = np.zeros(len(customers))
     for step in 256 / 2.0 ** np.arange(36):
         expected = np.log(rates) - np.logaddexp(0, -logit) + (1 - discount) * np.logaddexp(0, logit)

@@ -178,7 +178,7 @@ def _fingerprints(shingle_words: int, texts: pa.Array) -> pa.Array:
 def _links_within_buckets(
     radius: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Compare each entry with those before it in its bucket, which may begin in an earlier batch."""
+    """Compare each entry with those before it in its bucket, also across batches."""
     carried = np.zeros((3, 0), np.int64)
     for batch in filter(len, batches):
         entries = np.hstack([carried, [column.to_numpy() for column in batch.columns]])

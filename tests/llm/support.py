@@ -26,7 +26,9 @@ ODD_TEXTS = [
 CLASHING = ("key", "row", "size", "draw", "units", "removed", "position", "Epoch", "verdict", "a.b")
 
 
-def corpus(spark: SparkSession, texts: Iterable[str | None], ids: Iterable | None = None) -> DataFrame:
+def corpus(
+    spark: SparkSession, texts: Iterable[str | None], ids: Iterable | None = None
+) -> DataFrame:
     """Documents numbered from 0 unless ``ids`` are given, with further columns that clash."""
     rows = enumerate(texts) if ids is None else zip(ids, texts, strict=True)
     return with_clashes(small_table(spark, rows, "doc_id long, text string").coalesce(3))

@@ -38,7 +38,9 @@ def test_the_query_finds_the_corpus_licence_lines_and_nothing_else(spark, small_
     assert found.keys() == documents.keys()
     for doc_id, document in documents.items():
         text = document["text"]
-        assert set(found[doc_id].licences) >= {f for s, f in LINES_IN_THE_CORPUS.items() if s in text}
+        assert set(found[doc_id].licences) >= {
+            f for s, f in LINES_IN_THE_CORPUS.items() if s in text
+        }
         if "licen" not in text.lower() and "rights" not in text:
             assert found[doc_id].findings == []
     assert {f for row in found.values() for f in row.licences} == set(LINES_IN_THE_CORPUS.values())
@@ -58,7 +60,9 @@ def test_other_licences_are_unknown_and_mere_mentions_are_nothing(spark, classif
 
 
 def test_a_prediction_without_its_template_is_not_confirmed(spark, classifier):
-    (row,) = scan(spark, classifier, ["Permission is hereby granted, free of charge, to any person"])
+    (row,) = scan(
+        spark, classifier, ["Permission is hereby granted, free of charge, to any person"]
+    )
     assert [(f.family, f.confirmed) for f in row.findings] == [("MIT", False)]
 
 

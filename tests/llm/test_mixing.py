@@ -16,23 +16,32 @@ def sourced(spark, rows):
 
 def test_what_exceeds_a_cap_is_shared_again():
     weights = np.array([5.0, 2.0, 1.0, 0.0])
-    assert capped_targets(weights, np.array([10, 50, 900, 900.0]), 100) == pytest.approx([10, 50, 40, 0])
+    assert capped_targets(
+        weights, np.array([10, 50, 900, 900.0]), 100
+    ) == pytest.approx([10, 50, 40, 0])
     assert capped_targets(weights, np.array([1, 1, 1, 1.0]), 100) == pytest.approx([1, 1, 1, 0])
 
 
 def test_the_query_meets_each_target_within_half_a_document(spark, small_dir, documents):
     found = queries.source_mix(spark, small_dir).toPandas().set_index("doc_id").sort_index()
-    assert found["size"].to_dict() == {n: len(lowered_words(d["text"])) for n, d in documents.items()}
+    assert found["size"].to_dict() == {
+        n: len(lowered_words(d["text"])) for n, d in documents.items()
+    }
     assert set(found["taken"] / found["size"]) == {0, 1, 2}
     sources = found.groupby("source").agg(
-        size=("size", "sum"), longest=("size", "max"), taken=("taken", "sum"), target=("target", "max")
+        size=("size", "sum"),
+        longest=("size", "max"),
+        taken=("taken", "sum"),
+        target=("target", "max"),
     )
     assert (found["source_size"] == found["source"].map(sources["size"])).all()
     assert ((sources["taken"] - sources["target"]).abs() <= sources["longest"] / 2).all()
     assert sources["target"].sum() == pytest.approx(1.5 * sources["size"].sum())
     weights = np.resize([5, 2, 1], len(sources))
     level = (sources["target"] / weights).max()
-    assert list(sources["target"]) == pytest.approx(list(np.minimum(level * weights, 2 * sources["size"])))
+    assert list(sources["target"]) == pytest.approx(
+        list(np.minimum(level * weights, 2 * sources["size"]))
+    )
 
 
 def test_sources_are_consumed_as_their_weights_change(spark):

@@ -47,7 +47,9 @@ def test_the_query_reaches_its_recall_with_exact_scores(spark, small_dir):
     assert sorted(row[:2] for row in found) == [(n, rank) for n in asked for rank in range(1, 6)]
     assert recall(found, brute_force(vectors, asked)) >= 0.9
     cosines = {(q, n): cosine for q, _, n, cosine in brute_force(vectors, asked, len(vectors))}
-    assert [r.score for r in found] == pytest.approx([cosines[r[0], r[2]] for r in found], abs=1e-12)
+    assert [r.score for r in found] == pytest.approx(
+        [cosines[r[0], r[2]] for r in found], abs=1e-12
+    )
 
 
 def test_parts_are_balanced_and_cut_few_edges(clustered):
@@ -68,7 +70,9 @@ def test_clustered_vectors_need_few_probes(spark, clustered):
     assert recall(found, brute_force(vectors, range(0, 1280, 10))) >= 0.9
 
 
-def test_a_crowd_of_equal_vectors_is_tiled_and_ties_go_to_smaller_ids(spark, clustered, monkeypatch):
+def test_a_crowd_of_equal_vectors_is_tiled_and_ties_go_to_smaller_ids(
+    spark, clustered, monkeypatch
+):
     monkeypatch.setattr(neighbours, "TILE_ROWS", 25)
     vectors = {n: clustered[0 if n % 3 == 0 else 4 * n].tolist() for n in range(300)}
     rows = table(spark, vectors.items())
@@ -80,7 +84,9 @@ def test_a_crowd_of_equal_vectors_is_tiled_and_ties_go_to_smaller_ids(spark, clu
 
 def test_unusable_vectors_take_no_part(spark):
     usable = {0: [1.0, 0.0], 1: [1.0, 1.0], 2: [-2.0, 0.5]}
-    faulty = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [-math.inf, 1.0], [1.0, 2.0, 3.0]]
+    faulty = [
+        None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [-math.inf, 1.0], [1.0, 2.0, 3.0]
+    ]
     odd = [*enumerate(faulty, start=3), (None, [1.0, 0.0]), (0, [1.0, 0.0]), (1, [9.0, 1.0])]
     rows = table(spark, [*usable.items(), *odd])
     index = PartitionIndex.build(rows)

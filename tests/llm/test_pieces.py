@@ -73,6 +73,8 @@ def test_odd_long_and_repeated_rows(spark, library):
 
 
 def test_decoding_a_column(spark, library):
-    lists = [[1, *library.encode(" two words 𓀀"), None, 2], [], None, [library.piece_to_id("<0xFF>")]]
+    lists = [
+        [1, *library.encode(" two words 𓀀"), None, 2], [], None, [library.piece_to_id("<0xFF>")]
+    ]
     rows = small_table(spark, zip(lists), "ids array<int>").select(decoded("ids", MODEL))
     assert [text for (text,) in rows.collect()] == [" two words 𓀀", "", None, "�"]

@@ -52,7 +52,10 @@ def model(spark, few_common_words):
     return fit_pitman_yor(corpus(spark, TEXTS), **QUICK)
 
 
-@given(st.lists(st.tuples(st.integers(0, 1 << 24), st.integers(-(2**63), 2**63 - 1))), st.integers(1, 99))
+@given(
+    st.lists(st.tuples(st.integers(0, 1 << 24), st.integers(-(2**63), 2**63 - 1))),
+    st.integers(1, 99),
+)
 def test_parcels_return_their_records(records, times):
     matrix = np.array(records * times, np.int64).reshape(-1, 2).T
     assert np.array_equal(deliveries([parcel(0, "any", matrix)])[0].all("any", 2), matrix)
@@ -66,7 +69,9 @@ def test_tables_are_drawn_from_their_conditional_distribution(customers, rate):
     chances = np.exp(logs - np.logaddexp.reduce(logs))
     mean = chances @ tables
     spread = math.sqrt(chances @ (tables - mean) ** 2)
-    drawn = draw_tables(np.full(8_000, customers), np.full(8_000, rate), 0.8, np.random.default_rng(0))
+    drawn = draw_tables(
+        np.full(8_000, customers), np.full(8_000, rate), 0.8, np.random.default_rng(0)
+    )
     assert drawn.mean() == pytest.approx(mean, abs=0.08 * spread + 0.001)
     assert drawn.std() == pytest.approx(spread, rel=0.08, abs=0.02)
 
@@ -94,7 +99,9 @@ def test_the_sweeps_sample_the_posterior_of_a_tiny_corpus():
     for sweep in range(700):
         base_rate = prior.draw_rate(tables, random) / 3
         reports = list(seating.reseat_cell(franchise, sweep, mass, *deliveries(cell + state)))
-        state = list(seating.reseat_parent(franchise, sweep, base_rate, *deliveries(reports + words)))
+        state = list(
+            seating.reseat_parent(franchise, sweep, base_rate, *deliveries(reports + words))
+        )
         ((customers, tables, mass),) = [one["sums"] for one in state if one["sums"]]
         mass += random.gamma(base_rate)
         totals.append(customers)
@@ -107,7 +114,9 @@ def score_by_definition(model, text):
 
     def pairs_of(text):
         codes = model.codes.value.tokens(pa.array([text or ""]))[0].tolist()
-        assert len(set(zip(codes, tokens(text), strict=True))) == len(set(codes)) == len({*tokens(text)})
+        assert len(
+            set(zip(codes, tokens(text), strict=True))
+        ) == len(set(codes)) == len({*tokens(text)})
         return pairwise([END, *codes])
 
     summary, chances = model.summary, []
@@ -127,11 +136,13 @@ def score_by_definition(model, text):
         assert {pair: n for pair, n in customers.items() if pair[1] is not None} == Counter(
             pair for text in TEXTS for pair in pairs_of(text)
         )
-        to_base = (above.strength + above.discount * parent_tables.total()) / (len(parent_tables) + 1)
+        to_base = above.strength + above.discount * parent_tables.total()
+        to_base /= len(parent_tables) + 1
         chances.append([])
         for u, w in pairs_of(text):
             parent = tables[None, w] - above.discount * parent_tables[w] + to_base
-            parent *= (below.strength + below.discount * tables[u, None]) / (above.strength + tables[None])
+            parent /= above.strength + tables[None]
+            parent *= below.strength + below.discount * tables[u, None]
             own = customers[u, w] - below.discount * tables[u, w]
             chances[-1].append((own + parent) / (below.strength + customers[u, None]))
     return float(np.log10(np.mean(chances, axis=0)).sum())

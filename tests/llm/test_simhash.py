@@ -56,7 +56,9 @@ def test_some_mask_avoids_any_bits_within_the_radius(radius, fixed):
 def test_crowded_buckets_lose_no_link(spark, radius, bucket_size):
     random = np.random.default_rng(5)
     flips = (sum(1 << int(b) for b in set(random.integers(0, 64, n % 9))) for n in range(600))
-    values = np.array(list({0xF0E1D2C3B4A59687 ^ f for f in flips}), np.uint64).view(np.int64).tolist()
+    values = np.array(
+        list({0xF0E1D2C3B4A59687 ^ f for f in flips}), np.uint64
+    ).view(np.int64).tolist()
     rows = small_table(spark, zip(values), "fingerprint long")
     with configured(spark, MANY_SMALL_TASKS):
         found = dict(connected_components(hamming_links(rows, radius, bucket_size)).collect())
@@ -70,7 +72,9 @@ def test_components_of_long_chains_and_a_hub(spark):
     links += [(nodes[-1], node) for node in nodes[2_000:]]
     with configured(spark, MANY_SMALL_TASKS):
         found = connected_components(small_table(spark, links, "a long, b long")).collect()
-    assert dict(found) == {n: root for n, root in smallest_reachable(nodes, links).items() if n != root}
+    assert dict(found) == {
+        n: root for n, root in smallest_reachable(nodes, links).items() if n != root
+    }
 
 
 def test_odd_and_long_texts(spark):
