@@ -11,13 +11,16 @@ stream is cut into files between documents, and each file into rows with these c
 The Parquet table ``manifest`` beside the files lists them with their place in the whole stream.
 """
 
+import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -25,16 +28,17 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from latewing.llm.arrays import as_lists, by_slices, flat, from_utf8, gathered, offsets_of, slices
+from latewing.llm.arrays import as_lists, flat, from_utf8, gathered, slices, utf8
 from latewing.llm.corpus import whole_text
-from latewing.llm.shuffles import settle
+from latewing.llm.shuffles import prepare_tasks, settle
 from latewing.llm.wordwise import SLICE_BYTES, WordwiseEncoder
 from latewing.operators.partitioning import shuffle_partitions
-from latewing.session import ship_package
 from latewing.sources.storage import SharedPath
 
 _TOKENS_PER_BATCH = 1 << 20
-_BYTES_PER_TOKENIZER_CALL = 4 << 10
+# Byte-level models spell a visible Latin-1 byte as itself, and number the others from 256.
+_IS_HIDDEN = np.array([not chr(byte).isprintable() or byte == 0x20 for byte in range(256)])
+_BYTE_ALPHABET = np.where(_IS_HIDDEN, 255 + _IS_HIDDEN.cumsum(), np.arange(256)).astype("<u4")
 
 
 def write_token_files(
@@ -55,7 +59,7 @@ def write_token_files(
     spark = documents.sparkSession
     if SharedPath(spark, f"{folder}/manifest").exists():
         raise FileExistsError(f"{folder} already holds token files")
-    ship_package(spark)
+    prepare_tasks(spark)
     definition = spark.sparkContext.broadcast(Path(tokenizer_file).read_text("utf-8"))
     uri = SharedPath(spark, folder).uri()
     files = settle(
@@ -71,7 +75,7 @@ def write_token_files(
 
 
 def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
-    """Per ``file``: its documents, tokens and sequences, and how many tokens and sequences precede it."""
+    """Per ``file``: its documents, tokens and sequences, and the tokens and sequences before."""
     return spark.read.parquet(f"{folder}/manifest")
 
 
@@ -81,7 +85,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     ``start`` counts the ids of all documents before it, without padding. ``ids`` holds its own,
     the end id included, as little-endian unsigned 32-bit integers.
     """
-    ship_package(spark)
+    prepare_tasks(spark)
     files = read_manifest(spark, folder).select("file", "first_token")
     return files.repartition(shuffle_partitions(spark)).mapInArrow(
         partial(_read_documents, SharedPath(spark, folder).uri()),
@@ -111,6 +115,13 @@ class TokenFile:
         return pa.concat_arrays([chunk.flatten() for chunk in self.table[column].chunks])
 
 
+def text_encoder(tokenizer: Tokenizer) -> Callable[[pa.Array], pa.Array]:
+    """A function from a column of texts to the lists of ids that the tokenizer gives them."""
+    if _splits_into_words(tokenizer):
+        return WordwiseEncoder(partial(_encode_words, tokenizer), b" \n", marks=b".,")
+    return partial(_encode_texts, tokenizer)
+
+
 def _with_places(files: DataFrame) -> DataFrame:
     """Running totals in two steps, so that only one row per task meets in a single window."""
     counts = {"first_token": "n_tokens", "first_sequence": "n_sequences"}
@@ -137,10 +148,7 @@ def _write_range(
     tokenizer.no_truncation()
     tokenizer.no_padding()
     id_type = np.uint16 if max(tokenizer.get_vocab_size() - 1, end_id) < 1 << 16 else np.uint32
-    encode = WordwiseEncoder(
-        partial(by_slices, partial(_encode_words, tokenizer), n_bytes=_BYTES_PER_TOKENIZER_CALL),
-        b" \n" if _splits_before_white_space(tokenizer) else b"",
-    )
+    encode = text_encoder(tokenizer)
     encoded = (
         pa.record_batch({"doc_id": batch["doc_id"][rows], "ids": encode(batch["text"][rows])})
         for batch in batches
@@ -162,7 +170,7 @@ def _write_range(
         )
 
 
-def _splits_before_white_space(tokenizer: Tokenizer) -> bool:
+def _splits_into_words(tokenizer: Tokenizer) -> bool:
     """Whether words can be encoded apart. Other tokenizers are given whole texts."""
     splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
     return (
@@ -170,15 +178,31 @@ def _splits_before_white_space(tokenizer: Tokenizer) -> bool:
         and isinstance(splitter, ByteLevel)
         and splitter.use_regex
         and not splitter.add_prefix_space
-        and not any(token.rstrip or token.content.split() != [token.content] for token in added)
+        and all(re.fullmatch(r"<[^\s.,]+>", token.content) and not token.rstrip for token in added)
     )
 
 
 def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> pa.Array:
-    texts = words.to_numpy(zero_copy_only=False).tolist()
-    encoding = tokenizer.encode(texts, is_pretokenized=True, add_special_tokens=False)
-    lengths = np.bincount(np.array(encoding.word_ids, np.intp), minlength=len(words))
-    return as_lists(np.array(encoding.ids, np.int32), offsets_of(lengths))
+    """Words that the tokenizer would not split go straight to its model, at a third of the cost."""
+    is_plain = pc.match_substring_regex(words, r"^ ?\pL+$").to_numpy(zero_copy_only=False)
+    data, offsets = utf8(words.filter(is_plain))
+    spelled = _BYTE_ALPHABET[data].tobytes().decode("utf-32-le")
+    merge = tokenizer.model.tokenize
+    ids = ([token.id for token in merge(spelled[a:b])] for a, b in pairwise(offsets.tolist()))
+    encoded = pa.concat_arrays([_id_lists(ids), _encode_texts(tokenizer, words.filter(~is_plain))])
+    return encoded.take(np.argsort(np.argsort(~is_plain, kind="stable")))
+
+
+def _encode_texts(tokenizer: Tokenizer, texts: pa.Array) -> pa.Array:
+    return _id_lists(tokenizer.encode(t, add_special_tokens=False).ids for t in texts.to_pylist())
+
+
+def _id_lists(lists: Iterable[list[int]]) -> pa.Array:
+    values, offsets = [], [0]
+    for ids in lists:
+        values += ids
+        offsets.append(len(values))
+    return as_lists(np.array(values, np.int32), np.array(offsets))
 
 
 def _as_sequences(documents: pa.RecordBatch, end_id: np.integer, length: int) -> pa.Table:
