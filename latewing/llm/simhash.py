@@ -28,7 +28,7 @@ BUCKET_SIZE = 4_096
 
 _HASH_SEED = 42
 _SLICE_BYTES = 1 << 20
-_MAX_RADIUS = 10
+_MAX_RADIUS = 6
 _LINKS_PER_CONTRACTION = 1 << 19
 
 
@@ -79,7 +79,8 @@ def covering_masks(radius: int, fixed: int = 0) -> list[int]:
     bits whose vector is not orthogonal to ``v``. The vectors of ``radius`` bits cannot span the
     space, so some ``v`` is orthogonal to all of them. Every mask includes the ``fixed`` bits.
     """
-    vectors = range(1, 2 << radius)
+    # In this order the first vectors span the space, and the first half divides the bits evenly.
+    vectors = sorted(range(1, 2 << radius), key=lambda v: (v.bit_count() % 2 == 0, v.bit_count()))
     free = [bit for bit in range(64) if not fixed >> bit & 1]
     labels = {bit: vectors[place % len(vectors)] for place, bit in enumerate(free)}
     masks = {
@@ -108,8 +109,7 @@ def hamming_links(
         return pa.array(families, pa.list_(pa.int64())).take(masks.indices)
 
     bucket = ["mask", "masked"]
-    # Fewer free bits than this would leave one mask as it is.
-    can_be_split = 64 - F.bit_count("mask") >= 1 << radius
+    can_be_split = 64 - F.bit_count("mask") > radius
     entries, ready = _bucketed(fingerprints, F.lit(covering_masks(radius))), []
     while True:
         sizes = entries.where(can_be_split).groupBy(*bucket).count()

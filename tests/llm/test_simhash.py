@@ -43,7 +43,7 @@ def test_the_query_equals_a_brute_force_version(spark, small_dir, documents):
     assert sorted(queries.simhash_groups(spark, small_dir).collect()) == expected
 
 
-@pytest.mark.parametrize("radius, fixed", [(0, 0), (2, 0), (4, 0), (4, -(1 << 20))])
+@pytest.mark.parametrize("radius, fixed", [(0, 0), (2, 0), (4, 0), (4, -(1 << 20)), (6, -(1 << 7))])
 def test_some_mask_avoids_any_bits_within_the_radius(radius, fixed):
     free = [1 << bit for bit in range(64) if not fixed >> bit & 1]
     differences = np.array(list(map(sum, combinations(free, radius))), np.uint64).view(np.int64)
