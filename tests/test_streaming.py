@@ -1,6 +1,7 @@
 """Each stream gets its input out of order, with redeliveries, restarts and a repeated batch."""
 
 import os
+import time
 from functools import partial
 
 import pandas as pd
@@ -95,6 +96,23 @@ def test_streamed_files_load_as_the_folder_does(spark, tiny_dir, tmp_path):
     assert {("_b.csv", 1), (".c.csv", 1), ("export 12:30.csv", 1)} <= set(totals.collect())
 
 
+def test_a_running_stream_notices_a_file_that_spark_does_not_see(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_ingest, "_SECONDS_BETWEEN_COPIES", 1)
+    inbox, output = write_files(tmp_path / "inbox", {}), str(tmp_path / "output")
+    query = csv_ingest.start_csv_ingest(spark, inbox, output, interval="1 second")
+    try:
+        (tmp_path / "draft").write_text("year\n1")
+        (tmp_path / "draft").rename(tmp_path / "inbox" / "_late.csv")
+        deadline = time.monotonic() + 120
+        while csv_ingest.file_totals(spark, output).isEmpty() and time.monotonic() < deadline:
+            time.sleep(1)
+    finally:
+        query.stop()
+    assert [
+        row[:2] for row in csv_ingest.file_totals(spark, output).collect()
+    ] == [("_late.csv", 1)]
+
+
 def test_latest_reports(spark, damaged_dir, run_over_feed):
     output = run_over_feed(current.start_latest_reports)
     assert_equals_frame(
