@@ -7,6 +7,9 @@ import numpy as np
 import pyarrow as pa
 from xxhash import xxh3_64_intdigest
 
+_SPANS_PER_STEP = 1 << 14
+_LOW_BYTES = np.uint64([256**n - 1 for n in range(9)])
+
 
 def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts, end to end, and the offsets at which they start and the last ends."""
@@ -68,18 +71,27 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - offsets[:-1], lengths) + np.arange(offsets[-1])
 
 
-def runs(data: np.ndarray, wanted: np.ndarray, offsets: np.ndarray) -> tuple[pa.Array, np.ndarray]:
-    """The longest runs of ``wanted`` bytes within each text, as strings, and where they start."""
-    joined = np.zeros(len(data) + 1, bool)
+def run_bounds(wanted: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and ends of the longest runs of ``wanted`` bytes within each text."""
+    joined = np.zeros(len(wanted) + 1, bool)
     joined[1:-1] = wanted[:-1] & wanted[1:]
     joined[offsets] = False
-    starts, lasts = np.flatnonzero(wanted & ~joined[:-1]), np.flatnonzero(wanted & ~joined[1:])
-    return from_utf8(data[wanted], offsets_of(lasts + 1 - starts)), starts
+    return np.flatnonzero(wanted & ~joined[:-1]), np.flatnonzero(wanted & ~joined[1:]) + 1
+
+
+def runs(data: np.ndarray, wanted: np.ndarray, offsets: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """Those runs as strings, and where they start."""
+    starts, ends = run_bounds(wanted, offsets)
+    return from_utf8(data[wanted], offsets_of(ends - starts)), starts
+
+
+def in_words(data: np.ndarray) -> np.ndarray:
+    """Marks the bytes that are not ASCII white space."""
+    return (data != 0x20) & ((data < 0x09) | (data > 0x0D))
 
 
 def split_words(data: np.ndarray, offsets: np.ndarray) -> tuple[pa.Array, np.ndarray]:
-    """The ``runs`` between ASCII white space."""
-    return runs(data, (data != 0x20) & ((data < 0x09) | (data > 0x0D)), offsets)
+    return runs(data, in_words(data), offsets)
 
 
 def unit_offsets(
@@ -95,6 +107,29 @@ def string_hashes(strings: pa.Array) -> np.ndarray:
     return np.fromiter(map(xxh3_64_intdigest, encoded), np.uint64, len(encoded))
 
 
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """64-bit hashes of non-empty spans: all at once by eight bytes, or singly beyond 24 bytes."""
+    eight_bytes = np.ndarray(len(data), "<u8", np.pad(data, (0, 8)), strides=(1,))
+    hashes = (ends - starts).astype(np.uint64) * 0x9E3779B97F4A7C15
+    for step in range(0, len(starts), _SPANS_PER_STEP):
+        unfinished = np.arange(step, min(step + _SPANS_PER_STEP, len(starts)))
+        for done in (0, 8, 16):
+            first = starts[unfinished] + done
+            left = ends[unfinished] - first
+            part = eight_bytes[first] & _LOW_BYTES.take(left, mode="clip")
+            hashes[unfinished] = _mixed(hashes[unfinished] ^ part)
+            unfinished = unfinished.compress(left > 8)
+        hashes[unfinished] = [xxh3_64_intdigest(data[starts[n] : ends[n]]) for n in unfinished]
+    return hashes.view(np.int64)
+
+
+def _mixed(values: np.ndarray) -> np.ndarray:
+    """The finaliser of SplitMix64."""
+    values = (values ^ values >> 30) * 0xBF58476D1CE4E5B9
+    values = (values ^ values >> 27) * 0x94D049BB133111EB
+    return values ^ values >> 31
+
+
 def find(ordered: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     """Where each wanted key stands in a sorted array, or -1."""
     if not len(ordered):

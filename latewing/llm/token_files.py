@@ -14,7 +14,7 @@ The Parquet table ``manifest`` beside the files lists them with their place in t
 import re
 import uuid
 from collections.abc import Callable, Iterable, Iterator
-from functools import partial
+from functools import lru_cache, partial
 from itertools import pairwise
 from pathlib import Path
 
@@ -144,11 +144,8 @@ def _write_range(
     tokens_per_file: int,
     batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
-    tokenizer = Tokenizer.from_str(definition.value)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    id_type = np.uint16 if max(tokenizer.get_vocab_size() - 1, end_id) < 1 << 16 else np.uint32
-    encode = text_encoder(tokenizer)
+    encode, vocabulary_size = _worker_encoder(definition.value)
+    id_type = np.uint16 if max(vocabulary_size - 1, end_id) < 1 << 16 else np.uint32
     encoded = (
         pa.record_batch({"doc_id": batch["doc_id"][rows], "ids": encode(batch["text"][rows])})
         for batch in batches
@@ -170,6 +167,15 @@ def _write_range(
         )
 
 
+@lru_cache(maxsize=1)
+def _worker_encoder(definition: str) -> tuple[Callable[[pa.Array], pa.Array], int]:
+    """A worker keeps its encoder, with the words that it has met, from one task to the next."""
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return text_encoder(tokenizer), tokenizer.get_vocab_size()
+
+
 def _splits_into_words(tokenizer: Tokenizer) -> bool:
     """Whether words can be encoded apart. Other tokenizers are given whole texts."""
     splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()

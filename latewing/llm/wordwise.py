@@ -1,15 +1,16 @@
-"""Tokenising each distinct word of a task once, since most of a corpus is words that repeat."""
+"""Tokenising each distinct word once, since most of a corpus is words that repeat."""
 
 from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
-from latewing.llm.arrays import as_lists, from_utf8, utf8
+from latewing.llm.arrays import as_lists, flat, from_utf8, offsets_of, ranges, span_hashes, utf8
 
 SLICE_BYTES = 4 << 20
-MEMORY_BYTES = 32 << 20
+REMEMBERED_IDS = 10_000_000
+
+_N_SLOTS = 1 << 23
 
 
 class WordwiseEncoder:
@@ -17,7 +18,7 @@ class WordwiseEncoder:
 
     A word starts at each of the ``separators`` that follows something other than white space, and
     at each of the ``marks`` that follows one of a to z. The ids equal those of the whole text for
-    any tokenizer whose tokens never span such a place.
+    any tokenizer whose tokens never span such a place. Words are recognised by a 64-bit hash.
     """
 
     def __init__(
@@ -30,9 +31,11 @@ class WordwiseEncoder:
     def __call__(self, texts: pa.Array) -> pa.Array:
         data, offsets = utf8(texts)
         cuts = self._cuts(data, offsets)
-        words = from_utf8(data, cuts).dictionary_encode()
-        ids = self._ids_of(words.dictionary).take(words.indices)
-        return as_lists(ids.values, ids.offsets.to_numpy()[np.searchsorted(cuts, offsets)])
+        entries = self._entries(from_utf8(data, cuts), span_hashes(data, cuts[:-1], cuts[1:]))
+        firsts = self._offsets.take(entries)
+        lengths = self._offsets[1:].take(entries) - firsts
+        ids = self._ids.take(ranges(firsts, lengths))
+        return as_lists(ids, offsets_of(lengths)[np.searchsorted(cuts, offsets)])
 
     def _cuts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         cut = np.zeros(len(data) + 1, bool)
@@ -48,20 +51,30 @@ class WordwiseEncoder:
         cut[offsets] = True
         return np.flatnonzero(cut)
 
-    def _ids_of(self, distinct: pa.Array) -> pa.Array:
-        if self._words.nbytes + self._ids.nbytes > MEMORY_BYTES:
+    def _entries(self, words: pa.Array, hashes: np.ndarray) -> np.ndarray:
+        """Where each word's ids are kept. A slot stays with its first word, likely a common one."""
+        if len(self._ids) > REMEMBERED_IDS:
             self._forget()
-        wanted_at = pc.index_in(self._words, distinct).fill_null(-1).to_numpy()
-        known = np.flatnonzero(wanted_at >= 0)
-        places = np.full(len(distinct), -1)
-        places[wanted_at[known]] = known
-        if len(new := np.flatnonzero(places < 0)):
-            places[new] = len(self._words) + np.arange(len(new))
-            unseen = distinct.take(new)
-            self._words = pa.concat_arrays([self._words, unseen])
-            self._ids = pa.concat_arrays([self._ids, self._encode_words(unseen)])
-        return self._ids.take(places)
+        entries = self._slots.take(hashes & _N_SLOTS - 1)
+        if len(missed := np.flatnonzero(self._hashes.take(entries) != hashes)):
+            new, first, which = np.unique(hashes[missed], return_index=True, return_inverse=True)
+            ids, offsets = flat(self._encode_words(words.take(missed[first])))
+            added, slots = len(self._hashes) + np.arange(len(new)), new & _N_SLOTS - 1
+            _extend(self._offsets, len(self._ids) + offsets[1:])
+            _extend(self._ids, ids)
+            _extend(self._hashes, new)
+            self._slots[slots] = np.where(self._slots[slots], self._slots[slots], added)
+            entries[missed] = added[which]
+        return entries
 
     def _forget(self) -> None:
-        self._words = pa.array([], pa.large_string())
-        self._ids = pa.array([], pa.list_(pa.int32()))
+        """Free slots lead to entry 0, which is no word's."""
+        self._slots, self._hashes = np.zeros(_N_SLOTS, np.int32), np.zeros(1, np.int64)
+        self._offsets, self._ids = np.zeros(2, np.int32), np.zeros(0, np.int32)
+
+
+def _extend(array: np.ndarray, values: np.ndarray) -> None:
+    """Append in place, which spares a large array from being copied."""
+    size = len(array)
+    array.resize(size + len(values), refcheck=False)
+    array[size:] = values
