@@ -7,9 +7,11 @@ rows may repeat. A null text counts as empty, and bytes that are not UTF-8 count
 import os
 from pathlib import Path
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from latewing.operators.lookup import Lookup
 from latewing.sources.storage import SharedPath
 from latewing.sources.tables import table_path
 
@@ -31,6 +33,25 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return documents
 
 
+def with_stored_place(rows: DataFrame) -> DataFrame:
+    """Add ``place``: each row's number, from 0, in the Parquet table that ``rows`` reads.
+
+    A sorted table is in the order of its files' names, which a scan does not keep. The place is
+    null for rows that do not come straight from such files.
+    """
+    try:
+        origin = rows.metadataColumn("_metadata")
+    except AnalysisException:
+        return rows.withColumn("place", F.lit(None).cast("long"))
+    located = rows.select(origin["file_path"], origin["row_index"], F.struct("*"))
+    located = located.toDF("file", "index", "row")
+    rows_before = F.sum("count").over(Window.orderBy("file")) - F.col("count")
+    files = Lookup.of(located.groupBy("file").count().withColumn("before", rows_before))
+    placed = F.col("row").withField("place", F.col("before") + F.col("index"))
+    joined = files.join(located, ["file"], "inner", spread_by=["index"])
+    return joined.select(placed.alias("row")).select("row.*")
+
+
 def tokenizer_path(name: str, folder: str | None = None) -> str:
     """A vocabulary file in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
     return str(Path(folder or os.environ["TOKENIZER_DIR"], name))

@@ -7,7 +7,7 @@ model and, for models that have them, applies normalisation rules.
 """
 
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 from pathlib import Path
 
@@ -17,6 +17,7 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from sentencepiece import SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
@@ -38,17 +39,19 @@ _UNKNOWN_PENALTY = 10.0
 _LATTICE_BYTES = 256 << 10
 
 
-def encode_documents(documents: DataFrame, model_file: str) -> DataFrame:
-    """One row per row: ``doc_id``, ``ids``, ``n_tokens`` and ``round_trips``. There is no shuffle.
+def encode_documents(
+    documents: DataFrame, model_file: str, keep: Sequence[str] = ("doc_id",)
+) -> DataFrame:
+    """One row per row: the ``keep`` columns, ``ids``, ``n_tokens`` and ``round_trips``. No shuffle.
 
     ``round_trips`` tells whether decoding the ids gives the text back. It does not if the model
     normalises or lacks a character, or if the text holds U+2581, which stands for a space. A null
     or empty text has no ids. Other columns are ignored, and an empty table gives no rows.
     """
     codec = _shared_codec(documents.sparkSession, model_file)
-    return documents.select(F.col("doc_id").cast("long"), whole_text().alias("text")).mapInArrow(
-        partial(_encode_batches, codec),
-        "doc_id long, ids array<int>, n_tokens int, round_trips boolean",
+    added = StructType.fromDDL("ids array<int>, n_tokens int, round_trips boolean")
+    return documents.select(*keep, whole_text().alias("text")).mapInArrow(
+        partial(_encode_batches, codec), StructType([*documents.select(*keep).schema, *added])
     )
 
 
@@ -180,7 +183,7 @@ def _encode_batches(
             ids = encode(texts)
             yield pa.record_batch(
                 {
-                    "doc_id": batch["doc_id"][rows],
+                    **{name: batch[name][rows] for name in batch.schema.names[:-1]},
                     "ids": ids,
                     "n_tokens": ids.value_lengths(),
                     "round_trips": pc.equal(decode(ids), texts.cast(pa.binary())),
