@@ -9,7 +9,7 @@ rows in the second; each stage alone treats them as its operator describes.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from latewing.llm.corpus import read_documents, tokenizer_path, unused_name
+from latewing.llm.corpus import read_documents, tokenizer_path, unused_name, with_stored_place
 from latewing.llm.languages import fit_language_identifier
 from latewing.llm.mixing import SourceQueues
 from latewing.llm.pieces import encode_documents
@@ -46,8 +46,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Turn every row into SentencePiece ids."""
-    return encode_documents(docs, tokenizer_path(PIECE_MODEL))
+    """Turn every row into SentencePiece ids, with its ``place`` in the stored training order."""
+    model = tokenizer_path(PIECE_MODEL)
+    return encode_documents(with_stored_place(docs), model, keep=["doc_id", "place"])
 
 
 STAGES = [
