@@ -42,10 +42,19 @@ def test_every_stage_takes_effect(spark, tiny_dir, tmp_path):
     assert set(Counter(row.doc_id for row in mixed).values()) == {1, 2}
     library = SentencePieceProcessor(model_file=tokenizer_path(PIECE_MODEL))
     expected = sorted((row.doc_id, library.encode(row.text)) for row in mixed)
-    assert sorted(row[:2] for row in encoded) == expected
+    assert sorted((row.doc_id, row.ids) for row in encoded) == expected
+    assert sorted(row.place for row in encoded) == list(range(len(mixed)))
     assert sorted(corpus_pipeline.run(spark, str(tmp_path)).collect()) == sorted(encoded)
 
 
+def test_encoding_keeps_the_stored_order(spark):
+    docs = spark.range(0, 90, numPartitions=5).selectExpr(
+        "id AS doc_id", "repeat('a ', int(id)) text"
+    )
+    encoded = corpus_pipeline.encode(spark, materialize(with_clashes(docs)), "")
+    assert sorted(row[:2] for row in encoded.collect()) == [(n, n) for n in range(90)]
+
+
 @pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
 def test_each_stage_takes_odd_rows_and_an_empty_table(spark, name):
     stage, texts = dict(corpus_pipeline.STAGES)[name], [*ODD_TEXTS, prose(0, 40_000)]
