@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -73,16 +73,23 @@ def explore(spark: SparkSession, table: str, output: str) -> DataFrame:
     """
     history = read_reports(spark, table)
     described = (*NUMERIC_COLUMNS, *profile.PREVIEWED_FEATURES, "log_delayed")
-    sources = {
-        None: history,
-        _COUNTS: CountedColumns.of(distributions.with_derived_values(history), described),
-        **subtotals(history, [_MONTHS, _CARRIER_YEARS, _AIRPORT_ROUTES]),
-    }
+    preparations = [
+        lambda: {_COUNTS: CountedColumns.of(distributions.with_derived_values(history), described)},
+        lambda: subtotals(history, [_MONTHS, _CARRIER_YEARS, _AIRPORT_ROUTES]),
+        lambda: {None: history},
+    ]
+    stored = {}
+
+    def store(sources: dict, name: str) -> None:
+        report = REPORTS[name]
+        stored[name] = write_table(report.build(sources[report.reads]), f"{output}/{name}")
 
-    def store(name: str) -> DataFrame:
-        return write_table(REPORTS[name].build(sources[REPORTS[name].reads]), f"{output}/{name}")
+    def store_readers_of(prepare: Callable[[], dict]) -> None:
+        sources = prepare()
+        readers = [name for name, report in REPORTS.items() if report.reads in sources]
+        run_concurrently(spark, partial(store, sources), readers, CONCURRENT_REPORTS)
 
-    stored = run_concurrently(spark, store, REPORTS, CONCURRENT_REPORTS)
+    run_concurrently(spark, store_readers_of, preparations, len(preparations))
     indexed = [
         _figures(name, stored[name], report.key)
         for name, report in REPORTS.items()

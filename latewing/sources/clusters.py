@@ -11,7 +11,8 @@ CLUSTER = "cluster"
 ROW_GROUP_BYTES = 8 << 20
 
 _N_CLUSTERS = 1 << 20
-_MAX_LISTED = 10_000
+_ROWS_PER_GROUP = 10_000
+_LISTED = range(1_000, 10_000)
 
 
 def cluster_of(*key: Column | str) -> Column:
@@ -23,9 +24,13 @@ def clustered(rows: DataFrame, cluster: Column) -> DataFrame:
     return rows.withColumn(CLUSTER, cluster).repartition(CLUSTER).sortWithinPartitions(CLUSTER)
 
 
-def in_clusters_of(rows: DataFrame, cluster: Column) -> Column:
-    """A filter for stored rows in the clusters of these; if they have very many, it passes all."""
-    numbers = [str(n) for (n,) in rows.select(cluster).distinct().limit(_MAX_LISTED).collect()]
-    if 0 < len(numbers) < _MAX_LISTED:
+def in_clusters_of(rows: DataFrame, cluster: Column, n_stored: int) -> Column:
+    """A filter for those of ``n_stored`` rows that lie in the clusters of these.
+
+    It passes all if the clusters are so many that every row group will hold one.
+    """
+    most = min(max(n_stored // _ROWS_PER_GROUP, _LISTED.start), _LISTED.stop)
+    numbers = [str(n) for (n,) in rows.select(cluster).distinct().limit(most).collect()]
+    if 0 < len(numbers) < most:
         return F.expr(f"{CLUSTER} IN ({', '.join(numbers)})")
     return F.lit(bool(numbers))

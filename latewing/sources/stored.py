@@ -128,7 +128,8 @@ class KeyedTable(StoredTable):
 
     def read_near(self, rows: DataFrame) -> DataFrame:
         """The current rows that share a cluster with one of these, and perhaps others."""
-        return self._resolved(in_clusters_of(rows, self._cluster))
+        n_stored = sum(self._current()["sizes"].values())
+        return self._resolved(in_clusters_of(rows, self._cluster, n_stored))
 
     def _add(self, rows: DataFrame, kept: dict[str, int]) -> dict[str, int]:
         """Publish the rows after the ``kept`` folders, and return their folder with its size."""

@@ -58,6 +58,7 @@ class StoredHistory:
         self._rows = write_once(clustered(visible, cluster_of(*AIRPORT_MONTH)), f"{output}/history")
         calendars = clustered(calendars_of(self._rows), cluster_of("series"))
         self._calendars = write_once(calendars, f"{output}/history_months")
+        self._n_rows = self._rows.count()
 
     def features_for(self, reports: DataFrame) -> DataFrame:
         """The prepared reports that have a full history before their own key, with its features."""
@@ -71,7 +72,8 @@ class StoredHistory:
 
     def _context(self, batch: DataFrame) -> DataFrame:
         """The history rows of the airport-months that the batch can see."""
-        calendars = self._calendars.where(in_clusters_of(by_series(batch), cluster_of("series")))
-        months = Lookup.of(months_seen_by(batch, calendars))
-        near = self._rows.where(in_clusters_of(months.table, cluster_of(*AIRPORT_MONTH)))
+        own_series = in_clusters_of(by_series(batch), cluster_of("series"), self._n_rows)
+        months = Lookup.of(months_seen_by(batch, self._calendars.where(own_series)))
+        in_months = in_clusters_of(months.table, cluster_of(*AIRPORT_MONTH), self._n_rows)
+        near = self._rows.where(in_months)
         return months.join(near.drop(CLUSTER), AIRPORT_MONTH, "left_semi", spread_by=["row_id"])
