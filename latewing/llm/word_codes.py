@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from latewing.llm.arrays import find, slices, split_words, string_hashes, utf8
+from latewing.llm.arrays import find, in_words, run_bounds, slices, span_hashes, utf8
 from latewing.llm.corpus import stable_draw
 
 # The end of a text. It also serves as the context of the next text's first word.
@@ -21,12 +21,15 @@ END = 0
 MAX_COMMON_WORDS = 1 << 20
 
 _SAMPLE_BYTES = 64 << 20
-_SLICE_BYTES = 3 << 20
+_SLICE_BYTES = 1 << 20
 
 
 @dataclass(frozen=True)
 class WordCodes:
-    """The sorted hashes of the common words, and their codes from 1 by falling frequency."""
+    """The ``hashes`` of common words by code, and a hash table of ``codes`` without collisions.
+
+    Codes count from 1 by falling frequency. A word whose slot a commoner one takes is left out.
+    """
 
     hashes: np.ndarray
     codes: np.ndarray
@@ -43,16 +46,18 @@ class WordCodes:
             .limit(MAX_COMMON_WORDS)
         )
         hashes = common.toArrow()["hash"].to_numpy()
-        return cls(np.sort(hashes), np.argsort(hashes).astype(np.int32) + 1)
+        codes = np.zeros(2 << len(hashes).bit_length(), np.int32)
+        hashes = hashes[np.sort(np.unique(hashes % len(codes), return_index=True)[1])]
+        codes[hashes % len(codes)] = np.arange(1, len(hashes) + 1)
+        return cls(np.r_[END, hashes], codes)
 
     def tokens(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The codes of all texts' words and ends, and how many each text has."""
         codes, lengths = [], []
-        for hashes, which, first_words in _hashed_words(texts):
-            order = np.argsort(hashes)
-            place = find(self.hashes, hashes[order])
-            hashes[order[place >= 0]] = self.codes[place[place >= 0]]
-            codes.append(np.insert(hashes.take(which), first_words[1:], END))
+        for hashes, first_words in _hashed_words(texts):
+            in_slot = self.codes.take(hashes & len(self.codes) - 1)
+            own = np.where(self.hashes.take(in_slot) == hashes, in_slot, hashes)
+            codes.append(np.insert(own, first_words[1:], END))
             lengths.append(np.diff(first_words) + 1)
         return np.concatenate(codes), np.concatenate(lengths)
 
@@ -85,17 +90,15 @@ class WordIndex:
         return np.bincount(places, values, len(self)).astype(np.int64)
 
 
-def _hashed_words(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Per slice: the distinct words' hashes, which of them each word is, and the texts' offsets."""
+def _hashed_words(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Per slice: the words' hashes, and the texts' offsets among them."""
     for rows in slices(texts, _SLICE_BYTES):
         data, offsets = utf8(pc.ascii_lower(texts[rows]))
-        words, starts = split_words(data, offsets)
-        words = words.dictionary_encode()
-        hashes = (string_hashes(words.dictionary) | 1 << 63).view(np.int64)
-        yield hashes, words.indices.to_numpy(), np.searchsorted(starts, offsets)
+        starts, ends = run_bounds(in_words(data), offsets)
+        yield span_hashes(data, starts, ends) | -(1 << 63), np.searchsorted(starts, offsets)
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for hashes, which, _ in _hashed_words(batch["text"]):
-            yield pa.record_batch({"hash": hashes, "n": np.bincount(which)})
+        hashes = np.concatenate([hashes for hashes, _ in _hashed_words(batch["text"])])
+        yield pa.record_batch(list(np.unique(hashes, return_counts=True)), ["hash", "n"])
