@@ -49,13 +49,16 @@ def standard_plan(queues: SourceQueues) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mix the sources by the standard plan, and show how much of each document is used and when."""
-    documents = read_documents(spark, data_dir)
-    sized = settle(documents.select("doc_id", "source", word_count().alias("size")))
+    """Mix the sources by the standard plan, and show how much of each document is used and when.
+
+    Every row is reported on its own, also if its id is null or repeats.
+    """
+    sized = read_documents(spark, data_dir).select("doc_id", "source", word_count().alias("size"))
+    sized = settle(sized.withColumn("serial", F.monotonically_increasing_id()))
     queues = SourceQueues(sized, F.col("size"))
     plan = standard_plan(queues)
     uses = settle(queues.mix(plan)).unionByName(sized, allowMissingColumns=True)
-    per_document = uses.groupBy("doc_id", F.col("source").alias("origin"), "size").agg(
+    per_document = uses.groupBy("serial", "doc_id", F.col("source").alias("origin"), "size").agg(
         F.count("position").alias("n_uses"), F.min("position").alias("first_position")
     )
     return per_document.join(F.broadcast(plan), F.col("origin").eqNullSafe(F.col("source"))).select(

@@ -44,6 +44,14 @@ def test_the_query_meets_each_target_within_half_a_document(spark, small_dir, do
     )
 
 
+def test_the_query_reports_repeated_and_unnamed_rows_apart(spark, tmp_path):
+    rows = [(1, "a", "the same")] * 4 + [(None, "a", "no id"), (None, "a", "nor here")]
+    sourced(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    found = queries.source_mix(spark, str(tmp_path)).collect()
+    assert Counter(row.doc_id for row in found) == {1: 4, None: 2}
+    assert sorted(row.taken for row in found) == [2, 2, 2, 4, 4, 4]
+
+
 def test_sources_are_consumed_as_their_weights_change(spark):
     rows = spark.range(3000).selectExpr("id AS doc_id", "string(id % 3) AS source")
     queues = SourceQueues(rows, size=F.lit(10))
