@@ -22,7 +22,7 @@ from sentencepiece import SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
 from latewing.llm.arrays import as_lists, by_slices, code_points, offsets_of, ranges, slices, utf8
-from latewing.llm.corpus import whole_text
+from latewing.llm.corpus import unused_name, whole_text
 from latewing.llm.piece_lattice import (
     UNKNOWN,
     MergeRules,
@@ -46,13 +46,14 @@ def encode_documents(
 
     ``round_trips`` tells whether decoding the ids gives the text back. It does not if the model
     normalises or lacks a character, or if the text holds U+2581, which stands for a space. A null
-    or empty text has no ids. Other columns are ignored, and an empty table gives no rows.
+    or empty text has no ids. The results replace kept columns of the same names, other columns are
+    ignored, and an empty table gives no rows.
     """
     codec = _shared_codec(documents.sparkSession, model_file)
     added = StructType.fromDDL("ids array<int>, n_tokens int, round_trips boolean")
-    return documents.select(*keep, whole_text().alias("text")).mapInArrow(
-        partial(_encode_batches, codec), StructType([*documents.select(*keep).schema, *added])
-    )
+    text = whole_text().alias(unused_name(documents, "text"))
+    rows = documents.select(*keep, text).drop(*added.names)
+    return rows.mapInArrow(partial(_encode_batches, codec), StructType([*rows.schema[:-1], *added]))
 
 
 def decoded(ids: Column | str, model_file: str) -> Column:
@@ -178,12 +179,13 @@ def _encode_batches(
 ) -> Iterator[pa.RecordBatch]:
     encode, decode = codec.value.encoder(), codec.value.decode
     for batch in batches:
-        for rows in slices(batch["text"], SLICE_BYTES):
-            texts = batch["text"][rows]
+        *kept, text = batch.schema.names
+        for rows in slices(batch[text], SLICE_BYTES):
+            texts = batch[text][rows]
             ids = encode(texts)
             yield pa.record_batch(
                 {
-                    **{name: batch[name][rows] for name in batch.schema.names[:-1]},
+                    **{name: batch[name][rows] for name in kept},
                     "ids": ids,
                     "n_tokens": ids.value_lengths(),
                     "round_trips": pc.equal(decode(ids), texts.cast(pa.binary())),

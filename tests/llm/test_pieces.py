@@ -78,3 +78,12 @@ def test_decoding_a_column(spark, library):
     ]
     rows = small_table(spark, zip(lists), "ids array<int>").select(decoded("ids", MODEL))
     assert [text for (text,) in rows.collect()] == [" two words 𓀀", "", None, "�"]
+
+
+def test_kept_columns_may_include_the_text_and_names_of_results(spark, library):
+    rows = corpus(spark, ["two words", None]).withColumnRenamed("size", "ids")
+    found = encode_documents(rows, MODEL, keep=["doc_id", "text", "ids"])
+    assert sorted(found.collect()) == [
+        (0, "two words", library.encode("two words"), 2, True),
+        (1, None, [], 0, True),
+    ]
