@@ -6,9 +6,12 @@ single row. Each parcel has a ``kind`` that tells its reader what the fields are
 ``sums`` for Spark to add up.
 """
 
+import math
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass
 from itertools import batched
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -22,8 +25,10 @@ _SCHEMA = pa.schema(
     {"shard": pa.int32(), "kind": pa.string(), "sums": pa.list_(pa.float64()), "load": pa.binary()}
 )
 PARCELS = from_arrow_schema(_SCHEMA)
+MAX_FAN_OUT = 4_096
 
 _PARCELS_PER_BATCH = 256
+_RECORDS_PER_REPACKING = 1 << 21
 # Most values fit into three bytes. This one stands for the others, which follow in full.
 _ESCAPE = (1 << 24) - 1
 _MIN_BLOCK_BYTES = 1 << 10
@@ -119,3 +124,38 @@ def deliver(parcels: DataFrame, answer: Callable[[Delivery], Iterable[Parcel]])
     return parcels.groupBy("shard").applyInArrow(
         lambda rows: as_table(answer(Delivery(rows))), PARCELS
     )
+
+
+@dataclass(frozen=True)
+class Route:
+    """The way of one ``kind`` of records that every sender has for every shard.
+
+    With very many shards, a sender would pack a parcel for almost each record. So shards are dealt
+    into ``width`` blocks and senders into as many bands, and a relay repacks what one band has for
+    one block. Nobody then writes to more than ``width`` addresses. None means no relays.
+    """
+
+    kind: str
+    width: int | None
+
+    @classmethod
+    def to(cls, n_shards: int, kind: str) -> Self:
+        """Direct for up to ``MAX_FAN_OUT`` shards. The same records arrive either way."""
+        return cls(kind, math.isqrt(n_shards - 1) + 1 if n_shards > MAX_FAN_OUT else None)
+
+    def send(self, sender: int, shards: np.ndarray, records: Records) -> Iterator[Parcel]:
+        if self.width is None:
+            return scatter(shards, self.kind, records)
+        # Blocks run diagonally, so that they share a busy row or column of a grid of shards.
+        rows = shards // self.width
+        relays = sender % self.width * self.width + (shards + rows) % self.width
+        return scatter(relays, self.kind, [*records, rows])
+
+    def arrivals(self, sent: DataFrame) -> DataFrame:
+        """What was sent, in parcels addressed to the shards themselves."""
+        return sent if self.width is None else deliver(sent, self.repack)
+
+    def repack(self, relay: Delivery) -> Iterator[Parcel]:
+        for *records, rows in relay.in_portions(self.kind, _RECORDS_PER_REPACKING):
+            shards = rows * self.width + (relay.shard - rows) % self.width
+            yield from scatter(shards, self.kind, records)

@@ -14,19 +14,27 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from latewing.llm import seating
-from latewing.llm.arrays import changes, find, gathered, slices
+from latewing.llm.arrays import changes, find, gathered, offsets_of, slices
 from latewing.llm.corpus import whole_text
-from latewing.llm.parcels import PARCELS, Delivery, Parcel, as_batches, as_table, deliver, scatter
+from latewing.llm.parcels import (
+    PARCELS,
+    Delivery,
+    Parcel,
+    Route,
+    as_batches,
+    as_table,
+    deliver,
+    scatter,
+)
 from latewing.llm.seating import Franchise, Prior
 from latewing.llm.shuffles import prepare_tasks, settle
 from latewing.llm.word_codes import END, WordCodes, WordIndex
 from latewing.sources.storage import scratch_folder, scratch_scope
-from latewing.sources.tables import small_table
 
 TEXT_BYTES_PER_CELL = 16 << 20
 MAX_GRID = 2_048
@@ -84,9 +92,10 @@ class PitmanYorModel:
             (F.lit(0) if n_ids == n_rows else variant).alias("variant"),
         ).withColumn("draw", F.hash("id", "variant"))
         summary, lanes = self.summary, self._lanes(text_bytes or 0)
-        tokens = named.mapInArrow(
-            partial(_send_tokens, summary.franchise, self.codes, lanes), PARCELS
-        )
+        n_lanes = int(lanes.sum())
+        outward, back = Route.to(n_lanes, "tokens"), Route.to(n_lanes, "tallies")
+        send = partial(_send_tokens, summary.franchise, self.codes, lanes, outward)
+        tokens = outward.arrivals(named.mapInArrow(send, PARCELS))
 
         is_word = F.col("kind").startswith("word")
         questions = deliver(tokens, partial(_ask_for_words, summary.franchise))
@@ -94,10 +103,10 @@ class PitmanYorModel:
         knowledge = answers.union(_in_every_lane(self.shards.where(~is_word), lanes))
 
         def score_cell(asked: pa.Table, known: pa.Table) -> pa.Table:
-            return as_table(_score_cell(summary, Delivery(asked), Delivery(known)))
+            return as_table(_score_cell(summary, back, n_lanes, Delivery(asked), Delivery(known)))
 
         cells = tokens.groupBy("shard").cogroup(knowledge.groupBy("shard"))
-        tallies = cells.applyInArrow(score_cell, PARCELS).groupBy("shard")
+        tallies = back.arrivals(cells.applyInArrow(score_cell, PARCELS)).groupBy("shard")
         scores = tallies.applyInArrow(
             _per_document,
             "doc_id long, n_tokens long, n_known long, base_score double, score double",
@@ -139,8 +148,9 @@ def fit_pitman_yor(
     franchise, folder = Franchise(contexts, parent, grid, seed), scratch_folder(spark)
     codes = spark.sparkContext.broadcast(WordCodes.learn(texts, text_bytes))
     with scratch_scope():
-        counts = texts.mapInArrow(partial(_count_pairs, franchise, codes), PARCELS)
-        cells = settle(deliver(counts, partial(seating.open_cell, franchise)))
+        route = Route.to(grid**2, "counts")
+        counts = texts.mapInArrow(partial(_count_pairs, franchise, codes, route), PARCELS)
+        cells = settle(deliver(route.arrivals(counts), partial(seating.open_cell, franchise)))
         words = settle(deliver(_of_kind(cells, "word totals"), seating.open_words))
         repeated = settle(_of_kind(cells, "repeated pairs"))
         n_tokens, n_words = _sums(words, 2)
@@ -175,15 +185,17 @@ def _sums(parcels: DataFrame, count: int) -> list[float]:
 
 def _in_every_lane(cells: DataFrame, lanes: np.ndarray) -> DataFrame:
     """Copy cells to their lanes. ``MAX_GRID`` bounds the table that is broadcast."""
-    widths = small_table(cells.sparkSession, enumerate(lanes.tolist()), "shard int, n_lanes int")
-    last = F.col("shard") + (F.col("n_lanes") - 1) * len(lanes)
-    copies = F.explode(F.sequence("shard", last, F.lit(len(lanes))))
-    return cells.join(F.broadcast(widths), "shard").withColumn("shard", copies).drop("n_lanes")
+    offsets = offsets_of(lanes)
+    spans = np.int32([np.arange(len(lanes)), offsets[:-1], offsets[1:] - 1])
+    spans = cells.sparkSession.createDataFrame(pa.table(list(spans), ["shard", "first", "last"]))
+    copies = F.explode(F.sequence("first", "last"))
+    return cells.join(F.broadcast(spans), "shard").withColumn("shard", copies).drop("first", "last")
 
 
 def _count_pairs(
-    franchise: Franchise, codes: Broadcast, batches: Iterator[pa.RecordBatch]
+    franchise: Franchise, codes: Broadcast, route: Route, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    sender = TaskContext.get().partitionId()
     for batch in gathered(batches, _SLICE_BYTES * 3 // 4):
         for rows in slices(batch["text"], _SLICE_BYTES):
             words = codes.value.tokens(batch["text"][rows])[0]
@@ -192,12 +204,17 @@ def _count_pairs(
             keys, counts = np.unique(np.roll(words, 1) * len(index) + words, return_counts=True)
             contexts = keys // max(len(index), 1)
             pairs = index.codes[contexts], index.codes[keys - contexts * len(index)]
-            yield from as_batches(scatter(franchise.cell_of(*pairs), "counts", [*pairs, counts]))
+            yield from as_batches(route.send(sender, franchise.cell_of(*pairs), [*pairs, counts]))
 
 
 def _send_tokens(
-    franchise: Franchise, codes: Broadcast, lanes: np.ndarray, batches: Iterator[pa.RecordBatch]
+    franchise: Franchise,
+    codes: Broadcast,
+    lanes: np.ndarray,
+    route: Route,
+    batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
+    sender, first_lanes = TaskContext.get().partitionId(), offsets_of(lanes)
     for batch in gathered(batches, _SLICE_BYTES * 3 // 4):
         for rows in slices(batch["text"], _SLICE_BYTES):
             words, lengths = codes.value.tokens(batch["text"][rows])
@@ -206,8 +223,8 @@ def _send_tokens(
             )
             contexts = np.roll(words, 1)
             cell = franchise.cell_of(contexts, words)
-            shard = cell + draw % lanes.take(cell) * len(lanes)
-            yield from as_batches(scatter(shard, "tokens", [contexts, words, *document]))
+            lane = first_lanes.take(cell) + draw % lanes.take(cell)
+            yield from as_batches(route.send(sender, lane, [contexts, words, *document]))
 
 
 def _ask_for_words(franchise: Franchise, delivery: Delivery) -> Iterator[Parcel]:
@@ -275,13 +292,15 @@ class _Cell:
         return context, word, context * (len(self._index) + 1) + word
 
 
-def _score_cell(summary: Summary, asked: Delivery, known: Delivery) -> Iterator[Parcel]:
+def _score_cell(
+    summary: Summary, route: Route, n_shards: int, asked: Delivery, known: Delivery
+) -> Iterator[Parcel]:
     """Sum a cell's tokens by document, and send the sums to the document's shard."""
     if "tokens" in asked:
         portions = asked.in_portions("tokens", _TOKENS_PER_STEP)
         tallies = np.hstack(list(map(_Cell(summary, known).tallies, portions)))
         mixed = (tallies[0] ^ tallies[1]) * 0x1E3779B97F4A7C15 >> 32
-        yield from scatter(summary.franchise.shard_of(mixed), "tallies", tallies)
+        yield from route.send(asked.shard, mixed % n_shards, tallies)
 
 
 def _per_document(parcels: pa.Table) -> pa.Table:

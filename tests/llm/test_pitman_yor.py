@@ -10,7 +10,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from latewing.llm import queries, seating, word_codes
-from latewing.llm.parcels import Delivery, as_table, parcel
+from latewing.llm.parcels import Delivery, Route, as_table, parcel
 from latewing.llm.pitman_yor import fit_pitman_yor
 from latewing.llm.seating import Franchise, Prior, draw_tables
 from latewing.llm.word_codes import END
@@ -61,6 +61,23 @@ def test_parcels_return_their_records(records, times):
     assert np.array_equal(deliveries([parcel(0, "any", matrix)])[0].all("any", 2), matrix)
 
 
+def test_relays_bring_each_record_to_its_shard_through_few_addresses():
+    route, shards = Route.to(4_900, "any"), np.random.default_rng(0).permutation(4_900)
+    sent = list(route.send(123, shards, [shards]))
+    assert len(sent) == 70
+    repacked = [one for relay in deliveries(sent) for one in route.repack(relay)]
+    arrived = {one["shard"]: deliveries([one])[0].all("any", 1).item() for one in repacked}
+    assert arrived == {shard: shard for shard in range(4_900)} and len(repacked) == 4_900
+
+
+def test_relays_change_no_score(spark, model, monkeypatch):
+    direct = model.score(corpus(spark, TEXTS)).collect()
+    monkeypatch.setattr("latewing.llm.parcels.MAX_FAN_OUT", 1)
+    relayed = fit_pitman_yor(corpus(spark, TEXTS), **QUICK)
+    monkeypatch.setattr("latewing.llm.pitman_yor.TEXT_BYTES_PER_CELL", 2_000)
+    assert sorted(relayed.score(corpus(spark, TEXTS)).collect()) == sorted(direct)
+
+
 @pytest.mark.parametrize("customers", [2, 7, 512, 513, 3_000])
 @pytest.mark.parametrize("rate", [0.01, 3, 200, 9_000])
 def test_tables_are_drawn_from_their_conditional_distribution(customers, rate):
