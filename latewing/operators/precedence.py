@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 
 from latewing.operators.lookup import BROADCAST_LIMIT_BYTES, BYTES_PER_VALUE
 
+# With more changes than this per stored row, a second scan costs more than the shuffle it saves.
+_FEW_CHANGES = 0.25
+
 
 @dataclass(frozen=True)
 class Precedence:
@@ -31,11 +34,13 @@ class Precedence:
             .select(*self.key, "winner.*", *self.remembered)
         )
 
-    def overlay(self, base: DataFrame, changes: DataFrame, n_changes: int) -> DataFrame:
+    def overlay(
+        self, base: DataFrame, n_base: int, changes: DataFrame, n_changes: int
+    ) -> DataFrame:
         """Resolve a table of one row per key with further rows. If those are few, only they and
         their rivals are shuffled.
         """
-        if n_changes * BYTES_PER_VALUE > BROADCAST_LIMIT_BYTES:
+        if n_changes > min(_FEW_CHANGES * n_base, BROADCAST_LIMIT_BYTES / BYTES_PER_VALUE):
             return self.resolve(base.unionByName(changes))
         key_hash = F.xxhash64(*self.key)
         changed = F.broadcast(changes.select(key_hash.alias("changed")))

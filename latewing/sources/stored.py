@@ -84,8 +84,9 @@ class StoredTable:
         rows = self._read([largest]).where(wanted).drop(CLUSTER)
         if not deltas:
             return rows
-        changes, n_changes = self._read(deltas).where(wanted), sum(map(sizes.get, deltas))
-        return Precedence(**current["precedence"]).overlay(rows, changes.drop(CLUSTER), n_changes)
+        changes = self._read(deltas).where(wanted).drop(CLUSTER)
+        precedence = Precedence(**current["precedence"])
+        return precedence.overlay(rows, sizes[largest], changes, sum(map(sizes.get, deltas)))
 
     def _write(self, rows: DataFrame, partition_by: Sequence[str]) -> OwnFolder:
         target = OwnFolder(self._spark, self._folder, "rows")

@@ -59,6 +59,17 @@ def test_a_keyed_table_stays_cheap_as_it_ages(spark, tmp_path, monkeypatch):
     assert sorted(read_stored(spark, str(tmp_path)).collect()) == list(expected.items())
 
 
+@pytest.mark.parametrize("n_base", [3, 100])
+def test_few_and_many_changes_are_overlaid_alike(spark, n_base):
+    base = spark.range(n_base).selectExpr("id", "5 AS version", "id AS origin")
+    changes = spark.createDataFrame(
+        [(0, 4, None), (1, 6, None), (1, 7, None), (-1, 1, None)], base.schema.toNullable()
+    )
+    found = Precedence(["id"], ["version"], ["origin"]).overlay(base, n_base, changes, 4)
+    untouched = [(n, 5, n) for n in range(2, n_base)]
+    assert sorted(found.collect()) == [(-1, 1, None), (0, 5, 0), (1, 7, 1), *untouched]
+
+
 def test_a_lookup_skips_the_row_groups_of_other_clusters(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("latewing.sources.stored.ROW_GROUP_BYTES", 4 << 10)
     stored = KeyedTable(spark, str(tmp_path), Precedence(["id"], ["group"]), cluster_of("group"))
