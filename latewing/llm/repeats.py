@@ -47,14 +47,14 @@ _CUT = pa.struct({"text": pa.string(), "removed": _SPANS})
 class RepeatRules:
     """What counts as repeated text.
 
-    ``unit`` is "line" or "paragraph" (which a blank line ends). Repeated units go if, together with
-    repeated neighbours, they have ``min_words``; so a lone heading or licence line stays, unless
-    that is 1. A repeat of ``passage_words`` or more is found even if it holds no whole unit, and
+    ``unit`` is "line" or "paragraph" (which a blank line ends). Every later occurrence of a unit
+    goes, however short, unless ``min_words`` is raised to spare runs of repeats with fewer words.
+    A repeat of ``passage_words`` or more is found even if it holds no whole unit, and
     fewer than ``STRETCH_SPACING`` words stay at either end of it. None compares whole units only.
     """
 
     unit: str = "line"
-    min_words: int = 20
+    min_words: int = 1
     passage_words: int | None = 50
 
     def __post_init__(self) -> None:

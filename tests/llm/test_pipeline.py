@@ -47,6 +47,14 @@ def test_every_stage_takes_effect(spark, tiny_dir, tmp_path):
     assert sorted(corpus_pipeline.run(spark, str(tmp_path)).collect()) == sorted(encoded)
 
 
+def test_a_short_repeated_line_stays_only_in_its_first_document(spark):
+    # Made-up texts that share a footer.
+    texts = ["one\nread more", "two\nread more", "read more"]
+    docs = small_table(spark, [(n, text, "en", "a", 0) for n, text in enumerate(texts)], SCHEMA)
+    cut = corpus_pipeline.cut_repeated_text(spark, docs, "").select("doc_id", "text", "n_chars")
+    assert sorted(cut.collect()) == [(0, texts[0], 13), (1, "two", 3)]
+
+
 def test_encoding_keeps_the_stored_order(spark):
     docs = spark.range(0, 90, numPartitions=5).selectExpr(
         "id AS doc_id", "repeat('a ', int(id)) text"

@@ -1,9 +1,11 @@
+import re
 import unicodedata
 from collections import Counter
 
 import pytest
 
 from latewing.llm import queries
+from latewing.llm.corpus import WORD
 from latewing.llm.repeats import STRETCH_SPACING, RepeatRules, remove_repeats
 from tests.llm.support import ODD_TEXTS, corpus, lowered_words, prose
 from tests.support import unreliable
@@ -28,6 +30,29 @@ def windows(text, size):
     return {hash(tuple(words[n : n + size])) for n in range(len(words) - size + 1)}
 
 
+def repeated_words(texts, size=None):
+    """Per text, the places of the words in a line, or in ``size`` words in a row, seen before."""
+    seen = set()
+    for text in texts:
+        words, units, places = [], [], set()
+        for line in text.split("\n"):
+            own = [unicodedata.normalize("NFKC", word).lower() for word in re.findall(WORD, line)]
+            units.append((len(words), len(words) + len(own)))
+            words += own
+        if size:
+            units += [(n, n + size) for n in range(len(words) - size + 1)]
+        for first, beyond in sorted(set(units)):
+            if (unit := hash(tuple(words[first:beyond]))) in seen:
+                places.update(range(first, beyond))
+            seen.add(unit)
+        yield places
+
+
+def removed_words(text, spans):
+    words = enumerate(re.finditer(WORD, text))
+    return {n for n, word in words if any(start <= word.start() < end for start, end in spans)}
+
+
 def test_whole_lines_go_as_in_a_brute_force_version(spark, documents):
     texts, seen, expected = [row["text"] for row in documents.values()], set(), []
     for text in texts:
@@ -44,17 +69,19 @@ def test_whole_lines_go_as_in_a_brute_force_version(spark, documents):
 def test_the_query_leaves_no_shared_passage_and_spares_the_rest(spark, small_dir, documents):
     found = sorted(queries.texts_without_repeats(spark, small_dir).collect())
     assert max(Counter(w for row in found for w in windows(row.text, 50)).values()) == 1
-    lines, seen = Counter(), set()
-    for row in found:
-        original = documents[row.doc_id]["text"]
+    texts = [row["text"] for row in documents.values()]
+    bounds = repeated_words(texts), repeated_words(texts, 50 - STRETCH_SPACING + 1)
+    for row, original, must_go, may_go in zip(found, texts, *bounds, strict=True):
         assert row.text == without(original, row.removed)
         assert row.n_removed_chars == len(original) - len(row.text)
-        own_lines, own = original.lower().split("\n"), windows(original, 20)
-        lines.update(own_lines)
-        is_new = len(own - seen) == len(original.split()) - 19
-        if is_new and sum(len(line.split()) for line in own_lines if lines[line] > 1) < 20:
-            assert row.text == original
-        seen |= own
+        assert must_go <= removed_words(original, row.removed) <= may_go
+        assert may_go or row.text == original
+
+
+def test_a_lone_line_goes_however_short_or_rare(spark):
+    new = [prose(n, 30) for n in range(4)]
+    texts = [f"Home\n{new[0]}\nread more", f"{new[1]}\nREAD  more\n{new[2]}", f"{new[3]}\nhome"]
+    assert cleaned(spark, texts) == [texts[0], f"{new[1]}\n{new[2]}", new[3]]
 
 
 def test_a_passage_inside_other_lines_stays_only_in_the_first_document(spark):
@@ -68,10 +95,11 @@ def test_a_passage_inside_other_lines_stays_only_in_the_first_document(spark):
         assert len(text[len(before) : -len(after)].split()) < STRETCH_SPACING
 
 
-def test_short_lines_go_only_together_with_repeated_neighbours(spark):
+def test_on_request_short_lines_go_only_together_with_repeated_neighbours(spark):
     a, b, new = prose(1, 12), prose(2, 12), [prose(n, 30) for n in range(3, 7)]
     texts = [f"{a}\n{b}", f"{new[0]}\n{a}\n{new[1]}", f"{new[2]}\n\n{b.upper()}\n {a}\n{new[3]}"]
-    assert cleaned(spark, texts) == [*texts[:2], f"{new[2]}\n\n{new[3]}"]
+    rules = RepeatRules(min_words=20)
+    assert cleaned(spark, texts, rules) == [*texts[:2], f"{new[2]}\n\n{new[3]}"]
 
 
 def test_paragraphs_match_however_they_are_wrapped(spark):
