@@ -6,11 +6,12 @@ stays, and the others are cut out of their documents.
 
 A passage pasted into the middle of a line leaves no line equal to another. So stretches of words
 are units too. They start at places that the words themselves select (winnowing; Schleimer,
-Wilkerson and Aiken, 2003), and so come out alike wherever the passage stands.
+Wilkerson and Aiken, 2003), and so come out alike wherever the passage stands. The outermost matches
+are then lengthened word by word and grouped again, which finds where the passage starts and ends.
 """
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -21,10 +22,11 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
-from xxhash import xxh3_128_digest
+from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from latewing.llm.arrays import (
     changes,
+    flat,
     owners,
     slices,
     split_words,
@@ -33,15 +35,22 @@ from latewing.llm.arrays import (
     utf8,
 )
 from latewing.llm.corpus import LINE_BREAKS, WORD, document_key, whole_text
-from latewing.llm.shuffles import prepare_tasks, settle
+from latewing.llm.shuffles import prepare_tasks, settle, spread_join
 
 # A stretch starts at least once in so many words.
 STRETCH_SPACING = 12
 
+# So a passage reaches at most this far beyond its outermost stretches.
+_REACH = STRETCH_SPACING - 1
+_KEY = ["unnamed", "id", "text_hash"]
 _SLICE_BYTES = 4 << 20
 _SPANS = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))
 _CUT = pa.struct({"text": pa.string(), "removed": _SPANS})
 
+# Each unit's row, first word within the text, number of words, digest and surroundings.
+type Units = tuple[np.ndarray, ...]
+type UnitFinder = Callable[[pa.RecordBatch], Iterator[Units]]
+
 
 @dataclass(frozen=True)
 class RepeatRules:
@@ -49,8 +58,8 @@ class RepeatRules:
 
     ``unit`` is "line" or "paragraph" (which a blank line ends). Every later occurrence of a unit
     goes, however short, unless ``min_words`` is raised to spare runs of repeats with fewer words.
-    A repeat of ``passage_words`` or more is found even if it holds no whole unit, and
-    fewer than ``STRETCH_SPACING`` words stay at either end of it. None compares whole units only.
+    A repeat of ``passage_words`` or more goes from its first word to its last, even if it holds no
+    whole unit; so does a shorter one in which a stretch matches. None compares whole units only.
     """
 
     unit: str = "line"
@@ -63,6 +72,10 @@ class RepeatRules:
         if self.passage_words is not None and self.passage_words < 2 * STRETCH_SPACING:
             raise ValueError(f"A passage must have at least {2 * STRETCH_SPACING} words")
 
+    @property
+    def stretch_words(self) -> int:
+        return self.passage_words - _REACH
+
 
 def remove_repeats(
     documents: DataFrame, rules: RepeatRules = RepeatRules(), spans_as: str = "removed"
@@ -97,44 +110,87 @@ def remove_repeats(
 
 
 def _repeated_units(documents: DataFrame, rules: RepeatRules) -> DataFrame:
-    """Per document ``key``, its ``units`` that are not the earliest of their digest.
+    """Per document ``key``, its ``units`` that are not the earliest of their digest."""
+    texts = documents.select(document_key().alias("key"), whole_text().alias("text"))
+    texts = texts.select("key.*", "text")
+    units = _shared_units(texts, partial(_units, rules))
+    if rules.passage_words:
+        units, length = settle(units), rules.stretch_words
+        ends = settle(_passage_ends(units, length))
+        units = units.union(_shared_units(texts.join(ends, _KEY), partial(_lengthened, length)))
+    return (
+        units.where("is_later")
+        .groupBy(F.struct(*_KEY).alias("key"))
+        .agg(F.sort_array(F.collect_set(F.array("first_word", "n_words"))).alias("units"))
+    )
+
+
+def _shared_units(texts: DataFrame, find_units: UnitFinder) -> DataFrame:
+    """The units whose digest occurs again, and whether each ``is_later`` than the earliest.
 
     Tasks first number the occurrences within each batch. Only each batch's earliest can be the
     earliest of all, and the numbers of the rest spread a frequent digest over many tasks.
     """
-    texts = documents.select(document_key().alias("key"), whole_text().alias("text"))
-    units = texts.select("key.*", "text").mapInArrow(
-        partial(_numbered_units, rules),
-        "unnamed boolean, id long, text_hash long, "
-        "first_word int, n_words int, high long, low long, n_earlier int",
+    units = texts.mapInArrow(
+        partial(_numbered_units, find_units),
+        "unnamed boolean, id long, text_hash long, first_word int, n_words int, "
+        "high long, low long, around long, n_earlier int, recurs boolean",
     )
-    key = ["unnamed", "id", "text_hash"]
-    rivals = Window.partitionBy("high", "low", "n_earlier").orderBy(*key, "first_word")
+    rivals = Window.partitionBy("high", "low", "n_earlier").orderBy(*_KEY, "first_word")
+    is_later = F.rank().over(rivals) + F.col("n_earlier") > 1
+    recurs = F.col("recurs") | F.isnotnull(F.lead("first_word").over(rivals))
     return (
-        units.withColumn("place", F.rank().over(rivals) + F.col("n_earlier"))
-        .where(F.col("place") > 1)
-        .groupBy(F.struct(*key).alias("key"))
-        .agg(F.sort_array(F.collect_set(F.array("first_word", "n_words"))).alias("units"))
+        units.withColumns({"is_later": is_later, "recurs": recurs})
+        .where("is_later OR recurs")
+        .select(*_KEY, "first_word", "n_words", "high", "around", "is_later")
+    )
+
+
+def _passage_ends(units: DataFrame, length: int) -> DataFrame:
+    """Per document, the first words of the stretches to lengthen ``leftward`` and ``rightward``.
+
+    A repeated stretch is open on a side where no other covers all words in reach. Its earliest
+    occurrence need not be the one that agrees furthest, so it is compared with the earliest in
+    each of its different surroundings.
+    """
+    stretches = units.where(F.col("n_words") == length)
+    in_text = Window.partitionBy(*_KEY).orderBy("first_word")
+    covers = {"leftward": (-length, -_REACH), "rightward": (_REACH, length)}
+    is_open = {side: F.count("*").over(in_text.rangeBetween(*covers[side])) == 0 for side in covers}
+    has_side = F.col("leftward") | F.col("rightward")
+    open_ends = stretches.where("is_later").withColumns(is_open).where(has_side)
+    open_sides = open_ends.groupBy("high").agg(*(F.bool_or(side).alias(side) for side in covers))
+    earliest = (
+        spread_join(stretches, open_sides, "high", spread_by="id")
+        .where(has_side)
+        .groupBy("high", "around", *covers)
+        .agg(F.min(F.struct(*_KEY, "first_word")).alias("place"))
+        .select("place.*", *covers)
+    )
+    return (
+        earliest.union(open_ends.select(earliest.columns))
+        .groupBy(*_KEY)
+        .agg(*(F.collect_set(F.when(F.col(s), F.col("first_word"))).alias(s) for s in covers))
     )
 
 
 def _numbered_units(
-    rules: RepeatRules, batches: Iterator[pa.RecordBatch]
+    find_units: UnitFinder, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for part in slices(batch["text"], _SLICE_BYTES):
-            row, first, n_words, digests = _units(batch["text"][part], rules)
-            keys = batch[part].drop_columns("text")
-            rank = _dense_ranks(keys)
+    for texts in (batch[part] for batch in batches for part in slices(batch["text"], _SLICE_BYTES)):
+        keys = texts.select(_KEY)
+        rank = _dense_ranks(keys)
+        for row, first, n_words, digests, around in find_units(texts):
             order = np.lexsort((first, rank[row], digests[:, 1], digests[:, 0]))
             row, first, n_words, digests = (a[order] for a in (row, first, n_words, digests))
             new_digest = changes(*digests.T)
             number = np.cumsum(new_digest | changes(rank[row], first))
             n_earlier = number - np.maximum.accumulate(number * new_digest)
             first, n_words, n_earlier = np.int32([first, n_words, n_earlier])
+            around, recurs = around[order], ~np.roll(new_digest, -1)
             yield pa.record_batch(
-                [*keys.take(row).columns, first, n_words, *digests.T, n_earlier],
-                [*keys.schema.names, "first_word", "n_words", "high", "low", "n_earlier"],
+                [*keys.take(row).columns, first, n_words, *digests.T, around, n_earlier, recurs],
+                [*_KEY, "first_word", "n_words", "high", "low", "around", "n_earlier", "recurs"],
             )
 
 
@@ -143,28 +199,64 @@ def _dense_ranks(keys: pa.RecordBatch) -> np.ndarray:
     return np.unique(matrix, axis=0, return_inverse=True)[1]
 
 
-def _units(texts: pa.Array, rules: RepeatRules) -> tuple[np.ndarray, ...]:
-    """Each unit's row, first word within the text, number of words and digest."""
-    data, offsets = utf8(texts)
-    words, starts = split_words(data, offsets)
-    words = words.dictionary_encode()
-    normalised = pc.utf8_lower(pc.utf8_normalize(words.dictionary, "NFKC"))
-    hashes = string_hashes(normalised)[words.indices.to_numpy()]
-    first_words = np.searchsorted(starts, offsets)
-    row_of_word = owners(first_words)
-
-    bounds = unit_offsets(data, starts, first_words, LINE_BREAKS[rules.unit])
+class _Words:
+    """The normalised words of some texts as ``hashes``, end to end, with the ``row`` of each."""
+
+    def __init__(self, texts: pa.Array):
+        self._data, offsets = utf8(texts)
+        words, self._starts = split_words(self._data, offsets)
+        words = words.dictionary_encode()
+        normalised = pc.utf8_lower(pc.utf8_normalize(words.dictionary, "NFKC"))
+        self.hashes = string_hashes(normalised)[words.indices.to_numpy()]
+        self.offsets = np.searchsorted(self._starts, offsets)
+        self.row = owners(self.offsets)
+        self._packed = self.hashes.tobytes()
+
+    def bounds(self, unit: str) -> np.ndarray:
+        return unit_offsets(self._data, self._starts, self.offsets, LINE_BREAKS[unit])
+
+    def units(self, first: np.ndarray, beyond: np.ndarray, around: np.ndarray) -> Units:
+        packed, spans = self._packed, zip((8 * first).tolist(), (8 * beyond).tolist())
+        digests = b"".join([xxh3_128_digest(packed[a:b]) for a, b in spans])
+        row, digests = self.row[first], np.frombuffer(digests, np.int64).reshape(-1, 2)
+        return row, first - self.offsets[row], beyond - first, digests, around
+
+    def surroundings(self, first: np.ndarray, length: int) -> np.ndarray:
+        """A hash of each stretch together with the words in reach on both sides."""
+        packed, row = self._packed, self.row[first]
+        start = np.maximum(first - _REACH, self.offsets[row])
+        end = np.minimum(first + length + _REACH, self.offsets[row + 1])
+        spans = zip((8 * start).tolist(), (8 * end).tolist(), (first - start).tolist())
+        hashes = [xxh3_64_intdigest(packed[a:b], n_before) for a, b, n_before in spans]
+        return np.array(hashes, np.uint64).view(np.int64)
+
+
+def _units(rules: RepeatRules, texts: pa.RecordBatch) -> Iterator[Units]:
+    """All lines or paragraphs, and all stretches."""
+    words = _Words(texts["text"])
+    bounds = words.bounds(rules.unit)
     first, beyond = bounds[:-1], bounds[1:]
-    if rules.passage_words and len(hashes) >= rules.passage_words:
-        stretches = _stretch_starts(hashes, row_of_word, rules.passage_words)
-        length = rules.passage_words - STRETCH_SPACING + 1
-        first, beyond = np.r_[first, stretches], np.r_[beyond, stretches + length]
-
-    packed = hashes.tobytes()
-    spans = zip((8 * first).tolist(), (8 * beyond).tolist())
-    digests = np.frombuffer(b"".join([xxh3_128_digest(packed[a:b]) for a, b in spans]), np.int64)
-    row = row_of_word[first]
-    return row, first - first_words[row], beyond - first, digests.reshape(-1, 2)
+    if rules.passage_words and len(words.hashes) >= rules.passage_words:
+        stretches = _stretch_starts(words.hashes, words.row, rules.passage_words)
+        first, beyond = np.r_[first, stretches], np.r_[beyond, stretches + rules.stretch_words]
+    around = np.zeros(len(first), np.int64)
+    if rules.passage_words:
+        is_stretch = beyond - first == rules.stretch_words
+        around[is_stretch] = words.surroundings(first[is_stretch], rules.stretch_words)
+    yield words.units(first, beyond, around)
+
+
+def _lengthened(length: int, texts: pa.RecordBatch) -> Iterator[Units]:
+    """The stretches at the ends of passages with one more word, with two more, and so on."""
+    words = _Words(texts["text"])
+    (left, left_offsets), (right, right_offsets) = flat(texts["leftward"]), flat(texts["rightward"])
+    row = np.r_[owners(left_offsets), owners(right_offsets)]
+    starts, is_leftward = words.offsets[row] + np.r_[left, right], np.arange(len(row)) < len(left)
+    for more in range(1, _REACH + 1):
+        first = starts - more * is_leftward
+        beyond = first + length + more
+        in_text = (first >= words.offsets[row]) & (beyond <= words.offsets[row + 1])
+        yield words.units(first[in_text], beyond[in_text], np.zeros(in_text.sum(), np.int64))
 
 
 def _stretch_starts(hashes: np.ndarray, row_of_word: np.ndarray, passage_words: int) -> np.ndarray:

@@ -36,7 +36,7 @@ def test_every_stage_takes_effect(spark, tiny_dir, tmp_path):
     assert known.keys() & planted == {900, 901} and len(known) > 0.97 * n_documents
     assert known[901].lang == "en"
     assert distinct.keys() & planted == {901} and first.doc_id in distinct
-    assert cut[901].text.startswith(host) and len(cut[901].text.split()) < 325
+    assert cut[901].text == f"{host} end"
     assert all(row.n_chars == len(row.text) for row in cut.values())
     assert all(row == cut[row.doc_id] for row in mixed)
     assert set(Counter(row.doc_id for row in mixed).values()) == {1, 2}

@@ -70,7 +70,7 @@ def test_the_query_leaves_no_shared_passage_and_spares_the_rest(spark, small_dir
     found = sorted(queries.texts_without_repeats(spark, small_dir).collect())
     assert max(Counter(w for row in found for w in windows(row.text, 50)).values()) == 1
     texts = [row["text"] for row in documents.values()]
-    bounds = repeated_words(texts), repeated_words(texts, 50 - STRETCH_SPACING + 1)
+    bounds = repeated_words(texts, 50), repeated_words(texts, 50 - STRETCH_SPACING + 1)
     for row, original, must_go, may_go in zip(found, texts, *bounds, strict=True):
         assert row.text == without(original, row.removed)
         assert row.n_removed_chars == len(original) - len(row.text)
@@ -91,8 +91,23 @@ def test_a_passage_inside_other_lines_stays_only_in_the_first_document(spark):
     first, *rest = cleaned(spark, texts)
     assert first == texts[0]
     for text, (before, after) in zip(rest, around[1:]):
-        assert text.startswith(before) and text.endswith(after)
-        assert len(text[len(before) : -len(after)].split()) < STRETCH_SPACING
+        assert text == f"{before} {after}"
+
+
+def test_a_passage_goes_whole_although_its_middle_occurred_still_earlier(spark):
+    passages = [prose(n, 60 + n).split() for n in range(20)]
+    parts = [" ".join(part) for words in passages for part in (words[3:-3], words, words)]
+    texts = [f"before{n} {part} after{n}" for n, part in enumerate(parts)]
+    found = cleaned(spark, texts)
+    assert found[::3] == texts[::3]
+    assert [text.split()[1:-1] for text in found[1::3]] == [w[:3] + w[-3:] for w in passages]
+    assert found[2::3] == [f"before{n} after{n}" for n in range(2, len(texts), 3)]
+
+
+def test_passages_go_whole_within_a_text_and_at_its_edges(spark):
+    a, b = prose(1, 59), prose(2, 50)
+    texts = [f"{a} between {a}", f"x {b} y", f"{b} end", f"start {b}", "over and " * 200]
+    assert cleaned(spark, texts) == [f"{a} between", texts[1], "end", "start", "over and"]
 
 
 def test_on_request_short_lines_go_only_together_with_repeated_neighbours(spark):
