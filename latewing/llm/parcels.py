@@ -70,9 +70,10 @@ def scatter(shards: np.ndarray, kind: str, records: Records) -> Iterator[Parcel]
     order = np.argsort(shards.astype(np.min_scalar_type(shards.max(initial=0))), kind="stable")
     sizes = np.bincount(shards)
     offsets = offsets_of(sizes)
+    # Taking from a strided field copies all of it, so that must not be repeated for every shard.
+    ordered = [field.take(order) for field in records]
     for shard in np.flatnonzero(sizes).tolist():
-        own = order[offsets[shard] : offsets[shard + 1]]
-        yield parcel(shard, kind, [field.take(own) for field in records])
+        yield parcel(shard, kind, [field[offsets[shard] : offsets[shard + 1]] for field in ordered])
 
 
 def as_batches(parcels: Iterable[Parcel]) -> Iterator[pa.RecordBatch]:

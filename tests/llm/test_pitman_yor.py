@@ -1,4 +1,5 @@
 import math
+import time
 import zlib
 from collections import Counter
 from itertools import pairwise, product
@@ -10,7 +11,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from latewing.llm import queries, seating, word_codes
-from latewing.llm.parcels import Delivery, Route, as_table, parcel
+from latewing.llm.parcels import Delivery, Route, as_table, parcel, scatter
 from latewing.llm.pitman_yor import fit_pitman_yor
 from latewing.llm.seating import Franchise, Prior, draw_tables
 from latewing.llm.word_codes import END
@@ -61,6 +62,17 @@ def test_parcels_return_their_records(records, times):
     assert np.array_equal(deliveries([parcel(0, "any", matrix)])[0].all("any", 2), matrix)
 
 
+def test_scattering_to_many_shards_costs_the_same_in_either_memory_layout():
+    records = np.random.default_rng(0).integers(0, 1_000, (7, 200_000))
+
+    def timed(matrix):
+        began = time.process_time()
+        return list(scatter(records[0], "any", matrix)), time.process_time() - began
+
+    (expected, by_field), (found, by_record) = timed(records), timed(np.asfortranarray(records))
+    assert found == expected and by_record < 4 * by_field
+
+
 def test_relays_bring_each_record_to_its_shard_through_few_addresses():
     route, shards = Route.to(4_900, "any"), np.random.default_rng(0).permutation(4_900)
     sent = list(route.send(123, shards, [shards]))
