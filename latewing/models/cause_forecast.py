@@ -4,23 +4,29 @@ A cause's usual rate in a calendar month is the network's in that month of earli
 route, airport and carrier has a record of how far it exceeded the network over the last few months
 and over all time. Per cause, a linear model weighs the forecasts that those records give on their
 own.
+
+The records are many times the size of the reports. So the causes share a row until the last step,
+and records are joined to one year's rows at a time, whose shuffle files go before the next year's.
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from latewing.models.dataset import ModelInput
-from latewing.models.linear import moments_by
+from latewing.models.linear import Moments, moments_by
 from latewing.operators.lookup import Lookup
-from latewing.operators.splitting import TEST, TRAIN
 from latewing.schema import CAUSE_COUNTS, CAUSE_MINUTES, ROUTE
+from latewing.session import freeing_shuffles
 from latewing.sources.storage import materialize
 
 _SERIES = {"route": ROUTE, "airport": ("airport",), "carrier": ("carrier",)}
 _HORIZONS = {"month": 1, "quarter": 3, "year": 12, "ever": 12 * 9_999}
 _RECORDS = [f"{series}_{horizon}" for series in _SERIES for horizon in _HORIZONS]
+_INPUTS = [*_RECORDS, "trend", "usual"]
 # A record starts out as if so many delayed flights had been just as expected.
 _PRIOR_FLIGHTS = 3.0
 
@@ -30,27 +36,36 @@ def forecast_causes(panel: DataFrame, data: ModelInput) -> DataFrame:
 
     Forecasts are not negative, and a row's five add up to at most its flights.
     """
-    period = (12 * F.col("year") + F.col("month")).alias("period")
-    by_cause = F.posexplode(F.array(*CAUSE_COUNTS)).alias("cause", "actual")
-    rows = panel.select("row_id", *ROUTE, period, "arr_flights", "arr_del15", by_cause)
-    rows = _with_records(rows).join(data.rows.select("row_id", "split"), "row_id")
-
-    # Counts scatter with about the root of the flights, so rows are brought to one scale by it.
-    scale = F.sqrt("arr_flights")
-    inputs = {name: scale * F.col("usual") * F.col(name) for name in (*_RECORDS, "trend")}
-    inputs["usual"] = scale * F.col("usual")
-    rows = materialize(rows.withColumns(inputs | {"target": F.col("actual") / scale}))
-    fitted = moments_by(rows.where(F.col("split") == TRAIN), [*inputs, "target"], ["cause"])
-    values = [
-        fitted[key].ridge_model(list(inputs), "target", 1e-3).value() for key in sorted(fitted)
-    ]
-
+    with freeing_shuffles(panel.sparkSession):
+        period = (12 * F.col("year") + F.col("month")).alias("period")
+        figures = "arr_flights", "arr_del15", *CAUSE_COUNTS
+        rows = panel.select("row_id", *ROUTE, "year", period, *figures)
+        history = _History(rows)
+        rows = materialize(rows.join(data.rows.select("row_id"), "row_id"))
+
+        columns = [*_INPUTS, "target"]
+        yearly = [
+            moments_by(history.inputs(rows, year), columns, ["cause"], np.zeros(len(columns)))
+            for year in data.split.train_years
+        ]
+        fitted = [
+            Moments.pooled([found[cause] for found in yearly if found])
+            for cause in sorted(set().union(*yearly))
+        ]
+        values = F.array([own.ridge_model(_INPUTS, "target", 1e-3).value() for own in fitted])
+        forecasts = [
+            materialize(_forecasts(history.inputs(rows, year), values))
+            for year in data.split.test_years
+        ]
+    return reduce(DataFrame.union, forecasts)
+
+
+def _forecasts(inputs: DataFrame, values: Column) -> DataFrame:
     unlimited, same_row = F.col("unlimited"), Window.partitionBy("row_id")
     excess = F.greatest(F.sum(unlimited).over(same_row) / F.col("arr_flights"), F.lit(1.0))
     place = F.row_number().over(same_row.orderBy(F.desc("predicted"), "cause"))
     return (
-        rows.where(F.col("split") == TEST)
-        .withColumn("unlimited", F.greatest(scale * F.array(values)[F.col("cause")], F.lit(0.0)))
+        inputs.withColumn("unlimited", F.greatest(_scale() * values[F.col("cause")], F.lit(0.0)))
         .withColumn("predicted", unlimited / excess)
         .select(
             "row_id",
@@ -64,51 +79,90 @@ def forecast_causes(panel: DataFrame, data: ModelInput) -> DataFrame:
     )
 
 
-def _with_records(rows: DataFrame) -> DataFrame:
-    """Add the ``usual`` rate, the network's ``trend`` and the records, all from earlier months."""
-    plausible = F.least(F.greatest("actual", F.lit(0.0)), "arr_flights")
-    routes = materialize(
-        rows.groupBy(*ROUTE, "cause", "period").agg(
-            F.sum(plausible).alias("delayed"), F.sum("arr_flights").alias("flights")
-        )
-    )
-    network = Lookup.of(_network_rates(routes))
-    routes = network.join(routes, ["cause", "period"], "inner")
-    rows = network.join(rows, ["cause", "period"], "inner").dropna(subset=list(ROUTE))
-    for series, key in _SERIES.items():
-        months = routes.groupBy(*key, "cause", "period").agg(
-            F.sum("delayed").alias("delayed"),
-            F.sum(F.col("flights") * F.col("rate")).alias("expected"),
+def _scale() -> Column:
+    """Counts scatter with about the root of the flights, so rows are brought to one scale by it."""
+    return F.sqrt("arr_flights")
+
+
+class _History:
+    """The network's rates and each series' records by month, as lists with an entry per cause."""
+
+    def __init__(self, rows: DataFrame):
+        plausible = [
+            F.sum(F.least(F.greatest(name, F.lit(0.0)), "arr_flights")).alias(name)
+            for name in CAUSE_COUNTS
+        ]
+        routes = materialize(
+            rows.groupBy(*ROUTE, "period").agg(F.sum("arr_flights").alias("flights"), *plausible)
         )
-        records = {
-            f"{series}_{horizon}": _ratio("delayed", "expected", _before(key, n), _PRIOR_FLIGHTS)
-            for horizon, n in _HORIZONS.items()
+        self._network = Lookup.of(_network_rates(routes))
+        routes = self._network.join(routes, ["period"], "inner")
+        self._records = {
+            key: Lookup.of(_records(routes, series, key)) for series, key in _SERIES.items()
         }
-        records = Lookup.of(months.withColumns(records).drop("delayed", "expected"))
-        rows = records.join(rows, [*key, "cause", "period"], "inner", spread_by=["row_id"])
-    return rows.drop("rate")
+
+    def inputs(self, rows: DataFrame, year: int) -> DataFrame:
+        """A year's rows by ``cause``, with their ``target`` and inputs from earlier months."""
+        rows = rows.where(F.col("year") == year).dropna(subset=list(ROUTE))
+        in_year = F.col("period").between(12 * year + 1, 12 * year + 12)
+        for key, records in self._records.items():
+            records = records.narrowed(records.table.where(in_year))
+            rows = records.join(rows, [*key, "period"], "left", spread_by=["row_id"])
+        lists = "actual", "usual", "trend", *_RECORDS
+        rows = (
+            self._network.join(rows, ["period"], "inner")
+            .withColumns({"actual": F.array(*CAUSE_COUNTS)})
+            .select("*", F.explode(F.lit(list(range(len(CAUSE_COUNTS))))).alias("cause"))
+            .withColumns({name: F.col(name)[F.col("cause")] for name in lists})
+        )
+        usual = _scale() * F.col("usual")
+        inputs = {name: usual * F.col(name) for name in (*_RECORDS, "trend")}
+        return rows.withColumns(inputs | {"usual": usual, "target": F.col("actual") / _scale()})
+
+
+def _records(routes: DataFrame, series: str, key: Sequence[str]) -> DataFrame:
+    expected = [
+        F.sum(F.col("flights") * F.col("rate")[cause]).alias(f"expected_{name}")
+        for cause, name in enumerate(CAUSE_COUNTS)
+    ]
+    delayed = [F.sum(name).alias(name) for name in CAUSE_COUNTS]
+
+    def by_cause(window: WindowSpec) -> Column:
+        return F.array([_ratio(n, f"expected_{n}", window, _PRIOR_FLIGHTS) for n in CAUSE_COUNTS])
+
+    records = [
+        by_cause(_before(key, n)).alias(f"{series}_{horizon}") for horizon, n in _HORIZONS.items()
+    ]
+    return routes.groupBy(*key, "period").agg(*delayed, *expected).select(*key, "period", *records)
 
 
 def _network_rates(routes: DataFrame) -> DataFrame:
+    by_cause = F.posexplode(F.array(*CAUSE_COUNTS)).alias("cause", "delayed")
+    routes = routes.select("period", "flights", by_cause)
     months = routes.groupBy("cause", "period").agg(
         F.sum("delayed").alias("delayed"), F.sum("flights").alias("flights")
     )
     season, ever, last_year = (
-        _ratio("delayed", "flights", _before(key, _HORIZONS[horizon]))
+        _ratio("delayed", "flights", _before(["cause", *key], _HORIZONS[horizon]))
         for key, horizon in (([F.col("period") % 12], "ever"), ([], "ever"), ([], "year"))
     )
-    return months.select(
+    rates = F.struct(
         "cause",
-        "period",
         (F.col("delayed") / F.col("flights")).alias("rate"),
         F.coalesce(season, ever, F.lit(0.0)).alias("usual"),
         F.coalesce(F.try_divide(last_year, ever), F.lit(1.0)).alias("trend"),
     )
+    return (
+        months.select("period", rates.alias("rates"))
+        .groupBy("period")
+        .agg(F.sort_array(F.collect_list("rates")).alias("rates"))
+        .select("period", "rates.rate", "rates.usual", "rates.trend")
+    )
 
 
 def _before(key: Sequence[str | Column], n_months: int) -> WindowSpec:
     """A series has one row per month, so the calendar bounds the window."""
-    return Window.partitionBy("cause", *key).orderBy("period").rangeBetween(-n_months, -1)
+    return Window.partitionBy(*key).orderBy("period").rangeBetween(-n_months, -1)
 
 
 def _ratio(above: str, below: str, window: WindowSpec, prior: float = 0.0) -> Column:

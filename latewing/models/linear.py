@@ -9,6 +9,7 @@ would read the data again for each variant.
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import groupby
+from typing import Self
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -43,6 +44,14 @@ class Moments:
     means: np.ndarray
     covariances: np.ndarray
 
+    @classmethod
+    def pooled(cls, parts: Sequence[Self]) -> Self:
+        """The moments of the rows of all parts together."""
+        sizes = [part.n_rows for part in parts]
+        means = np.average([part.means for part in parts], axis=0, weights=sizes)
+        spreads = [p.covariances + np.outer(p.means - means, p.means - means) for p in parts]
+        return cls(parts[0].columns, sum(sizes), means, np.average(spreads, axis=0, weights=sizes))
+
     def mean_model(self, label: str) -> LinearModel:
         return LinearModel((), (), float(self.means[self.columns.index(label)]))
 
@@ -64,16 +73,20 @@ class Moments:
         )
 
 
-def moments_by(rows: DataFrame, columns: Sequence[str], by: Sequence[str]) -> dict[tuple, Moments]:
+def moments_by(
+    rows: DataFrame, columns: Sequence[str], by: Sequence[str], origin: np.ndarray | None = None
+) -> dict[tuple, Moments]:
     """The moments of the columns in each of a few groups, all from one pass over stored rows.
 
     Values are taken relative to a typical one, the median of the first rows. Products of raw
-    values such as years would lose their covariances to rounding.
+    values such as years would lose their covariances to rounding. Given such an ``origin``, the
+    rows are read only once and need not be stored.
     """
-    first_rows = rows.select(*columns).head(_ROWS_FOR_A_TYPICAL_VALUE)
-    if not first_rows:
-        return {}
-    origin = np.median(np.array(first_rows, float), axis=0)
+    if origin is None:
+        first_rows = rows.select(*columns).head(_ROWS_FOR_A_TYPICAL_VALUE)
+        if not first_rows:
+            return {}
+        origin = np.median(np.array(first_rows, float), axis=0)
     shifted = [f"(`{name}` - {value!r}D)" for name, value in zip(columns, origin.tolist())]
     products = ", ".join(f"sum(value * cells[{index}])" for index in range(len(columns)))
     matrix_rows = (

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from importlib import resources
 from importlib.resources.abc import Traversable
 from pathlib import Path
@@ -57,6 +57,11 @@ def configured(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterat
                 spark.conf.set(name, value)
 
 
+def freeing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have Spark drop the shuffle files of each query in the block as soon as that has ended."""
+    return configured(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python tasks, whether or not executors have it installed."""
     context = spark.sparkContext

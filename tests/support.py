@@ -152,6 +152,12 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffle_files(spark: SparkSession) -> set[Path]:
+    """The shuffle output that a local session holds on disk."""
+    folders = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+    return {path for folder in folders for path in Path(folder).glob("*/shuffle_*.data")}
+
+
 def _row_key(row: Sequence) -> tuple:
     exact = [repr(value) for value in row if value is not None and not isinstance(value, float)]
     return exact, [round(value, 7) for value in row if isinstance(value, float)], repr(tuple(row))

@@ -17,7 +17,14 @@ from latewing.queries.panels import PREPARED_PANEL_SQL, feature_table_sql, prepa
 from latewing.queries.revisions import MERGE_REPORTS_SQL
 from latewing.schema import CAUSE_COUNTS, CAUSE_MINUTES, FEATURES, PANEL_FEATURES
 from latewing.sources.tables import read_arrivals, read_table
-from tests.support import assert_same_rows, failing_commit, ridge_values, sql_frame, with_codes_of
+from tests.support import (
+    assert_same_rows,
+    failing_commit,
+    ridge_values,
+    shuffle_files,
+    sql_frame,
+    with_codes_of,
+)
 
 CODES = ["carrier", "airport"]
 
@@ -135,3 +142,9 @@ def test_the_cause_forecast_sees_nothing_of_its_own_month(spark, tiny_dir, data)
         for rows in (panel, altered)
     )
     assert_same_rows(before.drop("actual").collect(), after.drop("actual").collect())
+
+
+def test_the_cause_forecast_lets_no_shuffle_files_pile_up(spark, tiny_dir, data):
+    before = shuffle_files(spark)
+    found = forecast_causes(prepare_panel(read_arrivals(spark, tiny_dir)), data).collect()
+    assert len(found) == 5 * data.split.n_test and shuffle_files(spark) <= before
