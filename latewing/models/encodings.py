@@ -2,7 +2,7 @@
 
 from functools import reduce
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, Transformer
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from latewing.models.dataset import ModelInput
 from latewing.models.evaluation import predict, regression_metrics
-from latewing.models.linear import DEFAULT_PENALTY, moments
+from latewing.models.linear import DEFAULT_PENALTY, Moments, moments
+from latewing.models.one_hot import MAX_CODES, MAX_ROUTES, fit_one_hot
 from latewing.operators.encoding import CATEGORY_COLUMNS
 from latewing.operators.lookup import Lookup
 from latewing.operators.splitting import TEST, TRAIN
@@ -25,17 +26,16 @@ def compare_encodings(
 ) -> DataFrame:
     """The test metrics with ``ordinal`` codes, ``one_hot`` features and ``target`` means.
 
-    One-hot features are sparse and many, so MLlib fits them: ``solver`` is its choice between the
-    normal equations and, beyond 4,096 features, L-BFGS.
+    One-hot features are sparse and many. The ``solver`` "auto" solves their sparse normal
+    equations, unless those are too large to hold; then, or with any other, MLlib fits them.
     """
     rows = materialize(_with_target_means(data))
     train, test = (rows.where(F.col("split") == name) for name in (TRAIN, TEST))
     fitted = moments(train, [*FEATURES, *_TARGET_FEATURES, LABEL])
-    # MLlib averages the squared error, and divides the penalty by the label's spread.
-    scaled_penalty = penalty * max(fitted.covariances[-1, -1], 0) ** 0.5 / fitted.n_rows
+    n_codes = data.codes.table.count()
     models = {
         "ordinal": (fitted.ridge_model(FEATURES, LABEL, penalty), len(CODE_FEATURES)),
-        "one_hot": (_one_hot_ridge(scaled_penalty, solver).fit(train), data.codes.table.count()),
+        "one_hot": (_one_hot_model(train, fitted, n_codes, penalty, solver), n_codes),
         "target": (
             fitted.ridge_model([*PANEL_FEATURES, *_TARGET_FEATURES], LABEL, penalty),
             len(_TARGET_FEATURES),
@@ -63,6 +63,18 @@ def _with_target_means(data: ModelInput) -> DataFrame:
     return rows
 
 
+def _one_hot_model(
+    train: DataFrame, fitted: Moments, n_codes: int, penalty: float, solver: str
+) -> Transformer:
+    if solver == "auto" and penalty > 0 and n_codes <= MAX_CODES:
+        routes = train.groupBy(*CODE_FEATURES).count()
+        if routes.count() <= MAX_ROUTES:
+            return fit_one_hot(train, routes, fitted, penalty)
+    # MLlib averages the squared error, and divides the penalty by the label's spread.
+    scaled_penalty = penalty * max(fitted.covariances[-1, -1], 0) ** 0.5 / fitted.n_rows
+    return _one_hot_ridge(scaled_penalty, solver).fit(train)
+
+
 def _one_hot_ridge(penalty: float, solver: str) -> Pipeline:
     indicators = [f"{column}_indicators" for column in CATEGORY_COLUMNS]
     # Unseen codes get a last category of their own, which is the one that the encoder drops.

@@ -148,3 +148,9 @@ def test_the_cause_forecast_lets_no_shuffle_files_pile_up(spark, tiny_dir, data)
     before = shuffle_files(spark)
     found = forecast_causes(prepare_panel(read_arrivals(spark, tiny_dir)), data).collect()
     assert len(found) == 5 * data.split.n_test and shuffle_files(spark) <= before
+
+
+def test_one_hot_weights_come_from_sums_not_from_repeated_passes(tiny_dir, data, monkeypatch):
+    monkeypatch.delattr("latewing.models.encodings.LinearRegression")
+    found = compare_encodings(data).collect()
+    assert_same_rows(found, encodings_by_least_squares(tiny_dir), tolerance=1e-8)
