@@ -5,8 +5,10 @@ import pytest
 from latewing.operators.cleaning import prepare_panel
 from latewing.plans import exploration
 from latewing.plans.features import write_feature_table
+from latewing.plans.revisions import FeatureStore, ReportStore
 from latewing.queries.panels import TEMPORAL_PANEL_SQL
-from latewing.sources.tables import read_arrivals
+from latewing.queries.revisions import REFRESH_TEMPORAL_PANEL_SQL
+from latewing.sources.tables import read_arrivals, read_table
 from tests.support import assert_matches_sql
 
 
@@ -35,3 +37,29 @@ def test_the_exploration_run_takes_at_most_twelve_scans(spark, counted, tmp_path
     monkeypatch.setattr(exploration, "read_reports", lambda *_: history)
     exploration.explore(spark, "", str(tmp_path))
     assert scans.value <= 12 and len(list(tmp_path.iterdir())) == 24
+
+
+@pytest.fixture
+def resolutions(spark, monkeypatch):
+    """An accumulator of the times that a store's current reports have been worked out."""
+    current, scans = ReportStore.current, spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        scans.add(1)
+        yield from batches
+
+    def counted_current(store):
+        reports = current(store).coalesce(1)
+        return reports.mapInArrow(count, reports.schema)
+
+    monkeypatch.setattr(ReportStore, "current", counted_current)
+    return scans
+
+
+def test_a_refresh_resolves_the_revisions_twice(spark, tiny_dir, tmp_path, resolutions):
+    store = FeatureStore(spark, str(tmp_path))
+    store.start_from(read_arrivals(spark, tiny_dir))
+    before = resolutions.value
+    store.refresh(read_table(spark, tiny_dir, "report_feed"))
+    assert resolutions.value - before == 2
+    assert_matches_sql(store.current(), tiny_dir, REFRESH_TEMPORAL_PANEL_SQL)
