@@ -11,6 +11,7 @@ from latewing.plans.features import modelling_features
 from latewing.plans.revisions import merge_reports
 from latewing.plans.scoring import score
 from latewing.schema import CODE_FEATURES, FEATURES, REPORT_COLUMNS
+from latewing.sources.storage import materialize
 from latewing.sources.stored import write_table
 from latewing.sources.tables import small_table
 
@@ -43,7 +44,8 @@ def retrain_and_promote(
 
     if not store.holds(LIVE, recipe=""):
         save(LIVE, current)
-    merged = merge_reports(history, feed, output).select(*REPORT_COLUMNS)
+    # The features take several passes, and each would resolve the store's revisions anew.
+    merged = materialize(merge_reports(history, feed, output).select(*REPORT_COLUMNS))
     data = ModelInput.build(modelling_features(merged, cutoff=None, identifiers=()), identifiers=())
     fitted = (estimator or RidgeRegressor()).fit(data.train)
     models = {CURRENT: current, CANDIDATE: SavedModel(fitted, FEATURES, data.codes, data.split)}

@@ -6,6 +6,7 @@ from latewing.operators.cleaning import prepare_panel
 from latewing.plans import exploration
 from latewing.plans.features import write_feature_table
 from latewing.plans.revisions import FeatureStore, ReportStore
+from latewing.queries.modelling import retrain_and_promote
 from latewing.queries.panels import TEMPORAL_PANEL_SQL
 from latewing.queries.revisions import REFRESH_TEMPORAL_PANEL_SQL
 from latewing.sources.tables import read_arrivals, read_table
@@ -63,3 +64,8 @@ def test_a_refresh_resolves_the_revisions_twice(spark, tiny_dir, tmp_path, resol
     store.refresh(read_table(spark, tiny_dir, "report_feed"))
     assert resolutions.value - before == 2
     assert_matches_sql(store.current(), tiny_dir, REFRESH_TEMPORAL_PANEL_SQL)
+
+
+def test_retraining_resolves_the_revisions_once(spark, tiny_dir, resolutions):
+    assert retrain_and_promote(spark, tiny_dir).where("is_live").count() == 1
+    assert resolutions.value == 1
