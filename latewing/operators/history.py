@@ -17,7 +17,7 @@ no airport             the table       the table
 from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from latewing.functions.dates import resolved_date
@@ -66,7 +66,7 @@ def add_history(
         result = series.look_back(
             ["delay_rate", *ROLLING_INPUTS],
             DEPTH,
-            lambda earlier: _lags(earlier, series.group) | _means(earlier, series.group),
+            lambda earlier: lags_from(earlier, series.group) | means_from(earlier, series.group),
             counted=counted,
         )
     else:
@@ -103,17 +103,6 @@ def number_chronologically(panel: DataFrame, tie_break: Sequence[str] = SOURCE_O
     return Sequences.plan(_dated(panel), [], order).numbered("place").drop(_DATE)
 
 
-def latest_rows(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The last three rows of each group, which is all that later rows can see of it.
-
-    Spark cuts each task's share of a group down to three rows before the shuffle, so a group may
-    be of any size.
-    """
-    backwards = Window.partitionBy(*group).orderBy(*map(F.desc_nulls_first, order))
-    ranked = rows.withColumn("_from_end", F.row_number().over(backwards))
-    return ranked.where(F.col("_from_end") <= DEPTH).drop("_from_end")
-
-
 def _dated(panel: DataFrame) -> DataFrame:
     return panel.withColumn(_DATE, resolved_date(panel))
 
@@ -154,17 +143,17 @@ def _with_lags(
     series: Sequences, onto: DataFrame | None = None, counted: Column | None = None
 ) -> DataFrame:
     return series.look_back(
-        ["delay_rate"], DEPTH, lambda earlier: _lags(earlier, series.group), onto, counted
+        ["delay_rate"], DEPTH, lambda earlier: lags_from(earlier, series.group), onto, counted
     )
 
 
 def _with_means(series: Sequences, counted: Column | None = None) -> DataFrame:
     return series.look_back(
-        ROLLING_INPUTS, DEPTH, lambda earlier: _means(earlier, series.group), counted=counted
+        ROLLING_INPUTS, DEPTH, lambda earlier: means_from(earlier, series.group), counted=counted
     )
 
 
-def _lags(earlier: list[Column], group: Sequence[str]) -> dict[str, Column]:
+def lags_from(earlier: list[Column], group: Sequence[str]) -> dict[str, Column]:
     """Rows that lack a code are unrelated to each other, so they get no history."""
     return {
         name: F.when(_all_present(group), row["delay_rate"])
@@ -172,7 +161,7 @@ def _lags(earlier: list[Column], group: Sequence[str]) -> dict[str, Column]:
     }
 
 
-def _means(earlier: list[Column], group: Sequence[str]) -> dict[str, Column]:
+def means_from(earlier: list[Column], group: Sequence[str]) -> dict[str, Column]:
     return {
         name: F.when(_all_present(group), sum(row[value] for row in reversed(earlier)) / DEPTH)
         for name, value in zip(ROLLING_FEATURES, ROLLING_INPUTS, strict=True)

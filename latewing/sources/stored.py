@@ -204,9 +204,3 @@ def write_table(rows: DataFrame, folder: str, partition_by: Sequence[str] = ())
     table = StoredTable(rows.sparkSession, folder)
     table.replace(rows, partition_by)
     return table.read()
-
-
-def write_once(rows: DataFrame, folder: str) -> DataFrame:
-    """Write a table unless an earlier run has completed it, and return it as stored."""
-    table = StoredTable(rows.sparkSession, folder)
-    return table.read() if table.exists() else write_table(rows, folder)

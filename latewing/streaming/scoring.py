@@ -4,17 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from latewing.functions.measures import traffic_interactions
 from latewing.models.dataset import MODEL_COLUMNS
 from latewing.models.store import SavedModel
-from latewing.operators.calendars import AIRPORT_MONTH, by_series, calendars_of, months_seen_by
 from latewing.operators.cleaning import prepare_panel
-from latewing.operators.history import ROLLING_INPUTS, add_temporal_features, latest_rows
-from latewing.operators.lookup import Lookup
+from latewing.operators.stretches import AIRPORT_MEANS, ROUTE_LAGS
 from latewing.plans.scoring import score
-from latewing.schema import LABEL, LAG_FEATURES, ROLLING_FEATURES, ROUTE
-from latewing.sources.clusters import CLUSTER, cluster_of, clustered, in_clusters_of
+from latewing.schema import LAG_FEATURES, ROLLING_FEATURES
 from latewing.sources.storage import materialize
-from latewing.sources.stored import StoredTable, read_stored, write_once
+from latewing.sources.stored import StoredTable, read_stored
 from latewing.streaming.runner import start
 
 
@@ -49,31 +47,20 @@ def report_scores(spark: SparkSession, output: str) -> DataFrame:
 
 
 class StoredHistory:
-    """The few columns of the history that reports look back on, and the months of each series."""
+    """The few columns of the history that reports look back on, ordered by route and by airport."""
 
     def __init__(self, history: DataFrame, output: str):
-        panel = prepare_panel(history, cutoff=None).dropna(subset="airport")
-        rows = panel.select("row_id", "flight_date", *ROUTE, LABEL, *ROLLING_INPUTS)
-        visible = latest_rows(rows, ["flight_date", *ROUTE], ["row_id"])
-        self._rows = write_once(clustered(visible, cluster_of(*AIRPORT_MONTH)), f"{output}/history")
-        calendars = clustered(calendars_of(self._rows), cluster_of("series"))
-        self._calendars = write_once(calendars, f"{output}/history_months")
-        self._n_rows = self._rows.count()
+        panel, self._packed = prepare_panel(history, cutoff=None), {}
+        for name, stretches in (("route_history", ROUTE_LAGS), ("airport_history", AIRPORT_MEANS)):
+            table = StoredTable(history.sparkSession, f"{output}/{name}")
+            if not table.exists():
+                table.replace(stretches.pack(panel))
+            self._packed[stretches] = table.read(), table.read().count()
 
     def features_for(self, reports: DataFrame) -> DataFrame:
         """The prepared reports that have a full history before their own key, with its features."""
-        batch = materialize(reports)
-        rows = batch.withColumns({"row_id": F.col("report_id"), "is_history": F.lit(False)})
-        context = self._context(batch).withColumn("is_history", F.lit(True))
-        together = materialize(rows.unionByName(context, allowMissingColumns=True))
-        # A report sorts ahead of the history rows of its own key, and so does not see them.
-        features = add_temporal_features(together, ["is_history", "row_id"], F.col("is_history"))
-        return features.dropna(subset=["report_id", *LAG_FEATURES, *ROLLING_FEATURES])
-
-    def _context(self, batch: DataFrame) -> DataFrame:
-        """The history rows of the airport-months that the batch can see."""
-        own_series = in_clusters_of(by_series(batch), cluster_of("series"), self._n_rows)
-        months = Lookup.of(months_seen_by(batch, self._calendars.where(own_series)))
-        in_months = in_clusters_of(months.table, cluster_of(*AIRPORT_MONTH), self._n_rows)
-        near = self._rows.where(in_months)
-        return months.join(near.drop(CLUSTER), AIRPORT_MONTH, "left_semi", spread_by=["row_id"])
+        for stretches, (packed, n_packed) in self._packed.items():
+            reports = stretches.look_back(packed, n_packed, materialize(reports))
+        # Encoding may read the features twice, and a filter would compute each a second time.
+        features = materialize(reports).withColumns(traffic_interactions())
+        return features.dropna(subset=[*LAG_FEATURES, *ROLLING_FEATURES])
